@@ -5,6 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.numbers import total
+from shoptrail.sources.scratch import materialize_measured
+
+MAX_BROADCAST_BYTES = 32 * 2**20
+SALTS = 32
+
 _KEY_BYTES = "_key_bytes"
 _SALT = "_salt"
 
@@ -39,15 +45,25 @@ def balanced_join(
     return joined.drop(_KEY_BYTES)
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str, spread_by: Column, salts: int = 16
+def stream_lookup_join(
+    stream: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str,
+    spread_by: Column,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """A lookup join for streams with state, where adaptive execution is not available.
+    """A lookup join for streams with state, in which Spark does not adapt to hot keys.
 
-    The lookup is repeated `salts` times, and the rows of a key choose their copy by `spread_by`.
-    Rows without a key match nothing, so they are spread over all tasks.
+    The lookup is computed once and measured. A small one is broadcast. A large one is repeated
+    `SALTS` times, and the rows of a key choose their copy by `spread_by`; rows without a key match
+    nothing, so they are spread over all tasks.
     """
+    row_bytes = F.octet_length(F.to_json(F.struct(*lookup.columns)))
+    lookup, measured = materialize_measured(lookup, size=total(row_bytes))
+    if measured["size"] <= max_broadcast_bytes:
+        return stream.join(F.broadcast(lookup), key, how)
     scattered = F.hash(spread_by)
-    salt = F.when(F.col(key).isNull(), scattered).otherwise(F.pmod(scattered, F.lit(salts)))
-    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return rows.withColumn(_SALT, salt).join(copies, [key, _SALT], how).drop(_SALT)
+    salt = F.when(F.col(key).isNull(), scattered).otherwise(F.pmod(scattered, F.lit(SALTS)))
+    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return stream.withColumn(_SALT, salt).join(copies.hint("merge"), [key, _SALT], how).drop(_SALT)

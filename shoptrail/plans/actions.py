@@ -11,6 +11,9 @@ from shoptrail.operators.reshape import having
 # A longer silence ends a visit.
 VISIT_GAP = 30 * MINUTE
 
+# A request that takes longer than this to arrive is late.
+ALLOWED_DELAY = 10 * MINUTE
+
 
 def searches(events: DataFrame) -> DataFrame:
     """The searches, with their `keyword`."""

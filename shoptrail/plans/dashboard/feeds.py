@@ -14,7 +14,7 @@ from shoptrail.operators.ranking import rank_all, top_k
 from shoptrail.operators.reshape import stack_tables
 from shoptrail.plans.dashboard import metrics
 from shoptrail.plans.shop import Shop
-from shoptrail.sources.store import StoredTable, publish
+from shoptrail.sources.store import StoredTable
 
 TOP_CITIES = 5
 TOP_KEYWORDS = 7
@@ -104,39 +104,39 @@ def feed_elements(totals: DataFrame) -> DataFrame:
     return stack_tables("feed", **elements)
 
 
-def publish_feeds(totals: DataFrame, output: str) -> DataFrame:
-    """Replace the `feeds` by five JSON files made from one state of the totals.
-
-    The files appear together. Each array is written element by element, so no task has to hold a
-    whole feed. Returns the elements, which are also kept in the table `feed_elements`.
-    """
-    spark = totals.sparkSession
-    elements = publish(feed_elements(totals), f"{output}/feed_elements")
-    comma = F.when(F.col("position") > 1, ",").otherwise("")
-    body = elements.select("feed", "position", F.concat(comma, "element").alias("value"))
-    brackets = spark.sql(
-        "SELECT explode(:feeds) AS feed, * FROM VALUES (0, '['), (NULL, ']') AS (position, value)",
-        args={"feeds": F.lit(list(FEED_FIELDS))},
-    )
-    lines = (
-        body.unionByName(brackets)
-        .repartition("feed")
-        .sortWithinPartitions("feed", F.asc_nulls_last("position"))
-        .select("value", "feed")
-    )
-    _feed_files(spark, output).replace(lines)
-    return elements
-
-
-def read_feeds(spark: SparkSession, output: str) -> DataFrame:
-    """The published feeds: one row per `feed` with its whole `json` array."""
-    (folder,) = _feed_files(spark, output).folders()
-    documents = spark.read.text(folder, wholetext=True)
-    return documents.select("feed", F.translate("value", "\n", "").alias("json"))
-
-
-def _feed_files(spark: SparkSession, output: str) -> StoredTable:
-    return StoredTable(spark, f"{output}/feeds", partition_by="feed", format="text")
+class PublishedFeeds:
+    """The five JSON files in a dashboard's output folder, and the table of their elements."""
+
+    def __init__(self, spark: SparkSession, output: str):
+        self.spark = spark
+        self.elements = StoredTable(spark, f"{output}/feed_elements")
+        self.files = StoredTable(spark, f"{output}/feeds", partition_by="feed", format="text")
+
+    def publish(self, totals: DataFrame) -> DataFrame:
+        """Replace all five files at once from one state of the totals, and return the elements.
+
+        Each array is written line by line, so no task has to hold a whole feed in memory.
+        """
+        self.elements.replace(feed_elements(totals))
+        elements = self.elements.read()
+        comma = F.when(F.col("position") > 1, ",").otherwise("")
+        body = elements.select("feed", "position", F.concat(comma, "element").alias("value"))
+        brackets = self.spark.sql("VALUES (0, '['), (NULL, ']')").toDF("position", "value")
+        self.files.replace(
+            body.unionByName(brackets.withColumn("feed", F.explode(F.lit(list(FEED_FIELDS)))))
+            .repartition("feed")
+            .sortWithinPartitions("feed", F.asc_nulls_last("position"))
+            .select("value", "feed")
+        )
+        self.elements.prune()
+        self.files.prune()
+        return elements
+
+    def read(self) -> DataFrame:
+        """One row per `feed` with its whole `json` array."""
+        (folder,) = self.files.folders()
+        documents = self.spark.read.text(folder, wholetext=True)
+        return documents.select("feed", F.translate("value", "\n", "").alias("json"))
 
 
 @query

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.catalog import query
 from shoptrail.functions.numbers import or_zero
-from shoptrail.plans.dashboard.feeds import publish_feeds, read_feeds
+from shoptrail.plans.dashboard.feeds import PublishedFeeds
 from shoptrail.plans.dashboard.totals import count_totals, parse_counters, totals_table
 from shoptrail.plans.logs.parsing import parse_lines, rejected_lines
 from shoptrail.plans.lookups.current import Lookups
@@ -15,12 +15,15 @@ from shoptrail.sources.store import StoredTable, load_name
 
 
 def backfill(lines: DataFrame, lookups: Lookups, output: str) -> DataFrame:
-    """Replace `rejects`, `totals` and `feeds` by those of these lines; return the feeds' elements."""
+    """Replace `backfill_rejects`, `totals` and `feeds` by those of these lines.
+
+    Returns the feeds' elements. The live job can then carry on from these totals.
+    """
     spark = lines.sparkSession
-    StoredTable(spark, f"{output}/rejects").replace(rejected_lines(lines))
+    StoredTable(spark, f"{output}/backfill_rejects").replace(rejected_lines(lines))
     totals = totals_table(spark, output)
     totals.replace(count_totals(parse_lines(lines), lookups))
-    return publish_feeds(totals.read(), output)
+    return PublishedFeeds(spark, output).publish(totals.read())
 
 
 def add_to_counters(
@@ -74,7 +77,7 @@ def publish_dashboard_feeds(
 ) -> DataFrame:
     """Write the five JSON feeds from the stored counters; show their elements."""
     totals = parse_counters(Shop(spark, data_dir).table("stored_counters"))
-    return publish_feeds(totals, output_folder(spark, output))
+    return PublishedFeeds(spark, output_folder(spark, output)).publish(totals)
 
 
 @query
@@ -82,4 +85,4 @@ def feed_to_json(spark: SparkSession, data_dir: str, output: str | None = None)
     """Write the five JSON feeds from the stored counters; show them as the widgets get them."""
     output = output_folder(spark, output)
     publish_dashboard_feeds(spark, data_dir, output)
-    return read_feeds(spark, output)
+    return PublishedFeeds(spark, output).read()

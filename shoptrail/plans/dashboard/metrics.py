@@ -4,7 +4,7 @@ Events are counted per IP, user or goods id before they meet a lookup, so a join
 however hot it is. An event that a lookup misses drops out of that one measure only.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import total
@@ -12,20 +12,31 @@ from shoptrail.functions.profiles import FEMALE, MALE
 from shoptrail.plans.actions import payments, searches
 from shoptrail.plans.lookups.current import in_cities, with_price, with_sex
 
+POINT_COLUMNS = ("point_ts", "point_ip", "lng", "lat")
 
-def count_by_city(events: DataFrame, locations: DataFrame) -> DataFrame:
-    """Each city's `events` and its latest valid point, `lng` and `lat`, if it has one.
 
-    The latest point is that of the greatest time, then IP; an unknown time is the lowest.
-    """
+def count_by_city(events: DataFrame, locations: DataFrame) -> DataFrame:
+    """Each city's `events` and, in the `POINT_COLUMNS`, its latest valid point if it has one."""
     per_ip = events.groupBy("ip").agg(F.count("*").alias("events"), F.max("ts").alias("ts"))
-    sighting = F.when(F.col("lng").isNotNull(), F.struct("ts", "ip", "lng", "lat"))
-    return (
-        in_cities(per_ip, locations)
-        .groupBy("city")
-        .agg(F.sum("events").alias("events"), F.max(sighting).alias("latest"))
-        .select("city", "events", "latest.lng", "latest.lat")
-    )
+    return combine_cities(in_cities(per_ip, locations).select("city", "events", *sighting("ip")))
+
+
+def combine_cities(cities: DataFrame) -> DataFrame:
+    """Add up the rows of each city, keeping the latest point."""
+    combined = cities.groupBy("city").agg(F.sum("events").alias("events"), latest_point())
+    return combined.select("city", "events", "latest.*")
+
+
+def sighting(ip: str) -> list[Column]:
+    """The `POINT_COLUMNS` of a located row, all null unless it has a point."""
+    has_point = F.col("lng").isNotNull()
+    sources = zip(("ts", ip, "lng", "lat"), POINT_COLUMNS)
+    return [F.when(has_point, F.col(source)).alias(name) for source, name in sources]
+
+
+def latest_point() -> Column:
+    """Aggregate: as `latest`, the point of greatest time, then IP. An unknown time is the lowest."""
+    return F.max(F.struct(*POINT_COLUMNS)).alias("latest")
 
 
 def sum_payments(events: DataFrame, goods: DataFrame) -> DataFrame:

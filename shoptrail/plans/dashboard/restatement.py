@@ -39,10 +39,10 @@ class DailyTotals:
             return None
         return self.revisions.read().agg(F.max("load_day")).first()[0]
 
-    def apply_loads(self, events: DataFrame, through: date | None = None) -> None:
-        """Apply the unfinished loads among `events`, up to and including the day `through`.
+    def apply_loads(self, events: DataFrame, before: date | None = None) -> None:
+        """Apply the unfinished loads among `events`, or only those of the days `before` a date.
 
-        A load is applied once, so pass `through` while the newest day is still arriving. A backlog
+        A load is applied once, so pass `before` while the newest day is still arriving. A backlog
         of loads is worked off in one pass and gets the revisions that daily runs would have issued.
         """
         finished = self.last_load()
@@ -51,8 +51,8 @@ class DailyTotals:
         )
         if finished is not None:
             dated = dated.where(F.col("load_day") > finished)
-        if through is not None:
-            dated = dated.where(F.col("load_day") <= through)
+        if before is not None:
+            dated = dated.where(F.col("load_day") < before)
         per_user, measured = materialize_measured(
             dated.groupBy("event_day", "load_day", "user_id").agg(
                 F.count("*").alias("events"), F.count_if(is_payment()).alias("payments")
@@ -74,7 +74,7 @@ class DailyTotals:
         revisions = materialize(_revise(per_user, newcomers, opening))
 
         self.visitors.append(newcomers.hint("rebalance", "event_day"))
-        self.totals.upsert(revisions)
+        self.totals.upsert(_latest_revisions(revisions))
         self.revisions.append(revisions)
 
 
@@ -99,8 +99,10 @@ def _revise(per_user: DataFrame, newcomers: DataFrame, opening: DataFrame | None
 
 
 @query
-def restate_late_days(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def restate_late_days(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: date | None = None
+) -> DataFrame:
     """Bring the stored daily totals up to date, load by load; show every revision."""
     daily = DailyTotals(spark, output_folder(spark, output))
-    daily.apply_loads(Shop(spark, data_dir).events())
+    daily.apply_loads(Shop(spark, data_dir).events(), before=as_of)
     return daily.revisions.read()

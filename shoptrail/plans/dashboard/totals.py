@@ -13,11 +13,10 @@ from shoptrail.functions.geo import map_point
 from shoptrail.functions.numbers import integer_or_zero
 from shoptrail.functions.urls import paid_goods_id, searched_keyword
 from shoptrail.operators.reshape import stack_columns, stack_tables
+from shoptrail.plans.dashboard.metrics import latest_point, sighting
 from shoptrail.plans.lookups.current import Lookups
 from shoptrail.sources.store import KeyedTable
 
-POINT_COLUMNS = ("point_ts", "point_ip", "lng", "lat")
-
 
 def count_totals(events: DataFrame, lookups: Lookups) -> DataFrame:
     """All totals of these events, from one pass over them. The amount is always present."""
@@ -41,16 +40,12 @@ def count_totals(events: DataFrame, lookups: Lookups) -> DataFrame:
         sex=lookups.users.selectExpr("user_id AS key", "sex_bucket AS entry"),
         amount=lookups.goods.selectExpr("goods_id AS key", "'' AS entry", "price"),
     )
-    has_point = F.col("lng").isNotNull()
     entry = F.when(F.col("metric") == "keyword", F.col("key")).otherwise(F.col("entry"))
     shares = per_key.join(meanings, ["metric", "key"], "left").select(
         "metric",
         entry.alias("entry"),
         (F.col("events") * F.coalesce("price", F.lit(1))).alias("total"),
-        F.when(has_point, F.col("ts")).alias("point_ts"),
-        F.when(has_point, F.col("key")).alias("point_ip"),
-        "lng",
-        "lat",
+        *sighting("key"),
     )
     no_amount = events.sparkSession.sql("SELECT 'amount' AS metric, '' AS entry, 0L AS total")
     counted = shares.where(F.col("entry").isNotNull())
@@ -59,11 +54,8 @@ def count_totals(events: DataFrame, lookups: Lookups) -> DataFrame:
 
 def combine_totals(totals: DataFrame) -> DataFrame:
     """Add up the rows of each metric and entry, keeping the latest point."""
-    return (
-        totals.groupBy("metric", "entry")
-        .agg(F.sum("total").alias("total"), F.max(F.struct(*POINT_COLUMNS)).alias("latest"))
-        .select("metric", "entry", "total", "latest.*")
-    )
+    combined = totals.groupBy("metric", "entry").agg(F.sum("total").alias("total"), latest_point())
+    return combined.select("metric", "entry", "total", "latest.*")
 
 
 def parse_counters(counters: DataFrame) -> DataFrame:

@@ -4,16 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.catalog import query
-from shoptrail.functions.times import MINUTE, seconds_between, utc_day
+from shoptrail.functions.times import seconds_between, utc_day
 from shoptrail.functions.urls import paid_goods_id
 from shoptrail.operators.ordered import SLICE, with_neighbours
+from shoptrail.plans.actions import ALLOWED_DELAY
 from shoptrail.plans.logs.parsing import is_valid_line, line_field
 from shoptrail.plans.lookups.current import Lookups, with_city, with_price, with_sex
 from shoptrail.plans.shop import Shop
 
-# A request that arrives later than this counts as late.
-ALLOWED_DELAY = 10 * MINUTE
-
 # Offsets are unique within a shard, so this is also the most rows that a slice can hold.
 OFFSETS_PER_SLICE = 16_384
 

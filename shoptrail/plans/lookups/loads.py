@@ -40,7 +40,7 @@ class StoredLookup:
         keyless = writes.where(F.col(self.key).isNull())
         StoredTable(spark, f"{folder}/{self.name}_rejects").append_new(keyless, self.version)
         table = self.table(spark, folder)
-        table.upsert(self.decode(writes))
+        table.upsert(table.combine(self.decode(writes)))
         return table.read()
 
 

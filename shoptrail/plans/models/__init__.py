@@ -1 +1,6 @@
 """Predictions, recommendations and other learned results."""
+
+from datetime import date
+
+# Unless told otherwise, models learn from the days before this one and predict the week from it.
+CUT_OFF = date(2024, 3, 25)

@@ -122,7 +122,7 @@ def _with_old_price(writes: DataFrame) -> DataFrame:
 @query
 def price_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the history of all prices, with one validity period per price."""
-    periods = price_periods(Shop(spark, data_dir).table("goods_prices"))
+    periods = price_periods(Shop(spark, data_dir).price_writes())
     return publish(periods, f"{output_folder(spark, output)}/price_history")
 
 
@@ -130,11 +130,11 @@ def price_history(spark: SparkSession, data_dir: str, output: str | None = None)
 def payments_at_historic_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """A ledger at the prices then in force, showing what a rebuild at today's would change."""
     shop = Shop(spark, data_dir)
-    return payment_ledger(shop.events(), shop.table("goods_prices"))
+    return payment_ledger(shop.events(), shop.price_writes())
 
 
 @query
 def price_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare sales in the three days before and after every price change."""
     shop = Shop(spark, data_dir)
-    return sales_around_changes(shop.events(), shop.table("goods_prices"))
+    return sales_around_changes(shop.events(), shop.price_writes())

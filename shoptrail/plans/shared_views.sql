@@ -103,4 +103,24 @@ WITH requests AS (
     GROUP BY rank, sex
 ), logged_amount AS (
     SELECT coalesce(sum(price), 0)::BIGINT AS amount FROM logged JOIN goods ON paid_id = goods_id
+), consumed AS (
+    SELECT field[1] AS user_id, field[2] AS ip,
+           CASE WHEN regexp_full_match(field[3], '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
+                 AND field[3] NOT LIKE '0000%'
+                THEN try_strptime(field[3], '%Y-%m-%d %H:%M:%S') END AS ts,
+           CASE WHEN field[4] LIKE '/sea%' THEN string_split(field[4], '=')[-1] END AS keyword,
+           CASE WHEN field[4] LIKE '/pay%' THEN string_split(field[4], '/')[-1] END AS paid_id
+    FROM (SELECT topic, string_split(line, chr(9)) AS field FROM messages)
+    WHERE topic IN ('shop_web', 'shop_app') AND length(field[4]) >= 4
+), topic_totals AS (
+    SELECT metric, entry, sum(share)::BIGINT AS total
+    FROM (
+        SELECT 'city', city, 1 FROM consumed JOIN locations USING (ip)
+        UNION ALL SELECT 'sex', sex, 1 FROM consumed JOIN users USING (user_id)
+        UNION ALL SELECT 'keyword', keyword, 1 FROM consumed
+        UNION ALL SELECT 'amount', '', price FROM consumed JOIN goods ON paid_id = goods_id
+        UNION ALL SELECT 'amount', '', 0
+    ) AS shares (metric, entry, share)
+    WHERE entry IS NOT NULL
+    GROUP BY ALL
 )

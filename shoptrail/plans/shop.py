@@ -38,9 +38,13 @@ class Shop:
         """The requests in the valid lines of the raw access log."""
         return parse_lines(self.table("access_log"))
 
+    def price_writes(self) -> DataFrame:
+        """Every write to the price list."""
+        return self.table("goods_prices")
+
     def goods(self) -> DataFrame:
         """One current price per goods id."""
-        return current_prices(self.table("goods_prices"))
+        return current_prices(self.price_writes())
 
     def users(self) -> DataFrame:
         """One current profile per user id."""

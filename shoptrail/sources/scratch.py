@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,6 +14,8 @@ from shoptrail.sources.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list[str] | None] = ContextVar("made_in_block", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -37,7 +42,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    FileSystem(spark, path).remove_on_exit(path)
+    if (made := _made_in_block.get()) is None:
+        FileSystem(spark, path).remove_on_exit(path)
+    else:
+        made.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -52,3 +60,16 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like `materialize`, and also return the number of rows."""
     written, measured = materialize_measured(rows, size=F.count("*"))
     return written, measured["size"]
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what a block materializes when it ends, so that an endless job leaves nothing."""
+    made: list[str] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for path in made:
+            FileSystem(spark, path).remove(path)

@@ -36,14 +36,16 @@ class Commit(NamedTuple):
 class StoredTable:
     """A table that is replaced or appended to.
 
-    `schema` is only needed to read a partitioned table that has no rows yet; otherwise it is taken
-    from the first rows written or from the files.
+    With `max_pending`, the append after that many additions rewrites the table as one commit, so
+    that a stream does not pile up small folders. `schema` is only needed to read a partitioned
+    table without rows; otherwise it is taken from the first rows written or from the files.
     """
 
     spark: SparkSession
     path: str
     partition_by: str | None = None
     format: str = "parquet"
+    max_pending: int | None = None
     schema: StructType | None = None
     _written_here: set[str] = field(default_factory=set, init=False, repr=False)
 
@@ -57,7 +59,7 @@ class StoredTable:
 
     def folders(self) -> list[str]:
         """The folders that hold the table right now."""
-        return [commit.folder for commit in self._current()]
+        return self._folders(self._current())
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
@@ -70,8 +72,13 @@ class StoredTable:
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         """Add rows, unless a load of that name was added before."""
-        if not self.has_load(load):
-            self._commit(rows, load, whole=False)
+        if self.has_load(load):
+            return
+        commits = self._current()
+        if commits and self.max_pending is not None and len(commits) > self.max_pending:
+            self._commit(self._merge(self._read(commits), rows), load, whole=True)
+        else:
+            self._commit(rows, load, whole=not commits)
 
     def append_new(self, rows: DataFrame, key: str) -> None:
         """Add the rows whose unique `key` is not stored yet, searching only their partitions."""
@@ -98,6 +105,9 @@ class StoredTable:
                 FileSystem(self.spark, self.path).remove(commit.folder)
                 self._written_here.remove(commit.folder)
 
+    def _merge(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        return stored.unionByName(rows)
+
     def _commits(self) -> list[Commit]:
         markers = FileSystem(self.spark, self.path).matching(f"{self.path}/commit=*/_SUCCESS")
         names = (match.groups() for match in map(_MARKER.search, markers) if match)
@@ -111,11 +121,14 @@ class StoredTable:
         start = max((commit.number for commit in commits if commit.whole), default=0)
         return [commit for commit in commits if commit.number >= start]
 
-    def _read(self, commits: Sequence[Commit]) -> DataFrame:
+    def _folders(self, commits: Sequence[Commit]) -> list[str]:
         if not commits:
             raise FileNotFoundError(f"nothing has been stored in {self.path}")
+        return [commit.folder for commit in commits]
+
+    def _read(self, commits: Sequence[Commit]) -> DataFrame:
         reader = self.spark.read.format(self.format).option("basePath", self.path)
-        folders = [commit.folder for commit in commits]
+        folders = self._folders(commits)
         if self.schema is None:
             return reader.load(folders).drop("commit")
         return reader.schema(self.schema).load(folders).select(self.schema.names)
@@ -143,7 +156,7 @@ class KeyedTable(StoredTable):
     """
 
     combine: Callable[[DataFrame], DataFrame]
-    max_pending: int = 0
+    max_pending: int | None = 0
 
     def read(self) -> DataFrame:
         commits = self._current()
@@ -151,14 +164,21 @@ class KeyedTable(StoredTable):
         return rows if len(commits) == 1 else self.combine(rows)
 
     def upsert(self, rows: DataFrame, load: str | None = None) -> None:
-        """Fold rows into the table, unless a load of that name was folded in before."""
-        if self.has_load(load):
-            return
-        commits = self._current()
-        rewrite = not commits or len(commits) > self.max_pending
-        if rewrite and commits:
-            rows = self._read(commits).unionByName(rows)
-        self._commit(self.combine(rows), load, whole=rewrite)
+        """Fold rows, which have one row per key, into the table, unless their load is part of it."""
+        self.append(rows, load)
+
+    def _merge(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        return self.combine(super()._merge(stored, rows))
+
+
+def sum_by(*key: str) -> Callable[[DataFrame], DataFrame]:
+    """The `combine` function of a table of counters: every column outside the key is added up."""
+
+    def combine(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in rows.columns if name not in key)
+        return rows.groupBy(*key).agg(*sums)
+
+    return combine
 
 
 def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

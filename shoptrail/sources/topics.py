@@ -13,6 +13,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from shoptrail.functions.text import decode_utf8
 from shoptrail.sources.tables import stream_table
 
+# The topic that the web hosts ship to, and all topics that carry real traffic.
+WEB_TOPIC = "shop_web"
+SHOP_TOPICS = "shop_web,shop_app"
+
 KAFKA_SCHEME = "kafka://"
 _TOPIC_NAME = re.compile(r"[A-Za-z0-9._-]+")
 _BROKER = re.compile(r"[^\s,]+:[0-9]+")
@@ -26,6 +30,12 @@ def parse_topics(topics: str) -> list[str]:
     return list(dict.fromkeys(names))
 
 
+def check_topic(topic: str) -> None:
+    """Refuse anything but the name of one topic."""
+    if not _TOPIC_NAME.fullmatch(topic):
+        raise ValueError(f"expected one topic name, got {topic!r}")
+
+
 def kafka_brokers(address: str) -> str | None:
     """The broker list of a Kafka address, or None for a path."""
     if not address:
@@ -95,8 +105,7 @@ def topic_writer(lines: DataFrame, address: str, topic: str) -> DataStreamWriter
 
 def to_kafka_records(lines: DataFrame, topic: str) -> DataFrame:
     """Each `line` as a keyless record in the shape that Spark's Kafka sink takes."""
-    if not _TOPIC_NAME.fullmatch(topic):
-        raise ValueError(f"expected one topic name, got {topic!r}")
+    check_topic(topic)
     return lines.select(
         F.lit(topic).alias("topic"),
         F.lit(None).cast("binary").alias("key"),
