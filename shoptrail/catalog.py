@@ -35,6 +35,9 @@ def plain_sql(function: Query) -> str | None:
     The SQL is written for clarity, not for scale. The tests hold each query to it.
     """
     path = Path(inspect.getfile(function)).with_name(f"{function.__name__}.sql")
-    if not path.exists():
-        return None
-    return f"{_SHARED_VIEWS.read_text('utf-8')}SELECT * FROM (\n{path.read_text('utf-8')})"
+    return with_shared_views(path.read_text("utf-8")) if path.exists() else None
+
+
+def with_shared_views(sql: str) -> str:
+    """A statement made self-contained by the views that all plain SQL may use."""
+    return f"{_SHARED_VIEWS.read_text('utf-8')}SELECT * FROM (\n{sql})"

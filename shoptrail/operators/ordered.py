@@ -50,7 +50,7 @@ def with_neighbours(
     within_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
     within_key = Window.partitionBy(*keys).orderBy(*order)
     behind, ahead = max(0, -min(offsets.values())), max(0, *offsets.values())
-    reach = max(behind, ahead)
+    reach = behind + ahead
 
     def neighbours(window: WindowSpec) -> dict[str, Column]:
         return {name: F.lead(F.struct(*columns), n).over(window) for name, n in offsets.items()}

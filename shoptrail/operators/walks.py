@@ -112,13 +112,9 @@ def hops_from(starts: DataFrame, moves: DataFrame) -> DataFrame:
         if not seen["improvements"]:
             return known.select("node", "hops")
         if steps > STEPS_PER_PASS:
-            relays = _sole_inputs(links, "length").join(starts.toDF("input"), "input", "left_anti")
-            links = materialize(
-                balanced_join(links, relays, "input", "left")
-                .groupBy("node", F.coalesce("origin", "input").alias("input"))
-                .agg(F.min(F.col("length") + or_zero("relayed")).alias("length"))
-                .where(F.col("node") != F.col("input"))
-            )
+            links = _shorten_links(links, starts)
+            # Any known node may have gained a link.
+            known = known.withColumn("improved", F.lit(True))
 
 
 def _substitute(state: DataFrame, base: DataFrame, terms: DataFrame) -> DataFrame:
@@ -146,6 +142,17 @@ def _sole_inputs(links: DataFrame, measure: str) -> DataFrame:
     )
 
 
+def _shorten_links(links: DataFrame, starts: DataFrame) -> DataFrame:
+    """Let links pass over each node with a single way in, which halves the length of every chain."""
+    relays = _sole_inputs(links, "length").join(starts.toDF("input"), "input", "left_anti")
+    return materialize(
+        balanced_join(links, relays, "input", "left")
+        .groupBy("node", F.coalesce("origin", "input").alias("input"))
+        .agg(F.min(F.col("length") + or_zero("relayed")).alias("length"))
+        .where(F.col("node") != F.col("input"))
+    )
+
+
 def _shorten_equations(base: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Put each one-term equation into those that use it, which halves the length of every chain."""
     relays = _sole_inputs(terms, "factor").join(base.withColumnRenamed("node", "input"), "input")

@@ -1,6 +1,8 @@
 """Running plain SQL in DuckDB and comparing a Spark result with it, in any row order."""
 
+import io
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -8,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
+from shoptrail.catalog import Query, plain_sql, with_shared_views
 from shoptrail.sources.tables import SCHEMAS, table_path
 
 
@@ -22,6 +25,24 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def select(sql: str, data_dir: str | Path) -> list[tuple]:
+    """The rows of SQL that may use the shared views."""
+    return _tuples(run_sql(with_shared_views(sql), data_dir))
+
+
+def final_plan(frame: DataFrame) -> str:
+    """Run a DataFrame and return the plan that adaptive execution ended with."""
+    frame.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
+def assert_matches_sql(actual: DataFrame, query: Query, data_dir: str | Path) -> None:
+    """Check a result against the plain SQL of a query."""
+    assert_same_table(actual, run_sql(plain_sql(query), data_dir))
+
+
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     """Check names, types and rows."""
     found, wanted = _without_zones(actual.toArrow()), _without_zones(expected)
