@@ -151,7 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     address = {"type": _checked_by(kafka_brokers), "help": "kafka://host:port[,...] or a folder"}
 
     output = argparse.ArgumentParser(add_help=False)
-    output.add_argument("--output", required=True, help="folder of the job's tables and checkpoints")
+    output.add_argument("--output", required=True, help="folder of the tables and checkpoints")
 
     stream = argparse.ArgumentParser(add_help=False, parents=[output])
     stream.add_argument("--batch-limit", type=int, help="most files, or Kafka records, per batch")
@@ -204,7 +204,8 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("job", choices=FOLLOWERS)
     follow.add_argument("data_dir", help="folder of the input tables")
 
-    logs = command("backfill", _backfill, lookups, output).add_mutually_exclusive_group(required=True)
+    rebuild = command("backfill", _backfill, lookups, output)
+    logs = rebuild.add_mutually_exclusive_group(required=True)
     logs.add_argument("--logs", nargs="+", help="folders of text files")
     logs.add_argument("--log-table", help="Parquet data with the columns of access_log")
 

@@ -10,7 +10,6 @@ from shoptrail.functions import ColumnOrName, as_column
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
-WEEK = 7 * DAY
 MICROS_PER_SECOND = 1_000_000
 
 # The log's time format, yyyy-MM-dd HH:mm:ss. The calendar has no year 0.

@@ -9,17 +9,20 @@ Both operators take distinct rows of `basket` and `item`.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.numbers import or_zero
 from shoptrail.operators.joins import balanced_join
 from shoptrail.operators.ordered import slice_by_range, with_running_sums
 from shoptrail.operators.ranking import top_k_per_group
+from shoptrail.operators.similarity import fingerprint, most_shared
 from shoptrail.sources.scratch import materialize, materialize_counted, materialize_measured
 
 PAIRING_LIMIT = 200
 
+# Each look into the large baskets goes this many times deeper than the one before.
+STRETCH_GROWTH = 8
+
 
 def best_partners(
     contents: DataFrame, k: int, min_shared: int, pairing_limit: int = PAIRING_LIMIT
@@ -85,58 +88,67 @@ def _search_large_baskets(large: DataFrame, pairs: DataFrame, k: int, min_shared
 
     Every item reads its large baskets from the greatest name down, in growing stretches. A partner
     that it has not met can at best lie in all the baskets that are not read to the end, under the
-    least name due next. The item stops as soon as its `k`-th partner is at least that good.
+    least name due next. The item stops as soon as its `bar`, its `k`-th partner so far, is at least
+    that good. Of those that it meets, only the few whose fingerprints allow them to beat the bar
+    are shuffled and counted.
     """
-    spreads = materialize(large.groupBy("item").agg(F.count("*").alias("spread")))
-    completed = pairs.union(_count_shared(pairs.drop("shared"), large, spreads))
+    prints = materialize(large.groupBy("item").agg(fingerprint("basket").alias("print")))
+    partner_prints = prints.toDF("partner", "partner_print")
+    possible = most_shared(F.col("print"), F.col("partner_print"))
+
+    def beats_bar(shared: Column) -> Column:
+        standing = F.struct(shared.alias("shared"), "partner")
+        return (shared >= min_shared) & (F.col("bar").isNull() | (standing > F.col("bar")))
+
+    printed = balanced_join(balanced_join(pairs, prints, "item"), partner_prints, "partner")
+    completed = pairs.union(_count_shared(printed.where(possible > 0), large))
     completed = completed.groupBy("item", "partner").agg(F.sum("shared").alias("shared"))
     best = materialize(_keep_best(completed, k, min_shared))
 
-    active, remaining = materialize_counted(spreads.where(F.col("spread") >= min_shared))
-    order = [F.desc("item")]
-    sliced = slice_by_range(balanced_join(large, active, "item", "left_semi"), ["basket", *order])
-    listed = with_running_sums(sliced, ["basket"], order, depth=F.lit(1))
-    listed = materialize(listed.select("basket", F.col("item").alias("partner"), "depth"))
-    read = 0
-    while remaining:
-        until = 4 * max(read, k + 1)
-        reading = balanced_join(large, active, "item", "left_semi")
-        met = balanced_join(reading, listed.where(F.col("depth").between(read + 1, until)), "basket")
-        met = met.where(F.col("item") != F.col("partner")).select("item", "partner").distinct()
-        found = best.drop("rank").union(_count_shared(met, large, spreads))
-        found = found.groupBy("item", "partner").agg(F.max("shared").alias("shared"))
-        best = materialize(_keep_best(found, k, min_shared))
-
-        ceilings = (
-            balanced_join(reading, listed.where(F.col("depth") == until + 1), "basket")
-            .groupBy("item")
-            .agg(F.count("*").alias("shared"), F.min("partner").alias("partner"))
-            .where(F.col("shared") >= min_shared)
-        )
-        standing = F.struct("shared", "partner")
-        bars = best.where(F.col("rank") == k).select("item", standing.alias("bar"))
-        can_improve = F.col("bar").isNull() | (standing > F.col("bar"))
+    candidates = balanced_join(large.toDF("basket", "partner"), partner_prints, "partner")
+    candidates = candidates.where(F.col("partner_print.size") >= min_shared)
+    order = [F.desc("partner")]
+    sliced = slice_by_range(candidates, ["basket", *order])
+    listed = materialize(with_running_sums(sliced, ["basket"], order, depth=F.lit(1)))
+    active, read = prints.where(F.col("print.size") >= min_shared), 0
+    while True:
+        due_next = listed.where(F.col("depth") == read + 1)
+        bars = best.where(F.col("rank") == k).selectExpr("item", "struct(shared, partner) AS bar")
         active, remaining = materialize_counted(
-            ceilings.join(bars, "item", "left").where(can_improve).select("item")
+            balanced_join(balanced_join(large, active, "item"), due_next, "basket")
+            .groupBy("item", "print")
+            .agg(F.count("*").alias("unfinished"), F.min("partner").alias("partner"))
+            .join(bars, "item", "left")
+            .where(beats_bar(F.col("unfinished")))
+            .select("item", "print", "bar")
         )
-        read = until
-    return best
+        if not remaining:
+            return best
+        until = STRETCH_GROWTH * max(read, k)
+        stretch = listed.where(F.col("depth").between(read + 1, until))
+        # Small rows hide much work here, so Spark must not pack them into a few tasks.
+        reading = balanced_join(large, active, "item").repartition(_task_count(large), "item")
+        met = balanced_join(reading, stretch, "basket").where(F.col("item") != F.col("partner"))
+        found = best.drop("rank").union(_count_shared(met.where(beats_bar(possible)), large))
+        found = found.groupBy("item", "partner").agg(F.max("shared").alias("shared"))
+        best, read = materialize(_keep_best(found, k, min_shared)), until
+
 
+def _task_count(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-def _count_shared(pairs: DataFrame, contents: DataFrame, spreads: DataFrame) -> DataFrame:
+
+def _count_shared(pairs: DataFrame, contents: DataFrame) -> DataFrame:
     """The baskets that each pair shares, found by going through those of its rarer item."""
-    both = balanced_join(
-        balanced_join(pairs, spreads, "item"), spreads.toDF("partner", "partner_spread"), "partner"
-    )
     item, partner = F.col("item"), F.col("partner")
-    item_is_rarer = F.col("spread") <= F.col("partner_spread")
-    oriented = both.select(
+    item_is_rarer = F.col("print.size") <= F.col("partner_print.size")
+    oriented = pairs.select(
         item,
         partner,
         F.when(item_is_rarer, item).otherwise(partner).alias("rare"),
         F.when(item_is_rarer, partner).otherwise(item).alias("common"),
     )
-    with_rare = balanced_join(oriented, contents.toDF("basket", "rare"), "rare")
+    with_rare = balanced_join(oriented.distinct(), contents.toDF("basket", "rare"), "rare")
     with_both = balanced_join(with_rare, contents.toDF("basket", "common"), ["common", "basket"])
     return with_both.groupBy("item", "partner").agg(F.count("*").alias("shared"))
 

@@ -21,13 +21,15 @@ def detect_communities(links: DataFrame, sweeps: int = 4, min_gain: float = 0.02
     modularity by less than `min_gain`.
     """
     links = links.toDF("node", "other", "weight")
-    arcs, nodes, whole, modularity = _summarize(links.union(links.select("other", "node", "weight")))
+    both_ways = links.union(links.select("other", "node", "weight"))
+    arcs, nodes, whole, modularity = _summarize(both_ways)
     grouping = nodes
     while whole:
         for sweep in range(sweeps):
             nodes = materialize(_move_nodes(arcs, nodes, whole, downward=sweep % 2 == 0))
         labels = nodes.select("node", "community")
-        arcs, nodes, _, reached = _summarize(_relabel(_relabel(arcs, "node", labels), "other", labels))
+        merged = _relabel(_relabel(arcs, "node", labels), "other", labels)
+        arcs, nodes, _, reached = _summarize(merged)
         if reached > modularity:
             grouping = _relabel(grouping, "community", labels)
         if reached < modularity + min_gain:

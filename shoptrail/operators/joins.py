@@ -11,7 +11,7 @@ from shoptrail.sources.scratch import materialize_measured
 MAX_BROADCAST_BYTES = 32 * 2**20
 SALTS = 32
 
-_KEY_BYTES = "_key_bytes"
+_RECODED = "_recoded_key"
 _SALT = "_salt"
 
 
@@ -31,18 +31,18 @@ def latest_per_key(rows: DataFrame, key: str, version: str) -> DataFrame:
 def balanced_join(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An equi-join in which a hot key is shared among tasks. The first key must not be a time.
+    """An equi-join in which a hot key is shared among tasks. The first key is text or an integer.
 
     Spark broadcasts a side that is under its size limit. Otherwise adaptive execution splits the
     oversized partitions, but only if both sides come straight from a shuffle; a side that was just
     aggregated by the key, as lookups are, keeps its partitioning and silently turns that off.
-    Joining on the key's bytes gives both sides a shuffle of their own.
+    Joining on a one-to-one recoding of the key gives both sides a shuffle of their own.
     """
     first, *rest = [on] if isinstance(on, str) else on
-    key_bytes = F.col(first).cast("string").cast("binary")
-    other = other.withColumn(_KEY_BYTES, key_bytes).drop(first)
-    joined = rows.withColumn(_KEY_BYTES, key_bytes).join(other, [_KEY_BYTES, *rest], how)
-    return joined.drop(_KEY_BYTES)
+    is_text = dict(other.dtypes)[first] == "string"
+    recoded = F.col(first).cast("binary") if is_text else F.bitwise_not(first)
+    other = other.withColumn(_RECODED, recoded).drop(first)
+    return rows.withColumn(_RECODED, recoded).join(other, [_RECODED, *rest], how).drop(_RECODED)
 
 
 def stream_lookup_join(

@@ -3,7 +3,8 @@
 A window over a key sends all its rows to one task, which a crawler or a best seller would swamp.
 Here the order is first cut into *slices*. The windows run per key and slice, and only the rows at
 the ends of a slice, or one summary of it, meet those of the key's other slices. Results are the
-same as those of the plain window. Keys and ordering columns must not be null.
+same as those of the plain window. Keys and ordering columns must not be null. The running
+aggregates read their input twice, so materialize it if it is costly.
 """
 
 from collections.abc import Callable, Sequence
@@ -115,7 +116,8 @@ def as_of_join(probes: DataFrame, history: DataFrame, key: str, time: str, value
     merged = probes.withColumn("_is_probe", F.lit(True)).unionByName(
         history.select(key, time, value), allowMissingColumns=True
     )
-    known = with_running_max(slice_by_time(merged, time), [key], [time], _in_force=F.col(value))
+    sliced = slice_by_time(materialize(merged), time)
+    known = with_running_max(sliced, [key], [time], _in_force=F.col(value))
     return known.where("_is_probe").select(*probes.columns, F.col("_in_force").alias(value))
 
 
@@ -132,6 +134,5 @@ def _with_running(
     earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = summaries.select(*groups, *(aggregate(n).over(earlier).alias(n) for n in values))
     so_far = Window.partitionBy(*groups).orderBy(*order)
-    return sliced.join(carried, groups).withColumns(
-        {name: combine(F.col(name), aggregate(value).over(so_far)) for name, value in values.items()}
-    )
+    running = {n: combine(F.col(n), aggregate(v).over(so_far)) for n, v in values.items()}
+    return sliced.join(carried, groups).withColumns(running)

@@ -22,8 +22,7 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int) -> DataFra
     than `min_size` members.
     """
     members = materialize(members.toDF("set", "member"))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.hash("member"))
-    sets = members.groupBy("set").agg(F.count("*").alias("size"), F.bit_or(bit).alias("bits"))
+    sets = members.groupBy("set").agg(fingerprint("member").alias("print")).select("set", "print.*")
     frequencies = members.groupBy("member").agg(F.count("*").alias("frequency"))
     sized = balanced_join(members, sets.where(F.col("size") >= min_size), "set")
     backwards = [F.desc("frequency"), F.desc("member")]
@@ -46,6 +45,24 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int) -> DataFra
     )
 
 
+def fingerprint(member: str) -> Column:
+    """Aggregate: a set's `size`, and 64 `bits` of which each member switches one on."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(member))
+    return F.struct(F.count("*").alias("size"), F.bit_or(bit).alias("bits"))
+
+
+def most_shared(x: Column, y: Column) -> Column:
+    """An upper bound on the members that two sets share, from their fingerprints.
+
+    Every bit that only one set has stands for at least one member that the other lacks.
+    """
+
+    def possible(own: Column, other: Column) -> Column:
+        return own["size"] - F.bit_count(own["bits"].bitwiseAND(F.bitwise_not(other["bits"])))
+
+    return F.least(possible(x, y), possible(y, x))
+
+
 def _candidates(listed: DataFrame, threshold: float) -> DataFrame:
     """The pairs of a `smaller` and a `larger` set that no cheap bound rules out."""
     size, remaining = F.col("size"), F.col("remaining")
@@ -59,9 +76,7 @@ def _candidates(listed: DataFrame, threshold: float) -> DataFrame:
     )
     x, y = F.col("x"), F.col("y")
     sizes = x["size"] + y["size"]
-    # Every bit that only one set has stands for at least one member that the other lacks.
-    unshared = F.bit_count(x["bits"].bitwiseXOR(y["bits"]))
-    at_most = F.least(x["remaining"], y["remaining"], F.floor((sizes - unshared) / 2))
+    at_most = F.least(x["remaining"], y["remaining"], most_shared(x, y))
     return (
         met.where((x < y) & (_jaccard(at_most, sizes) >= threshold))
         .select(x["set"].alias("smaller"), y["set"].alias("larger"), sizes.alias("sizes"))

@@ -1,7 +1,8 @@
 """Random walks and shortest paths on a directed graph, as repeated joins.
 
-A graph is a table of `node`s and a table of moves: `source`, `target` and a `weight`. Every loop
-ends on a proof that its result is accurate enough, never on a count of passes.
+A graph is a table of moves, each with a `source`, a `target` and a `weight`, and a table that gives
+each `node` its number of `outcomes`, of which the moves' weights are a part. Every loop ends on a
+proof that its result is accurate enough, never on a count of passes.
 """
 
 from itertools import count
@@ -13,31 +14,28 @@ from shoptrail.functions.numbers import or_zero, total
 from shoptrail.operators.joins import balanced_join
 from shoptrail.sources.scratch import materialize, materialize_counted, materialize_measured
 
-# This many steps run as one Spark job before their result is written and examined.
-STEPS_PER_PASS = 8
+# This many steps of a walk run as one query before their result is written and examined.
+STEPS_PER_PASS = 7
 
-# Web graphs settle in a few passes. After these, long chains are suspected and get shortened.
-PASSES_BEFORE_SHORTCUTS = 3
+# Web graphs settle within this many passes, or hops. Beyond them, long chains such as a crawler
+# leaves are suspected, and each further pass halves their length.
+USUAL_PASSES = 4
+USUAL_HOPS = 8
 
 
 def page_rank(
     nodes: DataFrame, moves: DataFrame, damping: float = 0.85, tolerance: float = 0.01
 ) -> DataFrame:
-    """Each node's PageRank as `score`, within a relative `tolerance`; the scores add up to 1.
+    """The nodes with their PageRank `score`, within a relative `tolerance`; scores add up to 1.
 
     The scores are proportional to the solution of x = 1 + damping * (what flows in), which spares
-    dead ends any special treatment. If no node's equation is off by more than e, then no x is off
-    by more than the fraction e.
+    dead ends any special treatment. If no node's equation is off by more than a `slack` of e, then
+    no x is off by more than the fraction e.
     """
-    base, size = materialize_counted(nodes.select("node", F.lit(1.0).alias("value")))
-    outgoing = moves.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    terms = materialize(
-        balanced_join(moves, outgoing, "source").select(
-            F.col("target").alias("node"),
-            F.col("source").alias("input"),
-            (damping * F.col("weight") / F.col("outgoing")).alias("factor"),
-        )
-    )
+    nodes, size, shares = _number_graph(nodes, moves)
+    base = nodes.select(F.col("id").alias("node"), F.lit(1.0).alias("value"))
+    terms = shares.select("target", "source", damping * F.col("share"))
+    terms = materialize(terms.toDF("node", "input", "factor"))
     value, slack = F.col("value"), F.col("slack")
     state = base.withColumns({"value": F.lit(0.0), "slack": F.lit(1.0)})
     while size:
@@ -48,30 +46,28 @@ def page_rank(
             least=F.min(slack),
             most=F.max(slack),
         )
-        # Scaling x until the errors cancel out removes the part of them that fades most slowly.
+        # Scaling x until the slacks cancel out removes the part of them that fades most slowly.
         scale = size / (size - seen["slacks"])
         error = max(abs(scale * seen[end] + 1 - scale) for end in ("least", "most"))
         if (1 + error) <= (1 + tolerance) * (1 - error):
-            return state.select("node", (value / seen["values"]).alias("score"))
+            state = state.withColumn("value", value / seen["values"])
+            break
         state = state.withColumns({"value": value * scale, "slack": slack * scale + 1 - scale})
-    return state.select("node", value.alias("score"))
+    return nodes.join(state.selectExpr("node AS id", "value AS score"), "id").drop("id")
 
 
 def hitting_chance(nodes: DataFrame, moves: DataFrame, tolerance: float = 0.01) -> DataFrame:
-    """The `chance` that a walk from each node ends in the goal, within a relative `tolerance`.
+    """The nodes with the `chance` that a walk from them ends in the goal, within `tolerance`.
 
-    Of a node's `outcomes`, `hits` lead into the goal, the weights of its moves lead to other nodes,
-    and the rest end the walk, as every walk must do in the end. The true chance lies between the
-    share of walks that have hit so far and that share plus the walks still under way.
+    Of a node's outcomes, `hits` lead into the goal, its moves lead on, and the rest end the walk,
+    as every walk must end at last. The true chance lies between the share of walks that have hit
+    so far and that share plus the `slack`, the walks still under way.
     """
-    base = nodes.select("node", (F.col("hits") / F.col("outcomes")).alias("value"))
-    outgoing = moves.withColumnsRenamed({"source": "node", "target": "input"})
-    terms = materialize(
-        balanced_join(outgoing, nodes, "node").select(
-            "node", "input", (F.col("weight") / F.col("outcomes")).alias("factor")
-        )
+    nodes, _, shares = _number_graph(nodes, moves)
+    base, terms = _without_loops(
+        nodes.selectExpr("id AS node", "hits / outcomes AS value"),
+        materialize(shares.toDF("node", "input", "factor")),
     )
-    base, terms = _without_loops(base, terms)
     value, slack = F.col("value"), F.col("slack")
     state, hopeful = base.withColumns({"value": F.lit(0.0), "slack": F.lit(1.0)}), 0
     for passes in count(1):
@@ -82,26 +78,23 @@ def hitting_chance(nodes: DataFrame, moves: DataFrame, tolerance: float = 0.01)
         )
         # Once no further node has found a way to the goal, the others have none.
         if not seen["vague"] and seen["hopeful"] == hopeful:
-            chance = F.when(value > 0, F.least(value / (1 - slack), F.lit(1.0))).otherwise(0.0)
-            return state.select("node", chance.alias("chance"))
+            break
         hopeful = seen["hopeful"]
-        if passes > PASSES_BEFORE_SHORTCUTS:
+        if passes >= USUAL_PASSES:
             base, terms = _without_loops(*_shorten_equations(base, terms))
+    chance = F.when(value > 0, F.least(value / (1 - slack), F.lit(1.0))).otherwise(0.0)
+    return nodes.join(state.select("node", chance).toDF("id", "chance"), "id").drop("id")
 
 
 def hops_from(starts: DataFrame, moves: DataFrame) -> DataFrame:
     """Each `node` that can be reached from the `starts`, with the fewest `hops` that it takes."""
-    links = materialize(
-        moves.where(F.col("source") != F.col("target")).select(
-            F.col("target").alias("node"), F.col("source").alias("input"), F.lit(1).alias("length")
-        )
-    )
+    links = moves.where(F.col("source") != F.col("target"))
+    links = links.selectExpr("target AS node", "source AS input", "1 AS length")
     known = starts.select("node", F.lit(0).alias("hops"), F.lit(True).alias("improved"))
     for steps in count(1):
         frontier = known.where("improved").select(F.col("node").alias("input"), "hops")
-        offers = balanced_join(links, frontier, "input").select(
-            "node", (F.col("hops") + F.col("length")).alias("offer")
-        )
+        reached = balanced_join(links, frontier, "input")
+        offers = reached.selectExpr("node", "hops + length AS offer")
         best, before = F.least(F.min("offer"), F.min("hops")), F.min("hops")
         known, seen = materialize_measured(
             known.unionByName(offers, allowMissingColumns=True)
@@ -110,22 +103,36 @@ def hops_from(starts: DataFrame, moves: DataFrame) -> DataFrame:
             improvements=F.count_if("improved"),
         )
         if not seen["improvements"]:
-            return known.select("node", "hops")
-        if steps > STEPS_PER_PASS:
+            break
+        if steps >= USUAL_HOPS:
             links = _shorten_links(links, starts)
             # Any known node may have gained a link.
             known = known.withColumn("improved", F.lit(True))
+    return known.select("node", "hops")
+
+
+def _number_graph(nodes: DataFrame, moves: DataFrame) -> tuple[DataFrame, int, DataFrame]:
+    """The nodes with an `id`, their number, and the moves between ids with their `share`.
+
+    Whole numbers are joined and grouped several times faster than names.
+    """
+    nodes, size = materialize_counted(nodes.withColumn("id", F.monotonically_increasing_id()))
+    sources = nodes.selectExpr("node AS source", "id AS source_id", "outcomes")
+    targets = nodes.selectExpr("node AS target", "id AS target_id")
+    shares = balanced_join(balanced_join(moves, sources, "source"), targets, "target").selectExpr(
+        "source_id AS source", "target_id AS target", "weight / outcomes AS share"
+    )
+    return nodes, size, shares
 
 
 def _substitute(state: DataFrame, base: DataFrame, terms: DataFrame) -> DataFrame:
     """Repeat value <- base + A value and slack <- A slack, where `terms` holds the matrix A."""
     constant = base.withColumn("slack", F.lit(0.0))
     for _ in range(STEPS_PER_PASS):
-        inflow = balanced_join(terms, state.withColumnRenamed("node", "input"), "input").select(
-            "node", *((F.col("factor") * F.col(name)).alias(name) for name in ("value", "slack"))
-        )
+        inputs = balanced_join(terms, state.withColumnRenamed("node", "input"), "input")
         state = (
-            inflow.unionByName(constant)
+            inputs.selectExpr("node", "factor * value AS value", "factor * slack AS slack")
+            .unionByName(constant)
             .groupBy("node")
             .agg(F.sum("value").alias("value"), F.sum("slack").alias("slack"))
         )
@@ -133,17 +140,13 @@ def _substitute(state: DataFrame, base: DataFrame, terms: DataFrame) -> DataFram
 
 
 def _sole_inputs(links: DataFrame, measure: str) -> DataFrame:
-    """The nodes fed by a single link, as `input`, with that link's `origin` and measure."""
-    return (
-        links.groupBy("node")
-        .agg(F.count("*").alias("links"), F.min("input").alias("origin"), F.min(measure).alias("relayed"))
-        .where(F.col("links") == 1)
-        .select(F.col("node").alias("input"), "origin", "relayed")
-    )
+    """The nodes fed by a single link, as `input`, with its `origin` and its measure, `relayed`."""
+    fed = links.groupBy("node").agg(F.count("*"), F.min("input"), F.min(measure))
+    return fed.toDF("input", "links", "origin", "relayed").where("links = 1").drop("links")
 
 
 def _shorten_links(links: DataFrame, starts: DataFrame) -> DataFrame:
-    """Let links pass over each node with a single way in, which halves the length of every chain."""
+    """Let links pass over each node that has a single way in."""
     relays = _sole_inputs(links, "length").join(starts.toDF("input"), "input", "left_anti")
     return materialize(
         balanced_join(links, relays, "input", "left")
@@ -154,7 +157,7 @@ def _shorten_links(links: DataFrame, starts: DataFrame) -> DataFrame:
 
 
 def _shorten_equations(base: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Put each one-term equation into those that use it, which halves the length of every chain."""
+    """Put each equation that has a single term into the equations that use it."""
     relays = _sole_inputs(terms, "factor").join(base.withColumnRenamed("node", "input"), "input")
     expanded = materialize(
         balanced_join(terms, relays, "input", "left")
@@ -175,6 +178,7 @@ def _without_loops(base: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataFr
 
     def solved(rows: DataFrame, name: str) -> DataFrame:
         joined = balanced_join(rows, loops, "node", "left")
-        return materialize(joined.withColumn(name, F.col(name) / (1 - or_zero("stays"))).drop("stays"))
+        scaled = joined.withColumn(name, F.col(name) / (1 - or_zero("stays")))
+        return materialize(scaled.drop("stays"))
 
     return solved(base, "value"), solved(terms.where(~is_loop), "factor")

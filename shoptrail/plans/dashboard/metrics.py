@@ -35,7 +35,7 @@ def sighting(ip: str) -> list[Column]:
 
 
 def latest_point() -> Column:
-    """Aggregate: as `latest`, the point of greatest time, then IP. An unknown time is the lowest."""
+    """Aggregate: as `latest`, the point of greatest time, then IP. An unknown time is lowest."""
     return F.max(F.struct(*POINT_COLUMNS)).alias("latest")
 
 

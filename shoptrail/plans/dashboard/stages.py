@@ -66,9 +66,8 @@ def decode_location_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def trim_city_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city name in the location answers with its short form, to spot names cut badly."""
-    full_name = current.parse_answer()["content"]["address_detail"]["city"].alias("full_name")
-    docs = Shop(spark, data_dir).table("location_docs")
-    names = docs.groupBy(full_name).agg(F.count("*").alias("answers"))
+    answers = current.parse_answers(Shop(spark, data_dir).table("location_docs"))
+    names = answers.groupBy("full_name").agg(F.count("*").alias("answers"))
     return names.select("full_name", short_city_name("full_name").alias("city"), "answers")
 
 

@@ -29,7 +29,8 @@ def rank_cities(events: DataFrame, locations: DataFrame) -> DataFrame:
 
 def count_city_hours(events: DataFrame, locations: DataFrame) -> DataFrame:
     """The `events` of each `city` and UTC `hour_start` that has any."""
-    per_ip = having(events, "ts").groupBy("ip", period_start("ts", HOUR).alias("hour_start")).count()
+    hour_start = period_start("ts", HOUR).alias("hour_start")
+    per_ip = having(events, "ts").groupBy("ip", hour_start).count()
     located = in_cities(per_ip, locations)
     return located.groupBy("city", "hour_start").agg(F.sum("count").alias("events"))
 

@@ -14,8 +14,10 @@ from shoptrail.sources.scratch import materialize
 
 ZOOMS = (4, 8, 12)
 
-# Half of the eight cells around a cell; each of the others finds this one in turn.
-_FORWARD_NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
+# A cell's number is x * _COLUMN + y. The steps lead to half of the eight cells around it; each of
+# the other four finds this one in turn.
+_COLUMN = 2**32
+_FORWARD_STEPS = (1, _COLUMN - 1, _COLUMN, _COLUMN + 1)
 
 
 def count_tiles(events: DataFrame, locations: DataFrame, zooms: Sequence[int] = ZOOMS) -> DataFrame:
@@ -44,27 +46,25 @@ def find_hotspots(
     def index(degrees: str) -> Column:
         return F.floor(F.col(degrees) * cells_per_degree).cast("int")
 
-    def cell(x: Column, y: Column) -> Column:
-        return F.struct(x.alias("cell_x"), y.alias("cell_y"))
-
     busy = materialize(
         on_map(events.groupBy("ip").count(), locations)
-        .groupBy(cell(index("lng"), index("lat")).alias("node"))
+        .groupBy(index("lng").alias("cell_x"), index("lat").alias("cell_y"))
         .agg(
             F.sum("count").alias("events"),
             *(F.sum(F.col(axis) * F.col("count")).alias(axis) for axis in ("lng", "lat")),
         )
         .where(F.col("events") >= min_events)
+        .withColumn("node", F.col("cell_x") * _COLUMN + F.col("cell_y"))
     )
-    x, y = F.col("node.cell_x"), F.col("node.cell_y")
-    around = F.array(*(cell(x + dx, y + dy) for dx, dy in _FORWARD_NEIGHBOURS))
+    around = F.array(*(F.col("node") + step for step in _FORWARD_STEPS))
     touching = busy.select("node", F.explode(around).alias("other")).join(
         busy.select(F.col("node").alias("other")), "other", "left_semi"
     )
     return (
         busy.join(connected_components(touching), "node", "left")
-        .groupBy(F.coalesce("component", "node").alias("least"))
+        .groupBy(F.coalesce("component", "node"))
         .agg(
+            F.min(F.struct("cell_x", "cell_y")).alias("least"),
             F.count("*").alias("cells"),
             F.sum("events").alias("events"),
             *((F.sum(axis) / F.sum("events")).alias(axis) for axis in ("lng", "lat")),

@@ -6,7 +6,7 @@ a bad one. A join keeps every event exactly once and leaves null where the key i
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.geo import map_point, short_city_name
@@ -40,7 +40,10 @@ def decode_prices(writes: DataFrame) -> DataFrame:
     """Each write with its price as a number, which is 0 unless `price_valid`."""
     price = parse_integer("price")
     return writes.select(
-        "goods_id", or_zero(price).alias("price"), price.isNotNull().alias("price_valid"), "write_id"
+        "goods_id",
+        or_zero(price).alias("price"),
+        price.isNotNull().alias("price_valid"),
+        "write_id",
     )
 
 
@@ -49,28 +52,30 @@ def decode_profiles(writes: DataFrame) -> DataFrame:
     return writes.select("user_id", "sex", dashboard_sex("sex").alias("sex_bucket"), "write_id")
 
 
-def parse_answer(body: str = "body") -> Column:
-    """A stored answer as a struct, whose fields are null unless it is one valid JSON object."""
-    # `from_json` ignores text after the object; as an array element, the body must end cleanly.
-    ends_cleanly = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2
-    return F.from_json(F.when(ends_cleanly, F.col(body)), ANSWER_SCHEMA, _STRICT_JSON)
+def parse_answers(docs: DataFrame) -> DataFrame:
+    """Add the `status`, `province`, `full_name` of the city and raw `point` of each `body`.
+
+    All four are null unless the body is exactly one valid JSON object.
+    """
+    # `from_json` ignores text after an object; as an array element, the body must end cleanly.
+    wrapped = F.concat(F.lit("["), "body", F.lit(",{}]"))
+    elements = F.from_json(wrapped, f"array<struct<{ANSWER_SCHEMA}>>", _STRICT_JSON)
+    answer = F.when(F.array_size("elements") == 2, F.get("elements", 0))
+    place = answer["content"]["address_detail"]
+    return docs.withColumn("elements", elements).select(
+        *docs.columns,
+        answer["status"].alias("status"),
+        place["province"].alias("province"),
+        place["city"].alias("full_name"),
+        answer["content"]["point"].alias("point"),
+    )
 
 
 def decode_locations(docs: DataFrame) -> DataFrame:
     """Each answer's status, province, short city name and, if valid, map point."""
-    place, point = F.col("answer.content.address_detail"), F.col("answer.content.point")
-    return (
-        docs.withColumn("answer", parse_answer())
-        .withColumn("on_map", map_point(point["x"], point["y"]))
-        .select(
-            "ip",
-            "fetch_id",
-            "answer.status",
-            place["province"].alias("province"),
-            short_city_name(place["city"]).alias("city"),
-            "on_map.*",
-        )
-    )
+    city = short_city_name("full_name").alias("city")
+    answers = parse_answers(docs).withColumn("point", map_point("point.x", "point.y"))
+    return answers.select("ip", "fetch_id", "status", "province", city, "point.*")
 
 
 def current_prices(writes: DataFrame) -> DataFrame:

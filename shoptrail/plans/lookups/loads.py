@@ -35,7 +35,7 @@ class StoredLookup:
         return KeyedTable(spark, f"{folder}/{self.name}", combine=keep_latest)
 
     def load(self, writes: DataFrame, folder: str) -> DataFrame:
-        """Upsert writes, set those without a key aside in `<name>_rejects`, and return the table."""
+        """Upsert writes, set those without a key aside in `<name>_rejects`; return the table."""
         spark = writes.sparkSession
         keyless = writes.where(F.col(self.key).isNull())
         StoredTable(spark, f"{folder}/{self.name}_rejects").append_new(keyless, self.version)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.catalog import query
+from shoptrail.functions.numbers import or_zero
 from shoptrail.functions.times import MINUTE, period_number
 from shoptrail.functions.urls import is_payment
 from shoptrail.operators.reshape import having, stack_columns
@@ -79,7 +80,7 @@ def _measure_actors(events: DataFrame, locations: DataFrame) -> DataFrame:
         .groupBy(*unit)
         .agg(
             *sums,
-            F.max(F.when(F.col("minute").isNotNull(), F.col("events")).otherwise(0)).alias("peak_minute"),
+            or_zero(F.max(F.nvl2("minute", "events", F.lit(None)))).alias("peak_minute"),
             F.count("minute").alias("active_minutes"),
             F.count("city").alias("cities"),
         )

@@ -32,11 +32,8 @@ def forecast_cities(city_hours: DataFrame, cut_off: date) -> DataFrame:
     """
     start = utc_midnight(cut_off)
     hour, events = F.col("hour"), F.col("events").cast("double")
-    counts = materialize(
-        city_hours.select(
-            "city", (seconds_between(start, "hour_start") / HOUR).cast("int").alias("hour"), "events"
-        )
-    )
+    hours_from_start = (seconds_between(start, "hour_start") / HOUR).cast("int")
+    counts = materialize(city_hours.select("city", hours_from_start.alias("hour"), "events"))
     in_history = hour.between(-HISTORY_HOURS, -1)
     shop_hours = np.zeros(HISTORY_HOURS)
     for offset, count in counts.where(in_history).groupBy(hour).sum("events").collect():

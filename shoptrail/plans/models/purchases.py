@@ -138,7 +138,9 @@ def fit_price_effect(events: DataFrame, goods: DataFrame) -> DataFrame:
 
 
 @query
-def predict_next_week_buyers(spark: SparkSession, data_dir: str, as_of: date = CUT_OFF) -> DataFrame:
+def predict_next_week_buyers(
+    spark: SparkSession, data_dir: str, as_of: date = CUT_OFF
+) -> DataFrame:
     """Predict which known visitors will pay in the coming week."""
     return predict_buyers(Shop(spark, data_dir).events(), as_of)
 

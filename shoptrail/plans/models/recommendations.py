@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.catalog import query
-from shoptrail.functions.numbers import or_zero
 from shoptrail.functions.times import utc_midnight
 from shoptrail.operators.joins import balanced_join
 from shoptrail.operators.ordered import slice_by_time, with_neighbours
@@ -75,7 +74,8 @@ def _related_goods(contacts: DataFrame, popularity: DataFrame) -> DataFrame:
         slice_by_time(contacts, "ts"), ["user_id"], ["ts", "goods_id"], ["goods_id"], **offsets
     )
     company = F.explode(F.array(*(F.col(name)["goods_id"] for name in offsets))).alias("related")
-    met = materialize(having(trails.select("goods_id", company), "related").groupBy("goods_id", "related").count())
+    pairs = having(trails.select("goods_id", company), "related")
+    met = materialize(pairs.groupBy("goods_id", "related").count())
     totals = met.groupBy("goods_id").agg(F.sum("count").alias("company"))
     weighed = balanced_join(
         balanced_join(met, totals, "goods_id"),

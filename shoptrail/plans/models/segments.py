@@ -18,7 +18,7 @@ STARTS = 2
 
 
 def cluster_users(events: DataFrame, segments: int = 4, min_actions: int = 10) -> DataFrame:
-    """Each sufficiently active user's share of the four kinds of action, and their k-means segment."""
+    """Each active enough user's shares of the four kinds of action, and their k-means segment."""
     shares = {
         f"{kind}_share": F.count_if(F.col("kind") == kind) / F.count("*") for kind in KIND_PREFIXES
     }

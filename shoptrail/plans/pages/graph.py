@@ -50,16 +50,15 @@ def rank_pages(events: DataFrame) -> DataFrame:
         stack_columns("end", "node", source=F.col("source"), target=F.col("target")),
         F.when(between, F.col("weight")).alias("weight"),
     )
-    pages = materialize(
+    pages = (
         having(ends, "node")
         .groupBy("node")
         .agg(
             total("weight", F.col("end") == "target").alias("moves_in"),
-            total("weight", F.col("end") == "source").alias("moves_out"),
+            total("weight", F.col("end") == "source").alias("outcomes"),
         )
     )
-    scores = page_rank(pages, moves.where(between))
-    return pages.join(scores, "node").withColumnRenamed("node", "page")
+    return page_rank(pages, moves.where(between)).toDF("page", "moves_in", "moves_out", "score")
 
 
 def measure_depth(events: DataFrame) -> DataFrame:
@@ -79,13 +78,11 @@ def measure_depth(events: DataFrame) -> DataFrame:
 def measure_payment_chance(events: DataFrame) -> DataFrame:
     """Each page's chance, to within 1%, that a walk along visitors' moves pays before it leaves."""
     moves = count_moves(events, also="pay").where(~is_payment("source"))
-    pages = materialize(
-        moves.groupBy(F.col("source").alias("node")).agg(
-            F.sum("weight").alias("outcomes"), total("weight", is_payment("target")).alias("hits")
-        )
+    pages = moves.groupBy(F.col("source").alias("node")).agg(
+        F.sum("weight").alias("outcomes"), total("weight", is_payment("target")).alias("hits")
     )
     chances = hitting_chance(pages, moves.where(~is_payment("target")))
-    return pages.join(chances, "node").toDF("page", "visits", "direct_payments", "chance")
+    return chances.toDF("page", "visits", "direct_payments", "chance")
 
 
 @query

@@ -33,7 +33,9 @@ def find_sections(events: DataFrame) -> DataFrame:
     )
 
 
-def find_similar_goods(events: DataFrame, threshold: float = 0.3, min_viewers: int = 5) -> DataFrame:
+def find_similar_goods(
+    events: DataFrame, threshold: float = 0.3, min_viewers: int = 5
+) -> DataFrame:
     """All pairs of goods whose shared viewers are at least `threshold` of the viewers of either."""
     audiences = goods_views(having(events, "user_id")).select("goods_id", "user_id").distinct()
     pairs = similar_sets(audiences, threshold, min_viewers)

@@ -36,7 +36,7 @@ def measure_conversion(events: DataFrame) -> DataFrame:
 
 
 def measure_stores(events: DataFrame, users: DataFrame) -> DataFrame:
-    """Per store, its visits, its visitors, those who came on several UTC days, and visits by sex."""
+    """Per store: visits, visitors, those who came on several UTC days, and visits by sex."""
     per_user = (
         events.where(is_store_visit())
         .groupBy(visited_store_id().alias("store_id"), "user_id")

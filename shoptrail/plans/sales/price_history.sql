@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, price IS DISTINCT FROM lag(price) OVER (PARTITION BY goods_id ORDER BY write_id) AS new
+    SELECT *,
+           price IS DISTINCT FROM lag(price) OVER (PARTITION BY goods_id ORDER BY write_id) AS new
     FROM price_writes
 ), numbered AS (
     SELECT *, (count(*) FILTER (new) OVER (PARTITION BY goods_id ORDER BY write_id))::INT AS period

@@ -18,7 +18,7 @@ from shoptrail.operators.reshape import having, stack_columns
 from shoptrail.plans.actions import payments
 from shoptrail.plans.lookups.current import current_prices, with_price
 from shoptrail.plans.shop import Shop
-from shoptrail.sources.scratch import output_folder
+from shoptrail.sources.scratch import materialize, output_folder
 from shoptrail.sources.store import publish
 
 IMPACT_SPAN = 72 * HOUR
@@ -73,7 +73,9 @@ def payment_ledger(events: DataFrame, writes: DataFrame) -> DataFrame:
     )
 
 
-def sales_around_changes(events: DataFrame, writes: DataFrame, span: int = IMPACT_SPAN) -> DataFrame:
+def sales_around_changes(
+    events: DataFrame, writes: DataFrame, span: int = IMPACT_SPAN
+) -> DataFrame:
     """For each change of price, the payments in the `span` seconds before it and from it on.
 
     Both are differences between readings of the goods' running payment count, so changes and
@@ -94,7 +96,8 @@ def sales_around_changes(events: DataFrame, writes: DataFrame, span: int = IMPAC
         .select(*change, marks, F.lit(0).alias("count"))
     )
     paid = payments(having(events, "ts")).groupBy("goods_id", "ts").count()
-    timeline = slice_by_time(readings.unionByName(paid, allowMissingColumns=True), "ts")
+    merged = materialize(readings.unionByName(paid, allowMissingColumns=True))
+    timeline = slice_by_time(merged, "ts")
     # With a count of 0, a reading sorts before the payments of the same moment.
     counted = with_running_sums(timeline, ["goods_id"], ["ts", "count"], so_far=F.col("count"))
 

@@ -21,8 +21,8 @@ SPEND_ACCURACY = 1_000
 
 def cube_by_city_and_sex(events: DataFrame, lookups: Lookups) -> DataFrame:
     """Payments, buyers and amount at every grain. Unknown is empty, and summed over is `*`."""
-    spent = _spending(events, lookups.goods)
-    placed = with_city(with_sex(spent, lookups.users), lookups.locations).fillna("", ["city", "sex"])
+    spent = with_sex(_spending(events, lookups.goods), lookups.users)
+    placed = with_city(spent, lookups.locations).fillna("", ["city", "sex"])
     kept = [F.when(F.grouping(name) == 0, name) for name in ("city", "sex")]
     cube = placed.cube("city", "sex").agg(
         F.coalesce(F.nullif(F.concat_ws("_", *kept), F.lit("")), F.lit("all")).alias("grain"),

@@ -55,7 +55,7 @@ def _basket_count(contents: DataFrame) -> Column:
 
 @query
 def goods_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each goods id, list the five others most often bought by the same user on the same day."""
+    """For each goods id, list the five others most often bought with it by one user on one day."""
     return find_partners(Shop(spark, data_dir).events())
 
 

@@ -6,11 +6,17 @@ from pyspark.sql import functions as F
 from shoptrail.catalog import query
 from shoptrail.functions.numbers import total
 from shoptrail.functions.times import DAY, MINUTE, seconds_between
-from shoptrail.functions.urls import is_goods_view, is_search
+from shoptrail.functions.urls import (
+    is_goods_view,
+    is_payment,
+    is_search,
+    paid_goods_id,
+    searched_keyword,
+)
 from shoptrail.operators.joins import balanced_join
-from shoptrail.operators.ordered import as_of_join
+from shoptrail.operators.ordered import slice_by_time, with_running_max
 from shoptrail.operators.reshape import having
-from shoptrail.plans.actions import payments, searches, steps_with_next
+from shoptrail.plans.actions import searches, steps_with_next
 from shoptrail.plans.lookups.current import with_price
 from shoptrail.plans.shop import Shop
 from shoptrail.sources.scratch import materialize
@@ -20,7 +26,7 @@ ATTRIBUTION_SPAN = DAY
 
 
 def count_outcomes(events: DataFrame) -> DataFrame:
-    """Per keyword, how often the same visit went on to a goods page, a search, elsewhere or ended."""
+    """Per keyword, how often the visit went on to a goods page, a search, elsewhere, or ended."""
     viewed, searched = is_goods_view("next"), is_search("next")
     return (
         searches(steps_with_next(events, "action_url"))
@@ -37,7 +43,7 @@ def count_outcomes(events: DataFrame) -> DataFrame:
 
 
 def count_refinements(events: DataFrame, within: int = REFINEMENT_GAP) -> DataFrame:
-    """How often each keyword was soon followed by another, and that one's share of its followers."""
+    """How often each keyword was soon followed by another, and that one's share of them all."""
     steps = steps_with_next(searches(events).where(F.col("keyword") != ""), "keyword", within)
     pairs = materialize(
         steps.where(F.col("next") != F.col("keyword"))
@@ -53,17 +59,20 @@ def credit_last_search(
     events: DataFrame, goods: DataFrame, span: int = ATTRIBUTION_SPAN
 ) -> DataFrame:
     """Per keyword, the payments whose buyer searched for it last, at most `span` seconds before."""
-    known = having(events, "user_id", "ts")
-    paid = (
-        with_price(payments(known), goods)
+    actions = having(events, "user_id", "ts").where(is_search() | is_payment())
+    moments = materialize(
+        with_price(actions.withColumn("goods_id", paid_goods_id()), goods)
         .groupBy("user_id", "ts")
-        .agg(F.count("*").alias("payments"), total("price").alias("amount"))
+        .agg(
+            F.max(searched_keyword()).alias("keyword"),
+            F.count("goods_id").alias("payments"),
+            total("price").alias("amount"),
+        )
     )
-    searched = searches(known).groupBy("user_id", "ts").agg(F.max("keyword").alias("keyword"))
-    history = searched.withColumn("search", F.struct("ts", "keyword"))
+    search = F.when(F.col("keyword").isNotNull(), F.struct("ts", "keyword"))
     return (
-        as_of_join(paid, history, "user_id", "ts", "search")
-        .where(seconds_between("search.ts", "ts") <= span)
+        with_running_max(slice_by_time(moments, "ts"), ["user_id"], ["ts"], search=search)
+        .where((F.col("payments") > 0) & (seconds_between("search.ts", "ts") <= span))
         .groupBy("search.keyword")
         .agg(
             F.sum("payments").alias("payments"),

@@ -24,7 +24,9 @@ def rank_keywords(events: DataFrame) -> DataFrame:
     return ranked.select("rank", "keyword", "searches", covered.alias("cumulative_share"))
 
 
-def hot_searches_by_city(events: DataFrame, locations: DataFrame, k: int = TOP_KEYWORDS) -> DataFrame:
+def hot_searches_by_city(
+    events: DataFrame, locations: DataFrame, k: int = TOP_KEYWORDS
+) -> DataFrame:
     """Each city's `k` most searched keywords, with their share of its searches."""
     located = in_cities(searches(events), locations)
     counts = materialize(located.groupBy("city", "keyword").agg(F.count("*").alias("searches")))
@@ -44,7 +46,8 @@ def rising_keywords(events: DataFrame, k: int = TOP_KEYWORDS, min_searches: int
         .groupBy(utc_day("ts").alias("event_day"), "keyword")
         .agg(F.count("*").alias("searches"))
     )
-    day_before = Window.partitionBy("keyword").orderBy(F.unix_date("event_day")).rangeBetween(-1, -1)
+    by_day = Window.partitionBy("keyword").orderBy(F.unix_date("event_day"))
+    day_before = by_day.rangeBetween(-1, -1)
     rising = (
         daily.withColumn("previous_searches", or_zero(F.max("searches").over(day_before)))
         .withColumn("growth", (F.col("searches") + 1) / (F.col("previous_searches") + 1))

@@ -48,7 +48,10 @@ def count_meanings(events: DataFrame) -> DataFrame:
     # Asking the aggregate about the empty keyword keeps the filter from normalising all again.
     return (
         meanings.groupBy("keyword")
-        .agg(F.sum("count").alias("searches"), F.count_if(F.col("keyword") != "").alias("spellings"))
+        .agg(
+            F.sum("count").alias("searches"),
+            F.count_if(F.col("keyword") != "").alias("spellings"),
+        )
         .where(F.col("spellings") > 0)
     )
 

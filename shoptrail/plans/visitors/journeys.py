@@ -61,7 +61,10 @@ def follow_funnel(events: DataFrame) -> DataFrame:
         balanced_join(goods_contacts(dated), user_days, ["user_id", "event_day"])
         .where(ts >= F.col("first_search"))
         .groupBy("event_day", "user_id", "goods_id")
-        .agg(F.min(F.when(~paid, ts)).alias("first_view"), F.max(F.when(paid, ts)).alias("last_pay"))
+        .agg(
+            F.min(F.when(~paid, ts)).alias("first_view"),
+            F.max(F.when(paid, ts)).alias("last_pay"),
+        )
     )
     progress = (
         having(contacts, "first_view")
@@ -84,8 +87,8 @@ def count_paths(events: DataFrame, depth: int = 3, within: int = VISIT_GAP) -> D
         .withColumn("kind", action_kind())
     )
     earlier = {f"back_{n}": -n for n in range(depth, 0, -1)}
-    order = ["ts", "action_url", "copy"]
-    trails = with_neighbours(slice_by_time(steps, "ts"), ["user_id"], order, ["ts", "kind"], **earlier)
+    sliced, order = slice_by_time(steps, "ts"), ["ts", "action_url", "copy"]
+    trails = with_neighbours(sliced, ["user_id"], order, ["ts", "kind"], **earlier)
     recent = (
         F.when(seconds_between(step["ts"], "ts") <= within, step["kind"])
         for step in map(F.col, earlier)
@@ -96,7 +99,8 @@ def count_paths(events: DataFrame, depth: int = 3, within: int = VISIT_GAP) -> D
         .agg(F.sum(weight).alias("payments"), F.count_distinct("user_id").alias("buyers"))
     )
     # Five kinds make only a few hundred paths, so one window can see them all.
-    return paths.withColumn("share", F.col("payments") / F.sum("payments").over(Window.partitionBy()))
+    all_payments = F.sum("payments").over(Window.partitionBy())
+    return paths.withColumn("share", F.col("payments") / all_payments)
 
 
 @query

@@ -1,7 +1,8 @@
 WITH dated AS (
     SELECT *, ts::DATE AS event_day,
-           min(ts) FILTER (keyword IS NOT NULL) OVER (PARTITION BY user_id, ts::DATE) AS first_search
+           min(ts) FILTER (keyword IS NOT NULL) OVER user_day AS first_search
     FROM user_requests
+    WINDOW user_day AS (PARTITION BY user_id, ts::DATE)
 ), judged AS (
     SELECT *, viewed_id IS NOT NULL AND ts >= first_search AS counts_as_view,
            EXISTS (SELECT 1 FROM dated AS pay

@@ -23,6 +23,8 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     conf = SparkConf().set("spark.ui.enabled", "false")
     # Recording the Python call site of every column costs more than planning a small batch.
     conf.set("spark.python.sql.dataFrameDebugging.enabled", "false")
+    # Streams and iterative jobs repeat more generated classes than the default cache holds.
+    conf.set("spark.sql.codegen.cache.maxEntries", "1000")
     conf.setAll(list((settings or {}).items()))
     spark = SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
     for key, value in RECOMMENDED_SETTINGS.items():

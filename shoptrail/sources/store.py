@@ -164,7 +164,7 @@ class KeyedTable(StoredTable):
         return rows if len(commits) == 1 else self.combine(rows)
 
     def upsert(self, rows: DataFrame, load: str | None = None) -> None:
-        """Fold rows, which have one row per key, into the table, unless their load is part of it."""
+        """Fold in changes, given as one row per key, unless their load was folded in before."""
         self.append(rows, load)
 
     def _merge(self, stored: DataFrame, rows: DataFrame) -> DataFrame:

@@ -13,10 +13,10 @@ from shoptrail.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, plus_seco
 from shoptrail.operators.reshape import having
 from shoptrail.plans.actions import ALLOWED_DELAY, payments
 from shoptrail.plans.shop import Shop
-from shoptrail.sources.scratch import output_folder
+from shoptrail.sources.scratch import materialize, materialize_counted, output_folder
 from shoptrail.sources.store import KeyedTable, StoredTable
 from shoptrail.streaming.event_time import is_timely
-from shoptrail.streaming.job import BATCHES_PER_REWRITE, StreamJob, computed_once
+from shoptrail.streaming.job import BATCHES_PER_REWRITE, StreamJob
 
 SPAN = 5 * MINUTE
 MIN_PAYMENTS = 5
@@ -24,7 +24,7 @@ PAUSE = HOUR
 
 
 def payment_alerts_job(events: DataFrame, output: str) -> StreamJob:
-    """Append to `alerts` when an account has `MIN_PAYMENTS` within `SPAN`, at most once a `PAUSE`."""
+    """Append to `alerts` when an account has `MIN_PAYMENTS` in `SPAN`, at most once a `PAUSE`."""
     job = StreamJob(events.sparkSession, output)
     alerts = StoredTable(job.spark, job.path("alerts"), max_pending=BATCHES_PER_REWRITE)
     pauses = KeyedTable(job.spark, job.path("pauses"), combine=_running_pauses)
@@ -40,15 +40,13 @@ def payment_alerts_job(events: DataFrame, output: str) -> StreamJob:
     )
 
     def store(batch: DataFrame, load: str) -> None:
-        with computed_once(batch) as size:
-            if not size and pauses.exists():
-                return
-            fired = _space_out(_busy_moments(batch), pauses.read() if pauses.exists() else None)
+        busy, size = materialize_counted(_busy_moments(batch))
+        if size or not pauses.exists():
+            fired = materialize(_space_out(busy, pauses.read() if pauses.exists() else None))
+            alerts.append(fired, load)
             # The pauses are stored last, so a batch that is repeated finds the same alerts.
-            with computed_once(fired):
-                alerts.append(fired, load)
-                pauses.upsert(_running_pauses(fired), load)
-        pauses.prune()
+            pauses.upsert(_running_pauses(fired), load)
+            pauses.prune()
 
     job.store_batches(alerts, windows, store)
     return job
@@ -66,7 +64,8 @@ def _busy_moments(windows: DataFrame) -> DataFrame:
 
     def change(at: Column, sign: int, distance: str) -> Column:
         alone = F.coalesce(F.col(distance) >= span, F.lit(True)).cast("int")
-        return F.struct(at.alias("micros"), (sign * count).alias("paid"), (sign * alone).alias("new"))
+        paid, new = sign * count, sign * alone
+        return F.struct(at.alias("micros"), paid.alias("paid"), new.alias("new"))
 
     changes = F.array(change(micros, 1, "since"), change(micros + span, -1, "until"))
     in_second_half = (micros - F.unix_micros("window.start")) >= span

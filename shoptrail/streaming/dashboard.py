@@ -53,7 +53,9 @@ def totals_job(
     return job
 
 
-def city_points_job(events: DataFrame, locations: Callable[[], DataFrame], output: str) -> StreamJob:
+def city_points_job(
+    events: DataFrame, locations: Callable[[], DataFrame], output: str
+) -> StreamJob:
     """Keep in `city_points` each city's running count and its latest valid point."""
     job = StreamJob(events.sparkSession, output)
     cities = KeyedTable(job.spark, job.path("city_points"), combine=combine_cities)
@@ -128,8 +130,8 @@ def stream_dashboard(spark: SparkSession, data_dir: str, output: str | None = No
 @query
 def stream_city_points(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the live map: each city's running activity and its latest valid point."""
-    shop = Shop(spark, data_dir)
-    job = city_points_job(shop.stream("access_events"), shop.locations, output_folder(spark, output))
+    shop, output = Shop(spark, data_dir), output_folder(spark, output)
+    job = city_points_job(shop.stream("access_events"), shop.locations, output)
     return job.finish().read("city_points")
 
 

@@ -21,9 +21,9 @@ from shoptrail.plans.actions import ALLOWED_DELAY, VISIT_GAP, goods_contacts, se
 from shoptrail.plans.dashboard.feeds import TOP_KEYWORDS
 from shoptrail.plans.logs.parsing import FIELDS
 from shoptrail.plans.shop import Shop
-from shoptrail.sources.scratch import output_folder
+from shoptrail.sources.scratch import materialize_counted, output_folder
 from shoptrail.sources.store import StoredTable
-from shoptrail.streaming.job import BATCHES_PER_REWRITE, StreamJob, computed_once
+from shoptrail.streaming.job import BATCHES_PER_REWRITE, StreamJob
 
 # Waiting views are kept in slots of this length, and a view waits this many slots for a payment.
 VIEW_SLOT = 15 * MINUTE
@@ -55,7 +55,8 @@ def hourly_city_job(events: DataFrame, locations: DataFrame, output: str) -> Str
     """
     job = StreamJob(events.sparkSession, output)
     cities = having(locations, "city").select("ip", "city")
-    located = stream_lookup_join(events.where(is_timely()), cities, "ip", "inner", F.col("received_at"))
+    timely = events.where(is_timely())
+    located = stream_lookup_join(timely, cities, "ip", "inner", F.col("received_at"))
     hours = (
         job.with_watermark(located, ALLOWED_DELAY)
         .groupBy(F.window("ts", "1 hour"), "city", "user_id")
@@ -86,10 +87,10 @@ def sliding_searches_job(events: DataFrame, output: str, k: int = TOP_KEYWORDS)
 
     # All counts of a window leave the state in the same batch, so they can be ranked there.
     def store(batch: DataFrame, load: str) -> None:
-        with computed_once(batch) as size:
-            if size or not lists.exists():
-                best = top_k_per_group(batch, ["window_start"], k, ["searches", "keyword"])
-                lists.append(best.select("window_start", "rank", "keyword", "searches"), load)
+        ranked = top_k_per_group(batch, ["window_start"], k, ["searches", "keyword"])
+        best, size = materialize_counted(ranked)
+        if size or not lists.exists():
+            lists.append(best.select("window_start", "rank", "keyword", "searches"), load)
 
     job.store_batches(lists, counts, store)
     return job
@@ -152,7 +153,9 @@ def abandoned_views_job(events: DataFrame, output: str) -> StreamJob:
 
 
 @query
-def stream_dedupe_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_dedupe_events(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Remove the copies that log shipping sends again, giving a clean event stream."""
     events = Shop(spark, data_dir).stream("access_events")
     return dedupe_job(events, output_folder(spark, output)).finish().read("requests")
@@ -178,7 +181,9 @@ def stream_hot_searches_sliding(
 
 
 @query
-def stream_session_spend(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_session_spend(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Emit each visit, with what it spent, once the user has been idle for half an hour."""
     shop, output = Shop(spark, data_dir), output_folder(spark, output)
     job = session_spend_job(shop.stream("access_events"), shop.goods(), output)
@@ -191,4 +196,5 @@ def stream_abandoned_views(
 ) -> DataFrame:
     """Emit the goods views that no payment followed within half an hour, for reminders."""
     events = Shop(spark, data_dir).stream("access_events")
-    return abandoned_views_job(events, output_folder(spark, output)).finish().read("abandoned_views")
+    job = abandoned_views_job(events, output_folder(spark, output))
+    return job.finish().read("abandoned_views")

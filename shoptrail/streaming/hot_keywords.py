@@ -30,7 +30,8 @@ def hot_keywords_job(events: DataFrame, output: str, counters: int = COUNTERS) -
     def store(batch: DataFrame, load: str) -> None:
         summary.upsert(_summarize(batch, batch.agg(total("searches")), counters), load)
 
-    job.store_batches(summary, searches(events).select("keyword", F.lit(1).alias("searches")), store)
+    single_searches = searches(events).select("keyword", F.lit(1).alias("searches"))
+    job.store_batches(summary, single_searches, store)
     return job
 
 
@@ -67,5 +68,6 @@ def _summarize(counts: DataFrame, all_searches: DataFrame, counters: int) -> Dat
 @query
 def approx_hot_keywords(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Track the most searched keywords without keeping a counter for every keyword."""
-    job = hot_keywords_job(Shop(spark, data_dir).stream("access_events"), output_folder(spark, output))
+    events = Shop(spark, data_dir).stream("access_events")
+    job = hot_keywords_job(events, output_folder(spark, output))
     return heavy_hitters(job.finish().read("keyword_summary"))

@@ -34,6 +34,7 @@ class StreamJob:
         self._writers: dict[str, DataStreamWriter] = {}
         self._schemas: dict[str, StructType] = {}
         self._tables: dict[str, StoredTable] = {}
+        self._creators: list[Callable[[], None]] = []
         self._end_marker: str | None = None
 
     def path(self, name: str) -> str:
@@ -55,7 +56,8 @@ class StreamJob:
         """Keep a stored table by calling `store` with each batch and the name of its load.
 
         After a crash Spark delivers the last batch again under the same name, by which the table
-        recognises it.
+        recognises it. A batch of a stateful stream must be computed exactly once even then,
+        because only that commits the state; `store` should begin by materializing it.
         """
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -63,9 +65,14 @@ class StreamJob:
                 store(batch, f"batch-{batch_id}")
             table.prune()
 
+        def create_if_absent() -> None:
+            if not table.exists():
+                on_batch(self.spark.createDataFrame([], stream.schema), -1)
+
         name = table.path.rpartition("/")[2]
         self.add(name, stream.writeStream.foreachBatch(on_batch))
         self._tables[name] = table
+        self._creators.append(create_if_absent)
 
     def with_watermark(self, events: DataFrame, delay_seconds: int) -> DataFrame:
         """Put a watermark on `ts` that `finish` can move past the last event.
@@ -90,6 +97,7 @@ class StreamJob:
 
     def run(self, interval: str = DEFAULT_INTERVAL) -> None:
         """Process new input at every interval, until the process is stopped or a query fails."""
+        self._create_tables()
         with self.running(processingTime=interval) as queries:
             while not any(query.awaitTermination(1) for query in queries):
                 continue
@@ -99,6 +107,7 @@ class StreamJob:
         with self.running(availableNow=True) as queries:
             for query in queries:
                 query.awaitTermination()
+        self._create_tables()
         return self
 
     def finish(self) -> "StreamJob":
@@ -124,16 +133,7 @@ class StreamJob:
             for query in queries:
                 query.stop()
 
-
-@contextmanager
-def computed_once(batch: DataFrame) -> Iterator[int]:
-    """Cache a batch for a block and give its number of rows.
-
-    A batch of a stateful query must be computed even if its rows are not needed, because only that
-    commits the state.
-    """
-    batch.persist()
-    try:
-        yield batch.count()
-    finally:
-        batch.unpersist()
+    def _create_tables(self) -> None:
+        """Store an empty batch where none has come yet, so that readers always find a table."""
+        for create_if_absent in self._creators:
+            create_if_absent()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.catalog import query
 from shoptrail.functions.geo import short_city_name
 from shoptrail.operators.reshape import having
-from shoptrail.plans.lookups.current import parse_answer
+from shoptrail.plans.lookups.current import parse_answers
 from shoptrail.plans.shop import Shop
 from shoptrail.sources.scratch import output_folder
 from shoptrail.sources.store import KeyedTable
@@ -24,8 +24,7 @@ def location_job(docs: DataFrame, output: str) -> StreamJob:
     )
     usable = F.col("city").isNotNull()
     answers = (
-        having(docs, "ip")
-        .withColumn("full_name", parse_answer()["content"]["address_detail"]["city"])
+        parse_answers(having(docs, "ip"))
         .withColumn("city", short_city_name("full_name"))
         .select(
             "ip",

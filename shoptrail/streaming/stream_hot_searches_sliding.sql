@@ -1,6 +1,6 @@
 WITH placed AS (
-    SELECT time_bucket(INTERVAL 15 MINUTE, ts) - to_minutes(unnest([0, 15, 30, 45])) AS window_start,
-           keyword
+    SELECT keyword,
+           time_bucket(INTERVAL 15 MINUTE, ts) - to_minutes(unnest([0, 15, 30, 45])) AS window_start
     FROM timely_requests
     WHERE keyword IS NOT NULL
 )

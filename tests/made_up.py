@@ -27,8 +27,11 @@ IPS = [f"192.0.2.{n}" for n in range(1, 25)] + ["198.51.100.9", "::1", "unknown"
 GOODS = ["7", "007", "8", "9", "10", "11", "12", "13", "404"]
 KEYWORDS = [
     *("umbrella", "umbrela", "umbrellas", "ummbrella", "umbrelal", "Umbrella", "big umbrella"),
-    *("雨伞", "雨伞𠀀", "雨伞￥", "c++", "100%", "a_b", ".*", "", "a&page=2", '"quoted"\\', "x" * 300),
+    *("雨伞", "雨伞𠀀", "雨伞￥", "c++", "100%", "a_b", ".*", "", "a&page=2", '"quoted"\\'),
+    "x" * 300,
 ]
+WATCHED = ["UMBRELLA", "umbrella", "a", "伞", "月球车", *KEYWORDS[8:15]]
+SEXES = ["男", "男", "女", "男 ", "", "M", None]
 ODD_URLS = [
     *(None, "", "/", "/pay", "/pay/", "/pay/7/", "/payment/8", "/Pay/7", "/season", "/index.html"),
     *("/item/7.html?ref=1", "/item/x.html", "/item/7xhtml", "/store/3/", "/store/３", "/𠀀𠀀"),
@@ -95,10 +98,10 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "log_messages": _messages(rng, _lines(rng)),
         "replay_actions": _actions(rng),
         "goods_prices": _writes(rng, GOODS[:-1] + GOODS[:1] * 4 + ["", None], PRICES),
-        "user_profiles": _writes(rng, USERS[:5] + USERS[7:], ["男", "男", "女", "男 ", "", "M", None]),
+        "user_profiles": _writes(rng, USERS[:5] + USERS[7:], SEXES),
         "location_docs": _writes(rng, IPS[:20] + IPS[-3:], _answers()),
         "ip_list": list(enumerate(_listed_places(rng))),
-        "keyword_list": list(enumerate(["UMBRELLA", "umbrella", "a", "伞", "月球车", *KEYWORDS[8:15]])),
+        "keyword_list": list(enumerate(WATCHED)),
         "stored_counters": _counters(rng),
     }
 
@@ -126,7 +129,8 @@ def _events(rng: random.Random) -> list[tuple]:
 
 
 def _lines(rng: random.Random) -> list[str]:
-    times = ["", "2024-02-30 10:00:00", "2024-03-10T02:30:00", "2024-03-10 24:00:00", "2024-3-9 1:2:3"]
+    times = ["", "2024-02-30 10:00:00", "2024-03-10T02:30:00", "2024-03-10 24:00:00"]
+    times += ["2024-3-9 1:2:3"]
     times += ["2024-03-10 02:30:00 ", "0000-01-01 00:00:00", "2024-03-10 23:59:60"]
     times += [f"2024-03-10 02:30:{second:02d}" for second in range(12)]
     lines = ["", " ", "\t\t\t", "\t\t\t    ", "free text", '"1\t2"\t3\t/pay/7']
@@ -141,15 +145,18 @@ def _messages(rng: random.Random, lines: list[str]) -> list[tuple]:
     values = [None] + [line.encode() + rng.choice(endings) for line in lines]
     offsets, rows = {}, []
     for value in values:
-        shard = rng.choice(["shop_web", "shop_web", "shop_app", "shop_test", "shop_web2"]), len(rows) % 2
+        topic = rng.choice(["shop_web", "shop_web", "shop_app", "shop_test", "shop_web2"])
+        shard = topic, len(rows) % 2
         offsets[shard] = offsets.get(shard, 2**32 - 9) + rng.choice([1] * 9 + [2, 50_000])
-        rows.append((*shard, offsets[shard], rng.choice([None, b"k"]), value, at(rng.choice(PAUSES))))
+        key = rng.choice([None, b"k"])
+        rows.append((*shard, offsets[shard], key, value, at(rng.choice(PAUSES))))
     return rows
 
 
 def _actions(rng: random.Random) -> list[tuple]:
     kinds = ["search", "item", "store", "pay", "pay", "PAY", "other", None]
-    times = [at(0.999), at(4.5 * 3600), at(7.75 * 3600), datetime(1969, 12, 31, 23, 59, 59, 500), None]
+    before_epoch = datetime(1969, 12, 31, 23, 59, 59, 500)
+    times = [at(0.999), at(4.5 * 3600), at(7.75 * 3600), before_epoch, None]
     arguments = ["7", "雨伞", "", " padded ", '"x"', "a\tb", "a\nb", "a\rb", None]
     choices = USERS + ["a\tb"], IPS + ["a\n"], times, kinds, arguments
     return [(n, *map(rng.choice, choices)) for n in range(300)]
@@ -163,7 +170,8 @@ def _writes(rng: random.Random, keys: list, values: list) -> list[tuple]:
 
 
 def _answers() -> list[str | None]:
-    good = [answer("深圳市"), answer("深圳县", "114.13", "22.63"), answer("东莞市", "114.26", "22.51")]
+    good = [answer("深圳市"), answer("深圳县", "114.13", "22.63")]
+    good += [answer("东莞市", "114.26", "22.51")]
     good += [answer("北京市", "116.40", "39.90"), answer("港𠀀", "-180", "85.05112878")]
     good += [answer("Porto", "180.0", "-0.01"), answer("阿里地区", "", "")]
     odd = [answer("市"), answer(None), answer("北京市", "NaN"), answer("北京市", "39.9", "116.4")]

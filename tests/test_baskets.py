@@ -36,7 +36,8 @@ def test_best_partners(spark, pairing_limit):
 def test_giant_baskets_are_not_paired_up(spark):
     everything = [f"{n:05d}" for n in range(30_000)]
     best = best_partners(contents(spark, [everything] * 2), 1, 2)
-    assert_same_rows(best.groupBy("partner", "shared").count(), [("29999", 2, 29_999), ("29998", 2, 1)])
+    chosen = best.groupBy("partner", "shared").count()
+    assert_same_rows(chosen, [("29999", 2, 29_999), ("29998", 2, 1)])
 
 
 @pytest.mark.parametrize("pairing_limit", [1000, 5])

@@ -5,11 +5,9 @@ import json
 import pytest
 
 from shoptrail.cli import main
-from shoptrail.plans.shop import Shop
 from shoptrail.sources import topics
 from shoptrail.sources.tables import read_table
 from tests.compare import assert_same_rows, rows_of
-from tests.made_up import frame
 from tests.test_dashboard import FEEDS, LINES, small_shop
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -29,7 +27,10 @@ def printed_feed(capsys, output, name):
 
 def test_lines_travel_from_two_hosts_to_the_feeds(spark, tmp_path, output, capsys):
     broker, shipper = str(tmp_path / "broker"), str(tmp_path / "shipper")
-    hosts = [write_log(tmp_path / "web-1/a.log", LINES[:1]), write_log(tmp_path / "web-2/a.log", LINES[1:6])]
+    hosts = [
+        write_log(tmp_path / "web-1/a.log", LINES[:1]),
+        write_log(tmp_path / "web-2/a.log", LINES[1:6]),
+    ]
     ship = ["ship", *hosts, "--to", broker, "--topic", "shop_web", "--output", shipper, "--once"]
     main(ship)
     write_log(tmp_path / "web-1/b.log", ["", *LINES[6:]])
@@ -37,8 +38,8 @@ def test_lines_travel_from_two_hosts_to_the_feeds(spark, tmp_path, output, capsy
     shipped = topics.decode_records(read_table(spark, broker, "log_messages"))
     assert_same_rows(shipped.select("line"), zip(["", *LINES]))
 
-    lookups = small_shop(tmp_path / "tables", [])
-    main(["dashboard", broker, "shop_web,shop_app", "--lookups", lookups, "--output", output, "--once"])
+    folders = ["--lookups", small_shop(tmp_path / "tables", []), "--output", output]
+    main(["dashboard", broker, "shop_web,shop_app", *folders, "--once"])
     assert {name: printed_feed(capsys, output, name) for name in FEEDS} == FEEDS
 
 

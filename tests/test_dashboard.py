@@ -7,7 +7,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.catalog import plain_sql
 from shoptrail.plans.dashboard import jobs
 from shoptrail.plans.dashboard.feeds import PublishedFeeds
 from shoptrail.plans.dashboard.restatement import DailyTotals, restate_late_days
@@ -179,8 +178,10 @@ def test_restating_in_portions_with_a_crash_gives_the_same_revisions(spark, awkw
     Path(DailyTotals(spark, output).revisions.folders()[-1], "_SUCCESS").unlink()
     assert DailyTotals(spark, output).last_load() == date(2024, 3, 10)
     restate_late_days(spark, awkward_dir, output)
-    assert_matches_sql(restate_late_days(spark, awkward_dir, output), restate_late_days, awkward_dir)
+    again = restate_late_days(spark, awkward_dir, output)
+    assert_matches_sql(again, restate_late_days, awkward_dir)
     sql = """SELECT ts::DATE, count(*), count(paid_id), count(DISTINCT user_id)
              FROM requests WHERE ts IS NOT NULL GROUP BY ALL"""
     days = DailyTotals(spark, output).totals.read()
-    assert_same_rows(days.select("event_day", "events", "payments", "visitors"), select(sql, awkward_dir))
+    figures = days.select("event_day", "events", "payments", "visitors")
+    assert_same_rows(figures, select(sql, awkward_dir))

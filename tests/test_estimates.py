@@ -5,7 +5,11 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.plans.geography.cities import approx_visitor_rollup, roll_up_visitors, summarize_city_days
+from shoptrail.plans.geography.cities import (
+    approx_visitor_rollup,
+    roll_up_visitors,
+    summarize_city_days,
+)
 from shoptrail.plans.logs.audit import approx_delivery_delays
 from shoptrail.plans.lookups.current import current_locations
 from shoptrail.plans.sales.revenue import approx_city_spend_quantiles
@@ -86,7 +90,8 @@ def test_sketches_stay_accurate_beyond_their_size(spark):
     assert overlaps["a", "b"] == pytest.approx((500_000, 100_000), abs=10_000)
     assert overlaps["a", "c"] == (pytest.approx(300_000, rel=0.02), 0)
 
-    locations = current_locations(frame(spark, "location_docs", [(1, IPS[0], answer("深圳市"), at(0))]))
+    docs = frame(spark, "location_docs", [(1, IPS[0], answer("深圳市"), at(0))])
+    locations = current_locations(docs)
     summaries = summarize_city_days(events, locations)
     assert summaries.agg(F.max(F.length("sketch"))).first()[0] < 17_000
     overall = roll_up_visitors(summaries).where("grain = 'all'").first()

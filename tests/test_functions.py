@@ -21,7 +21,8 @@ CASES = {
         "0" * 30 + "7": 7,
         "9223372036854775807": 2**63 - 1,
         "-9223372036854775808": -(2**63),
-        **dict.fromkeys(["9223372036854775808", " 12", "12\n", "1.0", "1e2", "１２", "+", "", None]),
+        "9223372036854775808": None,
+        **dict.fromkeys([" 12", "12\n", "1.0", "1e2", "１２", "+", "", None]),
     },
     numbers.parse_decimal: {
         "-1.50": -1.5,
@@ -34,7 +35,12 @@ CASES = {
         "2024-02-29 23:59:59": datetime(2024, 2, 29, 23, 59, 59),
         **dict.fromkeys(["2023-02-29 00:00:00", "2024-03-10 02:30", "2024-03-10 23:59:60", None]),
     },
-    geo.short_city_name: {"深圳市": "深圳", "阿里地区": "阿里地", "港𠀀": "港", "市": None, "": None},
+    geo.short_city_name: {
+        "深圳市": "深圳",
+        "阿里地区": "阿里地",
+        "港𠀀": "港",
+        **dict.fromkeys(["市", ""]),
+    },
     urls.searched_keyword: {
         "/search?keyword=a&page=2": "2",
         "/search?keyword=": "",

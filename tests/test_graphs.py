@@ -1,4 +1,4 @@
-"""Graph operators against linear algebra and hand-built shapes, and the page jobs on top of them."""
+"""Graph operators and the page jobs, against linear algebra and hand-built shapes."""
 
 import random
 from collections import Counter
@@ -17,13 +17,14 @@ from tests.made_up import frame
 
 MOVES = "source string, target string, weight bigint"
 
-# Each request with the one that follows it in the visit, among the requests that meet a condition.
-STEPS = """
-    SELECT {place}, if(lead(ts) OVER trail <= ts + INTERVAL 1800 SECOND, lead({place}) OVER trail, NULL)
-    FROM user_requests
-    WHERE {condition} IS NOT NULL
-    WINDOW trail AS (PARTITION BY user_id ORDER BY ts, action_url)
-"""
+
+def steps_of(data_dir: str, place: str, ids: str) -> list[tuple]:
+    """The place of each request that has one of the ids, with that of the next one in the visit."""
+    sql = f"""SELECT {place}, if(lead(ts) OVER trail <= ts + INTERVAL 1800 SECOND,
+                                 lead({place}) OVER trail, NULL)
+              FROM user_requests WHERE coalesce({ids}) IS NOT NULL
+              WINDOW trail AS (PARTITION BY user_id ORDER BY ts, action_url)"""
+    return select(sql, data_dir)
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
@@ -49,20 +50,21 @@ def test_hitting_chance_on_a_long_chain_a_sticky_page_and_a_dead_loop(spark):
         frame(spark, "node string, outcomes bigint, hits bigint", nodes), frame(spark, MOVES, moves)
     )
     expected = {str(n): 0.5 * 0.99 ** (150 - n) for n in range(151)} | {"x": 0, "y": 0}
-    assert dict(rows_of(chances)) == pytest.approx(expected, rel=0.01)
+    assert dict(rows_of(chances.select("node", "chance"))) == pytest.approx(expected, rel=0.01)
 
 
 def test_cliques_in_a_ring_and_a_lone_pair_become_communities(spark):
     groups = [[f"{group}{n}" for n in range(6)] for group in "abcde"] + [["y", "z"]]
     links = [(*pair, 3) for group in groups for pair in combinations(group, 2)]
     links += [(f"{a}0", f"{b}1", 1) for a, b in pairwise("abcdea")]
-    labels = {node: label for node, _, label in rows_of(detect_communities(frame(spark, MOVES, links)))}
-    found = [sorted(node for node in labels if labels[node] == label) for label in set(labels.values())]
+    communities = detect_communities(frame(spark, MOVES, links))
+    labels = {node: label for node, _, label in rows_of(communities)}
+    found = [sorted(n for n in labels if labels[n] == label) for label in set(labels.values())]
     assert sorted(found) == groups
 
 
 def test_page_importance_solves_the_pagerank_equations(spark, sample_dir):
-    steps = select(STEPS.format(place="action_url", condition="coalesce(viewed_id, store_id)"), sample_dir)
+    steps = steps_of(sample_dir, "action_url", "viewed_id, store_id")
     index = {page: n for n, page in enumerate({page for page, _ in steps})}
     counts = np.zeros((len(index), len(index)), dtype=int)
     for page, following in steps:
@@ -70,7 +72,8 @@ def test_page_importance_solves_the_pagerank_equations(spark, sample_dir):
             counts[index[page], index[following]] += 1
     outgoing = counts.sum(axis=1, keepdims=True)
     walk = np.where(outgoing > 0, counts / np.maximum(outgoing, 1), 1 / len(index))
-    exact = np.linalg.solve(np.eye(len(index)) - 0.85 * walk.T, np.full(len(index), 0.15 / len(index)))
+    jumps = np.full(len(index), 0.15 / len(index))
+    exact = np.linalg.solve(np.eye(len(index)) - 0.85 * walk.T, jumps)
 
     found = {page: rest for page, *rest in rows_of(page_importance(spark, sample_dir))}
     assert found == {
@@ -84,7 +87,7 @@ def test_page_importance_solves_the_pagerank_equations(spark, sample_dir):
 def test_conversion_chance_solves_the_walk_equations(spark, request, data):
     data_dir = request.getfixturevalue(data)
     place = "if(paid_id IS NULL, action_url, 'pay')"
-    steps = select(STEPS.format(place=place, condition="coalesce(viewed_id, store_id, paid_id)"), data_dir)
+    steps = steps_of(data_dir, place, "viewed_id, store_id, paid_id")
     steps = [step for step in steps if step[0] != "pay"]
     visits, paid = Counter(a for a, _ in steps), Counter(a for a, b in steps if b == "pay")
     index = {page: n for n, page in enumerate(visits)}
@@ -96,12 +99,13 @@ def test_conversion_chance_solves_the_walk_equations(spark, request, data):
 
     found = {page: rest for page, *rest in rows_of(page_conversion_chance(spark, data_dir))}
     assert found == {
-        page: [visits[page], paid[page], pytest.approx(exact[n], rel=0.01)] for page, n in index.items()
+        page: [visits[page], paid[page], pytest.approx(exact[n], rel=0.01)]
+        for page, n in index.items()
     }
 
 
 def test_goods_communities_have_high_modularity(spark, sample_dir):
-    steps = select(STEPS.format(place="viewed_id", condition="viewed_id"), sample_dir)
+    steps = steps_of(sample_dir, "viewed_id", "viewed_id")
     links = [(a, b) for a, b in steps if b not in (None, a)]
     degree = Counter(goods for link in links for goods in link)
 

@@ -23,7 +23,7 @@ AS_IF_LARGE = {
 
 @pytest.fixture
 def facts(spark):
-    key = F.when(F.col("id") % 3 == 0, "0").when(F.col("id") > 1, (F.col("id") % 999).cast("string"))
+    key = F.expr("CASE WHEN id % 3 = 0 THEN '0' WHEN id > 1 THEN string(id % 999) END")
     return spark.range(30_000, numPartitions=8).withColumn("key", key)
 
 
@@ -39,7 +39,9 @@ def test_a_hot_key_is_split_where_a_plain_join_would_not_be(spark, facts, lookup
         assert "skew=true" not in final_plan(facts.join(lookup, "key", "left"))
 
 
-@pytest.mark.parametrize(("limit", "strategy"), [(10**6, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+@pytest.mark.parametrize(
+    ("limit", "strategy"), [(10**6, "BroadcastHashJoin"), (10, "SortMergeJoin")]
+)
 def test_a_stream_lookup_is_broadcast_only_if_it_is_small(facts, lookup, limit, strategy):
     joined = stream_lookup_join(facts, lookup, "key", "left", F.col("id"), limit)
     assert strategy in final_plan(joined)
@@ -60,9 +62,8 @@ def within_one_edit(first: str, second: str) -> bool:
 
 def test_contained_terms(spark):
     texts, terms = words(1, 200) + ["b" * 5000 + "a%𠀀"], [term for term in words(2, 40) if term]
-    found = contained_terms(
-        frame(spark, "text string", zip(texts)), "text", frame(spark, "term string", zip(terms)), "term"
-    )
+    text_rows = frame(spark, "text string", zip(texts))
+    found = contained_terms(text_rows, "text", frame(spark, "term string", zip(terms)), "term")
     assert_same_rows(found, [(text, term) for text, term in product(texts, terms) if term in text])
 
 
@@ -70,8 +71,8 @@ def test_best_one_edit_away(spark):
     long = "ab" * 1000
     sources = [(word, 1) for word in [*words(3, 300), long + "x", long + "xy", "ba" + long[2:]]]
     targets = [(word, n % 4) for n, word in enumerate([*words(4, 60), long])]
-    schema = "word string, weight bigint"
-    found = best_one_edit_away(frame(spark, schema, sources), frame(spark, schema, targets), "word", "weight")
+    sides = (frame(spark, "word string, weight bigint", rows) for rows in (sources, targets))
+    found = best_one_edit_away(*sides, "word", "weight")
     near = {a: [(n, b) for b, n in targets if within_one_edit(a, b)] for a, _ in sources}
     expected = [(word, *max(options)) for word, options in near.items() if options]
     assert_same_rows(found.select("word", "best.weight", F.col("best.word").alias("fix")), expected)

@@ -61,7 +61,8 @@ def test_sex_is_predicted_well_and_without_the_users_own_label(shop, sample_dir)
 
 def test_buyers_are_predicted_well_from_the_past_alone(shop, sample_dir):
     rows = rows_of(predict_buyers(shop.events(), CUT_OFF))
-    sql = f"""SELECT user_id, count(paid_id) FILTER (day < 0), count(paid_id) FILTER (day BETWEEN 0 AND 6) > 0
+    sql = f"""SELECT user_id, count(paid_id) FILTER (day < 0),
+                     count(paid_id) FILTER (day BETWEEN 0 AND 6) > 0
               FROM (SELECT *, ts::DATE - DATE '{CUT_OFF}' AS day FROM user_requests)
               GROUP BY user_id HAVING min(day) < 0"""
     assert_same_rows([row[:3] for row in rows], select(sql, sample_dir))
@@ -75,7 +76,8 @@ def test_buyers_are_predicted_well_from_the_past_alone(shop, sample_dir):
 
 def test_buyers_get_a_chance_even_without_history_to_learn_from(spark):
     events = frame(spark, "access_events", [event("1", 0, "/pay/7"), event("2", 0, None)])
-    assert_same_rows(predict_buyers(events, date(2024, 3, 10)), [("1", 1, False, 0.5), ("2", 0, False, 0.5)])
+    predicted = predict_buyers(events, date(2024, 3, 10))
+    assert_same_rows(predicted, [("1", 1, False, 0.5), ("2", 0, False, 0.5)])
 
 
 def test_price_fit_maximises_the_likelihood(spark, sample_dir):
@@ -116,7 +118,8 @@ def test_recommendations_beat_the_best_sellers(spark, sample_dir):
         assert ranks == tuple(range(1, 11)) and list(scores) == sorted(scores, reverse=True)
         assert len(set(goods) & popularity.keys() - past[user]) == 10
         hits += not future[user].isdisjoint(goods)
-        plain_hits += not future[user].isdisjoint([g for g in best_sellers if g not in past[user]][:10])
+        unknown_best_sellers = [goods for goods in best_sellers if goods not in past[user]]
+        plain_hits += not future[user].isdisjoint(unknown_best_sellers[:10])
     assert hits > 2 * plain_hits
 
 
@@ -133,14 +136,16 @@ def test_segments_are_tight_and_settled(spark, sample_dir):
     rows = rows_of(segment_shoppers(spark, sample_dir))
     sql = """SELECT user_id, avg((kind = '/sea')::INT), avg((kind = '/item/')::INT),
                     avg((kind = '/store/')::INT), avg((kind = '/pay')::INT)
-             FROM (SELECT *, regexp_extract(action_url, '^/(sea|item/|store/|pay)') AS kind FROM requests)
+             FROM (SELECT *, regexp_extract(action_url, '^/(sea|item/|store/|pay)') AS kind
+                   FROM requests)
              WHERE user_id IS NOT NULL AND kind <> '' GROUP BY user_id HAVING count(*) >= 10"""
     assert_same_rows([row[:5] for row in rows], select(sql, sample_dir))
     shares, segment = np.array([row[1:5] for row in rows]), np.array([row[5] for row in rows])
     means = np.array([shares[segment == n].mean(axis=0) for n in range(4)])
     distances = ((shares[:, None] - means) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == segment).mean() >= 0.98
-    assert ((shares - means[segment]) ** 2).sum() <= 0.4 * ((shares - shares.mean(axis=0)) ** 2).sum()
+    overall = ((shares - shares.mean(axis=0)) ** 2).sum()
+    assert ((shares - means[segment]) ** 2).sum() <= 0.4 * overall
 
 
 @pytest.mark.parametrize("patterns", [1, 3, 4])
@@ -157,7 +162,8 @@ def test_each_of_a_few_patterns_gets_its_own_segment(spark, patterns):
 
 def test_forecast_beats_last_week_and_the_mean_without_looking_ahead(shop, sample_dir):
     sql = f"""SELECT city, floor(epoch(ts - TIMESTAMP '{CUT_OFF}') / 3600)::INT, count(*)
-              FROM requests JOIN locations USING (ip) WHERE city IS NOT NULL AND ts IS NOT NULL GROUP BY ALL"""
+              FROM requests JOIN locations USING (ip)
+              WHERE city IS NOT NULL AND ts IS NOT NULL GROUP BY ALL"""
     counts = Counter({(city, hour): n for city, hour, n in select(sql, sample_dir)})
     cities = sorted({city for city, hour in counts if hour < 0})
     hourly = np.array([[counts[city, hour] for hour in range(-504, 168)] for city in cities])
@@ -194,7 +200,8 @@ def test_planted_robots_and_resellers_stand_out_but_a_gateway_does_not(spark, sh
     reseller = [event("reseller", 900 * n, f"/pay/{n}", "203.0.113.2") for n in range(300)]
     gateway = shop.events().groupBy("ip").count().orderBy(F.desc("count")).first()["ip"]
     events = shop.events().unionByName(frame(spark, "access_events", robot + reseller))
-    actors = {(row.kind, row.actor): row for row in score_actors(events, shop.locations()).collect()}
+    scored = score_actors(events, shop.locations())
+    actors = {(row.kind, row.actor): row for row in scored.collect()}
     for verdict, ip in (("robot", "203.0.113.1"), ("reseller", "203.0.113.2")):
         for actor in (actors["account", verdict], actors["address", ip]):
             assert actor.verdict == verdict and actor.weight < 1

@@ -63,7 +63,8 @@ def test_running_sums(sliced):
 
 @pytest.mark.parametrize("seconds", [60, 700])
 def test_trailing_sum(spark, rows, seconds):
-    found = ordered.with_trailing_sum(frame(spark, SCHEMA, rows), "key", "ts", "value", seconds, "n")
+    data = frame(spark, SCHEMA, rows)
+    found = ordered.with_trailing_sum(data, "key", "ts", "value", seconds, "recent")
 
     def recent(key, ts):
         return sum(v for k, t, v in rows if k == key and 0 <= (ts - t).total_seconds() < seconds)

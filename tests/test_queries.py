@@ -1,6 +1,7 @@
 """Every query that has plain SQL returns what that SQL does."""
 
 import inspect
+import re
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from tests.compare import assert_matches_sql, run_sql
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, function in QUERIES.items() if plain_sql(function)]
-DASHBOARD = [name for name in WITH_SQL if name.startswith(("feed_", "load_")) or "dashboard" in name]
+DASHBOARD = [name for name in WITH_SQL if re.search("^feed_|^load_|dashboard", name)]
 
 
 @pytest.mark.parametrize("name", WITH_SQL)

@@ -1,6 +1,5 @@
 """Streams give the batch answer across small batches, a restart and a batch delivered twice."""
 
-import time
 from collections import Counter
 from pathlib import Path
 
@@ -53,7 +52,9 @@ def run_interrupted(build, source: str, data_dir: Path, output: str):
 @pytest.mark.parametrize("table", QUERY_OF_TABLE)
 def test_followers_survive_a_crash(spark, tmp_path, output, table):
     shop, (source, build) = Shop(spark, str(tmp_path)), FOLLOWERS[table]
-    job = run_interrupted(lambda: build(shop.stream(source, 1), shop, output), source, tmp_path, output)
+    job = run_interrupted(
+        lambda: build(shop.stream(source, 1), shop, output), source, tmp_path, output
+    )
     assert_matches_sql(job.read(table).drop("last_fetch_id"), QUERY_OF_TABLE[table], tmp_path)
     if table in ("requests", "city_hours"):
         sql = """SELECT user_id, ip, ts, action_url, received_at
@@ -122,7 +123,8 @@ def test_recent_payments_and_pauses_outlast_restarts(spark, tmp_path, output):
 
 def test_a_running_dashboard_takes_up_new_prices_without_restating(spark, tmp_path, output):
     tables = {"goods_prices": [(1, "7", "100", at(0))], "user_profiles": [], "location_docs": []}
-    shop = Shop(spark, made_up.write_tables(tmp_path, access_events=[event("1", 0, "/pay/7")], **tables))
+    shop = Shop(spark, made_up.write_tables(tmp_path, **tables))
+    add_file(tmp_path, "access_events", [event("1", 0, "/pay/7")])
     job = dashboard.totals_job(shop.stream("access_events"), shop.lookups, output, with_feeds=False)
     with job.running(processingTime="1 second") as [running]:
         running.processAllAvailable()
