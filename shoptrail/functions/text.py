@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions import ColumnOrName, as_column
 
+_REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
+
 
 def decode_utf8(data: ColumnOrName) -> Column:
     """Bytes as text, with U+FFFD in place of each malformed sequence."""
@@ -26,8 +28,8 @@ def decode_query_value(raw: ColumnOrName) -> Column:
     """
     broken_escape = as_column(raw).rlike("%(?![0-9A-Fa-f]{2})")
     # The decoder marks malformed bytes with U+FFFD, so those that the user sent are hidden first.
-    unmarked = F.regexp_replace(raw, "(?i)%EF%BF%BD|�", "?")
-    well_formed = ~broken_escape & ~F.try_url_decode(unmarked).contains("�")
+    unmarked = F.regexp_replace(raw, f"(?i)%EF%BF%BD|{_REPLACEMENT}", "?")
+    well_formed = ~broken_escape & ~F.try_url_decode(unmarked).contains(_REPLACEMENT)
     return F.when(well_formed, F.try_url_decode(raw)).otherwise(F.translate(raw, "+", " "))
 
 

@@ -6,14 +6,14 @@ ever issued. `revisions` is written last and alone decides which loads are finis
 writes can be repeated, so a run that is stopped anywhere is completed by the next one.
 """
 
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.catalog import query
-from shoptrail.functions.times import utc_day
+from shoptrail.functions.times import utc_day, utc_midnight
 from shoptrail.functions.urls import is_payment
 from shoptrail.operators.joins import latest_per_key
 from shoptrail.operators.reshape import having
@@ -50,9 +50,9 @@ class DailyTotals:
             {"event_day": utc_day("ts"), "load_day": utc_day("received_at")}
         )
         if finished is not None:
-            dated = dated.where(F.col("load_day") > finished)
+            dated = dated.where(F.col("received_at") >= utc_midnight(finished + timedelta(days=1)))
         if before is not None:
-            dated = dated.where(F.col("load_day") < before)
+            dated = dated.where(F.col("received_at") < utc_midnight(before))
         per_user, measured = materialize_measured(
             dated.groupBy("event_day", "load_day", "user_id").agg(
                 F.count("*").alias("events"), F.count_if(is_payment()).alias("payments")

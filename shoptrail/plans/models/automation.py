@@ -17,7 +17,8 @@ SIGNALS = {
     "peak_minute": "robot",
     "active_minutes": "robot",
     "payments": "reseller",
-    "cities": "proxy_user",
+    "payments_per_look": "reseller",
+    "cities": "shared_account",
 }
 
 # The usual limit for outliers, in standard deviations.
@@ -29,6 +30,9 @@ _NINTH_DECILE = 1.2816
 # Where nearly everyone has the same value, a standard deviation still means a factor of 1.3.
 _MIN_SPREAD = 0.26
 
+# Everyone is credited with a few requests besides payments, so one direct purchase means nothing.
+_ASSUMED_LOOKS = 5
+
 
 def score_actors(events: DataFrame, locations: DataFrame) -> DataFrame:
     """Every account and address with its signals, a `score`, a `verdict` and a `weight`.
@@ -72,7 +76,8 @@ def _measure_actors(events: DataFrame, locations: DataFrame) -> DataFrame:
     roles = stack_columns("kind", "actor", account=F.col("user_id"), address=F.col("ip"))
     acted = having(materialize(with_city(minutes, locations)).select("*", roles), "actor")
     unit = ["kind", "actor", "user_id"]
-    sums = F.sum("events").alias("events"), F.sum("payments").alias("payments")
+    payments = F.col("payments")
+    sums = F.sum("events").alias("events"), F.sum(payments).alias("payments")
     per_minute = acted.groupBy(*unit, "minute").agg(*sums)
     per_city = acted.select(*unit, "city").distinct()
     units = (
@@ -84,6 +89,7 @@ def _measure_actors(events: DataFrame, locations: DataFrame) -> DataFrame:
             F.count("minute").alias("active_minutes"),
             F.count("city").alias("cities"),
         )
+        .withColumn("payments_per_look", payments / (F.col("events") - payments + _ASSUMED_LOOKS))
     )
     weight = F.col("events").cast("double")
     means = ((F.sum(F.col(name) * weight) / F.sum(weight)).alias(name) for name in SIGNALS)

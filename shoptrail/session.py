@@ -27,12 +27,25 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     conf.set("spark.sql.codegen.cache.maxEntries", "1000")
     conf.setAll(list((settings or {}).items()))
     spark = SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
-    for key, value in RECOMMENDED_SETTINGS.items():
+    for key, value in (RECOMMENDED_SETTINGS | local_settings(spark)).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def local_settings(spark: SparkSession) -> dict[str, str]:
+    """One shuffle partition per core, for a local session whose number nobody has chosen."""
+    key = "spark.sql.shuffle.partitions"
+    if is_local(spark) and spark.conf.get(key, None) is None:
+        return {key: str(spark.sparkContext.defaultParallelism)}
+    return {}
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the earlier ones back."""

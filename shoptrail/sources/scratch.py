@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.session import is_local
 from shoptrail.sources.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -23,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="shoptrail-"))
     return context.getCheckpointDir()

@@ -1,5 +1,6 @@
 """Running a job's streaming queries: for ever, until caught up, or to the end of a finite input."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from shoptrail.session import session_settings
+from shoptrail.session import local_settings, session_settings
 from shoptrail.sources.filesystem import FileSystem
 from shoptrail.sources.scratch import short_lived_scratch
 from shoptrail.sources.store import StoredTable
@@ -19,6 +20,8 @@ DEFAULT_INTERVAL = "30 seconds"
 BATCHES_PER_REWRITE = 20
 
 _END_OF_TIME = "9999-01-01 00:00:00Z"
+_POLL_SECONDS = 5
+_STARTING = threading.Lock()
 
 
 class StreamJob:
@@ -30,7 +33,7 @@ class StreamJob:
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = output
-        self.settings: dict[str, str] = {}
+        self.settings = local_settings(spark)
         self._writers: dict[str, DataStreamWriter] = {}
         self._schemas: dict[str, StructType] = {}
         self._tables: dict[str, StoredTable] = {}
@@ -99,33 +102,38 @@ class StreamJob:
         """Process new input at every interval, until the process is stopped or a query fails."""
         self._create_tables()
         with self.running(processingTime=interval) as queries:
-            while not any(query.awaitTermination(1) for query in queries):
-                continue
+            while not any(query.awaitTermination(_POLL_SECONDS) for query in queries):
+                _check_nothing_dropped(queries)
 
-    def catch_up(self) -> "StreamJob":
-        """Process the input that is there now, then stop. Open windows wait for the next run."""
-        with self.running(availableNow=True) as queries:
+    def catch_up(self, emit_due: bool = True) -> "StreamJob":
+        """Process the input that is there now, then stop. Open windows wait for the next run.
+
+        Without `emit_due`, so do the windows that the last batch of input has completed.
+        """
+        with self.running(emit_due, availableNow=True) as queries:
             for query in queries:
                 query.awaitTermination()
+            _check_nothing_dropped(queries)
         self._create_tables()
         return self
 
     def finish(self) -> "StreamJob":
         """Process an input that has ended, and close its open windows. They cannot be reopened."""
         if self._end_marker is not None:
-            # The second run emits whatever is due, so the first needs no batch for that.
-            postponed = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-            with session_settings(self.spark, postponed):
-                self.catch_up()
+            self.catch_up(emit_due=False)
             self.spark.sql("SELECT 'end'").write.mode("append").text(self._end_marker)
         return self.catch_up()
 
     @contextmanager
-    def running(self, **trigger: str | bool) -> Iterator[list[StreamingQuery]]:
+    def running(
+        self, emit_due: bool = True, **trigger: str | bool
+    ) -> Iterator[list[StreamingQuery]]:
         """Start all queries with a trigger, and stop them when the block ends."""
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": str(emit_due)}
         queries = []
         try:
-            with session_settings(self.spark, self.settings):
+            # A query copies the session's settings as it starts.
+            with _STARTING, session_settings(self.spark, settings | self.settings):
                 for writer in self._writers.values():
                     queries.append(writer.trigger(**trigger).start())
             yield queries
@@ -137,3 +145,14 @@ class StreamJob:
         """Store an empty batch where none has come yet, so that readers always find a table."""
         for create_if_absent in self._creators:
             create_if_absent()
+
+
+def _check_nothing_dropped(queries: list[StreamingQuery]) -> None:
+    """Spark discards rows behind the watermark in silence; here they must not go unnoticed."""
+    for query in queries:
+        operators = (state for batch in query.recentProgress for state in batch.stateOperators)
+        if any(state.numRowsDroppedByWatermark for state in operators):
+            raise RuntimeError(
+                "rows were left out because their windows had already closed: the input is not in "
+                "order of received_at, or it went on after the job was finished"
+            )

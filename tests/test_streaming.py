@@ -110,6 +110,16 @@ def test_a_straggler_unites_two_open_sessions_after_a_restart(spark, tmp_path, o
     assert emitted == [("1", at(0), at(2400), 3, 2, 200)]
 
 
+def test_input_out_of_order_is_reported(spark, tmp_path, output):
+    def arrive(seconds):
+        add_file(tmp_path, "access_events", [event("1", seconds, "/pay/7")])
+        event_time.dedupe_job(Shop(spark, str(tmp_path)).stream("access_events"), output).catch_up()
+
+    arrive(5000)
+    with pytest.raises(RuntimeError, match="not in order"):
+        arrive(0)
+
+
 def test_recent_payments_and_pauses_outlast_restarts(spark, tmp_path, output):
     def arrive(*seconds):
         add_file(tmp_path, "access_events", [event("1", s, f"/pay/{s % 2}") for s in seconds])
