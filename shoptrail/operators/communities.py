@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import total
 from shoptrail.operators.joins import balanced_join
-from shoptrail.sources.scratch import materialize, materialize_measured
+from shoptrail.sources.scratch import materialize_measured
 
 
-def detect_communities(links: DataFrame, sweeps: int = 4, min_gain: float = 0.02) -> DataFrame:
+def detect_communities(links: DataFrame, sweeps: int = 3, min_gain: float = 0.02) -> DataFrame:
     """Group the nodes of undirected links, given as three columns: two ends and a weight.
 
     Returns each `node` with its `degree`, the summed weight of its links, and a label for its
@@ -25,8 +25,11 @@ def detect_communities(links: DataFrame, sweeps: int = 4, min_gain: float = 0.02
     arcs, nodes, whole, modularity = _summarize(both_ways)
     grouping = nodes
     while whole:
-        for sweep in range(sweeps):
-            nodes = materialize(_move_nodes(arcs, nodes, whole, downward=sweep % 2 == 0))
+        for _ in range(sweeps):
+            moving = _move_nodes(arcs, nodes, whole)
+            nodes, seen = materialize_measured(moving, moves=F.count_if("moved"))
+            if not seen["moves"]:
+                break
         labels = nodes.select("node", "community")
         merged = _relabel(_relabel(arcs, "node", labels), "other", labels)
         arcs, nodes, _, reached = _summarize(merged)
@@ -53,32 +56,31 @@ def _summarize(arcs: DataFrame) -> tuple[DataFrame, DataFrame, int, float]:
     return arcs, nodes, whole, weights["inside"] / max(whole, 1) - shares["by_chance"]
 
 
-def _move_nodes(arcs: DataFrame, nodes: DataFrame, whole: int, downward: bool) -> DataFrame:
+def _move_nodes(arcs: DataFrame, nodes: DataFrame, whole: int) -> DataFrame:
     """Move every node to the community where it adds most modularity.
 
-    Two neighbours that chose each other would swap places for ever, so one sweep allows only moves
-    to a smaller label and the next only moves to a greater one.
+    Two neighbours that chose each other would swap places for ever, so a node only moves into a
+    community with a greater volume, its members' summed degree, than its own.
     """
-    community, option, degree = F.col("community"), F.col("option"), F.col("degree")
-    theirs = nodes.select(F.col("node").alias("other"), community.alias("option"))
+    theirs = nodes.selectExpr("node AS other", "community AS option")
     ties = (
-        balanced_join(arcs.where(F.col("node") != F.col("other")), theirs, "other")
+        balanced_join(arcs.where("node != other"), theirs, "other")
         .select("node", "option", "weight")
-        .union(nodes.select("node", "community", F.lit(0)))
+        .union(nodes.selectExpr("node", "community", "0"))
         .groupBy("node", "option")
         .agg(F.sum("weight").alias("weight"))
     )
-    volumes = nodes.groupBy(community.alias("option")).agg(F.sum(degree).alias("volume"))
-    stays = option == community
-    others = F.col("volume") - F.when(stays, degree).otherwise(0)
-    gain = F.col("weight") - degree / whole * others
-    best = (
+    volumes = nodes.groupBy("community").sum("degree").toDF("option", "volume")
+    stays, degree = F.col("option") == F.col("community"), F.col("degree")
+    gain = F.col("weight") - degree / whole * (F.col("volume") - F.when(stays, degree).otherwise(0))
+    size = F.struct("volume", "option")
+    chosen = F.greatest(F.max_by(size, F.struct(gain, stays, size)), F.max(F.when(stays, size)))
+    return (
         balanced_join(balanced_join(ties, volumes, "option"), nodes, "node")
         .groupBy("node", "degree", "community")
-        .agg(F.max(F.struct(gain, stays, option))["option"].alias("option"))
+        .agg(chosen["option"].alias("chosen"))
+        .selectExpr("node", "degree", "chosen != community AS moved", "chosen AS community")
     )
-    allowed = F.least(community, option) if downward else F.greatest(community, option)
-    return best.select("node", "degree", allowed.alias("community"))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

@@ -1,16 +1,26 @@
 """Checks on the way from the web hosts to the dashboard: what is lost, rejected or late."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.catalog import query
-from shoptrail.functions.times import seconds_between, utc_day
+from shoptrail.functions.numbers import total
+from shoptrail.functions.times import (
+    HOUR,
+    MINUTE,
+    period_start,
+    plus_seconds,
+    seconds_between,
+    utc_day,
+)
 from shoptrail.functions.urls import paid_goods_id
-from shoptrail.operators.ordered import SLICE, with_neighbours
+from shoptrail.operators.ordered import SLICE, slice_by_time, with_neighbours, with_running_sums
+from shoptrail.operators.reshape import having
 from shoptrail.plans.actions import ALLOWED_DELAY
 from shoptrail.plans.logs.parsing import is_valid_line, line_field
 from shoptrail.plans.lookups.current import Lookups, with_city, with_price, with_sex
 from shoptrail.plans.shop import Shop
+from shoptrail.sources.scratch import materialize_measured
 
 # Offsets are unique within a shard, so this is also the most rows that a slice can hold.
 OFFSETS_PER_SLICE = 16_384
@@ -62,6 +72,32 @@ def find_offset_gaps(records: DataFrame, offsets_per_slice: int = OFFSETS_PER_SL
     )
 
 
+def find_silences(events: DataFrame, min_expected: float = 50) -> DataFrame:
+    """The runs of minutes in which a host logged nothing although `min_expected` lines were due.
+
+    What is due follows from the other hosts' lines in those minutes and the host's usual ratio to
+    them, so a quiet night raises no alarm. A silence is reported once the host is heard again.
+    """
+    minute, lines = period_start("ts", MINUTE).alias("minute"), F.col("count")
+    counts, seen = materialize_measured(
+        having(events, "ts").groupBy("web_host", minute).count(), whole=total(lines)
+    )
+    running = with_running_sums(slice_by_time(counts, "minute", HOUR), [], ["minute"], until=lines)
+    in_minute = F.sum(lines).over(Window.partitionBy(SLICE, "minute"))
+    # A host has at most one row per minute.
+    host = Window.partitionBy("web_host")
+    in_order, own = host.orderBy("minute"), F.sum(lines).over(host)
+    other_lines = F.lead("before").over(in_order) - F.col("until")
+    silences = running.withColumn("before", F.col("until") - in_minute).select(
+        "web_host",
+        plus_seconds("minute", MINUTE).alias("silent_from"),
+        F.lead("minute").over(in_order).alias("silent_until"),
+        other_lines.alias("other_lines"),
+        (other_lines * F.try_divide(own, seen["whole"] - own)).alias("expected_lines"),
+    )
+    return silences.where(F.col("expected_lines") >= min_expected)
+
+
 def estimate_delays(events: DataFrame) -> DataFrame:
     """Per day of arrival: exact counts and estimated quantiles of the seconds spent in transit."""
     delay = seconds_between("ts", "received_at")
@@ -90,6 +126,12 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_offset_gaps(Shop(spark, data_dir).table("log_messages"))
 
 
+@query
+def silent_log_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the times when a web host's log fell silent while the others stayed busy."""
+    return find_silences(Shop(spark, data_dir).log_events())
+
+
 @query
 def approx_delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each day's median and tail delay between a request and its arrival."""

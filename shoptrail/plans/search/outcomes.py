@@ -12,9 +12,11 @@ from shoptrail.functions.urls import (
     is_search,
     paid_goods_id,
     searched_keyword,
+    viewed_goods_id,
 )
 from shoptrail.operators.joins import balanced_join
 from shoptrail.operators.ordered import slice_by_time, with_running_max
+from shoptrail.operators.ranking import top_k_per_group
 from shoptrail.operators.reshape import having
 from shoptrail.plans.actions import searches, steps_with_next
 from shoptrail.plans.lookups.current import with_price
@@ -42,6 +44,18 @@ def count_outcomes(events: DataFrame) -> DataFrame:
     )
 
 
+def find_landing_goods(events: DataFrame, k: int = 5) -> DataFrame:
+    """Per keyword, the `k` goods that most users opened straight after searching for it."""
+    landings = (
+        searches(steps_with_next(events, "action_url"))
+        .where(is_goods_view("next"))
+        .groupBy("keyword", viewed_goods_id("next").alias("goods_id"))
+        .agg(F.count_distinct("user_id").alias("users"), F.count("*").alias("landings"))
+    )
+    best = top_k_per_group(landings, ["keyword"], k, ["users", "landings", "goods_id"])
+    return best.select("keyword", "rank", "goods_id", "users", "landings")
+
+
 def count_refinements(events: DataFrame, within: int = REFINEMENT_GAP) -> DataFrame:
     """How often each keyword was soon followed by another, and that one's share of them all."""
     steps = steps_with_next(searches(events).where(F.col("keyword") != ""), "keyword", within)
@@ -88,6 +102,12 @@ def search_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_outcomes(Shop(spark, data_dir).events())
 
 
+@query
+def keyword_landing_goods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the five goods that each keyword leads to, for linking the hot searches to pages."""
+    return find_landing_goods(Shop(spark, data_dir).events())
+
+
 @query
 def search_refinements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which keyword users try next after each keyword, as a source of related searches."""

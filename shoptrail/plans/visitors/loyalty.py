@@ -1,11 +1,11 @@
-"""Whether users come back: retention by cohort, and active users over rolling spans."""
+"""How many users are around, from minutes to weeks, and whether they come back."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.catalog import query
 from shoptrail.functions.numbers import total
-from shoptrail.functions.times import utc_day
+from shoptrail.functions.times import HOUR, MINUTE, period_number, period_start, utc_day
 from shoptrail.operators.reshape import having
 from shoptrail.plans.shop import Shop
 
@@ -53,6 +53,30 @@ def count_active_users(events: DataFrame) -> DataFrame:
     return counts.where(F.col("users_1d") > 0).withColumn("stickiness", stickiness)
 
 
+def count_online_users(events: DataFrame, minutes: int = 5) -> DataFrame:
+    """Per UTC hour, the peak and mean of the users seen in a minute or the `minutes` up to it.
+
+    As with days, each active minute stands for its user until the next one.
+    """
+    minute, users = F.col("minute"), F.col("users")
+    next_active = F.lead(minute).over(Window.partitionBy("user_id").orderBy(minute))
+    return (
+        having(events, "user_id", "ts")
+        .select("user_id", period_number("ts", MINUTE).alias("minute"))
+        .distinct()
+        .withColumn("last", F.least(next_active, minute + minutes) - 1)
+        .select(F.explode(F.sequence(minute, "last")).alias("minute"))
+        .groupBy(F.timestamp_seconds(minute * MINUTE).alias("minute"))
+        .agg(F.count("*").alias("users"))
+        .groupBy(period_start(minute, HOUR).alias("hour_start"))
+        .agg(
+            F.max(users).alias("peak_users"),
+            F.min_by(minute, F.struct(-users, minute)).alias("peak_minute"),
+            (F.sum(users) / (HOUR // MINUTE)).alias("mean_users"),
+        )
+    )
+
+
 def _active_days(events: DataFrame) -> DataFrame:
     """One row per user and UTC day, so a window over a user is bounded by the calendar."""
     return having(events, "user_id", "ts").select("user_id", utc_day("ts").alias("day")).distinct()
@@ -68,3 +92,9 @@ def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report exact daily, weekly and four-week active users for every day."""
     return count_active_users(Shop(spark, data_dir).events())
+
+
+@query
+def concurrent_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report for every hour how many users were online at once."""
+    return count_online_users(Shop(spark, data_dir).events())

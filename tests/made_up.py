@@ -92,9 +92,10 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     """All input tables; the events are in order of arrival."""
     rng = random.Random(seed)
     lines = _lines(rng)
+    log = [(n, f"web-{n % 2}", f"{n % 5}.log", line) for n, line in enumerate(lines)]
     return {
         "access_events": sorted(_events(rng), key=lambda row: row[-1]),
-        "access_log": [(n, f"web-{n % 2}", f"{n % 5}.log", line) for n, line in enumerate(lines)],
+        "access_log": log + _outage(len(log)),
         "log_messages": _messages(rng, _lines(rng)),
         "replay_actions": _actions(rng),
         "goods_prices": _writes(rng, GOODS[:-1] + GOODS[:1] * 4 + ["", None], PRICES),
@@ -140,6 +141,12 @@ def _lines(rng: random.Random) -> list[str]:
     return lines
 
 
+def _outage(first_id: int) -> list[tuple]:
+    """Ten minutes in which only one host logs, until the other returns with the last line."""
+    lines = [f"2\t{IPS[0]}\t2024-03-10 03:0{n // 10}:00\t/store/1" for n in range(100)]
+    return [(first_id + n, f"web-{n // 99}", "5.log", line) for n, line in enumerate(lines)]
+
+
 def _messages(rng: random.Random, lines: list[str]) -> list[tuple]:
     endings = [b""] * 20 + [b"\xff", b"\xe9\x9b", b"\xed\xa0\x80", b"\xf0\x90\x80x"]
     values = [None] + [line.encode() + rng.choice(endings) for line in lines]

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import utc_midnight
+from shoptrail.plans.dashboard.corrections import estimated_sex_split, totals_without
 from shoptrail.plans.geography.cities import count_city_hours
 from shoptrail.plans.lookups.current import current_prices
 from shoptrail.plans.models import CUT_OFF
@@ -22,7 +23,7 @@ from shoptrail.plans.models.topics import find_topics
 from shoptrail.plans.models.user_sex import guess_sex
 from shoptrail.plans.shop import Shop
 from tests.compare import assert_same_rows, rows_of, select
-from tests.made_up import at, event, frame
+from tests.made_up import IPS, at, event, frame
 
 
 @pytest.fixture
@@ -207,3 +208,23 @@ def test_planted_robots_and_resellers_stand_out_but_a_gateway_does_not(spark, sh
             assert actor.verdict == verdict and actor.weight < 1
     assert actors["address", gateway].weight == 1
     assert np.mean([actor.verdict == "ordinary" for actor in actors.values()]) > 0.97
+
+
+def test_excluded_actors_leave_the_totals(spark, awkward_dir):
+    shop = Shop(spark, awkward_dir)
+    actors = frame(spark, "kind string, actor string", [("account", "1"), ("address", IPS[0])])
+    sql = f"""SELECT keyword, count(*),
+                     count(*) FILTER (user_id IS DISTINCT FROM '1'
+                                      AND ip IS DISTINCT FROM '{IPS[0]}')
+              FROM requests WHERE keyword IS NOT NULL GROUP BY keyword"""
+    totals = totals_without(shop.events(), shop.lookups(), actors)
+    assert_same_rows(totals.where("metric = 'keyword'").drop("metric"), select(sql, awkward_dir))
+
+
+def test_the_completed_sex_split_covers_every_user(spark, awkward_dir):
+    rows = rows_of(estimated_sex_split(spark, awkward_dir))
+    sql = """SELECT sex, count(*) FROM requests LEFT JOIN users USING (user_id)
+             WHERE user_id IS NOT NULL GROUP BY sex"""
+    counts = dict(select(sql, awkward_dir))
+    assert sum(expected for *_, expected in rows) == pytest.approx(counts.pop(None))
+    assert {sex: counted for sex, counted, _ in rows} == counts
