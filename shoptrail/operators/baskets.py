@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import balanced_join
+from shoptrail.operators.joins import balanced_join, tiled_join
 from shoptrail.operators.ordered import slice_by_range, with_running_sums
 from shoptrail.operators.ranking import top_k_per_group
 from shoptrail.operators.similarity import fingerprint, most_shared
@@ -86,56 +86,66 @@ def _keep_best(pairs: DataFrame, k: int, min_shared: int) -> DataFrame:
 def _search_large_baskets(large: DataFrame, pairs: DataFrame, k: int, min_shared: int) -> DataFrame:
     """Complete the `pairs` of the small baskets with Fagin's threshold algorithm.
 
-    Every item reads its large baskets from the greatest name down, in growing stretches. A partner
-    that it has not met can at best lie in all the baskets that are not read to the end, under the
-    least name due next. The item stops as soon as its `bar`, its `k`-th partner so far, is at least
-    that good. Of those that it meets, only the few whose fingerprints allow them to beat the bar
-    are shuffled and counted.
+    Every item reads its large baskets from the greatest name down, in growing stretches, until no
+    partner that it has not met can beat its `bar`, its `k`-th partner so far. Of those that it
+    meets, only the few whose fingerprints allow them to beat the bar are shuffled and counted.
     """
     prints = materialize(large.groupBy("item").agg(fingerprint("basket").alias("print")))
     partner_prints = prints.toDF("partner", "partner_print")
     possible = most_shared(F.col("print"), F.col("partner_print"))
 
-    def beats_bar(shared: Column) -> Column:
-        standing = F.struct(shared.alias("shared"), "partner")
-        return (shared >= min_shared) & (F.col("bar").isNull() | (standing > F.col("bar")))
-
     printed = balanced_join(balanced_join(pairs, prints, "item"), partner_prints, "partner")
     completed = pairs.union(_count_shared(printed.where(possible > 0), large))
     completed = completed.groupBy("item", "partner").agg(F.sum("shared").alias("shared"))
     best = materialize(_keep_best(completed, k, min_shared))
 
-    candidates = balanced_join(large.toDF("basket", "partner"), partner_prints, "partner")
-    candidates = candidates.where(F.col("partner_print.size") >= min_shared)
-    order = [F.desc("partner")]
-    sliced = slice_by_range(candidates, ["basket", *order])
-    listed = materialize(with_running_sums(sliced, ["basket"], order, depth=F.lit(1)))
-    active, read = prints.where(F.col("print.size") >= min_shared), 0
+    partners = balanced_join(large.toDF("basket", "partner"), partner_prints, "partner")
+    listed = _with_depth(partners.where(F.col("partner_print.size") >= min_shared))
+    readers, read = prints.where(F.col("print.size") >= min_shared), 0
     while True:
         due_next = listed.where(F.col("depth") == read + 1)
+        ceilings = _ceilings(balanced_join(large, readers, "item"), due_next)
         bars = best.where(F.col("rank") == k).selectExpr("item", "struct(shared, partner) AS bar")
-        active, remaining = materialize_counted(
-            balanced_join(balanced_join(large, active, "item"), due_next, "basket")
-            .groupBy("item", "print")
-            .agg(F.count("*").alias("unfinished"), F.min("partner").alias("partner"))
-            .join(bars, "item", "left")
-            .where(beats_bar(F.col("unfinished")))
-            .select("item", "print", "bar")
-        )
+        hopeful = ceilings.join(bars, "item", "left").where(_beats_bar(F.col("shared"), min_shared))
+        readers, remaining = materialize_counted(hopeful.select("item", "print", "bar"))
         if not remaining:
             return best
         until = STRETCH_GROWTH * max(read, k)
         stretch = listed.where(F.col("depth").between(read + 1, until))
-        # Small rows hide much work here, so Spark must not pack them into a few tasks.
-        reading = balanced_join(large, active, "item").repartition(_task_count(large), "item")
-        met = balanced_join(reading, stretch, "basket").where(F.col("item") != F.col("partner"))
-        found = best.drop("rank").union(_count_shared(met.where(beats_bar(possible)), large))
+        met = _meet(balanced_join(large, readers, "item"), stretch)
+        counted = _count_shared(met.where(_beats_bar(possible, min_shared)), large)
+        found = best.drop("rank").union(counted)
         found = found.groupBy("item", "partner").agg(F.max("shared").alias("shared"))
         best, read = materialize(_keep_best(found, k, min_shared)), until
 
 
-def _task_count(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _with_depth(partners: DataFrame) -> DataFrame:
+    """Number the partners of each basket from the greatest name down."""
+    order = [F.desc("partner")]
+    sliced = slice_by_range(partners, ["basket", *order])
+    return materialize(with_running_sums(sliced, ["basket"], order, depth=F.lit(1)))
+
+
+def _ceilings(reading: DataFrame, due_next: DataFrame) -> DataFrame:
+    """The best partner that each item could still meet.
+
+    It would lie in all the baskets that are not read to the end, under the least name due next.
+    """
+    unfinished = balanced_join(reading, due_next, "basket").groupBy("item", "print")
+    return unfinished.agg(F.count("*").alias("shared"), F.min("partner").alias("partner"))
+
+
+def _beats_bar(shared: Column, min_shared: int) -> Column:
+    standing = F.struct(shared.alias("shared"), "partner")
+    return (shared >= min_shared) & (F.col("bar").isNull() | (standing > F.col("bar")))
+
+
+def _meet(reading: DataFrame, stretch: DataFrame) -> DataFrame:
+    """Each item that is still reading a basket with each partner in the basket's next stretch."""
+    counts = reading.groupBy("basket").count()
+    sides = (balanced_join(side, counts, "basket") for side in (reading, stretch))
+    met = tiled_join(*sides, on=["basket"], size="count", spread_by="item")
+    return met.where(F.col("item") != F.col("partner"))
 
 
 def _count_shared(pairs: DataFrame, contents: DataFrame) -> DataFrame:
@@ -154,24 +164,11 @@ def _count_shared(pairs: DataFrame, contents: DataFrame) -> DataFrame:
 
 
 def _grow(stems: DataFrame, members: DataFrame) -> DataFrame:
-    """Extend each stem by the later members of its basket and prefix, or by the `next` it names."""
-    later = members.select(
-        "basket", "prefix", F.col("item").alias("next"), F.col("frequency").alias("next_frequency")
-    )
-    keys = [name for name in ("basket", "prefix", "next") if name in stems.columns]
+    """Extend each stem by the later members of its basket and prefix."""
+    met = tiled_join(stems, _as_next(members), ["basket", "prefix"], size="size", spread_by="item")
     rarer = F.col("frequency") < F.col("next_frequency")
     tied = (F.col("frequency") == F.col("next_frequency")) & (F.col("item") < F.col("next"))
-    return (
-        balanced_join(stems, later, keys)
-        .where(rarer | tied)
-        .select(
-            "basket",
-            "size",
-            F.array_append("prefix", F.col("item")).alias("prefix"),
-            F.col("next").alias("item"),
-            F.col("next_frequency").alias("frequency"),
-        )
-    )
+    return _extended(met.where(rarer | tied))
 
 
 def _grow_sparing_large(members: DataFrame, spared: int, pairing_limit: int) -> DataFrame:
@@ -182,10 +179,29 @@ def _grow_sparing_large(members: DataFrame, spared: int, pairing_limit: int) ->
     stem = ["item", "prefix"]
     large = members.where(F.col("size") > pairing_limit)
     passive = materialize(top_k_per_group(large, stem, spared, ["size", "basket"]).drop("rank"))
-    proposed = materialize(_grow(members.join(passive, ["basket", *stem], "left_anti"), members))
+    active = materialize(members.join(passive, ["basket", *stem], "left_anti"))
+    in_reach = balanced_join(members, active.select("basket").distinct(), "basket", "left_semi")
+    proposed = materialize(_grow(active, in_reach))
     proposals = proposed.select(
         F.element_at("prefix", -1).alias("item"),
         F.slice("prefix", 1, F.size("prefix") - 1).alias("prefix"),
         F.col("item").alias("next"),
     )
-    return proposed.union(_grow(balanced_join(passive, proposals.distinct(), stem), members))
+    asked = balanced_join(passive, proposals.distinct(), stem)
+    confirmed = asked.join(_as_next(large), ["basket", "size", "prefix", "next"])
+    return proposed.union(_extended(confirmed))
+
+
+def _as_next(members: DataFrame) -> DataFrame:
+    return members.withColumnsRenamed({"item": "next", "frequency": "next_frequency"})
+
+
+def _extended(pairs: DataFrame) -> DataFrame:
+    """Pairs of a stem and its `next` item as the members of the following level."""
+    return pairs.select(
+        "basket",
+        "size",
+        F.array_append("prefix", F.col("item")).alias("prefix"),
+        F.col("next").alias("item"),
+        F.col("next_frequency").alias("frequency"),
+    )

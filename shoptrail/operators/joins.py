@@ -1,4 +1,4 @@
-"""Lookups: tables with one row per key, and joins to them that tolerate hot keys."""
+"""Joins that tolerate hot keys, and the lookups, with one row per key, that most of them use."""
 
 from collections.abc import Sequence
 
@@ -10,6 +10,7 @@ from shoptrail.sources.scratch import materialize_measured
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 SALTS = 32
+ROWS_PER_TILE = 2_000
 
 _RECODED = "_recoded_key"
 _SALT = "_salt"
@@ -45,6 +46,22 @@ def balanced_join(
     return rows.withColumn(_RECODED, recoded).join(other, [_RECODED, *rest], how).drop(_RECODED)
 
 
+def tiled_join(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], size: str, spread_by: str
+) -> DataFrame:
+    """An inner join in which one key can have many rows on both sides.
+
+    The work is then the product of the two, which Spark cannot see from their bytes. Both sides
+    give a key's `size`. Its rows are dealt into tiles by `spread_by`, each tile gets a copy of the
+    other side's rows, and the tiles are spread over a fixed number of tasks.
+    """
+    tiles = F.ceil(F.col(size) / ROWS_PER_TILE)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), tiles)).repartition(tasks, *on, _SALT)
+    copies = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), tiles - 1))).drop(size)
+    return dealt.join(copies, [*on, _SALT]).drop(_SALT)
+
+
 def stream_lookup_join(
     stream: DataFrame,
     lookup: DataFrame,

@@ -57,7 +57,7 @@ def with_neighbours(
         return {name: F.lead(F.struct(*columns), n).over(window) for name, n in offsets.items()}
 
     def lacks(offset: int) -> Column:
-        return F.lead(F.lit(True), offset).over(within_slice).isNull()
+        return F.lead(F.lit(True), offset).over(within_slice).isNull() if offset else F.lit(False)
 
     marked = sliced.withColumns(
         {"_looks_out": lacks(-behind) | lacks(ahead), "_at_edge": lacks(-reach) | lacks(reach)}

@@ -10,7 +10,7 @@ MinHash it would put all those sets into one bucket.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import balanced_join
+from shoptrail.operators.joins import balanced_join, tiled_join
 from shoptrail.operators.ordered import slice_by_range, with_running_sums
 from shoptrail.sources.scratch import materialize
 
@@ -69,10 +69,12 @@ def _candidates(listed: DataFrame, threshold: float) -> DataFrame:
     entry = F.struct("size", "set", "bits", "remaining")
     as_smaller = listed.where(_jaccard(remaining, 2 * size) >= threshold)
     as_larger = listed.where(remaining / size >= threshold)
-    met = balanced_join(
-        as_smaller.select("member", entry.alias("x")),
-        as_larger.select("member", entry.alias("y")),
-        "member",
+    met = tiled_join(
+        as_larger.select("member", "frequency", entry.alias("y")),
+        as_smaller.select("member", "frequency", entry.alias("x")),
+        on=["member"],
+        size="frequency",
+        spread_by="y.set",
     )
     x, y = F.col("x"), F.col("y")
     sizes = x["size"] + y["size"]

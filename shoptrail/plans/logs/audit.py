@@ -73,10 +73,10 @@ def find_offset_gaps(records: DataFrame, offsets_per_slice: int = OFFSETS_PER_SL
 
 
 def find_silences(events: DataFrame, min_expected: float = 50) -> DataFrame:
-    """The runs of minutes in which a host logged nothing although `min_expected` lines were due.
+    """The runs of minutes between two lines of a host in which only the other hosts logged.
 
-    What is due follows from the other hosts' lines in those minutes and the host's usual ratio to
-    them, so a quiet night raises no alarm. A silence is reported once the host is heard again.
+    Their lines and the host's usual ratio to them give the `expected_lines`, so a quiet night
+    weighs little. A silence `is_outage` if at least `min_expected` lines were due.
     """
     minute, lines = period_start("ts", MINUTE).alias("minute"), F.col("count")
     counts, seen = materialize_measured(
@@ -95,7 +95,8 @@ def find_silences(events: DataFrame, min_expected: float = 50) -> DataFrame:
         other_lines.alias("other_lines"),
         (other_lines * F.try_divide(own, seen["whole"] - own)).alias("expected_lines"),
     )
-    return silences.where(F.col("expected_lines") >= min_expected)
+    is_outage = F.col("expected_lines") >= min_expected
+    return silences.where(F.col("other_lines") > 0).withColumn("is_outage", is_outage)
 
 
 def estimate_delays(events: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ WITH minutes AS (
     FROM minutes
 )
 SELECT silences.web_host, silent_from, silent_until, sum(lines)::BIGINT AS other_lines,
-       other_lines * (own / (whole - own)) AS expected_lines
+       other_lines * (own / (whole - own)) AS expected_lines, expected_lines >= 50 AS is_outage
 FROM silences JOIN minutes ON minute >= silent_from AND minute < silent_until
 GROUP BY silences.web_host, silent_from, silent_until, own, whole
-HAVING expected_lines >= 50

@@ -7,6 +7,7 @@ leaves the previous state readable. A table has one writer at a time.
 """
 
 import hashlib
+import logging
 import re
 import uuid
 from collections.abc import Callable, Sequence
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 
 from shoptrail.sources.filesystem import FileSystem
 
+_log = logging.getLogger(__name__)
+
 _LOAD_NAME = r"[A-Za-z0-9_-]"
 _MARKER = re.compile(rf"/(commit=([0-9]+)\.(whole|added)\.({_LOAD_NAME}*)\.[0-9a-f]+)/_SUCCESS$")
 
@@ -65,14 +68,14 @@ class StoredTable:
         """The table as it is now. Later writes do not change the returned DataFrame."""
         return self._read(self._current())
 
-    def replace(self, rows: DataFrame, load: str | None = None) -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        if not self.has_load(load):
-            self._commit(rows, load, whole=True)
+        self._commit(rows, load=None, whole=True)
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         """Add rows, unless a load of that name was added before."""
         if self.has_load(load):
+            _log.warning("%s already has the load %s; it is not applied again", self.path, load)
             return
         commits = self._current()
         if commits and self.max_pending is not None and len(commits) > self.max_pending:
@@ -141,7 +144,8 @@ class StoredTable:
         kind = "whole" if whole else "added"
         # The random ending keeps a new attempt apart from what a failed one left behind.
         folder = f"{self.path}/commit={number:010d}.{kind}.{load or ''}.{uuid.uuid4().hex[:8]}"
-        rows.write.save(folder, format=self.format, partitionBy=self.partition_by)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.save(folder, format=self.format, partitionBy=self.partition_by)
         self._written_here.add(folder)
 
 
@@ -181,9 +185,9 @@ def sum_by(*key: str) -> Callable[[DataFrame], DataFrame]:
     return combine
 
 
-def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def publish(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path` with these rows, and return it as stored."""
-    table = StoredTable(rows.sparkSession, path, partition_by)
+    table = StoredTable(rows.sparkSession, path)
     table.replace(rows)
     return table.read()
 
