@@ -22,12 +22,15 @@ class Shop:
     data_dir: str
 
     def path(self, name: str) -> str:
+        """Where a table lies."""
         return table_path(self.data_dir, name)
 
     def table(self, name: str) -> DataFrame:
+        """A table as it is now."""
         return read_table(self.spark, self.path(name), name)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """A table as a stream of its present and future files."""
         return stream_table(self.spark, self.path(name), name, files_per_batch)
 
     def events(self) -> DataFrame:

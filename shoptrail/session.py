@@ -3,10 +3,16 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# None of these changes a result, so the jobs also run on any other session.
+# No setting here changes a result, so the jobs also run on any other session. Streams and iterative
+# jobs plan and compile many small queries, and most of these first ones make that cheaper.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -19,14 +25,9 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session; `settings` and those given to spark-submit win over the recommended ones."""
-    conf = SparkConf().set("spark.ui.enabled", "false")
-    # Recording the Python call site of every column costs more than planning a small batch.
-    conf.set("spark.python.sql.dataFrameDebugging.enabled", "false")
-    # Streams and iterative jobs repeat more generated classes than the default cache holds.
-    conf.set("spark.sql.codegen.cache.maxEntries", "1000")
-    conf.setAll(list((settings or {}).items()))
-    spark = SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+    """Start a session. A recommended setting applies unless `settings` or spark-submit give it."""
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
     for key, value in (RECOMMENDED_SETTINGS | local_settings(spark)).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

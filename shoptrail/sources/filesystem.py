@@ -11,12 +11,15 @@ class FileSystem:
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def absolute(self, path: str) -> str:
+        """The path in full, with its scheme."""
         return self._fs.makeQualified(self._path(path)).toString()
 
-    def is_folder(self, path: str) -> bool:
-        return self._fs.isDirectory(self._path(path))
+    def is_file(self, path: str) -> bool:
+        """Whether the path exists and is not a folder."""
+        return self._fs.isFile(self._path(path))
 
     def make_folder(self, path: str) -> None:
+        """Create a folder and its parents, unless they exist."""
         self._fs.mkdirs(self._path(path))
 
     def matching(self, pattern: str) -> list[str]:
@@ -25,7 +28,9 @@ class FileSystem:
         return [status.getPath().toString() for status in found]
 
     def remove(self, path: str) -> None:
+        """Remove a folder that this run has made."""
         self._fs.delete(self._path(path), True)
 
     def remove_on_exit(self, path: str) -> None:
+        """Remove a folder that this run has made, once the application ends."""
         self._fs.deleteOnExit(self._path(path))

@@ -43,7 +43,8 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source refuses the path of a single file, but takes a pattern that matches one.
-    parent, slash, leaf = path.rstrip("/").rpartition("/")
-    is_folder = FileSystem(spark, path).is_folder(path)
-    return reader.parquet(path if is_folder else f"{parent}{slash}{{{leaf}}}")
+    if FileSystem(spark, path).is_file(path):
+        # The file source refuses the path of a single file, but takes a pattern that matches one.
+        parent, slash, leaf = path.rpartition("/")
+        path = f"{parent}{slash}{{{leaf}}}"
+    return reader.parquet(path)
