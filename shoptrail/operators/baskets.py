@@ -67,8 +67,10 @@ def frequent_sets(
 
 
 def _frequent_contents(contents: DataFrame, least: int, limit: int) -> tuple[DataFrame, bool]:
-    """The rows of items in `least` baskets or more, with the item's `frequency` and the basket's
-    remaining `size`; and whether any size exceeds `limit`."""
+    """The rows of items in `least` baskets or more, and whether any basket still exceeds `limit`.
+
+    Each row gets its item's `frequency` and its basket's remaining `size`.
+    """
     frequencies = contents.groupBy("item").agg(F.count("*").alias("frequency"))
     frequent = balanced_join(contents, frequencies.where(F.col("frequency") >= least), "item")
     sizes = frequent.groupBy("basket").agg(F.count("*").alias("size"))

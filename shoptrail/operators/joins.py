@@ -59,7 +59,8 @@ def tiled_join(
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), tiles)).repartition(tasks, *on, _SALT)
     copies = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), tiles - 1))).drop(size)
-    return dealt.join(copies, [*on, _SALT]).drop(_SALT)
+    # Spark's size estimate does not count the copies, so it must not choose to broadcast.
+    return copies.join(dealt.hint("merge"), [*on, _SALT]).drop(_SALT)
 
 
 def stream_lookup_join(

@@ -131,6 +131,7 @@ def _with_running(
 ) -> DataFrame:
     groups = [*keys, SLICE]
     summaries = sliced.groupBy(*groups).agg(*(aggregate(v).alias(n) for n, v in values.items()))
+    # This window sees one row per slice, even when there are no keys to partition it by.
     earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = summaries.select(*groups, *(aggregate(n).over(earlier).alias(n) for n in values))
     so_far = Window.partitionBy(*groups).orderBy(*order)

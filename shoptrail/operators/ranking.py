@@ -14,6 +14,7 @@ def top_k(rows: DataFrame, k: int, by: Sequence[str]) -> DataFrame:
     """The `k` greatest rows with their `rank`. Each task passes on only its own best `k`."""
     order = _descending(by)
     best = rows.orderBy(*order).limit(k)
+    # The window sees only those `k` rows.
     return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 

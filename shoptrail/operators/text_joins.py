@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import balanced_join
+from shoptrail.operators.reshape import having
+from shoptrail.sources.scratch import materialize
 
 
 def contained_terms(texts: DataFrame, text: str, terms: DataFrame, term: str) -> DataFrame:
@@ -34,13 +36,14 @@ def best_one_edit_away(words: DataFrame, targets: DataFrame, text: str, weight:
     near_lengths = targets.select(F.explode(F.sequence(length - 1, length + 1)).alias("length"))
     in_reach = words.join(near_lengths.distinct(), length == F.col("length"), "left_semi")
     probes = _with_edit_keys(in_reach, text, shortened="longer", whole="shorter")
-    offers = (
+    offers = materialize(
         _with_edit_keys(targets, text, shortened="shorter", whole="longer")
         .groupBy("edit_key")
         .agg(F.max(F.struct(weight, text)).alias("best"))
     )
-    matched = balanced_join(probes, offers, "edit_key")
-    return matched.groupBy(*words.columns).agg(F.max("best").alias("best"))
+    # In a left join only the offers, whose true size is known, can be broadcast.
+    matched = balanced_join(probes, offers, "edit_key", "left")
+    return having(matched.groupBy(*words.columns).agg(F.max("best").alias("best")), "best")
 
 
 def _with_edit_keys(rows: DataFrame, text: str, shortened: str, whole: str) -> DataFrame:

@@ -15,11 +15,11 @@ from shoptrail.operators.joins import balanced_join
 from shoptrail.sources.scratch import materialize, materialize_counted, materialize_measured
 
 # This many steps of a walk run as one query before their result is written and examined.
-STEPS_PER_PASS = 7
+STEPS_PER_PASS = 6
 
 # Web graphs settle within this many passes, or hops. Beyond them, long chains such as a crawler
 # leaves are suspected, and each further pass halves their length.
-USUAL_PASSES = 4
+USUAL_PASSES = 5
 USUAL_HOPS = 8
 
 

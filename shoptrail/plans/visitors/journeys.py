@@ -11,6 +11,7 @@ from shoptrail.operators.ordered import slice_by_time, with_neighbours
 from shoptrail.operators.reshape import having
 from shoptrail.plans.actions import VISIT_GAP, distinct_steps, goods_contacts
 from shoptrail.plans.shop import Shop
+from shoptrail.sources.scratch import materialize
 
 
 def cut_into_sessions(events: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
@@ -51,9 +52,8 @@ def follow_funnel(events: DataFrame) -> DataFrame:
     """Per UTC day, the users who came, searched, then viewed goods, then paid for those goods."""
     dated = having(events, "user_id", "ts").withColumn("event_day", utc_day("ts"))
     ts, paid = F.col("ts"), F.col("paid")
-    user_days = dated.groupBy("user_id", "event_day").agg(
-        F.min(F.when(is_search(), ts)).alias("first_search")
-    )
+    first_search = F.min(F.when(is_search(), ts)).alias("first_search")
+    user_days = materialize(dated.groupBy("user_id", "event_day").agg(first_search))
     arrivals = user_days.groupBy("event_day").agg(
         F.count("*").alias("visitors"), F.count("first_search").alias("searched")
     )

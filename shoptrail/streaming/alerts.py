@@ -1,15 +1,18 @@
 """Alerts on accounts that pay suspiciously often.
 
 Payments wait in Spark's state, in overlapping windows of two spans, until the watermark proves a
-window complete. Each time in its second half can then be judged from the window alone, which keeps
+window complete. Each time in its second half can then be decided from the window alone, which keeps
 even one account's payments spread over many tasks. The pauses after alerts are a small table.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.catalog import query
-from shoptrail.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, plus_seconds, seconds_between
+from shoptrail.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, plus_seconds
 from shoptrail.operators.reshape import having
 from shoptrail.plans.actions import ALLOWED_DELAY, payments
 from shoptrail.plans.shop import Shop
@@ -83,20 +86,27 @@ def _busy_moments(windows: DataFrame) -> DataFrame:
 def _space_out(moments: DataFrame, pauses: DataFrame | None) -> DataFrame:
     """Go through each user's busy moments in order, keeping those outside the last alert's pause.
 
-    Only this step is sequential. It sees one entry per distinct busy time of a batch, which for the
-    log's whole seconds is bounded by the time that the batch covers, not by its rows.
+    Only this step is sequential. It reads each distinct busy time once and holds nothing but the
+    end of the current pause. A running pause sorts first, as an alert without figures.
     """
-    moment = F.struct("alert_ts", "payments", "goods")
+    pause = PAUSE * MICROS_PER_SECOND
+    moments = moments.distinct()
     if pauses is not None:
         moments = moments.unionByName(pauses, allowMissingColumns=True)
 
-    def keep_if_due(kept: Column, candidate: Column) -> Column:
-        due = seconds_between(F.element_at(kept, -1)["alert_ts"], candidate["alert_ts"]) >= PAUSE
-        return F.when(due, F.concat(kept, F.array(candidate))).otherwise(kept)
-
-    ordered = moments.groupBy("user_id").agg(F.sort_array(F.collect_set(moment)).alias("moments"))
-    spaced = F.aggregate("moments", F.slice("moments", 1, 1), keep_if_due)
-    return having(ordered.select("user_id", F.inline(spaced)), "payments")
+    def keep_due(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        paused_user, paused_until = None, 0
+        for batch in batches:
+            due = []
+            times = batch["alert_ts"].cast(pa.int64()).to_pylist()
+            for user, time in zip(batch["user_id"].to_pylist(), times):
+                due.append(user != paused_user or time >= paused_until)
+                if due[-1]:
+                    paused_user, paused_until = user, time + pause
+            yield batch.filter(pa.array(due, pa.bool_()))
+
+    ordered = moments.repartition("user_id").sortWithinPartitions("user_id", "alert_ts")
+    return having(ordered.mapInArrow(keep_due, ordered.schema), "payments")
 
 
 def _running_pauses(alerts: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from shoptrail.cli import main
 from shoptrail.sources import topics
 from shoptrail.sources.tables import read_table
 from tests.compare import assert_same_rows, rows_of
-from tests.test_dashboard import FEEDS, LINES, small_shop
+from tests.pinned import EMPTY_FEEDS, FEEDS, LINES, small_shop
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -53,6 +53,13 @@ def test_a_backfill_from_text_files_and_stored_lookups(tmp_path, output, capsys)
     assert {name: printed_feed(capsys, output, name) for name in FEEDS} == FEEDS
 
 
+def test_feeds_exist_before_the_first_request(tmp_path, output, capsys):
+    tables = small_shop(tmp_path / "tables", [])
+    (tmp_path / "tables/access_events.parquet").mkdir()
+    main(["follow", "totals", tables, "--output", output, "--once"])
+    assert {name: printed_feed(capsys, output, name) for name in FEEDS} == EMPTY_FEEDS
+
+
 def test_a_result_can_be_saved(spark, tmp_path, output):
     main(["run", "transaction_amount", small_shop(tmp_path / "tables", LINES), "--save", output])
     assert rows_of(spark.read.parquet(output)) == [(450,)]

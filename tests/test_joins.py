@@ -6,9 +6,10 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import balanced_join, latest_per_key, stream_lookup_join
+from shoptrail.operators.joins import balanced_join, latest_per_key, stream_lookup_join, tiled_join
 from shoptrail.operators.text_joins import best_one_edit_away, contained_terms
 from shoptrail.session import session_settings
+from shoptrail.sources.scratch import materialize
 from tests.compare import assert_same_rows, final_plan
 from tests.made_up import frame
 
@@ -48,6 +49,17 @@ def test_a_stream_lookup_is_broadcast_only_if_it_is_small(facts, lookup, limit,
     assert_same_rows(joined, map(tuple, facts.join(lookup, "key", "left").collect()))
 
 
+def test_a_tiled_join_shares_one_keys_pairs_among_tasks(spark):
+    def side(name, rows):
+        # Written out, so that Spark cannot fold the constant key away.
+        return materialize(spark.range(rows).selectExpr("'hot' key", "50000 size", f"id {name}"))
+
+    with session_settings(spark, AS_IF_LARGE):
+        pairs = tiled_join(side("a", 50_000), side("b", 20), ["key"], "size", "a")
+        per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1_000_000 and max(per_task) < 250_000
+
+
 def words(seed: int, count: int) -> list[str]:
     rng = random.Random(seed)
     return sorted({"".join(rng.choices("ab%𠀀", k=rng.randint(0, 5))) for _ in range(count)})

@@ -1,6 +1,7 @@
 """Stored tables and scratch space."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -70,3 +71,9 @@ def test_scratch_lies_in_the_shared_folder_and_can_end_with_a_block(spark):
         path = Path(materialize(counts(spark, a=1)).inputFiles()[0].removeprefix("file:"))
         assert path.exists() and path.is_relative_to(shared_folder(spark).removeprefix("file:"))
     assert not path.parent.exists()
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
