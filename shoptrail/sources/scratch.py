@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -10,11 +10,14 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.session import is_local
+from shoptrail.session import is_local, session_settings
 from shoptrail.sources.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once rows are written, the shuffles that led to them are never read again.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _made_in_block: ContextVar[list[str] | None] = ContextVar("made_in_block", default=None)
 
 
@@ -63,6 +66,15 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return written, measured["size"]
 
 
+def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of several steps, and free the disk that the steps themselves took."""
+    outer = _made_in_block.get()
+    with session_settings(spark, _FREE_SHUFFLES), short_lived_scratch(spark):
+        outcome = steps()
+        _made_in_block.set(outer)
+        return materialize(outcome)
+
+
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Remove what a block materializes when it ends, so that an endless job leaves nothing."""
