@@ -67,6 +67,18 @@ def with_neighbours(
     return inner.unionByName(seams).drop("_looks_out", "_at_edge")
 
 
+def with_row_numbers(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str
+) -> DataFrame:
+    """Number each key's rows from 1. Rows that tie get different numbers, in any order."""
+    groups = [*keys, SLICE]
+    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sliced.groupBy(*groups).count()
+    carried = sizes.select(*groups, or_zero(F.sum("count").over(earlier)).alias(name))
+    within = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+    return sliced.join(carried, groups).withColumn(name, F.col(name) + within)
+
+
 def with_running_sums(
     sliced: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **values: Column
 ) -> DataFrame:
