@@ -24,6 +24,11 @@ def text_bytes(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("binary"), F.lit(b"")).alias("text")
 
 
+def valid_text() -> Column:
+    """The column `text` with null as empty, and bytes that are not UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
+
+
 def row_key() -> list[Column]:
     """Two numbers, never null, that tell documents apart even if ids are null or repeated.
 
