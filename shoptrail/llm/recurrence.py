@@ -1,7 +1,7 @@
 """Which of each document's keys, such as shingle hashes, occur more than once in the corpus.
 
 As a `groupBy` and a join back, this would shuffle a row per key twice, and most keys occur once.
-Here the keys travel in packed arrays, about ten bytes each, and only those that recur come back:
+Here the keys travel in packed arrays, about eight bytes each, and only those that recur come back:
 
 1. Each batch of documents posts its *distinct* keys, with their counts, to buckets by key range.
    A key that a third of the corpus holds thus reaches its bucket once per batch.
@@ -11,6 +11,7 @@ Here the keys travel in packed arrays, about ten bytes each, and only those that
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import total
-from shoptrail.llm.arrays import offsets_of, owners_of, pack, runs, unpack
+from shoptrail.llm.arrays import offsets_of, owners_of, runs
 from shoptrail.llm.batches import (
     ROW_BYTES,
     ROW_KEY,
@@ -37,8 +38,9 @@ KEYS_PER_BUCKET = 500_000
 # Every row counts for `ROW_BYTES` at least, so a row's number within its batch fits 16 bits.
 BATCH_BYTES = ROW_BYTES * 2**15
 
-_POSTS = "bucket long, batch long, keys binary, rows binary, counts binary, manifest binary"
-_ANSWERS = "batch long, keys binary, rows binary, counts binary, leaders binary, manifest binary"
+_ENTRY = np.dtype([("key", "<u8"), ("row", "<u2"), ("count", "<i8"), ("leader", "<i8")])
+_ANSWERS = "batch long, size long, entries binary, manifest binary"
+_POSTS = f"bucket long, {_ANSWERS}"
 
 KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -81,8 +83,8 @@ def describe_recurring_keys(
     def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 20
         for number, batch in enumerate(slices(batches, BATCH_BYTES), first):
-            for columns in _post(batch, number, keys_of, buckets, once_per_text):
-                yield pa.RecordBatch.from_pydict(columns, layout)
+            columns = _post(batch, number, keys_of, buckets, once_per_text)
+            yield pa.RecordBatch.from_pydict(columns, layout)
 
     def deliver(answers: pa.Table) -> Columns:
         documents, found = _deliver(answers)
@@ -96,7 +98,7 @@ def describe_recurring_keys(
 
 def _post(
     batch: pa.RecordBatch, number: int, keys_of: KeysOf, buckets: int, once_per_text: bool
-) -> Iterator[Columns]:
+) -> Columns:
     """Each key's first occurrence goes to its bucket; later ones stay with the batch's manifest."""
     parts = [keys_of(part["text"]) for part in slices([batch], SLICE_BYTES)]
     keys, sizes = map(np.concatenate, zip(*parts))
@@ -106,73 +108,73 @@ def _post(
         distinct = runs(keys, rows)[:-1]
         keys, rows = keys[distinct], rows[distinct]
 
-    equal = runs(keys)
-    firsts = equal[:-1]
-    targets = ((keys[firsts] >> 32) * np.uint64(buckets) >> 32).view(np.int64)
+    entries, equal = np.zeros(len(keys), _ENTRY), runs(keys)
+    entries["key"], entries["row"] = keys, rows
+    firsts, later = entries.take(equal[:-1]), np.delete(entries, equal[:-1])
+    firsts["count"] = np.diff(equal)
+    targets = ((firsts["key"] >> 32) * np.uint64(buckets) >> 32).view(np.int64)
     cuts = runs(targets)
-    yield {
-        "bucket": targets[cuts[:-1]],
-        "batch": np.full(len(cuts) - 1, number),
-        "keys": pack(keys[firsts], cuts),
-        "rows": pack(rows[firsts], cuts),
-        "counts": pack(np.diff(equal).astype(np.uint32), cuts),
-        "manifest": pa.nulls(len(cuts) - 1),
-    }
 
     n_keys = pa.array(np.bincount(rows, minlength=len(batch)))
-    manifest = batch.drop_columns("text").append_column("n_keys", n_keys)
-    yield {
-        "bucket": [hash((number,)) % buckets],
-        "batch": [number],
-        "keys": [np.delete(keys, firsts).tobytes()],
-        "rows": [np.delete(rows, firsts).tobytes()],
-        "counts": [None],
-        "manifest": [manifest.schema.serialize().to_pybytes() + manifest.serialize().to_pybytes()],
+    documents = batch.drop_columns("text").append_column("n_keys", n_keys)
+    manifest = b"".join([documents.schema.serialize(), documents.serialize()])
+    return {
+        "bucket": np.append(targets[cuts[:-1]], hash((number,)) % buckets),
+        "batch": np.full(len(cuts), number),
+        **_wrap(np.concatenate([firsts, later]), np.append(cuts, len(entries))),
+        "manifest": [None] * (len(cuts) - 1) + [manifest],
     }
 
 
 def _answer(bucket: pa.Table) -> Columns:
     is_post = bucket["manifest"].is_null().to_numpy()
     posts, manifests = bucket.filter(is_post), bucket.filter(~is_post)
-    keys, offsets = unpack(posts["keys"], np.uint64)
-    rows, counts = unpack(posts["rows"], np.uint16)[0], unpack(posts["counts"], np.uint32)[0]
-    holders = np.repeat(posts["batch"].to_numpy() << 16, np.diff(offsets)) | rows
-
-    order = np.argsort(keys, kind="stable")
-    equal = runs(keys[order])
-    totals = np.add.reduceat(counts[order], equal[:-1], dtype=np.int64)
-    leaders = np.minimum.reduceat(holders[order], equal[:-1])
-    group = np.empty_like(order)
-    group[order] = owners_of(equal)
-
-    recurring = np.flatnonzero(totals[group] > 1)
-    cuts = np.searchsorted(recurring, offsets)
-    answers = pa.table(
-        {
-            "batch": posts["batch"],
-            "keys": pack(keys[recurring], cuts),
-            "rows": pack(rows[recurring], cuts),
-            "counts": pack(totals[group[recurring]], cuts),
-            "leaders": pack(leaders[group[recurring]], cuts),
-        }
-    ).filter(np.diff(cuts) > 0)
-    both = pa.concat_tables([answers, manifests], promote_options="permissive")
+    entries, batches = _unwrap(posts), np.repeat(posts["batch"].to_numpy(), posts["size"])
+
+    order = np.argsort(entries["key"], kind="stable")
+    equal = runs(entries["key"][order])
+    totals = np.add.reduceat(entries["count"][order], equal[:-1])
+    leaders = np.minimum.reduceat((batches << 16 | entries["row"])[order], equal[:-1])
+    entries["count"][order] = np.repeat(totals, np.diff(equal))
+    entries["leader"][order] = np.repeat(leaders, np.diff(equal))
+
+    recurring = np.flatnonzero(entries["count"] > 1)
+    cuts = runs(batches[recurring])
+    answers = {"batch": batches[recurring[cuts[:-1]]], **_wrap(entries.take(recurring), cuts)}
+    both = pa.concat_tables([pa.table(answers), manifests], promote_options="permissive")
     return dict(zip(both.column_names, both.columns))
 
 
 def _deliver(mail: pa.Table) -> tuple[pa.RecordBatch, Recurring]:
     is_answer = mail["manifest"].is_null().to_numpy()
-    answers, own = mail.filter(is_answer), mail.filter(~is_answer)
+    answers, own = _unwrap(mail.filter(is_answer)), mail.filter(~is_answer)
     manifest = pa.ipc.open_stream(own["manifest"][0].as_py()).read_next_batch()
-    keys, later_keys = (unpack(part["keys"], np.uint64)[0] for part in (answers, own))
-    rows, later_rows = (unpack(part["rows"], np.uint16)[0] for part in (answers, own))
-    counts, leaders = (unpack(answers[name], np.int64)[0] for name in ("counts", "leaders"))
-
-    by_key = np.argsort(keys)
-    later = by_key[np.searchsorted(keys[by_key], later_keys)]
-    answer, rows = np.concatenate([np.arange(len(keys)), later]), np.concatenate([rows, later_rows])
-    answer = answer[np.lexsort((keys[answer], counts[answer], rows))]
-    offsets = offsets_of(np.bincount(rows, minlength=len(manifest)))
-    n_keys = manifest["n_keys"].to_numpy()
-    found = Recurring(n_keys, offsets, keys[answer], counts[answer], leaders[answer])
+
+    answers, later = answers.take(np.argsort(answers["key"])), _unwrap(own)
+    copies = answers.take(np.searchsorted(answers["key"], later["key"]))
+    copies["row"] = later["row"]
+    entries = np.concatenate([answers, copies])
+    order = np.lexsort((entries["key"], entries["count"], entries["row"]))
+    found = Recurring(
+        manifest["n_keys"].to_numpy(),
+        offsets_of(np.bincount(entries["row"], minlength=len(manifest))),
+        *(entries[name][order] for name in ("key", "count", "leader")),
+    )
     return manifest.drop_columns("n_keys"), found
+
+
+def _wrap(entries: np.ndarray, cuts: np.ndarray) -> Columns:
+    """Compress runs of entries by byte planes, most of which hardly vary."""
+    codec, planes = pa.Codec("zstd"), entries.view(np.uint8).reshape(-1, _ENTRY.itemsize).T
+    wrapped = [codec.compress(planes[:, a:b].tobytes(), asbytes=True) for a, b in pairwise(cuts)]
+    return {"size": np.diff(cuts), "entries": wrapped}
+
+
+def _unwrap(parcels: pa.Table) -> np.ndarray:
+    codec, offsets = pa.Codec("zstd"), offsets_of(parcels["size"].to_numpy())
+    entries = np.empty(offsets[-1], _ENTRY)
+    planes = entries.view(np.uint8).reshape(-1, _ENTRY.itemsize).T
+    for wrapped, (a, b) in zip(parcels["entries"].to_pylist(), pairwise(offsets)):
+        opened = codec.decompress(wrapped, (b - a) * _ENTRY.itemsize)
+        planes[:, a:b] = np.frombuffer(opened, np.uint8).reshape(_ENTRY.itemsize, b - a)
+    return entries
