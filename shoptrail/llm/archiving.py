@@ -16,7 +16,9 @@ LEAST_REVISIT_BYTES = 100
 PAGE_ID_FIELD = "Page-ID"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 
 def archive_pages(
@@ -28,10 +30,10 @@ def archive_pages(
 ) -> None:
     """Write one record per row, whose payload is `html` in UTF-8, with null as empty.
 
-    Among equal payloads of `least_revisit_bytes` or more, the least `page_id` is the response and the
-    others revisit it. A null id counts as the greatest, and rows that repeat an id and a payload get
-    the same record again. A null `url` is stored as `about:blank`, other columns are ignored, and no
-    rows give an empty folder.
+    Among equal payloads of `least_revisit_bytes` or more, the least `page_id` is the response and
+    the others revisit it. A null id counts as the greatest, and rows that repeat an id and a
+    payload get the same record again. A null `url` is stored as `about:blank`, other columns are
+    ignored, and no rows give an empty folder.
     """
     date = (fetched_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
@@ -84,7 +86,8 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
 def _record_id(page_id: str) -> Column:
     """A name-based UUID, so that a task that is run again writes the same ids."""
     digits = F.md5(F.concat_ws(" ", page_id, "payload_digest"))
-    return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(digits, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def _resolved(spark: SparkSession, folder: str, **of_payload: Column) -> DataFrame:

@@ -2,8 +2,8 @@
 
 A window is a run of consecutive words of an item; a shorter item is one window, and an item without
 words has none. Words are runs of ASCII letters and digits and of other characters, with A-Z
-lower-cased. The search tables go to every task, so the texts are never shuffled. A benchmark that is
-too large for that is searched in parts, with one scan of the documents for each.
+lower-cased. The search tables go to every task, so the texts are never shuffled. A benchmark that
+is too large for that is searched in parts, with one scan of the documents for each.
 """
 
 from collections import defaultdict
@@ -37,7 +37,10 @@ _HITS = "n_words long, hit_words array<long>, item_ids array<string>"
 
 
 def find_contamination(
-    docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS, part_bytes: int = PART_BYTES
+    docs: DataFrame,
+    items: DataFrame,
+    window_words: int = WINDOW_WORDS,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """For each row `doc_id`, `n_words`, `hit_words` and `item_ids`.
 
@@ -51,7 +54,10 @@ def find_contamination(
 
 
 def drop_contaminated(
-    docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS, part_bytes: int = PART_BYTES
+    docs: DataFrame,
+    items: DataFrame,
+    window_words: int = WINDOW_WORDS,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """The documents, with all their columns, in which no window occurs."""
     hit = _search(docs, items, window_words, part_bytes).where(F.size("hit_words") > 0)
@@ -95,7 +101,8 @@ def _search(docs: DataFrame, items: DataFrame, window_words: int, part_bytes: in
     names = ["hit_words", "item_ids"]
     later = [materialize(scan(part).where(F.size("hit_words") > 0)) for part in range(1, n_parts)]
     gathered = [merged(F.collect_set(name)).alias(f"later_{name}") for name in names]
-    both = scan(0).join(reduce(DataFrame.union, later).groupBy(ROW_KEY).agg(*gathered), ROW_KEY, "left")
+    later_hits = reduce(DataFrame.union, later).groupBy(ROW_KEY).agg(*gathered)
+    both = scan(0).join(later_hits, ROW_KEY, "left")
     found = [merged(F.array_compact(F.array(name, f"later_{name}"))).alias(name) for name in names]
     return both.select(*ROW_KEY, "doc_id", "n_words", *found)
 
@@ -127,12 +134,14 @@ class _WindowIndex:
 
     def hits(self, texts: pa.Array) -> Columns:
         words = split_words(texts, ALPHANUMERIC)
-        hashes, is_hit, occurring = words.hashes(), np.zeros(words.offsets[-1], bool), defaultdict(set)
+        hashes, is_hit = words.hashes(), np.zeros(words.offsets[-1], bool)
+        occurring = defaultdict(set)
         for search, group in zip(self._searches, self._groups):
             firsts, phrases = search.occurrences(words, hashes)
             for step in range(search.size):
                 is_hit[firsts + step] = True
-            for owner, window in zip(owners_at(words.offsets, firsts).tolist(), group[phrases].tolist()):
+            owners = owners_at(words.offsets, firsts)
+            for owner, window in zip(owners.tolist(), group[phrases].tolist()):
                 occurring[owner].add(window)
 
         hit = np.flatnonzero(is_hit)
@@ -145,4 +154,5 @@ class _WindowIndex:
 
     def _items_of(self, windows: np.ndarray) -> list[str]:
         begins, ends = self._item_offsets[windows], self._item_offsets[windows + 1]
-        return self._items.take(ranges(begins, ends - begins)).unique().drop_null().sort().to_pylist()
+        items = self._items.take(ranges(begins, ends - begins))
+        return items.unique().drop_null().sort().to_pylist()

@@ -69,7 +69,10 @@ def fingerprint_texts(docs: DataFrame, lexicon: Lexicon, *kept: str) -> DataFram
     words = rows.select("doc_id", "whole", "row", F.posexplode_outer(_terms()))
     is_first = F.coalesce("pos", F.lit(0)) == 0
     terms = words.select(
-        "doc_id", "whole", F.when(is_first, F.col("row")).alias("row"), F.xxhash64("col").alias("term")
+        "doc_id",
+        "whole",
+        F.when(is_first, F.col("row")).alias("row"),
+        F.xxhash64("col").alias("term"),
     )
     if lexicon.size <= MAX_BROADCAST_TERMS:
         coded = terms.join(F.broadcast(lexicon.terms), "term", "left")

@@ -44,7 +44,8 @@ _PROFILE = (
     "n_shingles long, set_id string, shingles binary, shards array<struct<shard:long,reach:long>>"
 )
 _GROUPED = (
-    "shard long, set_id string, n_shingles long, reach long, doc_id long, root long, settled boolean"
+    "shard long, set_id string, n_shingles long, reach long, doc_id long, "
+    "root long, settled boolean"
 )
 _PAIRS = "doc_id long, other_id long, overlap long, jaccard double"
 

@@ -54,7 +54,8 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
     n_languages = labelled.select("lang").distinct().count()
     buckets = min(MAX_BUCKETS, MAX_WEIGHTS // max(n_languages, 1))
     count = partial(_count_grams, buckets=buckets)
-    partial_counts = map_slices(labelled, count, "lang string, bucket long, n long", 4 * SLICE_BYTES)
+    schema = "lang string, bucket long, n long"
+    partial_counts = map_slices(labelled, count, schema, 4 * SLICE_BYTES)
     counts = partial_counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
 
     languages = sorted(counts["lang"].unique().to_pylist())
@@ -68,13 +69,15 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
     return LanguageModel(languages, weights.astype(np.float32))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = PENALTY) -> DataFrame:
-    """For each row `doc_id`, its main language `lang_pred`, that one's share `score`, and `mixture`.
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, penalty: float = PENALTY
+) -> DataFrame:
+    """For each row `doc_id`, its main language `lang_pred`, that one's share `score` and `mixture`.
 
-    The mixture lists the chosen languages by falling share, ties by name. A text that is null or has
-    no letter is `und` with score 0, and so is any text if no language was learned. Each row is judged
-    by its text alone, so null ids and repeated rows are kept, other columns are ignored, and no rows
-    give no rows.
+    The mixture lists the chosen languages by falling share, ties by name. A text that is null or
+    has no letter is `und` with score 0, and so is any text if no language was learned. Each row is
+    judged by its text alone, so null ids and repeated rows are kept, other columns are ignored, and
+    no rows give no rows.
     """
     guess = partial(_guess, model=model, penalty=penalty)
     return describe_texts(docs.select("doc_id", valid_text()), guess, _GUESS)
@@ -183,6 +186,7 @@ def _guess(texts: pa.Array, model: LanguageModel, penalty: float) -> Columns:
     rows, columns = np.nonzero(shares)
     order = np.lexsort((-shares[rows, columns], rows))
     offsets = offsets_of(np.count_nonzero(shares, axis=1))
-    mixture = struct_lists(offsets, lang=names.take(columns[order]), share=shares[rows, columns][order])
+    langs, parts = names.take(columns[order]), shares[rows, columns][order]
+    mixture = struct_lists(offsets, lang=langs, share=parts)
     main = names.take(shares.argmax(axis=1))
     return {"lang_pred": main, "score": np.minimum(shares.max(axis=1), 1), "mixture": mixture}

@@ -80,7 +80,7 @@ def scan_licenses(
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licence phrases and notices in each document. The score is its best match's similarity."""
+    """The licence phrases and notices in each document, scored by its best match's similarity."""
     scanned = scan_licenses(corpus_table(spark, data_dir, "documents"), [*BASE_PHRASES, *NOTICES])
     base = F.filter("matches", lambda match: match["template"] < len(BASE_PHRASES))
 
@@ -133,7 +133,8 @@ def _candidates(hits: DataFrame) -> DataFrame:
     """The groups of neighbouring diagonals whose votes could cover enough of their template."""
     keys = [*ROW_KEY, "template", "label", "length", "least", "size"]
     diagonal = F.col("pos") % F.col("n_words") - F.col("place")
-    votes = hits.groupBy(*keys, diagonal.alias("diagonal")).agg(F.collect_set("place").alias("places"))
+    places = F.collect_set("place").alias("places")
+    votes = hits.groupBy(*keys, diagonal.alias("diagonal")).agg(places)
     order = Window.partitionBy(*ROW_KEY, "template").orderBy("diagonal")
     slack = F.floor(F.col("length") * (1 / F.col("least") - 1) + 1e-9)
     is_apart = F.col("diagonal") - F.lag("diagonal").over(order) > slack
@@ -171,7 +172,8 @@ def _aligned_spans(
     words = [pair.word for pair in pairs]
     for start in sorted({pair.word for pair in pairs if (length - pair.place) / length >= least}):
         if start >= free_from:
-            reach = pairs[bisect_left(words, start) : bisect_left(words, start + length / least + 1)]
+            beyond = start + length / least + 1
+            reach = pairs[bisect_left(words, start) : bisect_left(words, beyond)]
             similarity, n_words = _best_alignment(reach, length)
             if similarity >= least:
                 yield start, n_words, similarity

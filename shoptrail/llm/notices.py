@@ -44,8 +44,8 @@ NOTICES = (
     Template("cc0", "CC0 1.0"),
     Template(
         "gpl",
-        "This program is free software: you can redistribute it and/or modify it under the terms of "
-        "the GNU General Public License as published by the Free Software Foundation",
+        "This program is free software: you can redistribute it and/or modify it under the terms "
+        "of the GNU General Public License as published by the Free Software Foundation",
         0.75,
     ),
     Template("gpl-2.0", "GNU General Public License, version 2"),

@@ -34,16 +34,17 @@ class Budget:
 
     def __post_init__(self):
         if not 0 < self.max_length <= self.batch_tokens or self.n_buckets < 1:
-            raise ValueError(f"a batch must hold the longest sequence, in one bucket or more: {self}")
+            raise ValueError(f"there must be a bucket, and room for the longest sequence: {self}")
 
 
 def pack_sequences(docs: DataFrame, tokenizer: Tokenizer, budget: Budget = Budget()) -> DataFrame:
     """One row per sequence, with its `padded_length`, its `batch` in that bucket and its `slot`.
 
     `piece` counts a document's sequences from 0, and `token_ids` holds their `n_tokens` ids as
-    `tokenizer.dtype`. No token is lost, and only the last batch of a bucket may have room left. Every
-    text ends with the end-of-text token, so a null or empty one is a sequence of one token. Every row
-    is a document whatever its `doc_id`; other columns are ignored, and no rows give no rows.
+    `tokenizer.dtype`. No token is lost, and only the last batch of a bucket may have room left.
+    Every text ends with the end-of-text token, so a null or empty one is a sequence of one token.
+    Every row is a document whatever its `doc_id`; other columns are ignored, and no rows give no
+    rows.
     """
     rows = docs.select(row_key()[1], F.col("doc_id").cast("long"), valid_text())
     cut = partial(_sequences, tokenizer=tokenizer, max_length=budget.max_length)
@@ -97,7 +98,7 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def optimal_bounds(lengths: np.ndarray, counts: np.ndarray, n_buckets: int) -> list[int]:
-    """The padded lengths, at most `n_buckets`, that need least padding for an ascending histogram."""
+    """The at most `n_buckets` padded lengths that need least padding for a sorted histogram."""
     if len(lengths) <= n_buckets:
         return lengths.tolist()
     up_to = np.cumsum(counts)

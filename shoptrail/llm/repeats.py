@@ -40,7 +40,6 @@ from shoptrail.llm.arrays import (
     pack,
     ranges,
     runs,
-    struct_lists,
     unpack,
 )
 from shoptrail.llm.batches import (
@@ -60,7 +59,9 @@ from shoptrail.operators.joins import balanced_join
 from shoptrail.sources.scratch import materialize, materialize_measured, materialize_outcome
 
 _HASHED_AT_ONCE = 2**15
-_PIECES = "task long, section int, dealt boolean, row_id long, row_hash long, start int, text binary"
+_PIECES = (
+    "task long, section int, dealt boolean, row_id long, row_hash long, start int, text binary"
+)
 _FINDINGS = "row_id long, row_hash long, start int, end int, digest binary"
 _CUT = "n_bytes long, removed array<struct<start:int,end:int>>, kept binary, kept_text string"
 

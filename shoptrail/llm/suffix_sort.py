@@ -27,7 +27,8 @@ def sort_suffixes(
     Returns the order, as indices into `starts`, and for each rank whether it ties the one before.
     """
     words = eight_bytes(data)
-    buckets = sections.astype(np.int64) << 16 | data[starts].astype(np.int64) << 8 | data[starts + 1]
+    first_two = data[starts].astype(np.int64) << 8 | data[starts + 1]
+    buckets = sections.astype(np.int64) << 16 | first_two
     order = np.argsort(buckets)
     bounds = runs(buckets[order])
     firsts, sizes = bounds[:-1], np.diff(bounds)

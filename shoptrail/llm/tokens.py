@@ -24,8 +24,8 @@ _Loaded = tuple[Callable[[list[str]], list[list[int]]], int, int]
 class Tokenizer:
     """A `.tiktoken`, `.json` or `.model` vocabulary; by default one in the folder `TOKENIZER_DIR`.
 
-    The file's content travels with the tasks, so executors need no copy. The names of special tokens
-    are ordinary text.
+    The file's content travels with the tasks, so executors need no copy. The names of special
+    tokens are ordinary text.
     """
 
     def __init__(self, path: str | None = None):
@@ -66,7 +66,7 @@ def _load_ranks(content: bytes) -> _Loaded:
 
     lines = map(bytes.split, content.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    coder = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    coder = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     end = max(ranks.values()) + 1
     return (lambda texts: list(map(coder.encode_ordinary, texts))), end, end + 1
 

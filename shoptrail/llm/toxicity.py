@@ -122,8 +122,9 @@ def score_toxicity(
     """For each row `doc_id`, the chance `score` that it is toxic, `predicted` and `passages`.
 
     The passages are the segments whose `e_value` is at most `significance`, with words counted from
-    0. A null or empty text has none and gets the lowest score. Each row is scored by its text alone,
-    so null ids and repeated rows are kept, other columns are ignored, and no rows give no rows.
+    0. A null or empty text has none and gets the lowest score. Each row is scored by its text
+       alone, null ids and repeated rows are kept, other columns are ignored, and no rows give no
+       rows.
     """
     return _scored(docs.select("doc_id", text_bytes()), model, significance)
 
@@ -166,7 +167,9 @@ def maximal_segments(before: list[float], after: list[float]) -> Iterator[tuple[
 
 def _scored(rows: DataFrame, model: ToxicityModel, significance: float) -> DataFrame:
     score = 1 / (1 + F.exp(-model.intercept - model.slope * model.tail.surprise()))
-    rated = F.transform("segments", lambda s: s.withField("e_value", F.exp(model.tail.log_e_value(s))))
+    rated = F.transform(
+        "segments", lambda found: found.withField("e_value", F.exp(model.tail.log_e_value(found)))
+    )
     return _scan(rows, model.lexicon).select(
         *rows.drop("text").columns,
         score.alias("score"),
@@ -184,7 +187,8 @@ def _segments(texts: pa.Array, lexicon: Lexicon) -> Columns:
     hits, terms = find(lexicon.terms, words.hashes())
     owners, segments = owners_at(words.offsets, hits), [[] for _ in range(len(texts))]
     for start, end in pairwise(runs(owners)):
-        at, scores = hits[start:end] - words.offsets[owners[start]], lexicon.scores[terms[start:end]]
+        at = hits[start:end] - words.offsets[owners[start]]
+        scores = lexicon.scores[terms[start:end]]
         after = np.cumsum(scores) + (at - np.arange(len(at))) * lexicon.ordinary
         before, after, at = (after - scores).tolist(), after.tolist(), at.tolist()
         segments[owners[start]] = [
@@ -216,7 +220,8 @@ def _min_hashes(texts: pa.Array) -> Columns:
     words = split_words(texts, ALPHANUMERIC)
     starts, offsets = words.gram_starts(5)
     shingles, filled = rolling_hashes(words.hashes(), 5)[starts], np.diff(offsets) > 0
-    least = [np.minimum.reduceat(mix(shingles + n), offsets[:-1][filled]) for n in range(_SIGNATURES)]
+    firsts = offsets[:-1][filled]
+    least = [np.minimum.reduceat(mix(shingles + n), firsts) for n in range(_SIGNATURES)]
     values = np.column_stack(least).ravel().view(np.int64)
     return {"signatures": lists(values, offsets_of(filled * _SIGNATURES))}
 
@@ -267,14 +272,16 @@ def _lexicon(terms: np.ndarray, toxic: np.ndarray, clean: np.ndarray, sizes: np.
 def _fit_tail(clean: DataFrame) -> TailLaw:
     """Fit the exponential tail. One imagined segment pulls the decay to its value in theory, 1."""
     scores = F.aggregate("segments.score", F.lit(0.0), lambda a, b: a + b - LEAST_SEGMENT_SCORE)
-    words, segments, excess = clean.agg(*map(total, ["n_words", F.size("segments"), scores])).first()
+    sums = clean.agg(total("n_words"), total(F.size("segments")), total(scores))
+    words, segments, excess = sums.first()
     return TailLaw(rate=(segments + 1) / (words + 1), decay=(segments + 1) / (excess + 1))
 
 
 def _fit_logistic(surprise: np.ndarray, toxic: np.ndarray) -> list[float]:
-    """Intercept and slope by Platt's scaling, with a weak pull towards "clean unless surprising"."""
+    """Intercept and slope by Platt's scaling, pulled weakly towards "clean unless surprising"."""
     targets = np.where(toxic, 1 - 1 / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
-    features, start, pull = np.column_stack([np.ones(len(toxic)), surprise]), np.array([-3, 1]), 0.01
+    features = np.column_stack([np.ones(len(toxic)), surprise])
+    start, pull = np.array([-3, 1]), 0.01
 
     def loss(weights: np.ndarray) -> float:
         log_odds = features @ weights

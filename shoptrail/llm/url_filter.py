@@ -1,12 +1,11 @@
 """Judging URLs by rules and, where no rule fits, by their host's place in the link graph.
 
-Hosts whose URLs the rules mostly allow are trusted seeds, and those whose URLs they mostly block are
-blocked seeds. Trust flows along links by personalised PageRank (Gyöngyi et al., 2004). Distrust flows
-against them (Krishnan and Raj, 2006): linking to a bad host counts against a host, while being linked
-from one does not.
+Hosts whose URLs the rules mostly allow are trusted seeds, and those whose URLs they mostly block
+are blocked seeds. Trust flows along links by personalised PageRank (Gyöngyi et al., 2004). Distrust
+flows against them (Krishnan and Raj, 2006): linking to a bad host counts against a host, while
+being linked from one does not.
 """
 
-import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -16,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import or_zero, total
+from shoptrail.functions.text import lower_ascii
 from shoptrail.llm.tables import corpus_table
 from shoptrail.operators.joins import balanced_join
 from shoptrail.sources.scratch import (
@@ -53,8 +53,8 @@ RULES = (
 class Propagation:
     """How scores spread. Each seed starts with 1, and a host shares `damping` times its score.
 
-    A host is blocked if its distrust reaches `threshold` and exceeds its trust. Spreading ends once a
-    pass adds less than `tolerance` of the scores so far.
+    A host is blocked if its distrust reaches `threshold` and exceeds its trust. Spreading ends once
+    a pass adds less than `tolerance` of the scores so far.
     """
 
     damping: float = 0.85
@@ -66,13 +66,15 @@ class Propagation:
             raise ValueError(f"damping must be in [0, 1) and tolerance positive: {self}")
 
 
-def filter_urls(pages: DataFrame, rules: DataFrame, spread: Propagation = Propagation()) -> DataFrame:
+def filter_urls(
+    pages: DataFrame, rules: DataFrame, spread: Propagation = Propagation()
+) -> DataFrame:
     """Each page's `host`, `path`, `rule` and `verdict`, with its host's `trust` and `distrust`.
 
     The host follows the first `://`, with A-Z lower-cased. Of the rules that fit, the longest wins,
-    and at equal length a block. A URL that is null or has no `://` has an empty host and path, takes
-    no part in the graph and is allowed. A null `html` has no links. Rows that are equal in `page_id`,
-    host and path give one row, other columns are ignored, and no rows give no rows.
+    and at equal length a block. A URL that is null or has no `://` has an empty host and path,
+    takes no part in the graph and is allowed. A null `html` has no links. Rows that are equal in
+    `page_id`, host and path give one row, other columns are ignored, and no rows give no rows.
     """
     ruled = materialize(apply_rules(pages, rules))
     scores = materialize_outcome(
@@ -98,10 +100,10 @@ def rule_table(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
 
 def apply_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """Each page's `host` and `path`, and the winning `rule` with its `verdict`, or nulls."""
-    name = F.concat(_lower("host"), "path")
+    name = F.concat(lower_ascii("host"), "path")
     rules = rules.select(*Rule._fields).dropna()
     rules = rules.select(
-        _lower("host").alias("domain"),
+        lower_ascii("host").alias("domain"),
         F.col("path").alias("prefix"),
         F.struct(F.length(name), "verdict", name.alias("rule")).alias("ranked"),
     )
@@ -118,12 +120,12 @@ def host_links(pages: DataFrame) -> DataFrame:
     """Each `source` host and `target` host that one of its pages links to, once."""
     targets = F.array_distinct(F.regexp_extract_all("html", F.lit(_LINKED_HOST), 1))
     links = pages.select(_host().alias("source"), F.explode(targets).alias("target"))
-    links = links.withColumn("target", _lower("target"))
+    links = links.withColumn("target", lower_ascii("target"))
     return links.where("source != '' AND source != target").distinct()
 
 
 def propagate(links: DataFrame, seeds: DataFrame, spread: Propagation = Propagation()) -> DataFrame:
-    """The `trust` and `distrust` of each `host` that is reached from seeds of `host` and `verdict`."""
+    """The `trust` and `distrust` of each `host` that seeds of `host` and `verdict` reach."""
     seeds = materialize(seeds.select("host", "verdict", F.lit(1.0).alias("score")))
     links, n_links = materialize_counted(links)
     scores = _spread(_arcs(links, spread.damping), seeds, spread.tolerance) if n_links else seeds
@@ -167,8 +169,4 @@ def _seeds(ruled: DataFrame) -> DataFrame:
 
 
 def _host() -> Column:
-    return _lower(F.coalesce(F.regexp_extract("url", "://([^/?#]*)", 1), F.lit("")))
-
-
-def _lower(text: Column | str) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return lower_ascii(F.coalesce(F.regexp_extract("url", "://([^/?#]*)", 1), F.lit("")))

@@ -89,7 +89,7 @@ def read_records(file: io.BufferedReader) -> Iterator[Record]:
 
 
 def render_record(headers: Mapping[str, str], block: bytes, compressed: bool) -> bytes:
-    """A whole record. Control characters in headers are percent-encoded, so they cannot add lines."""
+    """A whole record. Control characters in headers are percent-encoded, so they add no lines."""
     fields = {**headers, "Content-Length": len(block)}
     lines = (f"{name}: {value}" for name, value in fields.items())
     safe = (re.sub(r"[\x00-\x1f\x7f]", lambda match: quote(match[0]), line) for line in lines)
@@ -104,7 +104,7 @@ def render_record(headers: Mapping[str, str], block: bytes, compressed: bool) ->
 
 
 def parse_fields(head: str) -> dict[str, str]:
-    """`Name: value` lines by lower-cased name. Folded lines are joined, and so are repeated names."""
+    """`Name: value` lines by lower-cased name. Folded lines and repeated names are joined."""
     fields: dict[str, str] = {}
     for line in re.sub(r"\r?\n[ \t]+", " ", head).split("\n"):
         name, colon, value = line.partition(":")
@@ -115,7 +115,7 @@ def parse_fields(head: str) -> dict[str, str]:
 
 
 def entity_body(http_head: str | None, body: bytes) -> bytes:
-    """An HTTP body without its chunked transfer coding. One that is not well chunked stays as it is."""
+    """An HTTP body without its chunked transfer coding. A badly chunked one stays as it is."""
     if not re.search(r"(?im)^transfer-encoding:.*chunked", http_head or ""):
         return body
     stream, chunks = io.BytesIO(body), []
@@ -139,7 +139,7 @@ def _framed(stream: BinaryIO, member_offset: int | None) -> Iterator[Record]:
 
 
 class _Member(io.RawIOBase):
-    """One gzip member, inflated no further than it is read. At its end the file stands behind it."""
+    """One gzip member, inflated only as far as it is read. At its end the file stands behind it."""
 
     def __init__(self, file: BinaryIO):
         self._file, self._inflater = file, zlib.decompressobj(16 + zlib.MAX_WBITS)

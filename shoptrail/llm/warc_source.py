@@ -5,8 +5,9 @@ tests them as soon as it has a record's headers and jumps over the blocks of the
 `payload` in the schema, no payload is read at all. Paths are local or any that `pyarrow.fs` opens.
 
 Reading takes the options `partitionBytes`, how much one task reads, and `skipDamaged`, which ends a
-damaged file at its last good record instead of failing. Writing takes `fileBytes`, the size at which
-a new file begins, and `compressed`. It only appends, and files appear once the whole job is done.
+damaged file at its last good record instead of failing. Writing takes `fileBytes`, the size at
+which a new file begins, and `compressed`. It only appends, and files appear once the whole job is
+done.
 """
 
 import io
@@ -109,7 +110,7 @@ class WarcReader(api.DataSourceReader):
         return [predicate for predicate in filters if not _is_testable(predicate)]
 
     def partitions(self) -> list[api.InputPartition]:
-        """Whole files, largest first, with small ones sharing a task. The format has no safe cuts."""
+        """Whole files, as the format has no safe cuts: largest first, small ones together."""
         store, root = fs.FileSystem.from_uri(self._path)
         listed = [store.get_file_info(root)]
         if not listed[0].is_file:
@@ -139,7 +140,8 @@ class WarcReader(api.DataSourceReader):
             yield pa.RecordBatch.from_pylist(rows, self._layout)
 
     def _rows(self, path: str) -> Iterator[dict[str, Any]]:
-        store, wants_payload = fs.FileSystem.from_uri(self._path)[0], "payload" in self._layout.names
+        store = fs.FileSystem.from_uri(self._path)[0]
+        wants_payload = "payload" in self._layout.names
         with store.open_input_file(path) as file:
             try:
                 for record in read_records(io.BufferedReader(file, 2**18)):
@@ -173,7 +175,7 @@ class _Written(api.WriterCommitMessage):
 
 
 class WarcWriter(api.DataSourceArrowWriter):
-    """Tasks write files that readers ignore, and the commit renames those of the successful ones."""
+    """Tasks write files that readers ignore; the commit renames those of the successful ones."""
 
     def __init__(self, options: Mapping[str, str]):
         self._path = _absolute(options["path"])
@@ -205,7 +207,8 @@ class WarcWriter(api.DataSourceArrowWriter):
 
     def _render(self, row: dict[str, Any]) -> bytes:
         named = [(field, row.get(name)) for name, field in FIELDS.items()]
-        headers = {k: value for k, value in [*named, *(row.get("headers") or [])] if value is not None}
+        fields = [*named, *(row.get("headers") or [])]
+        headers = {name: value for name, value in fields if value is not None}
         block = (row.get("http_head") or "").encode("latin-1") + (row.get("payload") or b"")
         return render_record(headers, block, self._compressed)
 

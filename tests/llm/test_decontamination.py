@@ -40,9 +40,11 @@ def test_hits_equal_brute_force(spark, size, part_bytes):
 
     long = " ".join(invent_words(chance, 40))
     items = [(n, prose(chance.randint(7, 25))) for n in range(60)]
-    items += [(100, long), (9, long), (9, long), (None, "no id"), (101, "One"), (102, "?"), (103, None)]
+    items += [(100, long), (9, long), (9, long), (None, "no id")]
+    items += [(101, "One"), (102, "?"), (103, None)]
     rows = [(n, prose(chance.randint(0, 900))) for n in range(50)]
-    rows += [(50, long.replace(" ", "_,\n")), (51, "no"), (52, "id ones"), (53, "NO: id"), (54, None)]
+    rows += [(50, long.replace(" ", "_,\n"))]
+    rows += [(51, "no"), (52, "id ones"), (53, "NO: id"), (54, None)]
     rows += [(None, "one"), (55, "one one"), (55, "one one"), (56, "x " * 600_000 + long[:150])]
     benchmark = with_clashes(table(spark, items, ITEMS))
     found = find_contamination(documents(spark, rows), benchmark, size, part_bytes)

@@ -33,7 +33,8 @@ def test_signatures_agree_exactly_where_the_terms_do(spark, monkeypatch, texts,
     frequency, size = Counter(term for own in terms for term in own), len(texts)
     named = table(spark, zip(frequency), "word string").withColumn("term", F.xxhash64("word"))
     subset = {row.word: row.code >> 56 for row in named.join(lexicon.terms, "term").collect()}
-    assert set(subset) == {t for t, n in frequency.items() if 0.2 <= math.log(size / n, size) <= 0.8}
+    idf = {term: math.log(size / count, size) for term, count in frequency.items()}
+    assert set(subset) == {term for term in idf if 0.2 <= idf[term] <= 0.8}
 
     def parts(number):
         chosen, found = terms[number] & subset.keys(), defaultdict(set)
@@ -46,8 +47,10 @@ def test_signatures_agree_exactly_where_the_terms_do(spark, monkeypatch, texts,
         same = [name for name in ours if ours[name] == theirs.get(name)]
         return a, b, "main" in same, len(same) / len(ours | theirs)
 
-    printed, pairs = dict(fingerprint_texts(docs, lexicon).collect()), [*combinations(range(size), 2)]
-    both = table(spark, [(a, b, printed[a], printed[b]) for a, b in pairs], "a long, b long, x string, y string")
+    printed = dict(fingerprint_texts(docs, lexicon).collect())
+    pairs = list(combinations(range(size), 2))
+    rows = [(a, b, printed[a], printed[b]) for a, b in pairs]
+    both = table(spark, rows, "a long, b long, x string, y string")
     found = both.select("a", "b", main_signature("x") == main_signature("y"), likeness("x", "y"))
     assert_same_rows(found, [compared(*pair) for pair in pairs])
     assert printed[0] == printed[40] and printed[3] == printed[42] and printed[4] == printed[43]

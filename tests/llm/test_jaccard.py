@@ -57,7 +57,8 @@ def rows():
             words = list(base)
             for _ in range(chance.randint(1, 4)):
                 at = chance.randrange(len(words))
-                words[at : at + chance.randint(0, 2)] = chance.choices("xyz", k=chance.randint(0, 2))
+                added = chance.choices("xyz", k=chance.randint(0, 2))
+                words[at : at + chance.randint(0, 2)] = added
             texts.append(" ".join(words))
     chain = invent_words(chance, 400)
     texts += [" ".join(chain[at : at + 94]) for at in range(0, 300, 10)]

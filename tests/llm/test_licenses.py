@@ -42,10 +42,11 @@ def test_exact_templates_match_at_every_place(spark, monkeypatch, broadcast_gram
 def test_edited_notices_are_found_and_scrambled_ones_are_not(spark):
     inserted = [*TERMS[:12], "x", "y", *TERMS[12:25], "z", *TERMS[25:]]
     shortened = TERMS[:10] + TERMS[13:]
-    swapped = [term for at in range(0, 40, 8) for term in TERMS[at + 4 : at + 8] + TERMS[at : at + 4]]
+    swapped = [TERMS[n ^ 4] for n in range(40)]
     texts = [["w"] * 300_000 + inserted, shortened + TERMS + shortened, TERMS[:31], swapped]
     docs = documents(spark, enumerate(map(" ".join, texts)))
-    scanned = scan_licenses(docs, [Template("own", " ".join(TERMS), 0.8)]).orderBy("doc_id").collect()
+    templates = [Template("own", " ".join(TERMS), 0.8)]
+    scanned = scan_licenses(docs, templates).orderBy("doc_id").collect()
     assert [[(m.first_word, m.n_words, m.similarity) for m in row.matches] for row in scanned] == [
         [(300_000, 43, 40 / 43)],
         [(0, 37, 37 / 40), (37, 40, 1.0), (77, 37, 37 / 40)],
@@ -57,11 +58,13 @@ def test_edited_notices_are_found_and_scrambled_ones_are_not(spark):
 def test_every_standard_notice_finds_itself(spark):
     docs = documents(spark, [(n, f"Note: {notice.text}.") for n, notice in enumerate(NOTICES)])
     for row in scan_licenses(docs).collect():
-        assert (row.doc_id, 1, 1.0) in [(m.template, m.first_word, m.similarity) for m in row.matches]
+        found = [(match.template, match.first_word, match.similarity) for match in row.matches]
+        assert (row.doc_id, 1, 1.0) in found
 
 
 def test_sample_corpus_has_the_phrases_that_sql_finds(spark, sample_dir):
-    found, expected = document_licenses(spark, sample_dir), run_corpus_sql("base_phrases", sample_dir)
+    found = document_licenses(spark, sample_dir)
+    expected = run_corpus_sql("base_phrases", sample_dir)
     assert_same_table(found.select(expected.column_names), expected)
     labels = {(row.base_labels, row.labels) for row in found.collect()}
     assert {("", "mit"), ("cc-by", "cc-by,cc-by-nc"), ("gpl", "gpl,gpl-3.0")} <= labels

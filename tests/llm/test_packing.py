@@ -31,7 +31,10 @@ def ids_of(tokenizer, texts):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.dictionaries(st.integers(1, 50), st.integers(1, 9), min_size=1, max_size=12), st.integers(1, 5))
+@given(
+    st.dictionaries(st.integers(1, 50), st.integers(1, 9), min_size=1, max_size=12),
+    st.integers(1, 5),
+)
 def test_bounds_need_least_padding(histogram, n_buckets):
     def cost(bounds):
         return sum(n * min(b for b in bounds if b >= length) for length, n in histogram.items())
@@ -65,7 +68,11 @@ def test_batches_are_full_and_hold_every_token(spark, monkeypatch):
     packed = pack_sequences(documents(spark, rows), tokenizer, budget)
 
     encoded = zip(rows, ids_of(Tokenizer(), [text or "" for _, text in rows]))
-    expected = [(row[0], at // 64, ids[at : at + 64]) for row, ids in encoded for at in range(0, len(ids), 64)]
+    expected = [
+        (doc_id, at // 64, ids[at : at + 64])
+        for (doc_id, _), ids in encoded
+        for at in range(0, len(ids), 64)
+    ]
     sequences = packed.collect()
     found = [(s.doc_id, s.piece, np.frombuffer(s.token_ids, "<u2").tolist()) for s in sequences]
     assert_same_rows(found, expected)

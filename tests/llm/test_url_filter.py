@@ -33,7 +33,8 @@ def judged(page_id, url):
 
 def test_rules_equal_brute_force(spark):
     hosts = ["com", "Example.COM", "a.www.example.com", "notexample.com", "É.net", "x.net:80", ""]
-    paths = ["", "/", "/en/", "/EN/", "/en", "/es/1?a#b", "?/fr/", "#x", "/fr/\n/http://example.com/"]
+    paths = ["", "/", "/en/", "/EN/", "/en", "/es/1?a#b", "?/fr/", "#x"]
+    paths.append("/fr/\n/http://example.com/")
     urls = [f"x://{host}{path}" for host, path in product([*hosts, "a." * 50_000 + "net"], paths)]
     rows = [(n, url, None) for n, url in enumerate([*urls, None, "", "example.com/en/"])]
     rows += [(None, urls[2], ""), (0, urls[11], "")]
@@ -48,7 +49,8 @@ def test_sample_pages_equal_brute_force(spark, sample_dir):
 
 def test_scores_solve_the_pagerank_equations(spark):
     chance, size = random.Random(16), 30
-    links = {tuple(chance.sample(range(size), 2)) for _ in range(50)} | {(n, 0) for n in range(1, 12)}
+    links = {tuple(chance.sample(range(size), 2)) for _ in range(50)}
+    links |= {(n, 0) for n in range(1, 12)}
     seeds = {1: "allow", 20: "allow", 0: "block", 25: "block"}
     adjacent = np.zeros((size, size))
     adjacent[tuple(zip(*links))] = 1
@@ -82,7 +84,8 @@ def test_links_decide_where_no_rule_fits(spark):
         "victim.test/": '<a data-href="http://bad.test/"> http://bad.test/',
     }
     rules = [Rule("allow", "good.test", ""), Rule("allow", "farm.test", "/ok/")]
-    rules += [Rule("block", "BAD.test", "/"), Rule("allow", "bad.test", "/"), Rule(None, "test", "/")]
+    rules += [Rule("block", "BAD.test", "/"), Rule("allow", "bad.test", "/")]
+    rules.append(Rule(None, "test", "/"))
     pages = table(spark, [(1, f"http://{url}", text) for url, text in html.items()], PAGES)
     found = filter_urls(pages, rule_table(spark, rules)).where("verdict = 'block'").collect()
     blocked = {"bad.test/", "farm.test/", "farm.test/other", "feeder.test/"}

@@ -47,7 +47,8 @@ LAYOUTS = {
 def read_directly(path, *filters, schema=FULL_SCHEMA, **options):
     reader = WarcReader(StructType.fromDDL(schema), {"path": str(path), **options})
     assert not reader.pushFilters(list(filters))
-    return [row for part in reader.partitions() for rows in reader.read(part) for row in rows.to_pylist()]
+    batches = (batch for part in reader.partitions() for batch in reader.read(part))
+    return [row for batch in batches for row in batch.to_pylist()]
 
 
 @pytest.fixture
@@ -62,7 +63,8 @@ def test_pages_come_back_exactly(spark, output, compressed):
     tricky = "é\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n\x00" * 9
     rows = [(n, f"http://a.test/{n}", tricky) for n in range(50, 5, -1)]
     rows += [(n, "u", "é" * 50) for n in (61, 60, None)] + [(n, "u", "x" * 99) for n in (62, 63)]
-    rows += [(64, "u", None), (65, "u", ""), (66, "u", "long " * 10**6), *[(67, "u", "y" * 200)] * 2]
+    rows += [(64, "u", None), (65, "u", ""), (66, "u", "long " * 10**6)]
+    rows += [(67, "u", "y" * 200)] * 2
     odd_urls = [(68, None, "a"), (69, "http://b.test/\r\nWARC-Type: x", "b")]
     pages = with_clashes(table(spark, rows + odd_urls, PAGES))
     archive_pages(pages, output, compressed=compressed, fileBytes=3_000)
@@ -81,7 +83,8 @@ def test_pages_come_back_exactly(spark, output, compressed):
 
 
 def test_sample_pages_equal_sql(spark, sample_dir):
-    assert_same_table(archived_pages(spark, sample_dir), run_corpus_sql("archived_pages", sample_dir))
+    expected = run_corpus_sql("archived_pages", sample_dir)
+    assert_same_table(archived_pages(spark, sample_dir), expected)
 
 
 def test_no_rows(spark, output):
