@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
-Every stage takes all that the one before it kept. All but the last return documents with the columns
-that they were given, further ones included. No stage drops a row for a null id or a null or empty
-text, and no rows give no rows.
+Every stage takes all that the one before it kept. All but the last return documents with the
+columns that they were given, further ones included. No stage drops a row for a null id or a null or
+empty text, and no rows give no rows.
 """
 
 from functools import partial
@@ -31,7 +31,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that occur twice, and drop the documents of which that leaves nothing."""
+    """Cut out the passages that occur twice, and drop the documents of which nothing is left."""
     return drop_repeated_passages(docs)
 
 
@@ -55,7 +55,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a folder's documents. Each result is written as Parquet and read again."""
+    """Apply all stages to a folder's documents, each to the Parquet that the one before wrote."""
     docs = corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize_outcome(spark, partial(stage, spark, docs, sf_dir))
