@@ -2,38 +2,46 @@
 
 import argparse
 import inspect
+import json
 import re
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.catalog import all_queries
-from shoptrail.plans.dashboard.feeds import FEED_FIELDS, PublishedFeeds
+from shoptrail.plans.dashboard.feeds import FEED_FIELDS, MANIFEST, PublishedFeeds, read_feed
 from shoptrail.plans.dashboard.jobs import backfill
 from shoptrail.plans.dashboard.totals import totals_table
-from shoptrail.plans.lookups.current import Lookups
+from shoptrail.plans.lookups.current import CITY_SOURCES, SERVICE, Lookups
 from shoptrail.plans.lookups.loads import read_stored_lookups
 from shoptrail.plans.shop import Shop
 from shoptrail.session import build_session
 from shoptrail.sources.log_files import read_log_files
 from shoptrail.sources.tables import read_table
 from shoptrail.sources.topics import (
+    EARLIEST,
+    SHOP_TOPICS,
+    Positions,
     check_topic,
     decode_records,
+    is_from,
     kafka_brokers,
+    parse_start,
     parse_topics,
     subscribe,
 )
 from shoptrail.streaming.dashboard import dashboard_job
 from shoptrail.streaming.followers import FOLLOWERS
+from shoptrail.streaming.handover import backfill_records, backfilled_positions
 from shoptrail.streaming.job import DEFAULT_INTERVAL, StreamJob
 from shoptrail.streaming.transport import archive_job, shipping_job
 
 Arguments = argparse.Namespace
 
 # The options of `run` that are passed on to the queries that have a parameter of that name.
-_QUERY_OPTIONS = ("output", "as_of")
+_QUERY_OPTIONS = ("output", "as_of", "cities")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -44,6 +52,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, function in all_queries().items():
             print(f"{name:30}{inspect.getdoc(function).splitlines()[0]}")
         return
+    if args.command == "feed" and Path(args.output, MANIFEST).exists():
+        print(json.dumps(read_feed(args.output, args.name), ensure_ascii=False))
+        return
     if args.command == "run":
         accepted = inspect.signature(all_queries()[args.query]).parameters
         for option in _query_options(args).keys() - accepted.keys():
@@ -73,7 +84,10 @@ def _archive(spark: SparkSession, args: Arguments) -> None:
 
 def _dashboard(spark: SparkSession, args: Arguments) -> None:
     """Keep the dashboard's totals and feeds from the records of some topics."""
-    lines = decode_records(_records(spark, args))
+    backfilled = backfilled_positions(spark, args.output)
+    records = _records(spark, args, backfilled or EARLIEST)
+    # A checkpoint from before the backfill would otherwise deliver records that it has counted.
+    lines = decode_records(records.where(is_from(backfilled)) if backfilled else records)
     _drive(dashboard_job(lines, lambda: _lookups(spark, args), args.output), args)
 
 
@@ -85,19 +99,22 @@ def _follow(spark: SparkSession, args: Arguments) -> None:
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
-    """Rebuild the dashboard's totals and feeds from raw log lines."""
-    if args.logs:
-        lines = read_log_files(spark, args.logs)
+    """Rebuild the dashboard's totals and feeds from raw log lines or from topic records."""
+    lookups = _lookups(spark, args)
+    if args.records:
+        records = read_table(spark, args.records, "log_messages")
+        chosen = records.where(records["topic"].isin(parse_topics(args.topics)))
+        backfill_records(chosen, lookups, args.output, args.before)
+    elif args.logs:
+        backfill(read_log_files(spark, args.logs), lookups, args.output)
     else:
-        lines = read_table(spark, args.log_table, "access_log")
-    backfill(lines, _lookups(spark, args), args.output)
+        backfill(read_table(spark, args.log_table, "access_log"), lookups, args.output)
 
 
 def _publish(spark: SparkSession, args: Arguments) -> None:
-    """Write the five feeds from a dashboard's stored totals, and print their folder."""
-    feeds = PublishedFeeds(spark, args.output)
-    feeds.publish(totals_table(spark, args.output).read())
-    print(*feeds.files.folders())
+    """Write the five feeds from a dashboard's stored totals, and print their manifest's path."""
+    PublishedFeeds(spark, args.output).follow(totals_table(spark, args.output))
+    print(f"{args.output}/{MANIFEST}")
 
 
 def _feed(spark: SparkSession, args: Arguments) -> None:
@@ -110,14 +127,15 @@ def _query_options(args: Arguments) -> dict[str, object]:
     return {name: getattr(args, name) for name in _QUERY_OPTIONS if getattr(args, name)}
 
 
-def _records(spark: SparkSession, args: Arguments) -> DataFrame:
-    return subscribe(spark, args.source, args.topics, args.batch_limit)
+def _records(spark: SparkSession, args: Arguments, start: str | Positions = EARLIEST) -> DataFrame:
+    start = parse_start(args.start) if args.start else start
+    return subscribe(spark, args.source, args.topics, args.batch_limit, start, args.output)
 
 
 def _lookups(spark: SparkSession, args: Arguments) -> Lookups:
     if args.stored_lookups:
-        return read_stored_lookups(spark, args.stored_lookups)
-    return Shop(spark, args.lookups).lookups()
+        return read_stored_lookups(spark, args.stored_lookups, args.cities)
+    return Shop(spark, args.lookups).lookups(args.cities)
 
 
 def _drive(job: StreamJob, args: Arguments) -> None:
@@ -149,6 +167,7 @@ def _check_interval(text: str) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     address = {"type": _checked_by(kafka_brokers), "help": "kafka://host:port[,...] or a folder"}
+    cities = {"choices": CITY_SOURCES, "help": f"the lookup of an IP's city (default: {SERVICE})"}
 
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", required=True, help="folder of the tables and checkpoints")
@@ -168,11 +187,18 @@ def _parser() -> argparse.ArgumentParser:
     topics = argparse.ArgumentParser(add_help=False)
     topics.add_argument("source", **address)
     topics.add_argument("topics", type=_checked_by(parse_topics), help="comma-separated topics")
+    topics.add_argument(
+        "--start",
+        type=_checked_by(parse_start),
+        help='where the first run begins: earliest, latest or positions like {"shop_web":{"0":23}} '
+        "(default: where a backfill of records ended, else earliest)",
+    )
 
     lookups = argparse.ArgumentParser(add_help=False)
     origin = lookups.add_mutually_exclusive_group(required=True)
     origin.add_argument("--lookups", help="folder of the raw price, profile and location tables")
-    origin.add_argument("--stored-lookups", help="output folder of the three load queries")
+    origin.add_argument("--stored-lookups", help="output folder of the load queries")
+    lookups.add_argument("--cities", default=SERVICE, **cities)
 
     parser = argparse.ArgumentParser(prog="shoptrail", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -189,6 +215,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir", help="folder of the input tables")
     run.add_argument("--output", help="folder for the tables of a query that stores some")
     run.add_argument("--as-of", type=date.fromisoformat, help="use only the days before this one")
+    run.add_argument("--cities", **cities)
     run.add_argument("--save", help="write the result to this new folder instead of showing it")
     run.add_argument("--rows", type=int, default=20, help="rows to show (default: %(default)s)")
 
@@ -208,6 +235,9 @@ def _parser() -> argparse.ArgumentParser:
     logs = rebuild.add_mutually_exclusive_group(required=True)
     logs.add_argument("--logs", nargs="+", help="folders of text files")
     logs.add_argument("--log-table", help="Parquet data with the columns of access_log")
+    logs.add_argument("--records", help="Parquet data with the columns of log_messages")
+    rebuild.add_argument("--topics", type=_checked_by(parse_topics), default=SHOP_TOPICS)
+    rebuild.add_argument("--before", type=date.fromisoformat, help="first day left to the stream")
 
     command("publish", _publish, output)
     command("feed", _feed, output).add_argument("name", choices=FEED_FIELDS)

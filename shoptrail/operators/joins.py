@@ -1,6 +1,8 @@
 """Joins that tolerate hot keys, and the lookups, with one row per key, that most of them use."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +11,12 @@ from shoptrail.functions.numbers import total
 from shoptrail.sources.scratch import materialize_measured
 
 MAX_BROADCAST_BYTES = 32 * 2**20
-SALTS = 32
+MAX_LISTED_KEYS = 200
 ROWS_PER_TILE = 2_000
 
 _RECODED = "_recoded_key"
 _SALT = "_salt"
+_BYTES_PER_ROW = 24
 
 
 def latest_per_key(rows: DataFrame, key: str, version: str) -> DataFrame:
@@ -63,25 +66,38 @@ def tiled_join(
     return copies.join(dealt.hint("merge"), [*on, _SALT]).drop(_SALT)
 
 
-def stream_lookup_join(
-    stream: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    how: str,
-    spread_by: Column,
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-) -> DataFrame:
-    """A lookup join for streams with state, in which Spark does not adapt to hot keys.
-
-    The lookup is computed once and measured. A small one is broadcast. A large one is repeated
-    `SALTS` times, and the rows of a key choose their copy by `spread_by`; rows without a key match
-    nothing, so they are spread over all tasks.
-    """
-    row_bytes = F.octet_length(F.to_json(F.struct(*lookup.columns)))
-    lookup, measured = materialize_measured(lookup, size=total(row_bytes))
-    if measured["size"] <= max_broadcast_bytes:
-        return stream.join(F.broadcast(lookup), key, how)
-    scattered = F.hash(spread_by)
-    salt = F.when(F.col(key).isNull(), scattered).otherwise(F.pmod(scattered, F.lit(SALTS)))
-    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return stream.withColumn(_SALT, salt).join(copies.hint("merge"), [key, _SALT], how).drop(_SALT)
+@dataclass(frozen=True)
+class KeySet:
+    """The keys that a batch names: a written table of one text column, its rows and their bytes."""
+
+    keys: DataFrame
+    count: int
+    size: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str) -> "KeySet":
+        """Write down the different values of a column."""
+        keys = rows.select(key).where(F.col(key).isNotNull()).distinct()
+        keys, measured = materialize_measured(keys, **cls.measures(F.col(key)))
+        return cls(keys, **measured)
+
+    @staticmethod
+    def measures(key: Column) -> dict[str, Column]:
+        """Aggregates for the `count` and `size` of the keys that are not null."""
+        return {"count": F.count(key), "size": total(F.octet_length(key) + _BYTES_PER_ROW)}
+
+    def narrow(self, lookup: DataFrame, key: str) -> DataFrame:
+        """Leave out lookup rows that these keys cannot match, before they are decoded or shuffled.
+
+        Spark moves the test below the lookup's own aggregation. A short list even reaches the scan,
+        which then skips most of a sorted table. Too many keys to broadcast leave the lookup whole.
+        """
+        if self.size > MAX_BROADCAST_BYTES:
+            return lookup
+        # As a filter this passes all projections, which a semi-join does not.
+        wanted = self._listed if self.count <= MAX_LISTED_KEYS else F.broadcast(self.keys)
+        return lookup.where(F.col(key).isin(wanted))
+
+    @cached_property
+    def _listed(self) -> list[str]:
+        return [value for (value,) in self.keys.collect()]

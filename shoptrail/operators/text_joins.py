@@ -1,9 +1,10 @@
 """Matching texts by containment or by one edit, as equi-joins over whole texts of any length."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import balanced_join
+from shoptrail.operators.ranking import rank_all
 from shoptrail.operators.reshape import having
 from shoptrail.sources.scratch import materialize
 
@@ -28,37 +29,49 @@ def best_one_edit_away(words: DataFrame, targets: DataFrame, text: str, weight:
     """Each word with the `best` target that is at most one insertion, deletion or replacement away.
 
     `best` is a struct of the greatest weight and its text; words without a target are left out.
-    Two texts are one edit apart exactly if dropping a character from one gives the other, or
-    dropping the same position from both gives the same text. These remainders, as digests, are the
-    join keys. Only the best target of each key is kept, so similar texts never multiply.
+    Two texts are that close exactly if, around one character or none, they have the same beginning
+    and the same end. Hashes of these are the join keys, and only the best target of each key is
+    kept, so the work is linear in the texts' length and similar texts never multiply.
     """
     length = F.char_length(text)
     near_lengths = targets.select(F.explode(F.sequence(length - 1, length + 1)).alias("length"))
     in_reach = words.join(near_lengths.distinct(), length == F.col("length"), "left_semi")
-    probes = _with_edit_keys(in_reach, text, shortened="longer", whole="shorter")
-    offers = materialize(
-        _with_edit_keys(targets, text, shortened="shorter", whole="longer")
-        .groupBy("edit_key")
-        .agg(F.max(F.struct(weight, text)).alias("best"))
-    )
+    in_reach = materialize(in_reach.withColumn("word_id", F.md5(text)))
+    ranked = materialize(rank_all(targets, [weight, text]))
+
+    sides = ["before", "after"]
+    offers = materialize(_edit_keys(ranked, "rank", text).groupBy(sides).agg(F.min("rank")))
     # In a left join only the offers, whose true size is known, can be broadcast.
-    matched = balanced_join(probes, offers, "edit_key", "left")
-    return having(matched.groupBy(*words.columns).agg(F.max("best").alias("best")), "best")
+    probes = _edit_keys(in_reach.select("word_id", text).distinct(), "word_id", text)
+    matched = balanced_join(probes, offers.toDF(*sides, "rank"), sides, "left")
+    chosen = having(matched.groupBy("word_id").agg(F.min("rank").alias("rank")), "rank")
+    names = ranked.select("rank", F.struct(weight, text).alias("best"))
+    named = balanced_join(chosen, names, "rank")
+    is_close = F.levenshtein(text, F.col("best")[text], 1) >= 0
+    return in_reach.join(named, "word_id").where(is_close).select(*words.columns, "best")
 
 
-def _with_edit_keys(rows: DataFrame, text: str, shortened: str, whole: str) -> DataFrame:
-    """One row per `edit_key`. The two labels say whether a matching word is longer or shorter."""
-    position = F.col("position")
-    remainder = F.concat(F.left(text, position - 1), F.substr(text, position + 1))
-    labels = F.when(position == 0, F.array(F.lit(whole))).otherwise(
-        F.array(F.lit(shortened), position.cast("string"))
-    )
-    return (
-        rows.withColumn("position", F.explode(F.sequence(F.lit(0), F.char_length(text))))
-        .withColumn("digest", F.md5(remainder))
-        .withColumn("label", F.explode(labels))
-        .select(*rows.columns, F.concat("digest", "label").alias("edit_key"))
+def _edit_keys(rows: DataFrame, key: str, text: str) -> DataFrame:
+    """Hashes of what lies `before` and `after` each character of a text, and each gap between two.
+
+    A beginning sums its characters by their distance from the start, and an end by that from the
+    end.
+    """
+    position, character = F.col("position"), F.col("character")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    characters = F.array_append(F.array_remove(F.split(text, ""), ""), F.lit(None))
+    spelt = rows.repartition(tasks, key).select(key, F.char_length(text), characters)
+    spelt = spelt.toDF(key, "length", "characters").select(
+        key, "length", F.posexplode("characters").alias("position", "character")
     )
+    from_start = F.xxhash64(character, position)
+    from_end = F.xxhash64(character, F.col("length") - position)
+    whole = Window.partitionBy(key)
+    before = F.bit_xor(from_start).over(whole.orderBy(position)).bitwiseXOR(from_start)
+    rest = F.bit_xor(from_end).over(whole.orderBy(position.desc()))
+    summed = spelt.select(key, before.alias("before"), rest.alias("rest"), from_end.alias("own"))
+    afters = F.array("rest", F.col("rest").bitwiseXOR(F.col("own")))
+    return summed.select(key, "before", F.explode(afters).alias("after"))
 
 
 def _concat(first: Column, second: Column) -> Column:

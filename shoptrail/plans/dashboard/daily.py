@@ -9,7 +9,7 @@ from shoptrail.functions.profiles import FEMALE, MALE
 from shoptrail.functions.times import utc_day
 from shoptrail.functions.urls import is_search, paid_goods_id
 from shoptrail.operators.reshape import having
-from shoptrail.plans.lookups.current import with_price, with_sex
+from shoptrail.plans.lookups.current import with_price_if_paid, with_sex
 from shoptrail.plans.shop import Shop
 
 
@@ -21,7 +21,7 @@ def measure_days(events: DataFrame, goods: DataFrame, users: DataFrame) -> DataF
         .agg(F.count("*").alias("requests"), F.count_if(is_search()).alias("searches"))
     )
     days = (
-        with_sex(with_price(counted, goods), users)
+        with_sex(with_price_if_paid(counted, goods), users)
         .groupBy("event_day")
         .agg(
             total("requests").alias("events"),

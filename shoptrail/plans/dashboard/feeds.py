@@ -4,21 +4,31 @@ Field names and types are those that the widgets expect: the two rankings give c
 the map's `value` and `type` are always 1.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import json
+from collections.abc import Sequence
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.catalog import query
 from shoptrail.functions.numbers import total
 from shoptrail.functions.profiles import FEMALE, MALE
-from shoptrail.operators.ranking import rank_all, top_k
+from shoptrail.operators.joins import KeySet
+from shoptrail.operators.ranking import top_k, top_k_per_group
 from shoptrail.operators.reshape import stack_tables
 from shoptrail.plans.dashboard import metrics
 from shoptrail.plans.shop import Shop
-from shoptrail.sources.store import StoredTable
+from shoptrail.sources.filesystem import FileSystem
+from shoptrail.sources.scratch import materialize
+from shoptrail.sources.store import KeyedTable, StoredTable
 
 TOP_CITIES = 5
 TOP_KEYWORDS = 7
 
+# The file in a dashboard's output folder that names the current feeds, relative to that folder.
+MANIFEST = "feeds.json"
+
 # Each feed's published name and the fields of its elements.
 FEED_FIELDS = {
     "citysort": ("value", "content"),
@@ -29,71 +39,71 @@ FEED_FIELDS = {
 }
 
 
-def city_ranking(cities: DataFrame) -> DataFrame:
+def city_ranking(cities: DataFrame, *by: str) -> DataFrame:
     """The most active of (`city`, `events`)."""
-    return top_k(cities, TOP_CITIES, ["events", "city"]).select(
-        "rank", F.col("events").cast("string").alias("value"), F.col("city").alias("content")
+    return _top(cities, by, TOP_CITIES, ["events", "city"]).select(
+        *by, "rank", F.col("events").cast("string").alias("value"), F.col("city").alias("content")
     )
 
 
-def city_map(cities: DataFrame) -> DataFrame:
+def city_map(cities: DataFrame, *by: str) -> DataFrame:
     """Those of (`city`, `events`, `lng`, `lat`) that have a point, with their rank among all."""
-    ranked = rank_all(cities, ["events", "city"]).where(F.col("lng").isNotNull())
-    return ranked.select(
-        F.col("rank").cast("int"),
-        "city",
-        "events",
-        "lat",
-        "lng",
-        F.lit(1).alias("value"),
-        F.lit(1).alias("type"),
-    )
+    # This window sees one row per city.
+    order = Window.partitionBy(*by).orderBy(F.desc("events"), F.desc("city"))
+    ranked = cities.withColumn("rank", F.row_number().over(order)).where(F.col("lng").isNotNull())
+    constants = (F.lit(1).alias(name) for name in ("value", "type"))
+    return ranked.select(*by, "rank", "city", "events", "lat", "lng", *constants)
 
 
-def amount_paid(amount: DataFrame) -> DataFrame:
+def amount_paid(amount: DataFrame, *by: str) -> DataFrame:
     """The one-row `amount` under an empty name."""
-    return amount.select(F.lit("").alias("name"), F.col("amount").alias("value"))
+    return amount.select(*by, F.lit("").alias("name"), F.col("amount").alias("value"))
 
 
-def sex_ratio(counts: DataFrame) -> DataFrame:
+def sex_ratio(counts: DataFrame, *by: str) -> DataFrame:
     """The one-row (`male`, `female`) as two rows, male first. The widget works out the ratio."""
 
     def row(rank: int, label: str, count: str) -> Column:
         return F.struct(F.lit(rank).alias("rank"), F.lit(label).alias("x"), F.col(count).alias("y"))
 
-    return counts.select(F.inline(F.array(row(1, MALE, "male"), row(2, FEMALE, "female"))))
+    return counts.select(*by, F.inline(F.array(row(1, MALE, "male"), row(2, FEMALE, "female"))))
 
 
-def hot_searches(keywords: DataFrame) -> DataFrame:
+def hot_searches(keywords: DataFrame, *by: str) -> DataFrame:
     """The most searched of (`keyword`, `searches`)."""
-    return top_k(keywords, TOP_KEYWORDS, ["searches", "keyword"]).select(
-        "rank", F.col("keyword").alias("x"), F.col("searches").cast("string").alias("y")
+    return _top(keywords, by, TOP_KEYWORDS, ["searches", "keyword"]).select(
+        *by, "rank", F.col("keyword").alias("x"), F.col("searches").cast("string").alias("y")
     )
 
 
-def feed_elements(totals: DataFrame) -> DataFrame:
-    """Every element of all five feeds: `feed`, `position`, `entry`, `total` and JSON `element`."""
+def feed_elements(totals: DataFrame, *by: str) -> DataFrame:
+    """Every element of all five feeds: `feed`, `position`, `entry`, `total` and JSON `element`.
+
+    Here and in the single feeds, `by` names columns that tell several states of the totals apart.
+    """
 
     def rows_of(metric: str, entry: str, count: str) -> DataFrame:
         chosen = totals.where(F.col("metric") == metric)
-        return chosen.select(F.col("entry").alias(entry), F.col("total").alias(count), "lng", "lat")
+        return chosen.withColumnsRenamed({"entry": entry, "total": count})
 
-    def counter(entry: str, name: str) -> Column:
-        return total("total", F.col("entry") == entry).alias(name)
+    def counter(metric: str, entry: str, name: str) -> Column:
+        return total("total", (F.col("metric") == metric) & (F.col("entry") == entry)).alias(name)
 
     cities = rows_of("city", "city", "events")
-    amount = rows_of("amount", "entry", "total").agg(counter("", "amount"))
-    sexes = rows_of("sex", "entry", "total").agg(counter(MALE, "male"), counter(FEMALE, "female"))
+    counters = totals.where(F.col("metric").isin("amount", "sex")).groupBy(*by)
+    amount = amount_paid(counters.agg(counter("amount", "", "amount")), *by)
+    sexes = counters.agg(counter("sex", MALE, "male"), counter("sex", FEMALE, "female"))
     # Each feed, with the columns that hold its counter's entry and total.
     feeds = {
-        "citysort": (city_ranking(cities), "content", "value"),
-        "cityloca": (city_map(cities.where(F.col("lng").isNotNull())), "city", "events"),
-        "transactionamount": (amount_paid(amount).withColumn("rank", F.lit(1)), "name", "value"),
-        "sexratio": (sex_ratio(sexes), "x", "y"),
-        "searchhot": (hot_searches(rows_of("keyword", "keyword", "searches")), "x", "y"),
+        "citysort": (city_ranking(cities, *by), "content", "value"),
+        "cityloca": (city_map(cities.where(F.col("lng").isNotNull()), *by), "city", "events"),
+        "transactionamount": (amount.withColumn("rank", F.lit(1)), "name", "value"),
+        "sexratio": (sex_ratio(sexes, *by), "x", "y"),
+        "searchhot": (hot_searches(rows_of("keyword", "keyword", "searches"), *by), "x", "y"),
     }
     elements = {
         name: rows.select(
+            *by,
             F.col("rank").alias("position"),
             F.col(entry).alias("entry"),
             F.col(count).cast("long").alias("total"),
@@ -104,34 +114,73 @@ def feed_elements(totals: DataFrame) -> DataFrame:
     return stack_tables("feed", **elements)
 
 
+def feed_lines(elements: DataFrame, *by: str) -> DataFrame:
+    """The JSON arrays line by line and in order, so that no task holds a whole feed in memory."""
+    comma = F.when(F.col("position") > 1, ",").otherwise("")
+    body = elements.select(*by, "feed", "position", F.concat(comma, "element").alias("value"))
+    # The amount has exactly one element, which makes it stand for its set of feeds.
+    brackets = (
+        elements.where(F.col("feed") == "transactionamount")
+        .withColumn("feed", F.explode(F.lit(list(FEED_FIELDS))))
+        .select(*by, "feed", F.expr("stack(2, 0, '[', NULL, ']') AS (position, value)"))
+    )
+    return (
+        body.union(brackets)
+        .repartition(*by, "feed")
+        .sortWithinPartitions(*by, "feed", F.asc_nulls_last("position"))
+        .select("value", *by, "feed")
+    )
+
+
+def feed_files(spark: SparkSession, output: str, folder: str) -> dict[str, str]:
+    """The file of each feed in a folder below `output`, as a path from there."""
+    found = FileSystem(spark, output).matching(f"{folder}/feed=*/part-*")
+    within = folder.removeprefix(f"{output}/")
+    names = (path.split("/")[-2:] for path in found)
+    return {part.removeprefix("feed="): f"{within}/{part}/{name}" for part, name in names}
+
+
+def read_feed(output: str | Path, name: str) -> list[dict]:
+    """A current feed from a local or mounted output folder, without Spark."""
+    manifest = json.loads(Path(output, MANIFEST).read_bytes())
+    return json.loads(Path(output, manifest["feeds"][name]).read_bytes())
+
+
 class PublishedFeeds:
-    """The five JSON files in a dashboard's output folder, and the table of their elements."""
+    """The five JSON files in a dashboard's output folder, their manifest and their elements."""
 
     def __init__(self, spark: SparkSession, output: str):
-        self.spark = spark
+        self.spark, self.output = spark, output
         self.elements = StoredTable(spark, f"{output}/feed_elements")
         self.files = StoredTable(spark, f"{output}/feeds", partition_by="feed", format="text")
 
-    def publish(self, totals: DataFrame) -> DataFrame:
-        """Replace all five files at once from one state of the totals, and return the elements.
-
-        Each array is written line by line, so no task has to hold a whole feed in memory.
-        """
-        self.elements.replace(feed_elements(totals))
+    def publish(self, totals: DataFrame, version: int | None = None) -> DataFrame:
+        """Replace all five files at once from one state of the totals, and return the elements."""
+        self.elements.replace(feed_elements(totals), note=version)
         elements = self.elements.read()
-        comma = F.when(F.col("position") > 1, ",").otherwise("")
-        body = elements.select("feed", "position", F.concat(comma, "element").alias("value"))
-        brackets = self.spark.sql("VALUES (0, '['), (NULL, ']')").toDF("position", "value")
-        self.files.replace(
-            body.unionByName(brackets.withColumn("feed", F.explode(F.lit(list(FEED_FIELDS)))))
-            .repartition("feed")
-            .sortWithinPartitions("feed", F.asc_nulls_last("position"))
-            .select("value", "feed")
-        )
+        self.files.replace(feed_lines(elements))
+        manifest = {"feeds": feed_files(self.spark, self.output, self.files.folders()[0])}
+        FileSystem(self.spark, self.output).write_json(f"{self.output}/{MANIFEST}", manifest)
         self.elements.prune()
         self.files.prune()
         return elements
 
+    def follow(self, totals: KeyedTable) -> DataFrame:
+        """Publish from the stored totals, if possible without going through all keywords.
+
+        Counts only grow. So if the feeds show the totals as they were before one addition, the new
+        hot searches are among the old ones and the keywords of that addition.
+        """
+        newest, rows = totals.history()[-1], totals.read()
+        if newest.since and self.elements.latest_note() == newest.number - 1:
+            is_keyword = F.col("metric") == "keyword"
+            listed = self.elements.read().where(F.col("feed") == "searchhot").select("entry")
+            touched = totals.read_commit(newest).where(is_keyword).select("entry")
+            candidates = KeySet.of(listed.union(touched), "entry")
+            keywords = candidates.narrow(rows.where(is_keyword), "entry")
+            rows = materialize(rows.where(~is_keyword).unionByName(keywords))
+        return self.publish(rows, newest.number)
+
     def read(self) -> DataFrame:
         """One row per `feed` with its whole `json` array."""
         (folder,) = self.files.folders()
@@ -139,6 +188,10 @@ class PublishedFeeds:
         return documents.select("feed", F.translate("value", "\n", "").alias("json"))
 
 
+def _top(rows: DataFrame, by: Sequence[str], k: int, order: Sequence[str]) -> DataFrame:
+    return top_k_per_group(rows, by, k, order) if by else top_k(rows, k, order)
+
+
 @query
 def feed_city_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most active cities in the raw log."""

@@ -4,71 +4,81 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.catalog import query
-from shoptrail.functions.numbers import or_zero
+from shoptrail.functions.numbers import or_zero, total
 from shoptrail.plans.dashboard.feeds import PublishedFeeds
 from shoptrail.plans.dashboard.totals import count_totals, parse_counters, totals_table
 from shoptrail.plans.logs.parsing import parse_lines, rejected_lines
-from shoptrail.plans.lookups.current import Lookups
+from shoptrail.plans.lookups.current import SERVICE, Lookups
 from shoptrail.plans.shop import Shop
 from shoptrail.sources.scratch import output_folder
-from shoptrail.sources.store import StoredTable, load_name
+from shoptrail.sources.store import StoredTable
+from shoptrail.sources.tables import new_files
+from shoptrail.sources.topics import Positions
 
 
-def backfill(lines: DataFrame, lookups: Lookups, output: str) -> DataFrame:
+def backfill(
+    lines: DataFrame, lookups: Lookups, output: str, positions: Positions | None = None
+) -> DataFrame:
     """Replace `backfill_rejects`, `totals` and `feeds` by those of these lines.
 
-    Returns the feeds' elements. The live job can then carry on from these totals.
+    Returns the feeds' elements. The live job can then carry on from these totals. If the lines came
+    from topics, the `positions` at which it must do so are committed together with them.
     """
     spark = lines.sparkSession
     StoredTable(spark, f"{output}/backfill_rejects").replace(rejected_lines(lines))
     totals = totals_table(spark, output)
-    totals.replace(count_totals(parse_lines(lines), lookups))
-    return PublishedFeeds(spark, output).publish(totals.read())
+    totals.replace(count_totals(parse_lines(lines), lookups), note=positions)
+    return PublishedFeeds(spark, output).follow(totals)
 
 
 def add_to_counters(
-    counters: DataFrame, events: DataFrame, lookups: Lookups, output: str, load: str
+    counters: DataFrame, events: DataFrame, lookups: Lookups, output: str
 ) -> DataFrame:
-    """Take the opening counters and a named load of events into the stored totals, each once.
+    """Take the opening counters and each file of a table of events into the stored totals, once.
 
-    Returns every counter's `opening` balance, its stored `total` and what loads have `added`.
+    The totals of new files first become a commit of `merged_events`, which notes those files. Every
+    commit that the totals lack, after a stop or because a backfill replaced them, is then added.
+    Returns every counter's stored `total`, what the events have `added`, and the rest as `opening`.
     """
-    opening = parse_counters(counters)
-    totals = totals_table(events.sparkSession, output)
-    totals.upsert(opening, "opening")
-    totals.upsert(count_totals(events, lookups), f"events-{load}")
-    balances = opening.select("metric", "entry", F.col("total").alias("opening"))
+    spark = events.sparkSession
+    merged, totals = StoredTable(spark, f"{output}/merged_events"), totals_table(spark, output)
+    known = dict(file for commit in merged.history() for file in merged.note(commit).items())
+    unseen, files = new_files(events, known)
+    if files or not merged.exists():
+        merged.append(count_totals(unseen, lookups), note=files)
+
+    totals.upsert(parse_counters(counters), "opening")
+    for commit in merged.history():
+        if not totals.has_load(load := f"events-{commit.number}"):
+            totals.upsert(merged.read_commit(commit), load)
+    added = merged.read().groupBy("metric", "entry").agg(total("total").alias("added"))
     return (
         totals.read()
-        .join(balances, ["metric", "entry"], "left")
-        .withColumn("opening", or_zero("opening"))
-        .withColumn("added", F.col("total") - F.col("opening"))
-        .select("metric", "entry", "opening", "added", "total")
+        .join(added, ["metric", "entry"], "left")
+        .withColumn("added", or_zero("added"))
+        .selectExpr("metric", "entry", "total - added AS opening", "added", "total")
     )
 
 
 @query
-def backfill_dashboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def backfill_dashboard(
+    spark: SparkSession, data_dir: str, output: str | None = None, cities: str = SERVICE
+) -> DataFrame:
     """Rebuild the stored totals and all five feeds from the raw log; show the feeds' figures."""
-    shop = Shop(spark, data_dir)
-    elements = backfill(shop.table("access_log"), shop.lookups(), output_folder(spark, output))
+    shop, output = Shop(spark, data_dir), output_folder(spark, output)
+    elements = backfill(shop.table("access_log"), shop.lookups(cities), output)
     figures = elements.where(F.col("feed") != "cityloca")
     return figures.select("feed", F.col("position").alias("rank"), "entry", "total")
 
 
 @query
 def merge_stored_counters(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, cities: str = SERVICE
 ) -> DataFrame:
-    """Add a data folder's events to the existing counters, once per folder."""
-    shop = Shop(spark, data_dir)
-    return add_to_counters(
-        shop.table("stored_counters"),
-        shop.events(),
-        shop.lookups(),
-        output_folder(spark, output),
-        load_name(spark, shop.path("access_events")),
-    )
+    """Add a data folder's events to the existing counters, each file once."""
+    shop, output = Shop(spark, data_dir), output_folder(spark, output)
+    counters = shop.table("stored_counters")
+    return add_to_counters(counters, shop.events(), shop.lookups(cities), output)
 
 
 @query

@@ -3,7 +3,8 @@
 A *load* is everything that arrived on one UTC day. Three tables are kept: `day_visitors`, who has
 been counted on which day; `daily_totals`, each day's latest figures; and `revisions`, all figures
 ever issued. `revisions` is written last and alone decides which loads are finished. The other two
-writes can be repeated, so a run that is stopped anywhere is completed by the next one.
+writes can be repeated, so a run that is stopped anywhere is completed by the next one. Each write
+holds only the days that it touches.
 """
 
 from datetime import date, timedelta
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.catalog import query
+from shoptrail.functions.numbers import total
 from shoptrail.functions.times import utc_day, utc_midnight
 from shoptrail.functions.urls import is_payment
 from shoptrail.operators.joins import latest_per_key
@@ -21,7 +23,9 @@ from shoptrail.plans.shop import Shop
 from shoptrail.sources.scratch import materialize, materialize_measured, output_folder
 from shoptrail.sources.store import KeyedTable, StoredTable
 
-_latest_revisions = partial(latest_per_key, key="event_day", version="load_day")
+# A day's count of events only grows, so the greatest is the latest.
+_latest_revisions = partial(latest_per_key, key="event_day", version="events")
+_RUNS_PER_MERGE = 30
 _RUNNING = ("revision", "events", "payments", "visitors")
 
 
@@ -30,8 +34,9 @@ class DailyTotals:
 
     def __init__(self, spark: SparkSession, output: str):
         self.visitors = StoredTable(spark, f"{output}/day_visitors", partition_by="event_day")
-        self.totals = KeyedTable(spark, f"{output}/daily_totals", combine=_latest_revisions)
-        self.revisions = StoredTable(spark, f"{output}/revisions")
+        keyed = partial(KeyedTable, spark, max_pending=_RUNS_PER_MERGE)
+        self.totals = keyed(f"{output}/daily_totals", combine=_latest_revisions)
+        self.revisions = keyed(f"{output}/revisions", combine=_latest_issues)
 
     def last_load(self) -> date | None:
         """The day of the latest finished load."""
@@ -42,10 +47,13 @@ class DailyTotals:
     def apply_loads(self, events: DataFrame, before: date | None = None) -> None:
         """Apply the unfinished loads among `events`, or only those of the days `before` a date.
 
-        A load is applied once, so pass `before` while the newest day is still arriving. A backlog
-        of loads is worked off in one pass and gets the revisions that daily runs would have issued.
+        The newest load may have been applied while its day was still arriving. If it has grown
+        since, it is applied anew and its revisions are issued again. A backlog of loads is worked
+        off in one pass and gets the revisions that daily runs would have issued.
         """
         finished = self.last_load()
+        if finished is not None and self._has_grown(finished, events):
+            finished -= timedelta(days=1)
         dated = having(events, "ts").withColumns(
             {"event_day": utc_day("ts"), "load_day": utc_day("received_at")}
         )
@@ -75,7 +83,18 @@ class DailyTotals:
 
         self.visitors.append(newcomers.hint("rebalance", "event_day"))
         self.totals.upsert(_latest_revisions(revisions))
-        self.revisions.append(revisions)
+        self.revisions.upsert(revisions)
+
+    def _has_grown(self, load_day: date, events: DataFrame) -> bool:
+        arrival, next_day = F.col("received_at"), load_day + timedelta(days=1)
+        in_load = (arrival >= utc_midnight(load_day)) & (arrival < utc_midnight(next_day))
+        applied = self.revisions.read().agg(total("added_events", F.col("load_day") == load_day))
+        return having(events, "ts").where(in_load).count() > applied.first()[0]
+
+
+def _latest_issues(revisions: DataFrame) -> DataFrame:
+    latest = F.max_by(F.struct("*"), "events").alias("latest")
+    return revisions.groupBy("event_day", "load_day").agg(latest).select("latest.*")
 
 
 def _revise(per_user: DataFrame, newcomers: DataFrame, opening: DataFrame | None) -> DataFrame:

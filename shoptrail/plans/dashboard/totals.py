@@ -6,20 +6,50 @@ of separate portions of events combine, in any order, into the totals of all of
 backfills, incremental loads and streams come to the same figures.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.geo import map_point
 from shoptrail.functions.numbers import integer_or_zero
 from shoptrail.functions.urls import paid_goods_id, searched_keyword
+from shoptrail.operators.joins import KeySet
 from shoptrail.operators.reshape import stack_columns, stack_tables
 from shoptrail.plans.dashboard.metrics import latest_point, sighting
 from shoptrail.plans.lookups.current import Lookups
+from shoptrail.sources.scratch import materialize_measured
 from shoptrail.sources.store import KeyedTable
 
 
-def count_totals(events: DataFrame, lookups: Lookups) -> DataFrame:
-    """All totals of these events, from one pass over them. The amount is always present."""
+def count_totals(events: DataFrame, lookups: Lookups, *by: str) -> DataFrame:
+    """All totals of these events, from one pass over them.
+
+    They can be split `by` some of the events' columns. If they are not, the amount is always
+    present.
+    """
+    return _look_up(_count_keys(events, by), lookups, by)
+
+
+def count_batch_totals(events: DataFrame, lookups: Lookups) -> DataFrame:
+    """Like `count_totals`, but it first narrows the lookups to the keys that the events name."""
+    key, looked_up = F.col("key"), F.col("metric") != "keyword"
+    per_key, measured = materialize_measured(
+        _count_keys(events), **KeySet.measures(F.when(looked_up, key))
+    )
+    keys = KeySet(per_key.where(looked_up).select(key), **measured)
+    narrowed = map(keys.narrow, lookups, ("goods_id", "user_id", "ip"))
+    return _look_up(per_key, Lookups(*narrowed))
+
+
+def combine_totals(totals: DataFrame, *by: str) -> DataFrame:
+    """Add up the rows of each metric and entry, keeping the latest point."""
+    counters = totals.groupBy(*by, "metric", "entry")
+    combined = counters.agg(F.sum("total").alias("total"), latest_point())
+    return combined.select(*by, "metric", "entry", "total", "latest.*")
+
+
+def _count_keys(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     keys = stack_columns(
         "metric",
         "key",
@@ -28,12 +58,15 @@ def count_totals(events: DataFrame, lookups: Lookups) -> DataFrame:
         keyword=searched_keyword(),
         amount=paid_goods_id(),
     )
-    per_key = (
-        events.select("ts", keys)
+    return (
+        events.select(*by, "ts", keys)
         .where(F.col("key").isNotNull())
-        .groupBy("metric", "key")
+        .groupBy(*by, "metric", "key")
         .agg(F.count("*").alias("events"), F.max("ts").alias("ts"))
     )
+
+
+def _look_up(per_key: DataFrame, lookups: Lookups, by: Sequence[str] = ()) -> DataFrame:
     meanings = stack_tables(
         "metric",
         city=lookups.locations.selectExpr("ip AS key", "city AS entry", "lng", "lat"),
@@ -42,20 +75,17 @@ def count_totals(events: DataFrame, lookups: Lookups) -> DataFrame:
     )
     entry = F.when(F.col("metric") == "keyword", F.col("key")).otherwise(F.col("entry"))
     shares = per_key.join(meanings, ["metric", "key"], "left").select(
+        *by,
         "metric",
         entry.alias("entry"),
         (F.col("events") * F.coalesce("price", F.lit(1))).alias("total"),
         *sighting("key"),
     )
-    no_amount = events.sparkSession.sql("SELECT 'amount' AS metric, '' AS entry, 0L AS total")
     counted = shares.where(F.col("entry").isNotNull())
-    return combine_totals(counted.unionByName(no_amount, allowMissingColumns=True))
-
-
-def combine_totals(totals: DataFrame) -> DataFrame:
-    """Add up the rows of each metric and entry, keeping the latest point."""
-    combined = totals.groupBy("metric", "entry").agg(F.sum("total").alias("total"), latest_point())
-    return combined.select("metric", "entry", "total", "latest.*")
+    if not by:
+        no_amount = per_key.sparkSession.sql("SELECT 'amount' AS metric, '' AS entry, 0L AS total")
+        counted = counted.unionByName(no_amount, allowMissingColumns=True)
+    return combine_totals(counted, *by)
 
 
 def parse_counters(counters: DataFrame) -> DataFrame:
@@ -74,4 +104,5 @@ def parse_counters(counters: DataFrame) -> DataFrame:
 
 def totals_table(spark: SparkSession, output: str, max_pending: int = 0) -> KeyedTable:
     """The stored totals in a dashboard's output folder."""
-    return KeyedTable(spark, f"{output}/totals", combine=combine_totals, max_pending=max_pending)
+    path, order = f"{output}/totals", ["metric", "entry"]
+    return KeyedTable(spark, path, sort_by=order, combine=combine_totals, max_pending=max_pending)

@@ -4,6 +4,7 @@ Every lookup is derived from a log of writes in which the greatest id wins, even
 a bad one. A join keeps every event exactly once and leaves null where the key is unknown.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,14 +14,19 @@ from shoptrail.functions.geo import map_point, short_city_name
 from shoptrail.functions.numbers import or_zero, parse_integer
 from shoptrail.functions.profiles import dashboard_sex
 from shoptrail.operators.joins import balanced_join, latest_per_key
+from shoptrail.operators.reshape import having
 
-# An answer of the IP location service. `x` is the longitude and `y` the latitude.
+# Where an IP's city can come from: the location service, the hand-kept list, or both in that order.
+CITY_SOURCES = SERVICE, LIST, MERGED = ("service", "list", "merged")
+
+# An answer of the IP location service. `x` is the longitude and `y` the latitude. The city is read
+# with its JSON type, because a string field would take a number or a list as text too.
 ANSWER_SCHEMA = """
     address string,
     content struct<
         address: string,
         address_detail: struct<
-            city: string, city_code: int, district: string,
+            city: variant, city_code: int, district: string,
             province: string, street: string, street_number: string>,
         point: struct<x: string, y: string>>,
     status int
@@ -55,18 +61,22 @@ def decode_profiles(writes: DataFrame) -> DataFrame:
 def parse_answers(docs: DataFrame) -> DataFrame:
     """Add the `status`, `province`, `full_name` of the city and raw `point` of each `body`.
 
-    All four are null unless the body is exactly one valid JSON object.
+    All four are null unless the body is exactly one valid JSON object, and the name also unless
+    it is text.
     """
-    # `from_json` ignores text after an object; as an array element, the body must end cleanly.
-    wrapped = F.concat(F.lit("["), "body", F.lit(",{}]"))
+    # `from_json` ignores text after a value. So the body is put in an array, and must be followed
+    # by its own digest, which it cannot contain.
+    seal = F.md5("body")
+    wrapped = F.concat(F.lit("["), "body", F.lit(',{"address":"'), seal, F.lit('"}]'))
     elements = F.from_json(wrapped, f"array<struct<{ANSWER_SCHEMA}>>", _STRICT_JSON)
-    answer = F.when(F.array_size("elements") == 2, F.get("elements", 0))
+    answer = F.when(F.get("elements", 1)["address"] == seal, F.get("elements", 0))
     place = answer["content"]["address_detail"]
+    is_text = F.schema_of_variant(place["city"]) == "STRING"
     return docs.withColumn("elements", elements).select(
         *docs.columns,
         answer["status"].alias("status"),
         place["province"].alias("province"),
-        place["city"].alias("full_name"),
+        F.when(is_text, place["city"].cast("string")).alias("full_name"),
         answer["content"]["point"].alias("point"),
     )
 
@@ -101,11 +111,33 @@ def listed_places(ip_list: DataFrame) -> DataFrame:
     return latest_per_key(entries, "ip", "line_id")
 
 
+def choose_locations(
+    source: str, service: Callable[[], DataFrame], listed: Callable[[], DataFrame]
+) -> DataFrame:
+    """The city per IP from one of the `CITY_SOURCES`. A city from the list brings no map point."""
+    if source not in CITY_SOURCES:
+        raise ValueError(f"expected one of {', '.join(CITY_SOURCES)}, got {source!r}")
+    if source == SERVICE:
+        return service()
+    places = listed().selectExpr("ip", "city", "double(NULL) AS lng", "double(NULL) AS lat")
+    if source == LIST:
+        return places
+    answered = having(service(), "city").select(*places.columns, F.lit(1).alias("preference"))
+    both = answered.union(places.withColumn("preference", F.lit(0)))
+    return latest_per_key(both, "ip", "preference").drop("preference")
+
+
 def with_price(rows: DataFrame, goods: DataFrame) -> DataFrame:
     """Add the `price` of each row's `goods_id`."""
     return balanced_join(rows, goods.select("goods_id", "price"), "goods_id", "left")
 
 
+def with_price_if_paid(rows: DataFrame, goods: DataFrame) -> DataFrame:
+    """Like `with_price`, for rows that mostly have no `goods_id`. Those bypass the join."""
+    unpaid = rows.where(F.col("goods_id").isNull())
+    return with_price(having(rows, "goods_id"), goods).unionByName(unpaid, allowMissingColumns=True)
+
+
 def with_sex(rows: DataFrame, users: DataFrame) -> DataFrame:
     """Add the dashboard's `sex` of each row's `user_id`."""
     sexes = users.select("user_id", F.col("sex_bucket").alias("sex"))

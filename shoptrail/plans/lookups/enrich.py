@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.catalog import query
 from shoptrail.functions.urls import paid_goods_id, searched_keyword
 from shoptrail.plans.logs.parsing import FIELDS
-from shoptrail.plans.lookups.current import Lookups, with_city, with_price, with_sex
+from shoptrail.plans.lookups.current import Lookups, with_city, with_price_if_paid, with_sex
 from shoptrail.plans.shop import Shop
 from shoptrail.sources.scratch import output_folder
 from shoptrail.sources.store import publish
@@ -16,8 +16,8 @@ def enrich(events: DataFrame, lookups: Lookups) -> DataFrame:
     named = events.select(
         *FIELDS, searched_keyword().alias("keyword"), paid_goods_id().alias("goods_id")
     )
-    wide = with_city(with_sex(with_price(named, lookups.goods), lookups.users), lookups.locations)
-    return wide.drop("lng", "lat")
+    priced = with_price_if_paid(named, lookups.goods)
+    return with_city(with_sex(priced, lookups.users), lookups.locations).drop("lng", "lat")
 
 
 @query

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from shoptrail.catalog import query
 from shoptrail.operators.joins import latest_per_key
 from shoptrail.plans.lookups.current import (
+    SERVICE,
     Lookups,
+    choose_locations,
     decode_locations,
     decode_prices,
     decode_profiles,
-    listed_places,
 )
 from shoptrail.plans.shop import Shop
 from shoptrail.sources.scratch import output_folder
@@ -32,7 +33,7 @@ class StoredLookup:
 
     def table(self, spark: SparkSession, folder: str) -> KeyedTable:
         keep_latest = partial(latest_per_key, key=self.key, version=self.version)
-        return KeyedTable(spark, f"{folder}/{self.name}", combine=keep_latest)
+        return KeyedTable(spark, f"{folder}/{self.name}", sort_by=[self.key], combine=keep_latest)
 
     def load(self, writes: DataFrame, folder: str) -> DataFrame:
         """Upsert writes, set those without a key aside in `<name>_rejects`; return the table."""
@@ -49,9 +50,11 @@ USERS = StoredLookup("users", "user_id", "write_id", decode_profiles)
 LOCATIONS = StoredLookup("locations", "ip", "fetch_id", decode_locations)
 
 
-def read_stored_lookups(spark: SparkSession, folder: str) -> Lookups:
-    """The three lookups as the load jobs last left them in a folder."""
-    return Lookups(*(lookup.table(spark, folder).read() for lookup in (GOODS, USERS, LOCATIONS)))
+def read_stored_lookups(spark: SparkSession, folder: str, cities: str = SERVICE) -> Lookups:
+    """The three lookups as the load jobs last left them, the cities from one of `CITY_SOURCES`."""
+    goods, users, service = (lookup.table(spark, folder) for lookup in (GOODS, USERS, LOCATIONS))
+    listed = StoredTable(spark, f"{folder}/listed_places")
+    return Lookups(goods.read(), users.read(), choose_locations(cities, service.read, listed.read))
 
 
 @query
@@ -76,5 +79,5 @@ def load_ip_locations(spark: SparkSession, data_dir: str, output: str | None = N
 @query
 def load_ip_list(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replace the stored lookup of hand-listed places."""
-    places = listed_places(Shop(spark, data_dir).table("ip_list"))
+    places = Shop(spark, data_dir).places().sortWithinPartitions("ip")
     return publish(places, f"{output_folder(spark, output)}/listed_places")

@@ -55,7 +55,8 @@ WITH requests AS (
     SELECT ip, fetch_id, make_timestamp(epoch_us(fetched_at)) AS fetched_at,
            try_cast(doc ->> '$.status' AS INTEGER) AS status,
            doc ->> '$.content.address_detail.province' AS province,
-           doc ->> '$.content.address_detail.city' AS full_name,
+           CASE WHEN json_type(doc, '$.content.address_detail.city') = 'VARCHAR'
+                THEN doc ->> '$.content.address_detail.city' END AS full_name,
            try_cast(regexp_extract(doc ->> '$.content.point.x', '^[-+.0-9eE]+$') AS DOUBLE) AS x,
            try_cast(regexp_extract(doc ->> '$.content.point.y', '^[-+.0-9eE]+$') AS DOUBLE) AS y
     FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS doc FROM location_docs)

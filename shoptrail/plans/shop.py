@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.plans.logs.parsing import parse_lines
 from shoptrail.plans.lookups.current import (
+    SERVICE,
     Lookups,
+    choose_locations,
     current_locations,
     current_prices,
     current_profiles,
+    listed_places,
 )
 from shoptrail.sources.tables import read_table, stream_table, table_path
 
@@ -57,5 +60,11 @@ class Shop:
         """One current city and map point per IP."""
         return current_locations(self.table("location_docs"))
 
-    def lookups(self) -> Lookups:
-        return Lookups(self.goods(), self.users(), self.locations())
+    def places(self) -> DataFrame:
+        """One hand-listed city per IP."""
+        return listed_places(self.table("ip_list"))
+
+    def lookups(self, cities: str = SERVICE) -> Lookups:
+        """The dashboard's lookups, with the cities from one of the `CITY_SOURCES`."""
+        locations = choose_locations(cities, self.locations, self.places)
+        return Lookups(self.goods(), self.users(), locations)

@@ -1,5 +1,10 @@
 """The few folder operations that the DataFrame API lacks, on any file system Spark can reach."""
 
+import json
+import uuid
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import SparkSession
 
 
@@ -7,7 +12,8 @@ class FileSystem:
     """The Hadoop file system that holds a given path."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._gateway, self._hadoop = spark.sparkContext._gateway, spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def absolute(self, path: str) -> str:
@@ -27,6 +33,42 @@ class FileSystem:
         found = self._fs.globStatus(self._path(pattern)) or []
         return [status.getPath().toString() for status in found]
 
+    def size(self, path: str) -> int:
+        """The bytes in all files below a path."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
+    def move(self, path: str, folder: str) -> None:
+        """Move a file into another folder, where it appears all at once."""
+        source = self._path(path)
+        if not self._fs.rename(source, self._path(folder, source.getName())):
+            raise OSError(f"could not move {path} to {folder}")
+
+    def read_json(self, path: str) -> Any:
+        """The value in a small JSON file, or None if there is no such file."""
+        if not self.is_file(path):
+            return None
+        stream = self._fs.open(self._path(path))
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def write_json(self, path: str, value: Any) -> None:
+        """Write a small JSON file so that readers find either its old or its new content."""
+        # The local file system would keep a second file of checksums, which cannot change with it.
+        fs = self._fs.getRawFileSystem() if self._fs.getScheme() == "file" else self._fs
+        target = self._path(path)
+        draft = self._path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
+        stream = fs.create(draft)
+        stream.write(json.dumps(value, indent=1).encode())
+        stream.close()
+        if not fs.rename(draft, target):
+            # HDFS renames onto an existing file only when it is told to.
+            options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+            options[0] = self._hadoop.Options.Rename.OVERWRITE
+            context = self._hadoop.FileContext.getFileContext(fs.getUri(), fs.getConf())
+            context.rename(draft, target, options)
+
     def remove(self, path: str) -> None:
         """Remove a folder that this run has made."""
         self._fs.delete(self._path(path), True)
@@ -34,3 +76,11 @@ class FileSystem:
     def remove_on_exit(self, path: str) -> None:
         """Remove a folder that this run has made, once the application ends."""
         self._fs.deleteOnExit(self._path(path))
+
+
+def remembered(spark: SparkSession, path: str, first_value: Callable[[], Any]) -> Any:
+    """The value in a JSON file, which the first call works out and writes."""
+    files = FileSystem(spark, path)
+    if not files.is_file(path):
+        files.write_json(path, first_value())
+    return files.read_json(path)

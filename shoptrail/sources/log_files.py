@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.sources.tables import file_stream
+
 
 def read_log_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     """Every `line` of all folders, repeats included, with the `log_path` that it came from."""
@@ -19,9 +21,7 @@ def stream_log_files(
 
     A file is read once, so a host must move it into its folder only when it is finished.
     """
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).option("recursiveFileLookup", True)
     return reduce(DataFrame.unionByName, (_lines(reader.text(f)) for f in _checked(folders)))
 
 

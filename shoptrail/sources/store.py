@@ -1,18 +1,17 @@
 """Result tables that readers never see half written and that take each load only once.
 
 Every write goes to a new subfolder, a *commit*, which counts once Spark has put its `_SUCCESS`
-marker there. A commit holds either the whole table or an addition to it, and the table is its
-newest whole commit plus the additions since. Nothing is overwritten, so a crash at any moment
-leaves the previous state readable. A table has one writer at a time.
+marker there. A commit holds the whole table, an addition to it, or the recent additions merged, and
+the table is the commits that no later one has taken in. Nothing is overwritten, so a crash at any
+moment leaves the previous state readable. A table has one writer at a time.
 """
 
-import hashlib
 import logging
 import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,15 +21,20 @@ from shoptrail.sources.filesystem import FileSystem
 
 _log = logging.getLogger(__name__)
 
+# The loads of streams are named with this and the number of their batch.
+STREAM_LOAD = "batch-"
+
 _LOAD_NAME = r"[A-Za-z0-9_-]"
-_MARKER = re.compile(rf"/(commit=([0-9]+)\.(whole|added)\.({_LOAD_NAME}*)\.[0-9a-f]+)/_SUCCESS$")
+_MARKER = re.compile(
+    rf"/(commit=([0-9]+)\.(whole|added|since[0-9]+)\.({_LOAD_NAME}*)\.[0-9a-f]+)/_SUCCESS$"
+)
 
 
 class Commit(NamedTuple):
-    """One finished write."""
+    """One finished write, which stands for all commits from number `since` to itself."""
 
     number: int
-    whole: bool
+    since: int
     load: str
     folder: str
 
@@ -39,14 +43,20 @@ class Commit(NamedTuple):
 class StoredTable:
     """A table that is replaced or appended to.
 
-    With `max_pending`, the append after that many additions rewrites the table as one commit, so
-    that a stream does not pile up small folders. `schema` is only needed to read a partitioned
-    table without rows; otherwise it is taken from the first rows written or from the files.
+    With `max_pending`, the append after that many additions merges them, so that a stream does not
+    pile up small folders. An older commit is taken in only once the newer ones together are as
+    large, so each row is rewritten a logarithmic number of times. Files are sorted by `sort_by`,
+    which lets a search for a few keys skip most of them. `schema` is only needed to read a
+    partitioned table without rows; otherwise it is taken from the first rows written or from the
+    files.
+
+    A write can carry a `note`, a small JSON value that is committed together with its rows.
     """
 
     spark: SparkSession
     path: str
-    partition_by: str | None = None
+    partition_by: str | list[str] | None = None
+    sort_by: Sequence[str] = ()
     format: str = "parquet"
     max_pending: int | None = None
     schema: StructType | None = None
@@ -56,9 +66,30 @@ class StoredTable:
         """Whether anything was ever committed."""
         return bool(self._commits())
 
+    def history(self) -> list[Commit]:
+        """The commits from the last `replace` on, oldest first."""
+        commits = self._commits()
+        replaced = (n for n, commit in enumerate(commits) if not commit.since and not commit.load)
+        return commits[max(replaced, default=0) :]
+
+    def note(self, commit: Commit) -> Any:
+        """What was noted with a commit, or None."""
+        return FileSystem(self.spark, self.path).read_json(f"{commit.folder}/_note.json")
+
+    def latest_note(self) -> Any:
+        """What was noted with the newest commit, or None."""
+        return self.note(commits[-1]) if (commits := self._commits()) else None
+
     def has_load(self, load: str | None) -> bool:
-        """Whether a load of that name is already part of the table."""
-        return load is not None and any(commit.load == load for commit in self._commits())
+        """Whether a load of that name is already part of the table.
+
+        `replace` wipes loads out, so they can be given again. A stream's batch is the exception: it
+        comes again only after a crash, and must not be added to a table that was rebuilt since.
+        """
+        if load is None:
+            return False
+        commits = self._commits() if load.startswith(STREAM_LOAD) else self.history()
+        return any(commit.load == load for commit in commits)
 
     def folders(self) -> list[str]:
         """The folders that hold the table right now."""
@@ -68,20 +99,27 @@ class StoredTable:
         """The table as it is now. Later writes do not change the returned DataFrame."""
         return self._read(self._current())
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make these rows the whole table."""
-        self._commit(rows, load=None, whole=True)
+    def read_commit(self, commit: Commit) -> DataFrame:
+        """The rows of one commit."""
+        return self._read([commit])
+
+    def replace(self, rows: DataFrame, load: str | None = None, note: Any = None) -> None:
+        """Make these rows the whole table, unless a load of that name has done so before."""
+        if not self.has_load(load):
+            self._commit(rows, load, "whole", note)
 
-    def append(self, rows: DataFrame, load: str | None = None) -> None:
+    def append(self, rows: DataFrame, load: str | None = None, note: Any = None) -> None:
         """Add rows, unless a load of that name was added before."""
         if self.has_load(load):
             _log.warning("%s already has the load %s; it is not applied again", self.path, load)
             return
         commits = self._current()
+        kind = "added" if commits else "whole"
         if commits and self.max_pending is not None and len(commits) > self.max_pending:
-            self._commit(self._merge(self._read(commits), rows), load, whole=True)
-        else:
-            self._commit(rows, load, whole=not commits)
+            merged = self._worth_merging(commits)
+            rows = self._merge(self._read(merged), rows)
+            kind = f"since{merged[0].since}" if merged[0].since else "whole"
+        self._commit(rows, load or "unnamed", kind, note)
 
     def append_new(self, rows: DataFrame, key: str) -> None:
         """Add the rows whose unique `key` is not stored yet, searching only their partitions."""
@@ -102,27 +140,34 @@ class StoredTable:
         repeats its latest batch.
         """
         commits = self._commits()
-        kept = [commit.number for commit in commits if commit.whole][-keep_versions:]
-        for commit in commits:
-            if kept and commit.number < kept[0] and commit.folder in self._written_here:
+        rewrites = [n for n, commit in enumerate(commits) if commit.since < commit.number]
+        until_oldest_kept = commits[: min(rewrites[-keep_versions:], default=-1) + 1]
+        for commit in set(until_oldest_kept) - set(_not_taken_in(until_oldest_kept)):
+            if commit.folder in self._written_here:
                 FileSystem(self.spark, self.path).remove(commit.folder)
                 self._written_here.remove(commit.folder)
 
     def _merge(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         return stored.unionByName(rows)
 
+    def _worth_merging(self, commits: list[Commit]) -> list[Commit]:
+        files, first = FileSystem(self.spark, self.path), max(len(commits) - 2, 0)
+        sizes = [files.size(commit.folder) for commit in commits]
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        return commits[first:]
+
     def _commits(self) -> list[Commit]:
         markers = FileSystem(self.spark, self.path).matching(f"{self.path}/commit=*/_SUCCESS")
-        names = (match.groups() for match in map(_MARKER.search, markers) if match)
-        return sorted(
-            Commit(int(number), kind == "whole", load, f"{self.path}/{folder}")
-            for folder, number, kind, load in names
-        )
+        commits = []
+        for match in filter(None, map(_MARKER.search, markers)):
+            folder, number, kind, load = match.groups()
+            since = {"whole": 0, "added": number}.get(kind, kind.removeprefix("since"))
+            commits.append(Commit(int(number), int(since), load, f"{self.path}/{folder}"))
+        return sorted(commits)
 
     def _current(self) -> list[Commit]:
-        commits = self._commits()
-        start = max((commit.number for commit in commits if commit.whole), default=0)
-        return [commit for commit in commits if commit.number >= start]
+        return _not_taken_in(self._commits())
 
     def _folders(self, commits: Sequence[Commit]) -> list[str]:
         if not commits:
@@ -136,16 +181,19 @@ class StoredTable:
             return reader.load(folders).drop("commit")
         return reader.schema(self.schema).load(folders).select(self.schema.names)
 
-    def _commit(self, rows: DataFrame, load: str | None, whole: bool) -> None:
+    def _commit(self, rows: DataFrame, load: str | None, kind: str, note: Any) -> None:
         if load is not None and not re.fullmatch(f"{_LOAD_NAME}+", load):
             raise ValueError(f"a load's name takes only letters, digits, '_' and '-': {load!r}")
         self.schema = self.schema or rows.schema
         number = max((commit.number for commit in self._commits()), default=0) + 1
-        kind = "whole" if whole else "added"
         # The random ending keeps a new attempt apart from what a failed one left behind.
         folder = f"{self.path}/commit={number:010d}.{kind}.{load or ''}.{uuid.uuid4().hex[:8]}"
+        if note is not None:
+            FileSystem(self.spark, folder).write_json(f"{folder}/_note.json", note)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.sort_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.save(folder, format=self.format, partitionBy=self.partition_by)
+        writer.save(folder, self.format, "append", partitionBy=self.partition_by)
         self._written_here.add(folder)
 
 
@@ -156,7 +204,7 @@ class KeyedTable(StoredTable):
     `combine` reduces any mix of old and new rows to one row per key, for instance by adding counts
     or keeping the latest version. By default every upsert rewrites the table. With `max_pending`,
     that many upserts store only the changed keys, to be combined on reading, before the next one
-    rewrites it; frequent small changes to a large table then stay cheap.
+    merges them; frequent small changes to a large table then stay cheap.
     """
 
     combine: Callable[[DataFrame], DataFrame]
@@ -167,9 +215,9 @@ class KeyedTable(StoredTable):
         rows = self._read(commits)
         return rows if len(commits) == 1 else self.combine(rows)
 
-    def upsert(self, rows: DataFrame, load: str | None = None) -> None:
+    def upsert(self, rows: DataFrame, load: str | None = None, note: Any = None) -> None:
         """Fold in changes, given as one row per key, unless their load was folded in before."""
-        self.append(rows, load)
+        self.append(rows, load, note)
 
     def _merge(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         return self.combine(super()._merge(stored, rows))
@@ -192,6 +240,8 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
-def load_name(spark: SparkSession, path: str) -> str:
-    """A name for the load that lies at a path, the same however the path is spelt."""
-    return hashlib.sha256(FileSystem(spark, path).absolute(path).encode()).hexdigest()[:16]
+def _not_taken_in(commits: Sequence[Commit]) -> list[Commit]:
+    standing: list[Commit] = []
+    for commit in commits:
+        standing = [*(older for older in standing if older.number < commit.since), commit]
+    return standing

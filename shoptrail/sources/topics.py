@@ -4,14 +4,23 @@ An address is either `kafka://host:port[,host:port...]` or a path. Kafka needs S
 `spark-sql-kafka-0-10` package on the class path.
 """
 
+import json
 import re
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.functions.text import decode_utf8
-from shoptrail.sources.tables import stream_table
+from shoptrail.sources.filesystem import FileSystem, remembered
+from shoptrail.sources.store import STREAM_LOAD, StoredTable
+from shoptrail.sources.tables import read_table, stream_table
+
+# Per topic and shard, the offset of the first record to read, or -2 for the oldest. Shards are
+# text, as in the JSON that Kafka's source takes.
+Positions = Mapping[str, Mapping[str, int]]
+EARLIEST, LATEST, OLDEST_OFFSET = "earliest", "latest", -2
 
 # The topic that the web hosts ship to, and all topics that carry real traffic.
 WEB_TOPIC = "shop_web"
@@ -48,12 +57,35 @@ def kafka_brokers(address: str) -> str | None:
     return brokers
 
 
-def consumer_options(brokers: str, topics: str, batch_limit: int | None = None) -> dict[str, str]:
-    """Kafka options that start at the oldest record and split a busy shard among tasks."""
+def parse_start(text: str) -> str | Positions:
+    """Where a subscription starts: `earliest`, `latest` or positions as JSON."""
+    if text in (EARLIEST, LATEST):
+        return text
+    try:
+        return {
+            topic: {str(int(shard)): int(offset) for shard, offset in shards.items()}
+            for topic, shards in json.loads(text).items()
+        }
+    except (AttributeError, TypeError, ValueError) as error:
+        example = '{"shop_web": {"0": 23}}'
+        raise ValueError(f"expected {EARLIEST}, {LATEST} or JSON like {example}") from error
+
+
+def is_from(positions: Positions) -> Column:
+    """Whether a record is at or after its shard's position. Shards without one are read whole."""
+    offsets = F.from_json(F.lit(json.dumps(positions)), "map<string,map<string,bigint>>")
+    first = F.nullif(offsets[F.col("topic")][F.col("shard").cast("string")], F.lit(OLDEST_OFFSET))
+    return F.coalesce(F.col("msg_offset") >= first, F.lit(True))
+
+
+def consumer_options(
+    brokers: str, topics: str, batch_limit: int | None = None, start: str | Positions = EARLIEST
+) -> dict[str, str]:
+    """Kafka options that begin at `start` and split a busy shard among tasks."""
     options = {
         "kafka.bootstrap.servers": brokers,
         "subscribe": ",".join(parse_topics(topics)),
-        "startingOffsets": "earliest",
+        "startingOffsets": start if isinstance(start, str) else json.dumps(start),
         "maxRecordsPerPartition": "1000000",
     }
     if batch_limit is not None:
@@ -71,26 +103,45 @@ def producer_options(brokers: str) -> dict[str, str]:
 
 
 def subscribe(
-    spark: SparkSession, address: str, topics: str, batch_limit: int | None = None
+    spark: SparkSession,
+    address: str,
+    topics: str,
+    batch_limit: int | None = None,
+    start: str | Positions = EARLIEST,
+    output: str | None = None,
 ) -> DataFrame:
     """The records of the listed topics as a stream with the columns of `log_messages`.
 
-    `batch_limit` bounds a batch: in records on Kafka, in files for a folder.
+    `batch_limit` bounds a batch: in records on Kafka, in files for a folder. `start` is the
+    beginning, the end, or positions, which on Kafka must name every shard. It counts only the first
+    time that the job with the folder `output` runs; later runs go on where that one stopped.
     """
     names = parse_topics(topics)
     brokers = kafka_brokers(address)
-    if brokers is None:
-        records = stream_table(spark, address, "log_messages", batch_limit)
-        return records.where(F.col("topic").isin(names))
-    options = consumer_options(brokers, topics, batch_limit)
-    return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
+    if brokers is not None:
+        options = consumer_options(brokers, topics, batch_limit, start)
+        return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
+
+    file = F.col("_metadata.file_name")
+
+    # Shipped records have no offsets, so the end of a folder is the files that it holds right now.
+    def resolve() -> str | list[str] | Positions:
+        if start != LATEST:
+            return start
+        return read_table(spark, address, "log_messages").agg(F.collect_set(file)).first()[0]
+
+    records = stream_table(spark, address, "log_messages", batch_limit)
+    begin = remembered(spark, f"{output}/checkpoints/start.json", resolve) if output else resolve()
+    if begin != EARLIEST:
+        records = records.where(~file.isin(begin) if isinstance(begin, list) else is_from(begin))
+    return records.where(F.col("topic").isin(names))
 
 
-def topic_writer(lines: DataFrame, address: str, topic: str) -> DataStreamWriter:
+def topic_writer(lines: DataFrame, address: str, topic: str, publisher: str) -> DataStreamWriter:
     """A writer that publishes a stream of lines to a topic, where `subscribe` finds them.
 
-    A folder takes every line exactly once. Kafka can take a batch twice if the job is killed while
-    it sends that batch.
+    A folder takes every line exactly once, from any number of jobs with a `publisher` name each.
+    Kafka can take a batch twice if the job is killed while it sends that batch.
     """
     records = to_kafka_records(lines, topic)
     brokers = kafka_brokers(address)
@@ -100,7 +151,19 @@ def topic_writer(lines: DataFrame, address: str, topic: str) -> DataStreamWriter
     stamped = records.withColumns(
         {"partition": F.lit(None), "offset": F.lit(None), "timestamp": F.current_timestamp()}
     )
-    return from_kafka_records(stamped).writeStream.format("parquet").option("path", address)
+    files = FileSystem(lines.sparkSession, address)
+    files.make_folder(address)
+    outbox = StoredTable(lines.sparkSession, f"{address}/_outbox/{publisher}")
+
+    # A batch is first written where readers do not look. If it comes again, only the files that
+    # were not yet handed over are still there.
+    def hand_over(batch: DataFrame, batch_id: int) -> None:
+        outbox.replace(batch, f"{STREAM_LOAD}{batch_id}")
+        for file in files.matching(f"{outbox.folders()[0]}/part-*"):
+            files.move(file, address)
+        outbox.prune(keep_versions=1)
+
+    return from_kafka_records(stamped).writeStream.foreachBatch(hand_over)
 
 
 def to_kafka_records(lines: DataFrame, topic: str) -> DataFrame:

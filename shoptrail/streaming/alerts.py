@@ -7,6 +7,7 @@ even one account's payments spread over many tasks. The pauses after alerts are
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,12 +15,12 @@ from pyspark.sql import functions as F
 from shoptrail.catalog import query
 from shoptrail.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, plus_seconds
 from shoptrail.operators.reshape import having
-from shoptrail.plans.actions import ALLOWED_DELAY, payments
+from shoptrail.plans.actions import payments
 from shoptrail.plans.shop import Shop
-from shoptrail.sources.scratch import materialize, materialize_counted, output_folder
-from shoptrail.sources.store import KeyedTable, StoredTable
-from shoptrail.streaming.event_time import is_timely
-from shoptrail.streaming.job import BATCHES_PER_REWRITE, StreamJob
+from shoptrail.sources.scratch import materialize, output_folder
+from shoptrail.sources.store import KeyedTable
+from shoptrail.streaming.job import StreamJob
+from shoptrail.streaming.windowed import WindowedJob
 
 SPAN = 5 * MINUTE
 MIN_PAYMENTS = 5
@@ -28,11 +29,10 @@ PAUSE = HOUR
 
 def payment_alerts_job(events: DataFrame, output: str) -> StreamJob:
     """Append to `alerts` when an account has `MIN_PAYMENTS` in `SPAN`, at most once a `PAUSE`."""
-    job = StreamJob(events.sparkSession, output)
-    alerts = StoredTable(job.spark, job.path("alerts"), max_pending=BATCHES_PER_REWRITE)
+    job = WindowedJob(events, output)
     pauses = KeyedTable(job.spark, job.path("pauses"), combine=_running_pauses)
     windows = (
-        job.with_watermark(payments(having(events, "user_id").where(is_timely())), ALLOWED_DELAY)
+        job.with_watermark(payments(having(job.timely, "user_id")))
         .groupBy(
             F.window("ts", f"{2 * SPAN} seconds", f"{SPAN} seconds"),
             "user_id",
@@ -42,16 +42,16 @@ def payment_alerts_job(events: DataFrame, output: str) -> StreamJob:
         .count()
     )
 
-    def store(batch: DataFrame, load: str) -> None:
-        busy, size = materialize_counted(_busy_moments(batch))
-        if size or not pauses.exists():
-            fired = materialize(_space_out(busy, pauses.read() if pauses.exists() else None))
-            alerts.append(fired, load)
-            # The pauses are stored last, so a batch that is repeated finds the same alerts.
-            pauses.upsert(_running_pauses(fired), load)
-            pauses.prune()
+    def decide(closed: DataFrame, _: DataFrame, load: str) -> DataFrame:
+        # A batch that comes again starts from the same pauses as the first time.
+        earlier = [commit for commit in pauses.history() if commit.load != load]
+        running = pauses.read_commit(earlier[-1]) if earlier else None
+        fired = materialize(_space_out(_busy_moments(closed), running))
+        pauses.upsert(_running_pauses(fired), load)
+        pauses.prune()
+        return fired
 
-    job.store_batches(alerts, windows, store)
+    job.emit("alerts", windows, decide)
     return job
 
 
@@ -86,8 +86,8 @@ def _busy_moments(windows: DataFrame) -> DataFrame:
 def _space_out(moments: DataFrame, pauses: DataFrame | None) -> DataFrame:
     """Go through each user's busy moments in order, keeping those outside the last alert's pause.
 
-    Only this step is sequential. It reads each distinct busy time once and holds nothing but the
-    end of the current pause. A running pause sorts first, as an alert without figures.
+    Only the jump from one alert to the next is sequential, and all users of a batch of rows take it
+    together. A running pause sorts first, as an alert without figures.
     """
     pause = PAUSE * MICROS_PER_SECOND
     moments = moments.distinct()
@@ -96,14 +96,25 @@ def _space_out(moments: DataFrame, pauses: DataFrame | None) -> DataFrame:
 
     def keep_due(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         paused_user, paused_until = None, 0
-        for batch in batches:
-            due = []
-            times = batch["alert_ts"].cast(pa.int64()).to_pylist()
-            for user, time in zip(batch["user_id"].to_pylist(), times):
-                due.append(user != paused_user or time >= paused_until)
-                if due[-1]:
-                    paused_user, paused_until = user, time + pause
-            yield batch.filter(pa.array(due, pa.bool_()))
+        for batch in filter(len, batches):
+            users = batch["user_id"].dictionary_encode().indices.to_numpy().astype(np.int64)
+            times = batch["alert_ts"].cast(pa.int64()).to_numpy()
+            clock = np.unique(times)
+            places = users << 32 | np.searchsorted(clock, times)
+            ends = users << 32 | np.searchsorted(clock, times + pause)
+            following = np.searchsorted(places, ends)
+
+            is_free = (users > 0) | (times >= paused_until) | (batch["user_id"][0] != paused_user)
+            free, due = np.flatnonzero(is_free), np.zeros(len(batch), bool)
+            alerts = free[np.unique(users[free], return_index=True)[1]]
+            while len(alerts):
+                due[alerts] = True
+                alerts = alerts[following[alerts] < len(batch)]
+                alerts = following[alerts][users[following[alerts]] == users[alerts]]
+            if due.any():
+                last = np.flatnonzero(due)[-1]
+                paused_user, paused_until = batch["user_id"][last], times[last] + pause
+            yield batch.filter(due)
 
     ordered = moments.repartition("user_id").sortWithinPartitions("user_id", "alert_ts")
     return having(ordered.mapInArrow(keep_due, ordered.schema), "payments")

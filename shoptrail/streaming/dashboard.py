@@ -3,9 +3,11 @@
 Totals never expire, so they are kept in a stored table instead of in Spark's state. Each batch is
 counted with the batch code and added to that table exactly once. The lookups are read anew for
 every batch: a new price applies from the next batch on, and earlier amounts stay as they are.
+Only the keys that a batch names are looked up, so its cost follows its own size.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +15,13 @@ from pyspark.sql import functions as F
 from shoptrail.catalog import query
 from shoptrail.functions.numbers import total
 from shoptrail.functions.times import HOUR, period_start
+from shoptrail.operators.joins import KeySet
 from shoptrail.plans.actions import payments
 from shoptrail.plans.dashboard.feeds import PublishedFeeds
 from shoptrail.plans.dashboard.metrics import combine_cities, count_by_city
-from shoptrail.plans.dashboard.totals import count_totals, totals_table
+from shoptrail.plans.dashboard.totals import count_batch_totals, totals_table
 from shoptrail.plans.logs.parsing import FIELDS, parse_lines, rejected_lines
-from shoptrail.plans.lookups.current import Lookups
+from shoptrail.plans.lookups.current import SERVICE, Lookups
 from shoptrail.plans.sales.prices import with_price_at
 from shoptrail.plans.shop import Shop
 from shoptrail.sources.scratch import output_folder
@@ -45,9 +48,9 @@ def totals_job(
     feeds = PublishedFeeds(job.spark, output)
 
     def store(batch: DataFrame, load: str) -> None:
-        totals.upsert(count_totals(batch, lookups()), load)
+        totals.upsert(count_batch_totals(batch, lookups()), load)
         if with_feeds:
-            feeds.publish(totals.read())
+            feeds.follow(totals)
 
     job.store_batches(totals, events, store)
     return job
@@ -59,9 +62,11 @@ def city_points_job(
     """Keep in `city_points` each city's running count and its latest valid point."""
     job = StreamJob(events.sparkSession, output)
     cities = KeyedTable(job.spark, job.path("city_points"), combine=combine_cities)
-    job.store_batches(
-        cities, events, lambda batch, load: cities.upsert(count_by_city(batch, locations()), load)
-    )
+
+    def store(batch: DataFrame, load: str) -> None:
+        cities.upsert(count_by_city(batch, KeySet.of(batch, "ip").narrow(locations(), "ip")), load)
+
+    job.store_batches(cities, events, store)
     return job
 
 
@@ -70,7 +75,10 @@ def live_amount_job(
 ) -> StreamJob:
     """Keep in `hourly_amounts` what was paid, at the price in force when each payment arrived."""
     job = StreamJob(events.sparkSession, output)
-    amounts = KeyedTable(job.spark, job.path("hourly_amounts"), combine=sum_by("hour_start"))
+    add_up = sum_by("hour_start")
+    amounts = KeyedTable(
+        job.spark, job.path("hourly_amounts"), combine=add_up, max_pending=BATCHES_PER_REWRITE
+    )
     job.store_batches(
         amounts,
         payments(events).select("goods_id", "received_at"),
@@ -81,8 +89,9 @@ def live_amount_job(
 
 def _charge(paid: DataFrame, price_writes: DataFrame) -> DataFrame:
     moments = paid.groupBy("goods_id", "received_at").count()
+    writes = KeySet.of(paid, "goods_id").narrow(price_writes, "goods_id")
     return (
-        with_price_at(moments, price_writes, "received_at")
+        with_price_at(moments, writes, "received_at")
         .groupBy(period_start("received_at", HOUR).alias("hour_start"))
         .agg(
             total("count").alias("payments"),
@@ -93,20 +102,23 @@ def _charge(paid: DataFrame, price_writes: DataFrame) -> DataFrame:
 
 
 @query
-def metric_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def metric_sink(
+    spark: SparkSession, data_dir: str, output: str | None = None, cities: str = SERVICE
+) -> DataFrame:
     """Stream the shop's topics into the stored totals; show them with each city's point."""
     shop = Shop(spark, data_dir)
     lines = decode_records(subscribe(spark, shop.path("log_messages"), SHOP_TOPICS))
-    job = dashboard_job(lines, shop.lookups, output_folder(spark, output), with_feeds=False)
+    lookups = partial(shop.lookups, cities)
+    job = dashboard_job(lines, lookups, output_folder(spark, output), with_feeds=False)
     return job.finish().read("totals")
 
 
 @query
 def stream_dashboard_totals(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, cities: str = SERVICE
 ) -> DataFrame:
     """Stream the shop's topics into all-time totals by city, sex and keyword, and the amount."""
-    return metric_sink(spark, data_dir, output).select("metric", "entry", "total")
+    return metric_sink(spark, data_dir, output, cities).select("metric", "entry", "total")
 
 
 @query

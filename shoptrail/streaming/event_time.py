@@ -1,120 +1,140 @@
-"""Streams that are grouped by the time of the request and emit each result once, when it is final.
-
-Whether a row is late is decided from the row itself, never from the batch that it happens to fall
-into. Input must come in order of `received_at`. A timely row is then never behind the watermark,
-and results do not depend on batch sizes or restarts.
+"""The streams that are grouped by the time of the request.
 
 Every job is a streaming aggregation, so the rows of a hot key are combined before the shuffle.
+Lookups stay outside that aggregation: each batch reads them anew, and only for its own keys.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.catalog import query
 from shoptrail.functions.numbers import total
-from shoptrail.functions.times import MINUTE, plus_seconds, seconds_between
-from shoptrail.functions.urls import is_payment, paid_goods_id
-from shoptrail.operators.joins import stream_lookup_join
+from shoptrail.functions.times import MINUTE, period_number, plus_seconds, seconds_between
+from shoptrail.functions.urls import is_payment
+from shoptrail.operators.joins import KeySet
 from shoptrail.operators.ranking import top_k_per_group
 from shoptrail.operators.reshape import having
-from shoptrail.plans.actions import ALLOWED_DELAY, VISIT_GAP, goods_contacts, searches
+from shoptrail.plans.actions import ALLOWED_DELAY, VISIT_GAP, goods_contacts, payments, searches
 from shoptrail.plans.dashboard.feeds import TOP_KEYWORDS
 from shoptrail.plans.logs.parsing import FIELDS
+from shoptrail.plans.lookups.current import with_city, with_price
 from shoptrail.plans.shop import Shop
-from shoptrail.sources.scratch import materialize_counted, output_folder
-from shoptrail.sources.store import StoredTable
-from shoptrail.streaming.job import BATCHES_PER_REWRITE, StreamJob
+from shoptrail.sources.scratch import materialize, output_folder
+from shoptrail.streaming.job import StreamJob
+from shoptrail.streaming.windowed import WindowedJob, is_timely
 
 # Waiting views are kept in slots of this length, and a view waits this many slots for a payment.
 VIEW_SLOT = 15 * MINUTE
 SLOTS_TO_PAY = 2
 
 
-def is_timely() -> Column:
-    """Whether a request has a time and arrived at most `ALLOWED_DELAY` after it; never null."""
-    return F.coalesce(seconds_between("ts", "received_at").between(0, ALLOWED_DELAY), F.lit(False))
-
-
 def dedupe_job(events: DataFrame, output: str) -> StreamJob:
     """Append each timely request once to `requests`, and all other rows to `late_events`.
 
     A request is emitted when no further copy of it can arrive. `dropDuplicates` would emit it at
     once, but would also send every copy to the same task.
     """
-    job = StreamJob(events.sparkSession, output)
-    timely = job.with_watermark(events.where(is_timely()), ALLOWED_DELAY)
-    job.append_to("requests", timely.groupBy(*FIELDS).count().drop("count"))
+    job = WindowedJob(events, output)
+    job.emit("requests", job.with_watermark(job.timely).groupBy(*FIELDS).count().drop("count"))
     job.append_to("late_events", events.where(~is_timely()))
     return job
 
 
-def hourly_city_job(events: DataFrame, locations: DataFrame, output: str) -> StreamJob:
+def hourly_city_job(
+    events: DataFrame, locations: Callable[[], DataFrame], output: str
+) -> StreamJob:
     """Append each city's finished hours to `city_hours`, and untimely rows to `late_events`.
 
-    Visitors are exact: the state has a row per hour, city and user, not a set per city.
+    An IP is located when its hour ends; those without a city by then go to `unlocated`, with their
+    counts. Visitors are exact: the state has a row per hour, IP and user, not a set per city.
     """
-    job = StreamJob(events.sparkSession, output)
-    cities = having(locations, "city").select("ip", "city")
-    timely = events.where(is_timely())
-    located = stream_lookup_join(timely, cities, "ip", "inner", F.col("received_at"))
-    hours = (
-        job.with_watermark(located, ALLOWED_DELAY)
-        .groupBy(F.window("ts", "1 hour"), "city", "user_id")
+    job = WindowedJob(events, output)
+    unlocated = job.side_table("unlocated")
+    counts = (
+        job.with_watermark(job.timely)
+        .groupBy(F.window("ts", "1 hour"), "ip", "user_id")
         .agg(F.count("*").alias("events"), F.count_if(is_payment()).alias("payments"))
-        .groupBy("window", "city")
-        .agg(
-            F.sum("events").alias("events"),
-            F.count("user_id").alias("visitors"),
-            F.sum("payments").alias("payments"),
-        )
+        .select(F.col("window.start").alias("hour_start"), "ip", "user_id", "events", "payments")
     )
-    hour_start = F.col("window.start").alias("hour_start")
-    job.append_to("city_hours", hours.select(hour_start, "city", "events", "visitors", "payments"))
+
+    def locate(closed: DataFrame, _: DataFrame, load: str) -> DataFrame:
+        placed = materialize(with_city(closed, KeySet.of(closed, "ip").narrow(locations(), "ip")))
+        unlocated.append(placed.where(F.col("city").isNull()).select(closed.columns), load)
+        return (
+            having(placed, "city")
+            .groupBy("hour_start", "city")
+            .agg(
+                F.sum("events").alias("events"),
+                F.count_distinct("user_id").alias("visitors"),
+                F.sum("payments").alias("payments"),
+            )
+        )
+
+    job.emit("city_hours", counts, locate)
     job.append_to("late_events", events.where(~is_timely()))
     return job
 
 
 def sliding_searches_job(events: DataFrame, output: str, k: int = TOP_KEYWORDS) -> StreamJob:
     """Append to `hot_searches` the `k` top keywords of the hour that ends at every quarter hour."""
-    job = StreamJob(events.sparkSession, output)
-    lists = StoredTable(job.spark, job.path("hot_searches"), max_pending=BATCHES_PER_REWRITE)
+    job = WindowedJob(events, output)
     counts = (
-        job.with_watermark(searches(events.where(is_timely())), ALLOWED_DELAY)
+        job.with_watermark(searches(job.timely))
         .groupBy(F.window("ts", "1 hour", "15 minutes"), "keyword")
         .agg(F.count("*").alias("searches"))
         .select(F.col("window.start").alias("window_start"), "keyword", "searches")
     )
 
     # All counts of a window leave the state in the same batch, so they can be ranked there.
-    def store(batch: DataFrame, load: str) -> None:
-        ranked = top_k_per_group(batch, ["window_start"], k, ["searches", "keyword"])
-        best, size = materialize_counted(ranked)
-        if size or not lists.exists():
-            lists.append(best.select("window_start", "rank", "keyword", "searches"), load)
+    def rank(closed: DataFrame, *_: object) -> DataFrame:
+        best = top_k_per_group(closed, ["window_start"], k, ["searches", "keyword"])
+        return best.select("window_start", "rank", "keyword", "searches")
 
-    job.store_batches(lists, counts, store)
+    job.emit("hot_searches", counts, rank)
     return job
 
 
-def session_spend_job(events: DataFrame, goods: DataFrame, output: str) -> StreamJob:
-    """Append each visit to `sessions` once its user has been idle for `VISIT_GAP`."""
-    job = StreamJob(events.sparkSession, output)
+def session_spend_job(events: DataFrame, goods: Callable[[], DataFrame], output: str) -> StreamJob:
+    """Append each visit to `sessions` once its user has been idle for `VISIT_GAP`.
+
+    Payments are priced as they arrive. Their sums wait in `open_spend`, per user and period of
+    `VISIT_GAP`; two visits of a user are too far apart to share such a period.
+    """
+    job = WindowedJob(events, output)
     job.settings["spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"] = "true"
-    timely = having(events, "user_id").where(is_timely()).withColumn("goods_id", paid_goods_id())
-    prices = goods.select("goods_id", "price")
-    priced = stream_lookup_join(timely, prices, "goods_id", "left", F.col("received_at"))
-    sessions = (
-        job.with_watermark(priced, ALLOWED_DELAY)
+    open_spend = job.side_table("open_spend")
+    visits = (
+        job.with_watermark(having(job.timely, "user_id"))
         .groupBy("user_id", F.session_window("ts", f"{VISIT_GAP} seconds"))
         .agg(
             F.min("ts").alias("session_start"),
             F.max("ts").alias("session_end"),
             F.count("*").alias("events"),
-            F.count("goods_id").alias("payments"),
-            total("price").alias("amount"),
+            F.count_if(is_payment()).alias("payments"),
         )
+        .drop("session_window")
     )
-    job.append_to("sessions", sessions.drop("session_window"))
+
+    def charge(closed: DataFrame, paid: DataFrame, load: str) -> DataFrame:
+        period = period_number("ts", VISIT_GAP).alias("period")
+        bought = payments(paid).select("user_id", period, "goods_id")
+        prices = KeySet.of(bought, "goods_id").narrow(goods(), "goods_id")
+        amounts = with_price(bought, prices).selectExpr("user_id", "period", "price AS amount")
+        # A batch that comes again starts from the same sums as the first time.
+        if earlier := [commit for commit in open_spend.history() if commit.load != load]:
+            amounts = amounts.union(open_spend.read_commit(earlier[-1]))
+        sums = amounts.groupBy("user_id", "period").agg(total("amount").alias("amount"))
+        spent = materialize(sums)
+
+        bounds = (period_number(end, VISIT_GAP) for end in ("session_start", "session_end"))
+        periods = closed.withColumn("period", F.explode(F.sequence(*bounds)))
+        open_spend.replace(spent.join(periods, ["user_id", "period"], "left_anti"), load)
+        charged = periods.join(spent, ["user_id", "period"], "left")
+        return charged.groupBy(closed.columns).agg(total("amount").alias("amount"))
+
+    job.emit("sessions", visits, charge, wanted=is_payment() & F.col("user_id").isNotNull())
     return job
 
 
@@ -124,11 +144,11 @@ def abandoned_views_job(events: DataFrame, output: str) -> StreamJob:
     Views are never paired with payments. A payment also reports to the slots just before its own,
     and two times settle all views of a slot: its last payment and the first payment after it.
     """
-    job = StreamJob(events.sparkSession, output)
+    job = WindowedJob(events, output)
     paid, moment, slots_back = F.col("paid"), F.col("moment"), F.col("slots_back")
     reach = F.sequence(F.lit(0), F.when(paid, SLOTS_TO_PAY).otherwise(0))
     reports = (
-        goods_contacts(having(events, "user_id").where(is_timely()))
+        goods_contacts(having(job.timely, "user_id"))
         .select("user_id", "goods_id", paid, F.col("ts").alias("moment"))
         .withColumn("slots_back", F.explode(reach))
         .withColumn("ts", plus_seconds(moment, -VIEW_SLOT * slots_back))
@@ -148,7 +168,7 @@ def abandoned_views_job(events: DataFrame, output: str) -> StreamJob:
         seconds_between("view_ts", "next_payment") <= patience
     )
     abandoned = views.where(~settled.eqNullSafe(True))
-    job.append_to("abandoned_views", abandoned.select("user_id", "goods_id", "view_ts"))
+    job.emit("abandoned_views", abandoned.select("user_id", "goods_id", "view_ts"))
     return job
 
 
@@ -167,7 +187,7 @@ def stream_hourly_city_activity(
 ) -> DataFrame:
     """Append final hourly activity figures per city, setting late rows aside."""
     shop, output = Shop(spark, data_dir), output_folder(spark, output)
-    job = hourly_city_job(shop.stream("access_events"), shop.locations(), output)
+    job = hourly_city_job(shop.stream("access_events"), shop.locations, output)
     return job.finish().read("city_hours")
 
 
@@ -186,7 +206,7 @@ def stream_session_spend(
 ) -> DataFrame:
     """Emit each visit, with what it spent, once the user has been idle for half an hour."""
     shop, output = Shop(spark, data_dir), output_folder(spark, output)
-    job = session_spend_job(shop.stream("access_events"), shop.goods(), output)
+    job = session_spend_job(shop.stream("access_events"), shop.goods, output)
     return job.finish().read("sessions")
 
 

@@ -26,7 +26,7 @@ FOLLOWERS = {
     "alerts": _alone("access_events", alerts.payment_alerts_job),
     "city_hours": Follower(
         "access_events",
-        lambda events, shop, output: event_time.hourly_city_job(events, shop.locations(), output),
+        lambda events, shop, output: event_time.hourly_city_job(events, shop.locations, output),
     ),
     "city_points": Follower(
         "access_events",
@@ -42,7 +42,7 @@ FOLLOWERS = {
     "requests": _alone("access_events", event_time.dedupe_job),
     "sessions": Follower(
         "access_events",
-        lambda events, shop, output: event_time.session_spend_job(events, shop.goods(), output),
+        lambda events, shop, output: event_time.session_spend_job(events, shop.goods, output),
     ),
     "throughput": _alone("log_messages", transport.throughput_job),
     "totals": Follower(

@@ -1,25 +1,24 @@
 """Running a job's streaming queries: for ever, until caught up, or to the end of a finite input."""
 
 import threading
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from shoptrail.session import local_settings, session_settings
-from shoptrail.sources.filesystem import FileSystem
+from shoptrail.sources.filesystem import remembered
 from shoptrail.sources.scratch import short_lived_scratch
-from shoptrail.sources.store import StoredTable
+from shoptrail.sources.store import STREAM_LOAD, StoredTable
 
 DEFAULT_INTERVAL = "30 seconds"
 
-# A table that takes a change with every batch is rewritten after this many of them.
+# A table that takes a change with every batch merges its recent changes after this many.
 BATCHES_PER_REWRITE = 20
 
-_END_OF_TIME = "9999-01-01 00:00:00Z"
 _POLL_SECONDS = 5
 _STARTING = threading.Lock()
 
@@ -38,11 +37,19 @@ class StreamJob:
         self._schemas: dict[str, StructType] = {}
         self._tables: dict[str, StoredTable] = {}
         self._creators: list[Callable[[], None]] = []
-        self._end_marker: str | None = None
 
     def path(self, name: str) -> str:
         return f"{self.output}/{name}"
 
+    def identity(self) -> str:
+        """A name that no other job has, and that lasts as long as the job's checkpoints."""
+        return remembered(self.spark, self.path("checkpoints/job.json"), lambda: uuid.uuid4().hex)
+
+    def side_table(self, name: str) -> StoredTable:
+        """A further table that the job's batches append to."""
+        table = StoredTable(self.spark, self.path(name), max_pending=BATCHES_PER_REWRITE)
+        return self._tables.setdefault(name, table)
+
     def add(self, name: str, writer: DataStreamWriter) -> None:
         """Add a query, giving it a checkpoint of its own."""
         self._writers[name] = writer.option("checkpointLocation", self.path(f"checkpoints/{name}"))
@@ -65,7 +72,7 @@ class StreamJob:
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             with short_lived_scratch(self.spark):
-                store(batch, f"batch-{batch_id}")
+                store(batch, f"{STREAM_LOAD}{batch_id}")
             table.prune()
 
         def create_if_absent() -> None:
@@ -77,20 +84,6 @@ class StreamJob:
         self._tables[name] = table
         self._creators.append(create_if_absent)
 
-    def with_watermark(self, events: DataFrame, delay_seconds: int) -> DataFrame:
-        """Put a watermark on `ts` that `finish` can move past the last event.
-
-        It does so through one extra row, null but for a time so distant that its own window never
-        closes. Filter before calling this, or that row would be filtered out as well.
-        """
-        self._end_marker = self.path("checkpoints/end_of_input")
-        FileSystem(self.spark, self.output).make_folder(self._end_marker)
-        marker = self.spark.readStream.text(self._end_marker)
-        end = marker.select(F.lit(_END_OF_TIME).cast("timestamp").alias("ts"))
-        # Spark already drops a row that lies exactly on the watermark, hence the extra second.
-        delay = f"{delay_seconds + 1} seconds"
-        return events.unionByName(end, allowMissingColumns=True).withWatermark("ts", delay)
-
     def read(self, name: str) -> DataFrame:
         """What the job has committed to one of its tables so far."""
         if name in self._tables:
@@ -118,10 +111,7 @@ class StreamJob:
         return self
 
     def finish(self) -> "StreamJob":
-        """Process an input that has ended, and close its open windows. They cannot be reopened."""
-        if self._end_marker is not None:
-            self.catch_up(emit_due=False)
-            self.spark.sql("SELECT 'end'").write.mode("append").text(self._end_marker)
+        """Process an input that has ended."""
         return self.catch_up()
 
     @contextmanager
@@ -153,6 +143,6 @@ def _check_nothing_dropped(queries: list[StreamingQuery]) -> None:
         operators = (state for batch in query.recentProgress for state in batch.stateOperators)
         if any(state.numRowsDroppedByWatermark for state in operators):
             raise RuntimeError(
-                "rows were left out because their windows had already closed: the input is not in "
-                "order of received_at, or it went on after the job was finished"
+                "rows came after their windows had closed, as the input is not in order of "
+                "received_at; they are kept in the table behind_watermark"
             )

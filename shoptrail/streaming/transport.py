@@ -31,7 +31,7 @@ def shipping_job(
     """Publish every line of the finished log files in `folders`, untouched, to one topic."""
     job = StreamJob(spark, output)
     lines = stream_log_files(spark, folders, files_per_batch)
-    job.add("shipping", topic_writer(lines, destination, topic))
+    job.add("shipping", topic_writer(lines, destination, topic, job.identity()))
     return job
 
 
@@ -80,7 +80,7 @@ def kafka_sink(spark: SparkSession, data_dir: str, output: str | None = None) ->
     """Publish the raw log table to a topic folder; show the records as a broker would get them."""
     job = StreamJob(spark, output_folder(spark, output))
     lines = Shop(spark, data_dir).stream("access_log")
-    job.add("publishing", topic_writer(lines, job.path("topics"), WEB_TOPIC))
+    job.add("publishing", topic_writer(lines, job.path("topics"), WEB_TOPIC, job.identity()))
     records = read_table(spark, job.finish().path("topics"), "log_messages")
     key, value = decode_utf8("msg_key").alias("key"), decode_utf8("msg_value").alias("value")
     return records.select("topic", key, value)

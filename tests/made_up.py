@@ -71,17 +71,25 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
-def add_file(data_dir: str | Path, name: str, rows: Sequence[tuple]) -> None:
-    """Let rows arrive in a table's folder, as a file that is newer than those already there."""
+def add_file(data_dir: str | Path, name: str, rows: Sequence[tuple], days_old: int = 0) -> None:
+    """Let rows arrive in a table's folder, normally as a file newer than those already there."""
     folder = Path(table_path(str(data_dir), name))
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
     unfinished = folder / ".unfinished"
     pq.write_table(arrow_table(name, rows), unfinished)
-    os.utime(unfinished, (START.timestamp() + number,) * 2)
+    os.utime(unfinished, (START.timestamp() + number - 86_400 * days_old,) * 2)
     unfinished.rename(folder / f"part-{number:03d}.parquet")
 
 
+def forget_last_batch(output: str) -> None:
+    """Leave the checkpoints as after a crash between storing a batch and noting it as done."""
+    for commits in Path(output).glob("checkpoints/*/commits"):
+        last = max(int(path.name) for path in commits.glob("[0-9]*"))
+        (commits / str(last)).unlink()
+        (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
 def write_tables(data_dir: Path, **tables: Sequence[tuple]) -> str:
     for name, rows in tables.items():
         add_file(data_dir, name, rows)
@@ -104,6 +112,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "ip_list": list(enumerate(_listed_places(rng))),
         "keyword_list": list(enumerate(WATCHED)),
         "stored_counters": _counters(rng),
+        "fleet_log": log + _outage(len(log)),
     }
 
 

@@ -1,13 +1,16 @@
 """The command line, from log files to a printed feed, and what it refuses."""
 
 import json
+import os
+import time
 
 import pytest
 
 from shoptrail.cli import main
 from shoptrail.sources import topics
-from shoptrail.sources.tables import read_table
+from shoptrail.sources.tables import read_table, table_path
 from tests.compare import assert_same_rows, rows_of
+from tests.made_up import add_file, at, forget_last_batch
 from tests.pinned import EMPTY_FEEDS, FEEDS, LINES, small_shop
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -43,6 +46,63 @@ def test_lines_travel_from_two_hosts_to_the_feeds(spark, tmp_path, output, capsy
     assert {name: printed_feed(capsys, output, name) for name in FEEDS} == FEEDS
 
 
+def test_three_shippers_deliver_every_line_once_even_from_an_old_file(spark, tmp_path):
+    broker, sent = str(tmp_path / "broker"), []
+
+    def ship(host, name, days_old=0):
+        sent.append((f"{host} {name}",))
+        folder = write_log(tmp_path / host / name, sent[-1])
+        os.utime(tmp_path / host / name, (time.time() - 86_400 * days_old,) * 2)
+        destination = ["--to", broker, "--topic", "shop_web"]
+        main(["ship", folder, *destination, "--output", f"{folder}.job", "--once"])
+
+    for host in ("web-1", "web-2", "web-3"):
+        ship(host, "a.log")
+    forget_last_batch(str(tmp_path / "web-2.job"))
+    ship("web-2", "old.log", days_old=30)
+    shipped = topics.decode_records(read_table(spark, broker, "log_messages"))
+    assert_same_rows(shipped.select("line"), sent)
+
+
+@pytest.mark.parametrize(
+    ("start", "offsets"), [("earliest", [1, 2, 3]), ("latest", [3]), ('{"t": {"0": 2}}', [2, 3])]
+)
+def test_a_subscription_starts_where_asked_and_takes_an_old_file(
+    spark, tmp_path, output, start, offsets
+):
+    def arrive(*new, days_old=0):
+        add_file(tmp_path, "log_messages", [("t", 0, n, None, b"x", at(0)) for n in new], days_old)
+        source = table_path(str(tmp_path), "log_messages")
+        main(["archive", source, "t", "--start", start, "--output", output, "--once"])
+
+    arrive(1, 2)
+    arrive(3, days_old=30)
+    assert_same_rows(spark.read.parquet(f"{output}/archive").select("msg_offset"), zip(offsets))
+
+
+def test_the_dashboard_goes_on_where_a_backfill_of_records_ended(tmp_path, output, capsys):
+    values = enumerate(map(str.encode, LINES))
+    records = [("shop_web", 0, n, None, value, at(1_000 * n)) for n, value in values]
+    add_file(tmp_path, "log_messages", records)
+    source = table_path(str(tmp_path), "log_messages")
+    folders = ["--lookups", small_shop(tmp_path, []), "--output", output]
+    main(["backfill", "--records", source, "--before", "2024-03-10", *folders])
+    main(["dashboard", source, "shop_web", *folders, "--once"])
+    assert {name: printed_feed(capsys, output, name) for name in FEEDS} == FEEDS
+
+
+def test_listed_cities_count_in_the_ranking_but_are_not_on_the_map(tmp_path, output, capsys):
+    tables, logs = small_shop(tmp_path, []), write_log(tmp_path / "web-1/a.log", LINES)
+    add_file(tables, "ip_list", [(1, "192.0.2.9\t上海"), (2, "192.0.2.1\t上海")])
+    backfill = ["backfill", "--logs", logs, "--lookups", tables, "--output", output, "--cities"]
+    main([*backfill, "merged"])
+    listed_only = {"value": "1", "content": "上海"}
+    assert printed_feed(capsys, output, "citysort") == [*FEEDS["citysort"], listed_only]
+    assert printed_feed(capsys, output, "cityloca") == FEEDS["cityloca"]
+    main([*backfill, "list"])
+    assert printed_feed(capsys, output, "citysort") == [{"value": "3", "content": "上海"}]
+
+
 def test_a_backfill_from_text_files_and_stored_lookups(tmp_path, output, capsys):
     tables, stored = small_shop(tmp_path / "tables", []), str(tmp_path / "lookups")
     for load in ("load_goods_prices", "load_user_profiles", "load_ip_locations"):
@@ -79,6 +139,7 @@ def test_queries_are_listed_with_their_purpose(capsys):
         "dashboard folder shop_web --output out",
         "archive folder shop_web --output out --interval soon",
         "ship logs --to folder --topic a,b --output out",
+        "archive folder shop_web --output out --start yesterday",
         "run no_such_query tables",
         "run top_cities tables --output out",
     ],

@@ -8,33 +8,35 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.plans.dashboard import jobs
-from shoptrail.plans.dashboard.feeds import PublishedFeeds
+from shoptrail.plans.dashboard.editions import publish_feed_editions
+from shoptrail.plans.dashboard.feeds import PublishedFeeds, read_feed
 from shoptrail.plans.dashboard.restatement import DailyTotals, restate_late_days
+from shoptrail.plans.dashboard.totals import count_totals
 from shoptrail.plans.logs.ingest import ingest_access_log, ingest_lines, quarantine_log_lines
 from shoptrail.plans.logs.replay import replay_access_log
 from shoptrail.plans.lookups import loads
+from shoptrail.plans.lookups.current import decode_locations
 from shoptrail.plans.shop import Shop
 from shoptrail.sources.log_files import read_log_files
 from shoptrail.sources.store import StoredTable
 from shoptrail.streaming.dashboard import stream_dashboard
+from shoptrail.streaming.locations import stream_location_upserts
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, select
+from tests.made_up import add_file, answer, at, awkward_tables, event, write_tables
 from tests.pinned import EMPTY_FEEDS, FEEDS, LINES, small_shop
 
 
-def feed_files(spark, output: str) -> dict[str, list]:
-    [folder] = PublishedFeeds(spark, output).files.folders()
-    files = list(Path(folder).glob("feed=*/part-*"))
-    assert len(files) == len(FEEDS)
-    return {file.parent.name.removeprefix("feed="): json.loads(file.read_bytes()) for file in files}
+def feed_files(output: str) -> dict[str, list]:
+    return {name: read_feed(output, name) for name in FEEDS}
 
 
 def test_a_backfill_publishes_the_feeds_and_a_rerun_replaces_them(spark, tmp_path, output):
     rejects = StoredTable(spark, f"{output}/backfill_rejects")
     jobs.backfill_dashboard(spark, small_shop(tmp_path / "full", LINES), output)
-    assert feed_files(spark, output) == FEEDS
+    assert feed_files(output) == FEEDS
     assert_same_rows(rejects.read().select("line"), zip(LINES[-2:]))
     jobs.backfill_dashboard(spark, small_shop(tmp_path / "empty", []), output)
-    assert feed_files(spark, output) == EMPTY_FEEDS
+    assert feed_files(output) == EMPTY_FEEDS
     assert rejects.read().isEmpty()
 
 
@@ -58,7 +60,7 @@ def test_feeds_from_stored_counters(spark, awkward_dir, output):
     assert [row[:4] for row in rows] == sorted(
         (feed, n, *entry[:2]) for feed in expected for n, entry in enumerate(expected[feed], 1)
     )
-    files = feed_files(spark, output)
+    files = feed_files(output)
     assert files == {feed: [json.loads(r[4]) for r in rows if r[0] == feed] for feed in expected}
     assert [(point["lng"], point["lat"]) for point in files["cityloca"]] == [r[2:] for r in mapped]
 
@@ -69,6 +71,59 @@ def test_merging_the_same_events_again_changes_nothing(spark, awkward_dir, outpu
     assert_matches_sql(again, jobs.merge_stored_counters, awkward_dir)
 
 
+def test_merging_takes_each_new_file_once_also_after_a_backfill(spark, tmp_path, output):
+    def merged_amount():
+        counters = jobs.merge_stored_counters(spark, data_dir, output)
+        return rows_of(counters.where("metric = 'amount'"))[0][2:]
+
+    data_dir = small_shop(tmp_path, LINES)
+    add_file(data_dir, "stored_counters", [("amount", "", "1000", None, None)])
+    add_file(data_dir, "access_events", [event("1", 0, "/pay/7")])
+    assert merged_amount() == (1000, 100, 1100)
+    add_file(data_dir, "access_events", [event("1", 0, "/pay/7")])
+    assert merged_amount() == merged_amount() == (1000, 200, 1200)
+    jobs.backfill_dashboard(spark, data_dir, output)
+    assert merged_amount() == (1450, 200, 1650)
+
+
+@pytest.mark.parametrize("query", [restate_late_days, publish_feed_editions])
+def test_a_load_that_arrives_over_two_runs_counts_in_full(spark, tmp_path, output, query):
+    tables = awkward_tables()
+    events = tables.pop("access_events")
+    assert events[799][-1].date() == events[800][-1].date()
+    data_dir = write_tables(tmp_path, access_events=events[:800], **tables)
+    query(spark, data_dir, output)
+    add_file(data_dir, "access_events", events[800:])
+    assert_matches_sql(query(spark, data_dir, output), query, data_dir)
+    files = set(Path(output).rglob("*"))
+    assert_matches_sql(query(spark, data_dir, output), query, data_dir)
+    assert set(Path(output).rglob("*")) == files
+
+
+def test_each_edition_has_the_feeds_of_its_loads(spark, awkward_dir, tmp_path, output):
+    shop, plain = Shop(spark, awkward_dir), str(tmp_path / "plain")
+    publish_feed_editions(spark, awkward_dir, output)
+    ends = {"editions/2024-03-10.json": "2024-03-11", "feeds.json": "2025-01-01"}
+    for manifest, until in ends.items():
+        events = shop.events().where(f"received_at < '{until} 00:00:00Z'")
+        PublishedFeeds(spark, plain).publish(count_totals(events, shop.lookups()))
+        files = json.loads(Path(output, manifest).read_bytes())["feeds"]
+        edition = {name: json.loads(Path(output, files[name]).read_bytes()) for name in files}
+        assert edition == feed_files(plain)
+
+
+def test_only_text_in_a_whole_valid_answer_is_a_city(spark, tmp_path):
+    # Made-up answers that are damaged on purpose.
+    bad = [answer(city) for city in ([], False, 123, {"a": "bc"})]
+    bad += [answer("北京市") + junk for junk in (",{}] junk", ',{"address":""}]', " x", "]")]
+    docs = [(n, "192.0.2.1", body, at(0)) for n, body in enumerate([answer("深圳市"), *bad])]
+    shop = Shop(spark, write_tables(tmp_path, location_docs=docs))
+    cities = decode_locations(shop.table("location_docs")).select("city")
+    assert_same_rows(cities, [("深圳",), *[(None,)] * len(bad)])
+    known = stream_location_upserts(spark, shop.data_dir).select("city", "needs_refetch")
+    assert rows_of(known) == [("深圳", True)]
+
+
 @pytest.mark.parametrize(
     ("lookup", "table", "query"),
     [

@@ -6,7 +6,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import balanced_join, latest_per_key, stream_lookup_join, tiled_join
+from shoptrail.operators.joins import KeySet, balanced_join, latest_per_key, tiled_join
 from shoptrail.operators.text_joins import best_one_edit_away, contained_terms
 from shoptrail.session import session_settings
 from shoptrail.sources.scratch import materialize
@@ -41,12 +41,19 @@ def test_a_hot_key_is_split_where_a_plain_join_would_not_be(spark, facts, lookup
 
 
 @pytest.mark.parametrize(
-    ("limit", "strategy"), [(10**6, "BroadcastHashJoin"), (10, "SortMergeJoin")]
+    ("listed", "size", "broadcast", "rows"),
+    [(100, 10**6, False, 27), (0, 10**6, True, 27), (100, 10, False, 500)],
 )
-def test_a_stream_lookup_is_broadcast_only_if_it_is_small(facts, lookup, limit, strategy):
-    joined = stream_lookup_join(facts, lookup, "key", "left", F.col("id"), limit)
-    assert strategy in final_plan(joined)
-    assert_same_rows(joined, map(tuple, facts.join(lookup, "key", "left").collect()))
+def test_a_batchs_keys_are_broadcast_only_if_they_are_few(
+    monkeypatch, facts, lookup, listed, size, broadcast, rows
+):
+    monkeypatch.setattr("shoptrail.operators.joins.MAX_LISTED_KEYS", listed)
+    monkeypatch.setattr("shoptrail.operators.joins.MAX_BROADCAST_BYTES", size)
+    batch = facts.where("id <= 40")
+    narrowed = KeySet.of(batch, "key").narrow(lookup, "key")
+    assert ("BroadcastHashJoin" in final_plan(narrowed)) == broadcast and narrowed.count() == rows
+    expected = batch.join(lookup, "key", "left").collect()
+    assert_same_rows(batch.join(narrowed, "key", "left"), map(tuple, expected))
 
 
 def test_a_tiled_join_shares_one_keys_pairs_among_tasks(spark):
@@ -88,3 +95,11 @@ def test_best_one_edit_away(spark):
     near = {a: [(n, b) for b, n in targets if within_one_edit(a, b)] for a, _ in sources}
     expected = [(word, *max(options)) for word, options in near.items() if options]
     assert_same_rows(found.select("word", "best.weight", F.col("best.word").alias("fix")), expected)
+
+
+def test_one_edit_is_found_among_very_long_texts(spark):
+    texts = ["".join(random.Random(n).choices("ab雨", k=8_000)) for n in range(30)]
+    typos = [texts[7][:4_000] + texts[7][4_001:], texts[8][:-1] + "x", "xy" + texts[9][1:]]
+    sides = (frame(spark, "word string, n bigint", product(own, [1])) for own in (typos, texts))
+    found = best_one_edit_away(*sides, "word", "n").selectExpr("word", "best.word AS fix")
+    assert_same_rows(found, zip(typos, texts[7:9]))

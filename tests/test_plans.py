@@ -1,9 +1,13 @@
 """The properties of the physical plans that the jobs rely on at scale."""
 
-from shoptrail.plans.dashboard.totals import count_totals
+import re
+
+from shoptrail.plans.dashboard.totals import count_batch_totals, count_totals
+from shoptrail.plans.lookups.enrich import enrich
 from shoptrail.plans.sales.revenue import top_goods_per_day
 from shoptrail.plans.search.wording import normalized_keyword_counts
 from shoptrail.plans.shop import Shop
+from shoptrail.session import session_settings
 from tests.compare import final_plan
 
 
@@ -23,3 +27,21 @@ def test_filters_and_columns_reach_the_scan_and_limits_precede_the_shuffle(spark
 
 def test_each_spelling_goes_to_python_once(spark, sample_dir):
     assert final_plan(normalized_keyword_counts(spark, sample_dir)).count("ArrowEvalPython") == 1
+
+
+def test_a_batch_narrows_the_lookups_before_they_are_decoded(spark, sample_dir):
+    shop = Shop(spark, sample_dir)
+    few = final_plan(count_batch_totals(shop.events().limit(10), shop.lookups()))
+    for key in ("ip", "user_id", "goods_id"):
+        assert f"PushedFilters: [IsNotNull({key}), In({key}" in few
+    many = final_plan(count_batch_totals(shop.events(), shop.lookups()))
+    assert many.rindex("from_json") < re.search(r"BroadcastHashJoin \[ip#.*LeftSemi", many).start()
+
+
+def test_only_payments_enter_the_price_join(spark, sample_dir):
+    shop = Shop(spark, sample_dir)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(enrich(shop.events(), shop.lookups()))
+    to_join = re.search(r"cast\(goods_id#\d+ as binary\) AS _recoded_key.*?FileScan", plan, re.S)
+    only_payments = r"Filter CASE WHEN StartsWith\(\S+ /pay\) THEN isnotnull.* ELSE false"
+    assert re.search(only_payments, to_join[0])

@@ -12,7 +12,7 @@ from tests.compare import assert_matches_sql, run_sql
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, function in QUERIES.items() if plain_sql(function)]
-DASHBOARD = [name for name in WITH_SQL if re.search("^feed_|^load_|dashboard", name)]
+DASHBOARD = list(filter(re.compile("feed_|^load_|dashboard|live$|lookups|hosts").search, WITH_SQL))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
@@ -30,7 +30,8 @@ def test_awkward_rows_give_every_query_something_to_return(awkward_dir):
 
 
 def test_every_sql_file_belongs_to_a_query():
-    files = {path.stem for path in Path(shoptrail.__file__).parent.rglob("*.sql")}
+    packages = [Path(shoptrail.__file__).with_name(name) for name in ("plans", "streaming")]
+    files = {path.stem for package in packages for path in package.rglob("*.sql")}
     assert files == {*WITH_SQL, "shared_views"}
 
 

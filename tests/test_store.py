@@ -7,7 +7,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from shoptrail.sources.scratch import materialize, shared_folder, short_lived_scratch
+from shoptrail.sources.scratch import (
+    materialize,
+    materialize_outcome,
+    shared_folder,
+    short_lived_scratch,
+)
 from shoptrail.sources.store import KeyedTable, StoredTable, sum_by
 from tests.compare import assert_same_rows
 from tests.made_up import frame
@@ -30,6 +35,27 @@ def test_upserts_combine_and_each_load_counts_once(spark, output, max_pending):
     assert len(table.folders()) <= max_pending + 1
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_table(spark, output):
+    table = counters(spark, output, max_pending=2)
+    table.upsert(spark.range(50_000).selectExpr("md5(string(id)) AS key", "1L AS total"), "large")
+    [large] = table.folders()
+    for load in "abcdefg":
+        table.upsert(counts(spark, hot=1), load, note=load)
+        table.prune(keep_versions=1)
+    assert table.folders()[0] == large and len(list(Path(output).glob("commit=*"))) <= 3
+    assert_same_rows(table.read().groupBy("total").count(), [(1, 50_000), (7, 1)])
+    assert table.latest_note() == "g"
+
+
+def test_replacing_forgets_loads_but_not_a_streams_batch(spark, output):
+    table = counters(spark, output)
+    for _ in range(2):
+        table.replace(counts(spark, rebuilt=1))
+        table.upsert(counts(spark, loaded=1), "load")
+        table.upsert(counts(spark, streamed=1), "batch-0")
+    assert_same_rows(table.read(), [("rebuilt", 1), ("loaded", 1)])
+
+
 def test_a_failed_write_leaves_the_table_as_it_was_and_can_be_repeated(spark, output):
     table = counters(spark, output)
     table.upsert(counts(spark, a=1), "first")
@@ -73,6 +99,14 @@ def test_scratch_lies_in_the_shared_folder_and_can_end_with_a_block(spark):
     assert not path.parent.exists()
 
 
+def test_only_the_outcome_of_several_steps_stays(spark):
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+    outcome = materialize_outcome(spark, lambda: materialize(counts(spark, a=1)).distinct())
+    assert len(set(folder.iterdir()) - before) == 1
+    assert_same_rows(outcome, [("a", 1)])
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

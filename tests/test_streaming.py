@@ -5,14 +5,17 @@ from pathlib import Path
 
 import pytest
 
+from shoptrail.plans.dashboard.feeds import read_feed
+from shoptrail.plans.dashboard.totals import totals_table
 from shoptrail.plans.shop import Shop
 from shoptrail.sources.topics import SHOP_TOPICS, decode_records, subscribe
-from shoptrail.streaming import alerts, dashboard, event_time, locations, transport
+from shoptrail.streaming import alerts, dashboard, event_time, handover, locations, transport
 from shoptrail.streaming.followers import FOLLOWERS
 from shoptrail.streaming.hot_keywords import heavy_hitters, hot_keywords_job
 from tests import made_up
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, select
-from tests.made_up import add_file, at, event
+from tests.made_up import add_file, at, event, forget_last_batch
+from tests.pinned import small_shop
 
 QUERY_OF_TABLE = {
     "abandoned_views": event_time.stream_abandoned_views,
@@ -28,14 +31,6 @@ QUERY_OF_TABLE = {
 }
 
 
-def forget_last_batch(output: str) -> None:
-    """Leave the checkpoints as after a crash between storing a batch and noting it as done."""
-    for commits in Path(output).glob("checkpoints/*/commits"):
-        last = max(int(path.name) for path in commits.glob("[0-9]*"))
-        (commits / str(last)).unlink()
-        (commits / f".{last}.crc").unlink(missing_ok=True)
-
-
 def run_interrupted(build, source: str, data_dir: Path, output: str):
     """Let the awkward rows of a table arrive in three files, with a crash after the second."""
     tables = made_up.awkward_tables()
@@ -102,7 +97,7 @@ def test_a_straggler_unites_two_open_sessions_after_a_restart(spark, tmp_path, o
 
     def arrive(*rows):
         add_file(tmp_path, "access_events", rows)
-        job = event_time.session_spend_job(shop.stream("access_events"), shop.goods(), output)
+        job = event_time.session_spend_job(shop.stream("access_events"), shop.goods, output)
         return rows_of(job.catch_up().read("sessions"))
 
     assert arrive(event("1", 0, "/pay/7"), event("1", 2400, "/pay/7", delay=0)) == []
@@ -110,14 +105,65 @@ def test_a_straggler_unites_two_open_sessions_after_a_restart(spark, tmp_path, o
     assert emitted == [("1", at(0), at(2400), 3, 2, 200)]
 
 
-def test_input_out_of_order_is_reported(spark, tmp_path, output):
+def test_input_out_of_order_is_reported_and_kept(spark, tmp_path, output):
     def arrive(seconds):
         add_file(tmp_path, "access_events", [event("1", seconds, "/pay/7")])
-        event_time.dedupe_job(Shop(spark, str(tmp_path)).stream("access_events"), output).catch_up()
+        return event_time.dedupe_job(Shop(spark, str(tmp_path)).stream("access_events"), output)
 
-    arrive(5000)
+    arrive(5000).catch_up()
+    job = arrive(0)
     with pytest.raises(RuntimeError, match="not in order"):
-        arrive(0)
+        job.catch_up()
+    assert rows_of(job.read("behind_watermark")) == [event("1", 0, "/pay/7")]
+
+
+def test_a_finished_job_refuses_to_read_on(spark, tmp_path, output):
+    add_file(tmp_path, "access_events", [event("1", 0, "/pay/7")])
+    event_time.stream_dedupe_events(spark, str(tmp_path), output)
+    files = set(Path(output).rglob("*"))
+    add_file(tmp_path, "access_events", [event("1", 9000, "/pay/7")])
+    with pytest.raises(RuntimeError, match="finished"):
+        event_time.stream_dedupe_events(spark, str(tmp_path), output)
+    assert set(Path(output).rglob("*")) == files
+
+
+def test_an_ip_that_is_located_after_the_start_is_counted(spark, tmp_path, output):
+    rows = [event("1", 0, "/pay/7", "known later"), event("1", 1, "/", "never known")]
+    shop = Shop(spark, made_up.write_tables(tmp_path, location_docs=[], access_events=rows))
+    job = event_time.hourly_city_job(shop.stream("access_events"), shop.locations, output)
+    with job.running(processingTime="1 second") as [running, _]:
+        running.processAllAvailable()
+        add_file(tmp_path, "location_docs", [(1, "known later", made_up.answer("深圳市"), at(2))])
+        add_file(tmp_path, "access_events", [event("2", 9000, "/")])
+        running.processAllAvailable()
+    assert rows_of(job.read("city_hours")) == [(at(0), "深圳", 1, 1, 1)]
+    assert rows_of(job.read("unlocated")) == [(at(0), "never known", "1", 1, 0)]
+
+
+def test_a_handover_with_a_crash_counts_every_record_once(spark, tmp_path, output):
+    tables = made_up.awkward_tables()
+    # Times that do not rise with the offsets, and one shard with nothing to backfill.
+    records = [
+        (*row[:-1], at(0 if n < 200 and n % 3 and row[:2] != ("shop_app", 1) else 20 * 86400))
+        for n, row in enumerate(tables.pop("log_messages"))
+    ]
+    data_dir = made_up.write_tables(tmp_path, log_messages=records[:400], **tables)
+    handover.switch_backfill_to_live(spark, data_dir, output)
+    forget_last_batch(output)
+    add_file(tmp_path, "log_messages", records[400:])
+    shards = handover.switch_backfill_to_live(spark, data_dir, output)
+    assert_matches_sql(shards, handover.switch_backfill_to_live, data_dir)
+    assert_matches_sql(totals_table(spark, output).read(), dashboard.metric_sink, data_dir)
+
+
+def test_hot_searches_follow_batch_by_batch(spark, tmp_path, output):
+    shop = Shop(spark, small_shop(tmp_path, []))
+    for words in ["aabbccddeeffgghhiz", "ii", "x"]:
+        add_file(tmp_path, "access_events", [event("1", 0, f"/search?keyword={w}") for w in words])
+    dashboard.totals_job(shop.stream("access_events", 1), shop.lookups, output).catch_up()
+    listed = " ".join(hot["x"] + hot["y"] for hot in read_feed(output, "searchhot"))
+    assert listed == "i3 h2 g2 f2 e2 d2 c2"
+    assert read_feed(output, "citysort") == [{"value": "21", "content": "深圳"}]
 
 
 def test_recent_payments_and_pauses_outlast_restarts(spark, tmp_path, output):

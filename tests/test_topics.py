@@ -13,6 +13,9 @@ def test_consumer_options():
     assert options["kafka.bootstrap.servers"] == "one:9093,two:9094"
     assert options["subscribe"] == "shop_web,shop_app"
     assert options["maxOffsetsPerTrigger"] == "500"
+    for start in ("earliest", "latest", '{"shop_web": {"0": 23}}'):
+        chosen = topics.consumer_options(brokers, "shop_web", start=topics.parse_start(start))
+        assert chosen["startingOffsets"] == start
     assert topics.kafka_brokers("hdfs://cluster/topics") is None
 
 
