@@ -12,6 +12,9 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 MICROS_PER_SECOND = 1_000_000
 
+# An earlier time comes from a clock that was reset, usually to 1970.
+EARLIEST_REAL_DAY = date(2000, 1, 1)
+
 # The log's time format, yyyy-MM-dd HH:mm:ss. The calendar has no year 0.
 _LOG_TIME_SHAPE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
@@ -36,6 +39,11 @@ def utc_midnight(day: date) -> Column:
     return F.lit(f"{day.isoformat()} 00:00:00Z").cast("timestamp")
 
 
+def is_real_time(ts: ColumnOrName) -> Column:
+    """Whether a time does not come from a clock that was reset."""
+    return as_column(ts) >= utc_midnight(EARLIEST_REAL_DAY)
+
+
 def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """The seconds from one time to another, with fractions."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / MICROS_PER_SECOND

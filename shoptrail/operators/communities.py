@@ -13,29 +13,24 @@ from shoptrail.operators.joins import balanced_join
 from shoptrail.sources.scratch import materialize_measured
 
 
-def detect_communities(links: DataFrame, sweeps: int = 3, min_gain: float = 0.02) -> DataFrame:
+def detect_communities(links: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """Group the nodes of undirected links, given as three columns: two ends and a weight.
 
     Returns each `node` with its `degree`, the summed weight of its links, and a label for its
-    `community`. Labels spread only along links. Merging stops with the first level that raises the
-    modularity by less than `min_gain`.
+    `community`. Labels spread only along links. Moving and merging both go on until the modularity
+    has converged, that is, until a step raises it by less than `tolerance`.
     """
     links = links.toDF("node", "other", "weight")
     both_ways = links.union(links.select("other", "node", "weight"))
     arcs, nodes, whole, modularity = _summarize(both_ways)
     grouping = nodes
     while whole:
-        for _ in range(sweeps):
-            moving = _move_nodes(arcs, nodes, whole)
-            nodes, seen = materialize_measured(moving, moves=F.count_if("moved"))
-            if not seen["moves"]:
-                break
-        labels = nodes.select("node", "community")
+        labels = _settle(arcs, nodes, whole, tolerance).select("node", "community")
         merged = _relabel(_relabel(arcs, "node", labels), "other", labels)
         arcs, nodes, _, reached = _summarize(merged)
         if reached > modularity:
             grouping = _relabel(grouping, "community", labels)
-        if reached < modularity + min_gain:
+        if reached < modularity + tolerance:
             break
         modularity = reached
     return grouping.select("node", "degree", "community")
@@ -56,9 +51,26 @@ def _summarize(arcs: DataFrame) -> tuple[DataFrame, DataFrame, int, float]:
     return arcs, nodes, whole, weights["inside"] / max(whole, 1) - shares["by_chance"]
 
 
+def _settle(arcs: DataFrame, nodes: DataFrame, whole: int, tolerance: float) -> DataFrame:
+    """Move nodes until that stops helping. Each sweep measures the grouping that it starts from."""
+    best, best_modularity = nodes, -1.0
+    while True:
+        moved, seen = materialize_measured(
+            _move_nodes(arcs, nodes, whole), modularity=total("share"), hoped_for=total("gain")
+        )
+        if seen["modularity"] < best_modularity + tolerance:
+            return nodes if seen["modularity"] > best_modularity else best
+        if seen["hoped_for"] < tolerance:
+            return moved
+        best, best_modularity, nodes = nodes, seen["modularity"], moved.drop("share", "gain")
+
+
 def _move_nodes(arcs: DataFrame, nodes: DataFrame, whole: int) -> DataFrame:
     """Move every node to the community where it adds most modularity.
 
+    Its `share` is what it added where it was, and its `gain` what the move would bring if it alone
+    moved.
+
     Two neighbours that chose each other would swap places for ever, so a node only moves into a
     community with a greater volume, its members' summed degree, than its own.
     """
@@ -73,13 +85,17 @@ def _move_nodes(arcs: DataFrame, nodes: DataFrame, whole: int) -> DataFrame:
     volumes = nodes.groupBy("community").sum("degree").toDF("option", "volume")
     stays, degree = F.col("option") == F.col("community"), F.col("degree")
     gain = F.col("weight") - degree / whole * (F.col("volume") - F.when(stays, degree).otherwise(0))
-    size = F.struct("volume", "option")
-    chosen = F.greatest(F.max_by(size, F.struct(gain, stays, size)), F.max(F.when(stays, size)))
+    size = F.struct("volume", "option", gain.alias("gain"))
+    own = F.max(F.when(stays, size))
+    chosen = F.greatest(F.max_by(size, F.struct(gain, stays, size)), own)
     return (
         balanced_join(balanced_join(ties, volumes, "option"), nodes, "node")
-        .groupBy("node", "degree", "community")
-        .agg(chosen["option"].alias("chosen"))
-        .selectExpr("node", "degree", "chosen != community AS moved", "chosen AS community")
+        .groupBy("node", "degree")
+        .agg(
+            chosen["option"].alias("community"),
+            (own["gain"] / whole - F.pow(degree / whole, 2)).alias("share"),
+            (2 * (chosen["gain"] - own["gain"]) / whole).alias("gain"),
+        )
     )
 
 

@@ -17,11 +17,17 @@ from shoptrail.sources.scratch import materialize
 
 
 def totals_without(events: DataFrame, lookups: Lookups, actors: DataFrame) -> DataFrame:
-    """Every `total`, and what is `remaining` of it without some accounts and addresses."""
-    kept = events
-    for kind, key in (("account", "user_id"), ("address", "ip")):
+    """Every `total`, and what is `remaining` of it without some accounts and addresses.
+
+    An address takes only its guests along: whoever has signed in is judged by their own account.
+    """
+
+    def without(rows: DataFrame, kind: str, key: str) -> DataFrame:
         excluded = actors.where(F.col("kind") == kind).select(F.col("actor").alias(key))
-        kept = balanced_join(kept, excluded, key, "left_anti")
+        return balanced_join(rows, excluded, key, "left_anti")
+
+    members = without(events.where(F.col("user_id").isNotNull()), "account", "user_id")
+    kept = members.unionByName(without(events.where(F.col("user_id").isNull()), "address", "ip"))
     remaining = count_totals(kept, lookups).selectExpr("metric", "entry", "total AS remaining")
     both = count_totals(events, lookups).join(remaining, ["metric", "entry"], "left")
     return both.select("metric", "entry", "total", or_zero("remaining").alias("remaining"))

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from shoptrail.catalog import query
 from shoptrail.functions.numbers import or_zero, total
-from shoptrail.functions.times import HOUR, plus_seconds, seconds_between, utc_midnight
+from shoptrail.functions.times import (
+    HOUR,
+    is_real_time,
+    plus_seconds,
+    seconds_between,
+    utc_midnight,
+)
 from shoptrail.plans.geography.cities import count_city_hours
 from shoptrail.plans.models import CUT_OFF
 from shoptrail.plans.shop import Shop
@@ -16,8 +22,8 @@ from shoptrail.sources.scratch import materialize
 
 HOURS_PER_WEEK = 168
 
-# Older rows, such as those of clocks that were reset to 1970, play no part.
-HISTORY_HOURS = 3 * HOURS_PER_WEEK
+# A day with less than this share of the shop's usual traffic holds only stray rows of wrong clocks.
+STRAY_DAY_SHARE = 0.02
 
 # How far a city's swing is expected to differ from the whole shop's, as a standard deviation.
 SWING_PRIOR = 0.25
@@ -29,19 +35,22 @@ def forecast_cities(city_hours: DataFrame, cut_off: date) -> DataFrame:
     One city's hours are too noisy to show a weekly rhythm, so that is learned from all cities
     together. A city contributes its mean level and its swing, how strongly it follows the rhythm;
     the noisier the city, the closer its swing stays to that of the whole shop.
+
+    All history counts, except for rows that wrong clocks have put before 2000 or on a stray day.
     """
     start = utc_midnight(cut_off)
     hour, events = F.col("hour"), F.col("events").cast("double")
     hours_from_start = (seconds_between(start, "hour_start") / HOUR).cast("int")
-    counts = materialize(city_hours.select("city", hours_from_start.alias("hour"), "events"))
-    in_history = hour.between(-HISTORY_HOURS, -1)
-    shop_hours = np.zeros(HISTORY_HOURS)
-    for offset, count in counts.where(in_history).groupBy(hour).sum("events").collect():
-        shop_hours[offset] = count
+    counts = materialize(city_hours.withColumn("hour", hours_from_start))
+    real_past = counts.where((hour < 0) & is_real_time("hour_start"))
+    # One row per hour of the calendar comes to the driver.
+    shop_hours = _whole_weeks(dict(real_past.groupBy(hour).sum("events").collect()))
     rhythm, observed = _weekly_rhythm(shop_hours)
+    observed_days = np.flatnonzero(observed[::24]) - len(observed) // 24
+    in_history = F.floor(hour / 24).isin(observed_days.tolist())
     deviation = F.get(F.lit(rhythm - 1), F.pmod(hour, F.lit(HOURS_PER_WEEK)))
     hours = max(1, int(observed.sum()))
-    rhythm_energy = float(((np.resize(rhythm, HISTORY_HOURS)[observed] - 1) ** 2).sum())
+    rhythm_energy = float(((np.resize(rhythm, len(observed))[observed] - 1) ** 2).sum())
 
     level = total(events, in_history) / hours
     noise = total(events * events, in_history) / hours - level * level + 1
@@ -59,6 +68,16 @@ def forecast_cities(city_hours: DataFrame, cut_off: date) -> DataFrame:
     )
 
 
+def _whole_weeks(counts: dict[int, int]) -> np.ndarray:
+    """The counts of the hours before the cut-off, filled up to whole weeks, without stray days."""
+    hourly = np.zeros(-(min(counts, default=-1) // HOURS_PER_WEEK) * HOURS_PER_WEEK)
+    hourly[list(counts)] = list(counts.values())
+    daily = hourly.reshape(-1, 24).sum(axis=1)
+    # The size of the day that the average row lies in, which stray days hardly change.
+    usual = daily @ daily / max(daily.sum(), 1)
+    return hourly * np.repeat(daily >= STRAY_DAY_SHARE * usual, 24)
+
+
 def _weekly_rhythm(hourly: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The 168 factors of weekday times hour of day, and which hours lie in days that have data."""
     days = hourly.reshape(-1, 7, 24)

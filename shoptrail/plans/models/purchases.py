@@ -20,10 +20,9 @@ from shoptrail.plans.shop import Shop
 from shoptrail.sources.scratch import materialize_measured
 
 HORIZON_DAYS = 7
-LOOKBACK_DAYS = 28
 
-# A longer absence says no more about a user than this one.
-MAX_IDLE_DAYS = 14
+# All of a user's history counts, but its weight halves with every so many days.
+HALF_LIFE_DAYS = 28
 
 
 def predict_buyers(events: DataFrame, cut_off: date) -> DataFrame:
@@ -74,17 +73,19 @@ def _describe_users(user_days: DataFrame, shop_days: list[int], days_back: int)
     in the shorter history that the model learns from.
     """
     age, pays = F.col("days_ago") - days_back, F.col("payments") > 0
-    recent = age.between(1, LOOKBACK_DAYS)
-    weeks = max(1, sum(1 <= day - days_back <= LOOKBACK_DAYS for day in shop_days)) / 7
-    requests = total("events", recent)
+    weight = F.when(age > 0, F.pow(0.5, age / HALF_LIFE_DAYS))
+    shop_ages = [day - days_back for day in shop_days if day > days_back]
+    weeks = max(1, sum(0.5 ** (days / HALF_LIFE_DAYS) for days in shop_ages)) / 7
+    counts = ("events", "payments", "searches")
+    requests, paid, searched = (total(weight * F.col(name)) for name in counts)
     features = F.array(
-        F.log1p(F.count_if(recent) / weeks),
-        F.log1p(F.count_if(recent & pays) / weeks),
+        F.log1p(total(weight) / weeks),
+        F.log1p(total(weight, pays) / weeks),
         F.log1p(requests / weeks),
         # The shares are drawn towards those of one ordinary visit of eight requests.
-        F.ln((total("payments", recent) + 1) / (requests + 8)),
-        F.ln((total("searches", recent) + 2) / (requests + 8)),
-        F.least(F.min(F.when(age > 0, age)), F.lit(MAX_IDLE_DAYS)) / MAX_IDLE_DAYS,
+        F.ln((paid + 1) / (requests + 8)),
+        F.ln((searched + 2) / (requests + 8)),
+        F.max(weight),
     )
     described = user_days.groupBy("user_id").agg(
         F.bool_or(age > 0).alias("is_known"),

@@ -7,37 +7,35 @@ from pyspark.sql import functions as F
 
 from shoptrail.catalog import query
 from shoptrail.functions.times import utc_midnight
+from shoptrail.operators.communities import detect_communities
 from shoptrail.operators.joins import balanced_join
-from shoptrail.operators.ordered import slice_by_time, with_neighbours
-from shoptrail.operators.ranking import rank_all, top_k_per_group
+from shoptrail.operators.ordered import slice_by_range, with_row_numbers
+from shoptrail.operators.ranking import top_k_per_group
 from shoptrail.operators.reshape import having
 from shoptrail.plans.actions import goods_contacts
 from shoptrail.plans.models import CUT_OFF
 from shoptrail.plans.shop import Shop
 from shoptrail.sources.scratch import materialize
 
-# Goods are related if a user discovered them at most this many goods apart.
-CONTEXT = 3
-
-# The size of the model: how many related goods it remembers for each.
-NEIGHBOURS = 20
-
 _RANKS_PER_BLOCK = 1_000
 
 
 def recommend(events: DataFrame, goods: DataFrame, cut_off: date, k: int = 10) -> DataFrame:
     """For each user with earlier views or payments, the `k` best goods that are new to them.
 
-    This is an item-based nearest-neighbour model: each of a user's goods votes for its related
-    goods. Where that leaves a list short, the most popular goods fill it, with negative scores.
+    Users and goods are grouped into *sections* by the graph of all contacts. A user is taken to
+    choose a section as often as before, and in it goods by their popularity. So the best new goods
+    of a section are among its first few, and no user is ever scored against the whole catalogue.
+    Where their sections leave a list short, the most popular goods fill it, with negative scores.
     """
     earlier = goods_contacts(having(events, "user_id").where(F.col("ts") < utc_midnight(cut_off)))
     first_contacts = earlier.groupBy("user_id", "goods_id").agg(F.min("ts").alias("ts"))
     contacts = materialize(balanced_join(first_contacts, goods, "goods_id", "left_semi"))
-    popularity = materialize(
-        rank_all(contacts.groupBy("goods_id").count(), ["count", "goods_id"]).select(
-            "goods_id", F.col("count").alias("users"), F.col("rank").alias("place")
-        )
+    links = contacts.selectExpr("'u' || user_id", "'g' || goods_id", "1")
+    catalogue = materialize(
+        detect_communities(links)
+        .where(F.col("node").startswith("g"))
+        .selectExpr("substr(node, 2) AS goods_id", "degree AS users", "community AS section")
     )
 
     def best_new(offers: DataFrame) -> DataFrame:
@@ -45,60 +43,39 @@ def recommend(events: DataFrame, goods: DataFrame, cut_off: date, k: int = 10) -
         best = top_k_per_group(new, ["user_id"], k, ["score", "goods_id"])
         return best.select("user_id", "rank", "goods_id", "score")
 
-    votes = (
-        balanced_join(contacts, _related_goods(contacts, popularity), "goods_id")
-        .groupBy("user_id", F.col("related").alias("goods_id"))
-        .agg(F.sum("affinity").alias("score"))
-    )
-    personal = materialize(best_new(votes))
+    personal = materialize(best_new(_offers(contacts, catalogue, k)))
     served = personal.where(F.col("rank") == k).select("user_id")
-    short = contacts.groupBy("user_id").count().join(served, "user_id", "left_anti")
+    short, as_one = contacts.join(served, "user_id", "left_anti"), {"section": F.lit("")}
+    popular = _offers(short, catalogue.withColumns(as_one), k).withColumn("score", F.log("score"))
     filled = (
         personal.join(served, "user_id", "left_anti")
         .drop("rank")
-        .unionByName(_popular_offers(short, popularity, k))
+        .unionByName(popular)
         .groupBy("user_id", "goods_id")
         .agg(F.max("score").alias("score"))
     )
     return personal.join(served, "user_id", "left_semi").unionByName(best_new(filled))
 
 
-def _related_goods(contacts: DataFrame, popularity: DataFrame) -> DataFrame:
-    """The `related` goods of each goods id, with their `affinity`.
-
-    That is the related goods' share of the goods' company, raised for popular ones, since most
-    goods are seen too rarely for the share alone to be trusted.
-    """
-    offsets = {f"near_{n + CONTEXT}": n for n in range(-CONTEXT, CONTEXT + 1) if n}
-    trails = with_neighbours(
-        slice_by_time(contacts, "ts"), ["user_id"], ["ts", "goods_id"], ["goods_id"], **offsets
-    )
-    company = F.explode(F.array(*(F.col(name)["goods_id"] for name in offsets))).alias("related")
-    pairs = having(trails.select("goods_id", company), "related")
-    met = materialize(pairs.groupBy("goods_id", "related").count())
-    totals = met.groupBy("goods_id").agg(F.sum("count").alias("company"))
-    weighed = balanced_join(
-        balanced_join(met, totals, "goods_id"),
-        popularity.select(F.col("goods_id").alias("related"), "users"),
-        "related",
-    )
-    affinity = F.col("count") / F.col("company") * F.sqrt("users")
-    scored = weighed.select("goods_id", "related", affinity.alias("affinity"))
-    return top_k_per_group(scored, ["goods_id"], NEIGHBOURS, ["affinity", "related"]).drop("rank")
-
-
-def _popular_offers(users: DataFrame, popularity: DataFrame, k: int) -> DataFrame:
-    """For users with `count` known goods, the `count + k` most popular, among which `k` are new.
+def _offers(contacts: DataFrame, catalogue: DataFrame, k: int) -> DataFrame:
+    """From each section in which a user knows n goods, its first n + `k`, with their chance.
 
     The places are dealt out in blocks, so that a crawler's share is spread over many tasks.
     """
+    order = [F.desc("users"), F.desc("goods_id")]
+    sliced = slice_by_range(catalogue, ["section", *order])
+    sizes = sliced.groupBy("section").agg(F.sum("users").alias("contacts"))
+    shelves = balanced_join(with_row_numbers(sliced, ["section"], order, "place"), sizes, "section")
+
+    known = balanced_join(contacts, sliced, "goods_id").groupBy("user_id", "section").count()
+    activity = contacts.groupBy("user_id").agg(F.count("*").alias("activity"))
     last = F.col("count") + k
     blocks = F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_BLOCK)))
     places = F.explode(F.sequence("first", F.least(F.col("first") + _RANKS_PER_BLOCK - 1, last)))
-    wanted = users.withColumn("first", blocks).hint("rebalance").withColumn("place", places)
-    return balanced_join(wanted, popularity, "place").select(
-        "user_id", "goods_id", (-1 / F.col("users")).alias("score")
-    )
+    wanted = balanced_join(known, activity, "user_id").withColumn("first", blocks).hint("rebalance")
+    chance = F.col("count") / F.col("activity") * F.col("users") / F.col("contacts")
+    offers = balanced_join(wanted.withColumn("place", places), shelves, ["section", "place"])
+    return offers.select("user_id", "goods_id", chance.alias("score"))
 
 
 @query

@@ -1,7 +1,5 @@
 """Clustering users by how they divide their activity."""
 
-from itertools import count
-
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +13,7 @@ from shoptrail.sources.scratch import materialize, materialize_counted
 
 # K-means finds a local optimum only, so the best of several starts is kept.
 STARTS = 2
+MAX_STARTS = 10
 
 
 def cluster_users(events: DataFrame, segments: int = 4, min_actions: int = 10) -> DataFrame:
@@ -40,9 +39,9 @@ def cluster_users(events: DataFrame, segments: int = 4, min_actions: int = 10) -
 
 
 def _fit(patterns: DataFrame, k: int) -> KMeansModel:
-    """The best of `STARTS` fits that use all `k` clusters."""
+    """The best of up to `STARTS` fits that use all `k` clusters."""
     models = []
-    for seed in count():
+    for seed in range(MAX_STARTS):
         estimator = KMeans(
             k=k, seed=seed, weightCol="count", predictionCol="segment", maxIter=100, tol=5e-4
         )
@@ -50,7 +49,10 @@ def _fit(patterns: DataFrame, k: int) -> KMeansModel:
         if sum(size > 0 for size in model.summary.clusterSizes) == k:
             models.append(model)
         if len(models) == STARTS:
-            return min(models, key=lambda fitted: fitted.summary.trainingCost)
+            break
+    if not models:
+        raise RuntimeError(f"none of {MAX_STARTS} fits used all {k} segments; ask for fewer")
+    return min(models, key=lambda fitted: fitted.summary.trainingCost)
 
 
 @query

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -10,10 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import utc_midnight
-from shoptrail.plans.dashboard.corrections import estimated_sex_split, totals_without
+from shoptrail.plans.dashboard.corrections import (
+    dashboard_without_robots,
+    estimated_sex_split,
+    totals_without,
+)
+from shoptrail.plans.dashboard.totals import count_totals
 from shoptrail.plans.geography.cities import count_city_hours
 from shoptrail.plans.lookups.current import current_prices
-from shoptrail.plans.models import CUT_OFF
+from shoptrail.plans.models import CUT_OFF, segments
 from shoptrail.plans.models.automation import score_actors
 from shoptrail.plans.models.forecast import forecast_cities
 from shoptrail.plans.models.purchases import fit_price_effect, fit_price_sensitivity, predict_buyers
@@ -23,7 +28,7 @@ from shoptrail.plans.models.topics import find_topics
 from shoptrail.plans.models.user_sex import guess_sex
 from shoptrail.plans.shop import Shop
 from tests.compare import assert_same_rows, rows_of, select
-from tests.made_up import IPS, at, event, frame
+from tests.made_up import IPS, answer, at, event, frame, write_tables
 
 
 @pytest.fixture
@@ -81,6 +86,14 @@ def test_buyers_get_a_chance_even_without_history_to_learn_from(spark):
     assert_same_rows(predicted, [("1", 1, False, 0.5), ("2", 0, False, 0.5)])
 
 
+def test_the_oldest_of_ten_weeks_affects_a_buyers_chance(spark, shop):
+    rows = [event(user, 0, "/store/1") for user in ("old", "new")]
+    rows += [event("old", -86_400 * day, "/pay/7") for day in range(48, 55)]
+    events = shop.events().unionByName(frame(spark, "access_events", rows))
+    chances = dict(rows_of(predict_buyers(events, CUT_OFF).select("user_id", "pay_chance")))
+    assert chances["old"] > 1.2 * chances["new"]
+
+
 def test_price_fit_maximises_the_likelihood(spark, sample_dir):
     sql = """SELECT ln(price), bool_or(paid_id IS NOT NULL)
              FROM requests JOIN goods ON goods_id = coalesce(viewed_id, paid_id)
@@ -161,6 +174,22 @@ def test_each_of_a_few_patterns_gets_its_own_segment(spark, patterns):
     assert sorted(segment for _, segment in set(rows_of(found))) == list(range(patterns))
 
 
+def test_clustering_gives_up_with_a_clear_error(monkeypatch, shop):
+    monkeypatch.setattr(segments, "MAX_STARTS", 0)
+    with pytest.raises(RuntimeError, match="ask for fewer"):
+        cluster_users(shop.events())
+
+
+def test_the_oldest_of_ten_weeks_affects_the_forecast_but_wrong_clocks_do_not(spark):
+    hours = [datetime(2024, 3, 25) - timedelta(hours=n) for n in range(1, 1681)]
+    rows = [("steady", hour, 20) for hour in hours] + [("early", hour, 10) for hour in hours[-168:]]
+    rows += [("reset", datetime(1970, 1, 1), 9_000), ("steady", datetime(2019, 5, 5), 1)]
+    city_hours = frame(spark, "city string, hour_start timestamp, events bigint", rows)
+    forecast = forecast_cities(city_hours, CUT_OFF)
+    expected = [("steady", 20.0), ("early", 1.0), ("reset", 0.0)]
+    assert_same_rows(forecast.select("city", "forecast"), expected * 168)
+
+
 def test_forecast_beats_last_week_and_the_mean_without_looking_ahead(shop, sample_dir):
     sql = f"""SELECT city, floor(epoch(ts - TIMESTAMP '{CUT_OFF}') / 3600)::INT, count(*)
               FROM requests JOIN locations USING (ip)
@@ -215,12 +244,31 @@ def test_excluded_actors_leave_the_totals(spark, awkward_dir):
     actors = frame(spark, "kind string, actor string", [("account", "1"), ("address", IPS[0])])
     sql = f"""SELECT keyword, count(*),
                      count(*) FILTER (user_id IS DISTINCT FROM '1'
-                                      AND ip IS DISTINCT FROM '{IPS[0]}')
+                                      AND (user_id NOTNULL OR ip IS DISTINCT FROM '{IPS[0]}'))
               FROM requests WHERE keyword IS NOT NULL GROUP BY keyword"""
     totals = totals_without(shop.events(), shop.lookups(), actors)
     assert_same_rows(totals.where("metric = 'keyword'").drop("metric"), select(sql, awkward_dir))
 
 
+def test_a_user_who_signs_in_on_a_robots_address_stays_counted(spark, shop, tmp_path):
+    ip, urls = "203.0.113.1", [f"/item/{n}.html" for n in range(299)] + ["/search?keyword=bot"]
+    planted = [event(who, n / 3, url, ip) for who in ("robot", None) for n, url in enumerate(urls)]
+    planted.append(event("human", 500, "/search?keyword=human", ip))
+    names = ("access_events", "goods_prices", "user_profiles", "location_docs")
+    tables = {name: rows_of(shop.table(name)) for name in names}
+    tables["access_events"] += planted
+    tables["location_docs"].append((-1, ip, answer("Atlantis市"), at(0)))
+    own = Shop(spark, write_tables(tmp_path, **tables))
+
+    rows = rows_of(dashboard_without_robots(spark, own.data_dir))
+    everything = count_totals(own.events(), own.lookups()).select("metric", "entry", "total")
+    assert_same_rows(everything, [row[:3] for row in rows])
+    assert ("city", "Atlantis", 601, 1) in rows
+    assert ("keyword", "bot", 2, 0) in rows and ("keyword", "human", 1, 1) in rows
+    broad = [(total, left) for metric, _, total, left in rows if metric in ("sex", "amount")]
+    assert all(0.8 * total < left <= total for total, left in broad)
+
+
 def test_the_completed_sex_split_covers_every_user(spark, awkward_dir):
     rows = rows_of(estimated_sex_split(spark, awkward_dir))
     sql = """SELECT sex, count(*) FROM requests LEFT JOIN users USING (user_id)
