@@ -1,6 +1,6 @@
 """Checks on the way from the web hosts to the dashboard: what is lost, rejected or late."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.catalog import query
@@ -8,17 +8,19 @@ from shoptrail.functions.numbers import total
 from shoptrail.functions.times import (
     HOUR,
     MINUTE,
+    is_real_time,
     period_start,
     plus_seconds,
     seconds_between,
     utc_day,
 )
 from shoptrail.functions.urls import paid_goods_id
+from shoptrail.operators.joins import balanced_join
 from shoptrail.operators.ordered import SLICE, slice_by_time, with_neighbours, with_running_sums
-from shoptrail.operators.reshape import having
+from shoptrail.operators.reshape import having, stack_columns, stack_tables
 from shoptrail.plans.actions import ALLOWED_DELAY
-from shoptrail.plans.logs.parsing import is_valid_line, line_field
-from shoptrail.plans.lookups.current import Lookups, with_city, with_price, with_sex
+from shoptrail.plans.logs.parsing import is_valid_line, line_field, parse_lines
+from shoptrail.plans.lookups.current import Lookups
 from shoptrail.plans.shop import Shop
 from shoptrail.sources.scratch import materialize_measured
 
@@ -31,25 +33,42 @@ DELAY_ACCURACY = 2_000
 
 def account_for_lines(lines: DataFrame, lookups: Lookups) -> DataFrame:
     """For each log file, count its rejected lines and the valid ones that each lookup misses."""
-    valid = F.col("is_valid")
-    keyed = lines.withColumn("is_valid", is_valid_line()).select(
-        "web_host",
-        "log_file",
-        valid,
-        F.when(valid, line_field("user_id")).alias("user_id"),
-        F.when(valid, line_field("ip")).alias("ip"),
-        paid_goods_id(line_field("action_url")).alias("goods_id"),
+    keys = stack_columns(
+        "lookup",
+        "key",
+        city=line_field("ip"),
+        sex=line_field("user_id"),
+        price=paid_goods_id(line_field("action_url")),
+        none=F.when(~is_valid_line(), ""),
+    )
+    # Lines are counted per file and key first, so a hot key meets its lookup once per file.
+    counts = (
+        lines.select("web_host", "log_file", is_valid_line().alias("is_valid"), keys)
+        .where(F.col("key").isNotNull() & (F.col("is_valid") | (F.col("lookup") == "none")))
+        .groupBy("web_host", "log_file", "lookup", "key")
+        .count()
     )
-    joined = with_city(with_sex(with_price(keyed, lookups.goods), lookups.users), lookups.locations)
-    return joined.groupBy("web_host", "log_file").agg(
-        F.count_if(valid).alias("valid"),
-        F.count_if(~valid).alias("rejected"),
-        F.count("city").alias("with_city"),
-        (F.count_if(valid) - F.count("city")).alias("without_city"),
-        F.count("sex").alias("with_sex"),
-        (F.count_if(valid) - F.count("sex")).alias("without_sex"),
-        F.count("goods_id").alias("payments"),
-        (F.count("goods_id") - F.count("price")).alias("unpriced"),
+    known = stack_tables(
+        "lookup",
+        city=having(lookups.locations, "city").selectExpr("ip AS key"),
+        sex=having(lookups.users, "sex_bucket").selectExpr("user_id AS key"),
+        price=lookups.goods.selectExpr("goods_id AS key"),
+    ).withColumn("is_known", F.lit(True))
+
+    def counted(lookup: str, *outcomes: bool) -> Column:
+        outcome = F.col("is_known").isNotNull().isin(*outcomes)
+        return total("count", (F.col("lookup") == lookup) & outcome)
+
+    files = balanced_join(counts, known, ["key", "lookup"], "left").groupBy("web_host", "log_file")
+    return files.agg(
+        counted("city", True, False).alias("valid"),
+        counted("none", False).alias("rejected"),
+        counted("city", True).alias("with_city"),
+        counted("city", False).alias("without_city"),
+        counted("sex", True).alias("with_sex"),
+        counted("sex", False).alias("without_sex"),
+        counted("price", True, False).alias("payments"),
+        counted("price", False).alias("unpriced"),
     )
 
 
@@ -72,22 +91,23 @@ def find_offset_gaps(records: DataFrame, offsets_per_slice: int = OFFSETS_PER_SL
     )
 
 
-def find_silences(events: DataFrame, min_expected: float = 50) -> DataFrame:
-    """The runs of minutes between two lines of a host in which only the other hosts logged.
+def find_outages(events: DataFrame, min_expected: float = 30) -> DataFrame:
+    """The runs of minutes in which a host logged nothing, although `min_expected` lines were due.
 
-    Their lines and the host's usual ratio to them give the `expected_lines`, so a quiet night
-    weighs little. A silence `is_outage` if at least `min_expected` lines were due.
+    The other hosts' lines and the host's usual ratio to them give the `expected_lines`, so neither
+    a quiet night nor a closed shop is an outage. `silent_until` is null if the host never came
+    back. The time before a host's first line does not count, and neither do times of a reset clock.
     """
     minute, lines = period_start("ts", MINUTE).alias("minute"), F.col("count")
     counts, seen = materialize_measured(
-        having(events, "ts").groupBy("web_host", minute).count(), whole=total(lines)
+        events.where(is_real_time("ts")).groupBy("web_host", minute).count(), whole=total(lines)
     )
     running = with_running_sums(slice_by_time(counts, "minute", HOUR), [], ["minute"], until=lines)
     in_minute = F.sum(lines).over(Window.partitionBy(SLICE, "minute"))
     # A host has at most one row per minute.
     host = Window.partitionBy("web_host")
     in_order, own = host.orderBy("minute"), F.sum(lines).over(host)
-    other_lines = F.lead("before").over(in_order) - F.col("until")
+    other_lines = F.lead("before", default=seen["whole"]).over(in_order) - F.col("until")
     silences = running.withColumn("before", F.col("until") - in_minute).select(
         "web_host",
         plus_seconds("minute", MINUTE).alias("silent_from"),
@@ -95,8 +115,7 @@ def find_silences(events: DataFrame, min_expected: float = 50) -> DataFrame:
         other_lines.alias("other_lines"),
         (other_lines * F.try_divide(own, seen["whole"] - own)).alias("expected_lines"),
     )
-    is_outage = F.col("expected_lines") >= min_expected
-    return silences.where(F.col("other_lines") > 0).withColumn("is_outage", is_outage)
+    return silences.where(F.col("expected_lines") >= min_expected)
 
 
 def estimate_delays(events: DataFrame) -> DataFrame:
@@ -129,8 +148,8 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def silent_log_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the times when a web host's log fell silent while the others stayed busy."""
-    return find_silences(Shop(spark, data_dir).log_events())
+    """Find the outages in which a host of the fleet fell silent while the others stayed busy."""
+    return find_outages(parse_lines(Shop(spark, data_dir).table("fleet_log")))
 
 
 @query

@@ -7,15 +7,17 @@ from shoptrail.catalog import query
 from shoptrail.operators.joins import balanced_join
 from shoptrail.operators.ranking import top_k_per_group
 from shoptrail.operators.reshape import stack_tables
-from shoptrail.plans.logs.parsing import SEPARATOR
+from shoptrail.plans.logs.parsing import SEPARATOR, is_valid_line
 from shoptrail.plans.shop import Shop
+from shoptrail.sources.scratch import materialize
 
 _IP = r"[0-9a-f.:]+"
 _TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 _URL = r"/[^\t]*"
 
 _INTACT = rf"^([0-9]*)\t({_IP})\t{_TIME}\t{_URL}\z"
-_MISALIGNED = rf"^[ \t]*([0-9]*)[ \t]+({_IP})[ \t]+({_TIME})[ \t]+({_URL})\z"
+_ALIGNED = rf"^[^\t]*\t{_IP}\t{_TIME}\t{_URL}\z"
+_MISALIGNED = rf"^\t*([^\t]*(?=\t)|[0-9]*)[ \t]+({_IP})[ \t]+({_TIME})[ \t]+({_URL})\z"
 _GLUED = rf"^([0-9]*\t{_IP}\t{_TIME}\t{_URL})(\t({_IP})\t{_TIME}\t{_URL})\z"
 
 
@@ -23,14 +25,24 @@ def repair_lines(lines: DataFrame) -> DataFrame:
     """The well-formed lines that damaged ones stand for: `line_id`, `part`, `line` and `damage`.
 
     A `misaligned` line has spaces for tabs or stray separators. A `glued` line is two lines that
-    lost the break between them. The result can be shipped like any other log.
+    lost the break between them. Many damaged lines still pass as one request, and the part that
+    stands for it has `replaces_counted`. Ship only the other parts, or backfill from `mended_log`.
     """
     fields = (_group(_MISALIGNED, number) for number in (1, 2, 3, 4))
-    realigned = lines.where(_matches(_MISALIGNED) & ~_matches(_INTACT)).select(
-        "line_id", F.lit(1).alias("part"), F.concat_ws(SEPARATOR, *fields).alias("line")
+    realigned = lines.where(_matches(_MISALIGNED) & ~_matches(_ALIGNED)).select(
+        "line_id",
+        F.lit(1).alias("part"),
+        F.concat_ws(SEPARATOR, *fields).alias("line"),
+        is_valid_line().alias("replaces_counted"),
     )
     repaired = stack_tables("damage", misaligned=realigned, glued=_split_glued(lines))
-    return repaired.select("line_id", "part", "line", "damage")
+    return repaired.select("line_id", "part", "line", "damage", "replaces_counted")
+
+
+def mended_log(lines: DataFrame) -> DataFrame:
+    """The whole log's `line_id` and `line`, with each damaged line replaced by its repair."""
+    repaired = materialize(repair_lines(lines).select("line_id", "line"))
+    return lines.join(repaired, "line_id", "left_anti").select(repaired.columns).union(repaired)
 
 
 def _split_glued(lines: DataFrame) -> DataFrame:
@@ -57,7 +69,7 @@ def _split_glued(lines: DataFrame) -> DataFrame:
     first = F.left("head", F.length("head") - F.col("taken"))
     parts = F.posexplode(F.array(first, F.concat("user_id", "tail"))).alias("part", "line")
     split = top_k_per_group(known, ["line_id"], 1, ["count", "taken"]).select("line_id", parts)
-    return split.withColumn("part", F.col("part") + 1)
+    return split.withColumns({"part": F.col("part") + 1, "replaces_counted": F.col("part") == 0})
 
 
 def _matches(pattern: str) -> Column:

@@ -1,6 +1,7 @@
 """Damaged log lines, made up here from intact ones, are restored exactly."""
 
-from shoptrail.plans.logs.repair import repair_lines
+from shoptrail.plans.logs.parsing import parse_lines
+from shoptrail.plans.logs.repair import mended_log, repair_lines
 from tests.compare import assert_same_rows
 from tests.made_up import frame
 
@@ -9,6 +10,7 @@ SEARCH = "11\t192.0.2.2\t2024-03-10 10:00:01\t/search?keyword=big 雨伞"
 GUEST = "\t::1\t2024-03-10 10:00:02\t/item/7.html"
 STRANGER = "5\t192.0.2.9\t2024-03-10 10:00:03\t/store/1"
 RARE_USER = "1\t192.0.2.2\t2024-03-10 10:00:04\t/store/1"
+PADDED_USER = PAYMENT.replace("11", "11 ")
 
 REPAIRS = {
     SEARCH.replace("\t", " "): [SEARCH],
@@ -18,6 +20,8 @@ REPAIRS = {
     PAYMENT + SEARCH: [PAYMENT, SEARCH],
     SEARCH + GUEST: [SEARCH, GUEST],
     PAYMENT + STRANGER: [],
+    PADDED_USER: [],
+    f"\t{PADDED_USER}": [PADDED_USER],
     f"{PAYMENT}\tShopApp/7.2": [],
     PAYMENT[:20]: [],
     "": [],
@@ -32,4 +36,14 @@ def test_damaged_lines_are_restored_and_others_left_alone(spark):
         for line_id, parts in enumerate(REPAIRS.values())
         for part, line in enumerate(parts, 1)
     ]
-    assert_same_rows(repaired, expected)
+    assert_same_rows(repaired.drop("replaces_counted"), expected)
+
+
+def test_each_request_counts_once_after_repair(spark):
+    sent = [PAYMENT, SEARCH, SEARCH, GUEST, RARE_USER, PADDED_USER]
+    logged = [PAYMENT + SEARCH, SEARCH, f"\t{GUEST}", RARE_USER.replace("\t", " "), PADDED_USER]
+    lines = frame(spark, "line_id bigint, line string", enumerate(logged))
+    assert_same_rows(mended_log(lines).select("line"), zip(sent))
+    to_ship = repair_lines(lines).where("NOT replaces_counted").select("line")
+    assert_same_rows(to_ship, [(SEARCH,), (RARE_USER,)])
+    assert parse_lines(lines.select("line").union(to_ship)).count() == len(sent)
