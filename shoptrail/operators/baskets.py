@@ -58,6 +58,8 @@ def frequent_sets(
             grown = _grow_sparing_large(members, min_baskets - 1, pairing_limit)
         else:
             grown = _grow(members, members)
+        if size < max_size:
+            grown = materialize(grown)
         counts = grown.groupBy("item", "prefix").agg(F.count("*").alias("baskets"))
         levels.append(materialize(counts.where(F.col("baskets") >= min_baskets)))
         if size < max_size:
@@ -86,24 +88,52 @@ def _keep_best(pairs: DataFrame, k: int, min_shared: int) -> DataFrame:
 
 
 def _search_large_baskets(large: DataFrame, pairs: DataFrame, k: int, min_shared: int) -> DataFrame:
-    """Complete the `pairs` of the small baskets with Fagin's threshold algorithm.
+    """Complete the `pairs` of the small baskets, and add the partners of the large ones alone.
+
+    Items that lie in the same large baskets are *twins* and have the same partners there. So only
+    the greatest of them has to search, and only the first `k + 1` can ever be found.
+    """
+    digests = (F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2))
+    items = materialize(
+        large.groupBy("item").agg(
+            fingerprint("basket").alias("print"), F.concat_ws(" ", *digests).alias("twins")
+        )
+    )
+    prints = items.select("item", "print")
+    printed = balanced_join(pairs, prints, "item")
+    printed = balanced_join(printed, prints.toDF("partner", "partner_print"), "partner")
+    completed = pairs.union(_count_shared(printed.where(_most_possible() > 0), large))
+    completed = completed.groupBy("item", "partner").agg(F.sum("shared").alias("shared"))
+
+    frequent = items.where(F.col("print.size") >= min_shared)
+    front = materialize(top_k_per_group(frequent, ["twins"], k + 1, ["item"]))
+    leaders = front.where(F.col("rank") == 1)
+    found = _threshold_search(large, leaders.select(prints.columns), front, k, min_shared)
+    named = found.join(leaders.select("item", "twins"), "item")
+    offers = named.select("twins", "partner", "shared")
+    offers = offers.union(leaders.select("twins", "item", "print.size"))
+    inherited = balanced_join(items, offers, "twins").where(F.col("item") != F.col("partner"))
+    both = completed.union(inherited.select(completed.columns)).groupBy("item", "partner")
+    return _keep_best(both.agg(F.max("shared").alias("shared")), k, min_shared)
+
+
+def _most_possible() -> Column:
+    return most_shared(F.col("print"), F.col("partner_print"))
+
+
+def _threshold_search(
+    large: DataFrame, readers: DataFrame, candidates: DataFrame, k: int, min_shared: int
+) -> DataFrame:
+    """The best partners of some items in the large baskets, by Fagin's threshold algorithm.
 
     Every item reads its large baskets from the greatest name down, in growing stretches, until no
     partner that it has not met can beat its `bar`, its `k`-th partner so far. Of those that it
     meets, only the few whose fingerprints allow them to beat the bar are shuffled and counted.
     """
-    prints = materialize(large.groupBy("item").agg(fingerprint("basket").alias("print")))
-    partner_prints = prints.toDF("partner", "partner_print")
-    possible = most_shared(F.col("print"), F.col("partner_print"))
-
-    printed = balanced_join(balanced_join(pairs, prints, "item"), partner_prints, "partner")
-    completed = pairs.union(_count_shared(printed.where(possible > 0), large))
-    completed = completed.groupBy("item", "partner").agg(F.sum("shared").alias("shared"))
-    best = materialize(_keep_best(completed, k, min_shared))
-
-    partners = balanced_join(large.toDF("basket", "partner"), partner_prints, "partner")
-    listed = _with_depth(partners.where(F.col("partner_print.size") >= min_shared))
-    readers, read = prints.where(F.col("print.size") >= min_shared), 0
+    partner_prints = candidates.selectExpr("item AS partner", "print AS partner_print")
+    listed = _with_depth(balanced_join(large.toDF("basket", "partner"), partner_prints, "partner"))
+    best = large.limit(0).selectExpr("item", "item AS partner", "0L AS shared", "0 AS rank")
+    read = 0
     while True:
         due_next = listed.where(F.col("depth") == read + 1)
         ceilings = _ceilings(balanced_join(large, readers, "item"), due_next)
@@ -115,7 +145,7 @@ def _search_large_baskets(large: DataFrame, pairs: DataFrame, k: int, min_shared
         until = STRETCH_GROWTH * max(read, k)
         stretch = listed.where(F.col("depth").between(read + 1, until))
         met = _meet(balanced_join(large, readers, "item"), stretch)
-        counted = _count_shared(met.where(_beats_bar(possible, min_shared)), large)
+        counted = _count_shared(met.where(_beats_bar(_most_possible(), min_shared)), large)
         found = best.drop("rank").union(counted)
         found = found.groupBy("item", "partner").agg(F.max("shared").alias("shared"))
         best, read = materialize(_keep_best(found, k, min_shared)), until
