@@ -27,7 +27,6 @@ from shoptrail.plans.shop import Shop
 from shoptrail.sources.filesystem import FileSystem
 from shoptrail.sources.scratch import materialize, output_folder
 from shoptrail.sources.store import StoredTable
-from shoptrail.sources.tables import new_files
 
 
 class FeedEditions:
@@ -44,8 +43,7 @@ class FeedEditions:
 
     def count(self, events: DataFrame, lookups: Lookups) -> None:
         """Add the totals of those files of a table of events that have not been counted yet."""
-        notes = map(self.loads.note, self.loads.history())
-        unseen, files = new_files(events, dict(item for n in notes for item in n["files"].items()))
+        unseen, files = self.loads.new_files(events)
         if files or not self.loads.exists():
             dated = unseen.withColumn("load_day", utc_day("received_at"))
             days = dated.agg(F.collect_set(F.col("load_day").cast("string"))).first()[0]

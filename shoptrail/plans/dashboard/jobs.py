@@ -12,7 +12,6 @@ from shoptrail.plans.lookups.current import SERVICE, Lookups
 from shoptrail.plans.shop import Shop
 from shoptrail.sources.scratch import output_folder
 from shoptrail.sources.store import StoredTable
-from shoptrail.sources.tables import new_files
 from shoptrail.sources.topics import Positions
 
 
@@ -42,10 +41,9 @@ def add_to_counters(
     """
     spark = events.sparkSession
     merged, totals = StoredTable(spark, f"{output}/merged_events"), totals_table(spark, output)
-    known = dict(file for commit in merged.history() for file in merged.note(commit).items())
-    unseen, files = new_files(events, known)
+    unseen, files = merged.new_files(events)
     if files or not merged.exists():
-        merged.append(count_totals(unseen, lookups), note=files)
+        merged.append(count_totals(unseen, lookups), note={"files": files})
 
     totals.upsert(parse_counters(counters), "opening")
     for commit in merged.history():

@@ -133,6 +133,17 @@ class StoredTable:
             rows = rows.join(stored, key, "left_anti").select(rows.columns)
         self.append(rows)
 
+    def new_files(self, rows: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+        """The rows of those input files that no commit has noted as `files`, and their sizes."""
+        notes = map(self.note, self.history())
+        known = {name: size for note in notes for name, size in note["files"].items()}
+        path = F.col("_metadata.file_path")
+        sizes = dict(rows.select(path, "_metadata.file_size").distinct().collect())
+        if changed := [name for name, size in sizes.items() if known.get(name, size) != size]:
+            raise ValueError(f"{changed[0]} has changed since it was read; new rows need new files")
+        new = {name: size for name, size in sizes.items() if name not in known}
+        return rows.where(path.isin(list(new))), new
+
     def prune(self, keep_versions: int = 10) -> None:
         """Remove outdated commits that this object wrote, sparing the last versions for readers.
 

@@ -1,9 +1,6 @@
 """The shop's input tables and their declared schemas."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from shoptrail.sources.filesystem import FileSystem
@@ -41,16 +38,6 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def new_files(rows: DataFrame, known: Mapping[str, int]) -> tuple[DataFrame, dict[str, int]]:
-    """The rows of a table's files that are not yet `known`, and those files with their sizes."""
-    path = F.col("_metadata.file_path")
-    sizes = dict(rows.select(path, "_metadata.file_size").distinct().collect())
-    if changed := [name for name, size in sizes.items() if known.get(name, size) != size]:
-        raise ValueError(f"{changed[0]} has changed since it was counted; new rows need new files")
-    new = {name: size for name, size in sizes.items() if name not in known}
-    return rows.where(path.isin(list(new))), new
-
-
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that takes every new file. Spark would skip one a week older than the newest."""
     reader = spark.readStream.option("maxFileAge", "1000000d")
