@@ -12,9 +12,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.numbers import or_zero
 from shoptrail.operators.joins import balanced_join, tiled_join
 from shoptrail.operators.ordered import slice_by_range, with_running_sums
-from shoptrail.operators.ranking import top_k_per_group
+from shoptrail.operators.ranking import top_k, top_k_per_group
+from shoptrail.operators.reshape import having
 from shoptrail.operators.similarity import fingerprint, most_shared
 from shoptrail.sources.scratch import materialize, materialize_counted, materialize_measured
 
@@ -23,6 +25,9 @@ PAIRING_LIMIT = 200
 # Each look into the large baskets goes this many times deeper than the one before.
 STRETCH_GROWTH = 8
 
+# This many of the largest baskets get a bit each, so that sharing them is counted without a join.
+GIANTS = 64
+
 
 def best_partners(
     contents: DataFrame, k: int, min_shared: int, pairing_limit: int = PAIRING_LIMIT
@@ -38,7 +43,7 @@ def best_partners(
     )
     if not has_large:
         return _keep_best(pairs, k, min_shared)
-    large = sized.where(F.col("size") > pairing_limit).select("basket", "item")
+    large = sized.where(F.col("size") > pairing_limit)
     return _search_large_baskets(large, materialize(pairs), k, min_shared)
 
 
@@ -93,22 +98,28 @@ def _search_large_baskets(large: DataFrame, pairs: DataFrame, k: int, min_shared
     Items that lie in the same large baskets are *twins* and have the same partners there. So only
     the greatest of them has to search, and only the first `k + 1` can ever be found.
     """
+    largest = top_k(large.select("basket", "size").distinct(), GIANTS, ["size", "basket"])
+    bits = F.broadcast(largest.selectExpr("basket", "shiftleft(1L, rank) AS bit"))
+    marked = materialize(large.select("basket", "item").join(bits, "basket", "left"))
+    large, lesser = marked.drop("bit"), materialize(marked.where(F.isnull("bit")).drop("bit"))
     digests = (F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2))
-    items = materialize(
-        large.groupBy("item").agg(
-            fingerprint("basket").alias("print"), F.concat_ws(" ", *digests).alias("twins")
-        )
+    described = F.struct(
+        F.count("*").alias("size"),
+        or_zero(F.bit_or("bit")).alias("giants"),
+        fingerprint(F.when(F.isnull("bit"), F.col("basket"))).alias("lesser"),
     )
+    twins = F.concat_ws(" ", *digests).alias("twins")
+    items = materialize(marked.groupBy("item").agg(described.alias("print"), twins))
     prints = items.select("item", "print")
     printed = balanced_join(pairs, prints, "item")
     printed = balanced_join(printed, prints.toDF("partner", "partner_print"), "partner")
-    completed = pairs.union(_count_shared(printed.where(_most_possible() > 0), large))
+    completed = pairs.union(_count_shared(printed.where(_most_possible() > 0), lesser))
     completed = completed.groupBy("item", "partner").agg(F.sum("shared").alias("shared"))
 
     frequent = items.where(F.col("print.size") >= min_shared)
     front = materialize(top_k_per_group(frequent, ["twins"], k + 1, ["item"]))
     leaders = front.where(F.col("rank") == 1)
-    found = _threshold_search(large, leaders.select(prints.columns), front, k, min_shared)
+    found = _threshold_search(large, lesser, front, k, min_shared)
     named = found.join(leaders.select("item", "twins"), "item")
     offers = named.select("twins", "partner", "shared")
     offers = offers.union(leaders.select("twins", "item", "print.size"))
@@ -117,23 +128,31 @@ def _search_large_baskets(large: DataFrame, pairs: DataFrame, k: int, min_shared
     return _keep_best(both.agg(F.max("shared").alias("shared")), k, min_shared)
 
 
+def _shared_giants() -> Column:
+    return F.bit_count(F.col("print.giants").bitwiseAND(F.col("partner_print.giants")))
+
+
+def _most_lesser() -> Column:
+    return most_shared(F.col("print.lesser"), F.col("partner_print.lesser"))
+
+
 def _most_possible() -> Column:
-    return most_shared(F.col("print"), F.col("partner_print"))
+    return _shared_giants() + _most_lesser()
 
 
 def _threshold_search(
-    large: DataFrame, readers: DataFrame, candidates: DataFrame, k: int, min_shared: int
+    large: DataFrame, lesser: DataFrame, front: DataFrame, k: int, min_shared: int
 ) -> DataFrame:
-    """The best partners of some items in the large baskets, by Fagin's threshold algorithm.
+    """The first twins' best partners in the large baskets, by Fagin's threshold algorithm.
 
     Every item reads its large baskets from the greatest name down, in growing stretches, until no
     partner that it has not met can beat its `bar`, its `k`-th partner so far. Of those that it
     meets, only the few whose fingerprints allow them to beat the bar are shuffled and counted.
     """
-    partner_prints = candidates.selectExpr("item AS partner", "print AS partner_print")
+    partner_prints = front.selectExpr("item AS partner", "print AS partner_print")
     listed = _with_depth(balanced_join(large.toDF("basket", "partner"), partner_prints, "partner"))
     best = large.limit(0).selectExpr("item", "item AS partner", "0L AS shared", "0 AS rank")
-    read = 0
+    readers, read = front.where(F.col("rank") == 1).select("item", "print"), 0
     while True:
         due_next = listed.where(F.col("depth") == read + 1)
         ceilings = _ceilings(balanced_join(large, readers, "item"), due_next)
@@ -145,7 +164,7 @@ def _threshold_search(
         until = STRETCH_GROWTH * max(read, k)
         stretch = listed.where(F.col("depth").between(read + 1, until))
         met = _meet(balanced_join(large, readers, "item"), stretch)
-        counted = _count_shared(met.where(_beats_bar(_most_possible(), min_shared)), large)
+        counted = _count_shared(met.where(_beats_bar(_most_possible(), min_shared)), lesser)
         found = best.drop("rank").union(counted)
         found = found.groupBy("item", "partner").agg(F.max("shared").alias("shared"))
         best, read = materialize(_keep_best(found, k, min_shared)), until
@@ -180,19 +199,25 @@ def _meet(reading: DataFrame, stretch: DataFrame) -> DataFrame:
     return met.where(F.col("item") != F.col("partner"))
 
 
-def _count_shared(pairs: DataFrame, contents: DataFrame) -> DataFrame:
-    """The baskets that each pair shares, found by going through those of its rarer item."""
+def _count_shared(pairs: DataFrame, lesser: DataFrame) -> DataFrame:
+    """The large baskets that each pair shares. The lesser are found through its rarer item's."""
     item, partner = F.col("item"), F.col("partner")
-    item_is_rarer = F.col("print.size") <= F.col("partner_print.size")
-    oriented = pairs.select(
-        item,
-        partner,
-        F.when(item_is_rarer, item).otherwise(partner).alias("rare"),
-        F.when(item_is_rarer, partner).otherwise(item).alias("common"),
+    item_is_rarer = F.col("print.lesser.size") <= F.col("partner_print.lesser.size")
+    rarer = F.when(item_is_rarer, item).otherwise(partner)
+    oriented = materialize(
+        pairs.select(
+            item,
+            partner,
+            _shared_giants().alias("shared"),
+            F.when(_most_lesser() > 0, rarer).alias("rare"),
+        ).distinct()
     )
-    with_rare = balanced_join(oriented.distinct(), contents.toDF("basket", "rare"), "rare")
-    with_both = balanced_join(with_rare, contents.toDF("basket", "common"), ["common", "basket"])
-    return with_both.groupBy("item", "partner").agg(F.count("*").alias("shared"))
+    common = F.when(F.col("rare") == item, partner).otherwise(item)
+    unsure = having(oriented, "rare").withColumns({"common": common, "shared": F.lit(1)})
+    with_rare = balanced_join(unsure, lesser.toDF("basket", "rare"), "rare")
+    with_both = balanced_join(with_rare, lesser.toDF("basket", "common"), ["common", "basket"])
+    both = oriented.unionByName(with_both.select(oriented.columns))
+    return both.groupBy("item", "partner").agg(F.sum("shared").alias("shared"))
 
 
 def _grow(stems: DataFrame, members: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ MinHash it would put all those sets into one bucket.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions import ColumnOrName
 from shoptrail.operators.joins import balanced_join, tiled_join
 from shoptrail.operators.ordered import slice_by_range, with_running_sums
 from shoptrail.sources.scratch import materialize
@@ -45,10 +46,11 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int) -> DataFra
     )
 
 
-def fingerprint(member: str) -> Column:
+def fingerprint(member: ColumnOrName) -> Column:
     """Aggregate: a set's `size`, and 64 `bits` of which each member switches one on."""
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(member))
-    return F.struct(F.count("*").alias("size"), F.bit_or(bit).alias("bits"))
+    bits = F.bit_or(F.when(F.isnotnull(member), bit).otherwise(0))
+    return F.struct(F.count(member).alias("size"), bits.alias("bits"))
 
 
 def most_shared(x: Column, y: Column) -> Column:

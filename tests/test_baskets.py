@@ -22,8 +22,9 @@ def contents(spark, baskets):
     return frame(spark, "basket string, item string", rows)
 
 
-@pytest.mark.parametrize("pairing_limit", [1000, 6])
-def test_best_partners(spark, pairing_limit):
+@pytest.mark.parametrize(("pairing_limit", "giants"), [(1000, 64), (6, 64), (6, 2)])
+def test_best_partners(spark, monkeypatch, pairing_limit, giants):
+    monkeypatch.setattr("shoptrail.operators.baskets.GIANTS", giants)
     baskets = random_baskets(1, 90, [1, 2, 4, 6] * 30 + [7, 20, 40, 45, 50, 70])
     shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
     expected = []
