@@ -94,10 +94,10 @@ def _resolved(spark: SparkSession, folder: str, **of_payload: Column) -> DataFra
     """Every page's record, with values computed from the payload that it holds or refers to."""
     page_id = F.col("headers")[PAGE_ID_FIELD.lower()].try_cast("long").alias("page_id")
     own = [page_id, "target_uri", "record_type"]
-    stored = read_warc(spark, folder).where(F.col("record_type") == "response")
+    stored = read_warc(spark, folder, F.col("record_type") == "response")
     values = [value.alias(name) for name, value in of_payload.items()]
     responses = materialize(stored.select(*own, "record_id", *values))
-    revisits = read_warc(spark, folder, payloads=False).where(F.col("record_type") == "revisit")
+    revisits = read_warc(spark, folder, F.col("record_type") == "revisit", payloads=False)
     revisits = revisits.select(*own, F.col("refers_to").alias("record_id"))
     targets = responses.select("record_id", F.col("page_id").alias("refers_to"), *of_payload)
     followed = balanced_join(revisits, targets.dropDuplicates(["record_id"]), "record_id", "left")

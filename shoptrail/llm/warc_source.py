@@ -22,8 +22,9 @@ from typing import Any
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as api
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -61,11 +62,24 @@ _COMPARISONS = {
 }
 
 
-def read_warc(spark: SparkSession, path: str, payloads: bool = True, **options: Any) -> DataFrame:
-    """The records of one file, or of all `.warc` and `.warc.gz` files below a folder."""
+def read_warc(
+    spark: SparkSession,
+    path: str,
+    where: Column | str = "true",
+    payloads: bool = True,
+    **options: Any,
+) -> DataFrame:
+    """The records that fit `where`, from a file or all `.warc` and `.warc.gz` files in a tree.
+
+    Spark 4.1 keeps one set of pushed predicates per `load`, so two queries that filter one loaded
+    DataFrame differently get each other's rows. Here only `where` is pushed, and the result is safe
+    to use in any way. With `spark.read.format("warc")`, load anew for each query.
+    """
     register_warc(spark)
     reader = spark.read.format("warc").schema(FULL_SCHEMA if payloads else HEADER_SCHEMA)
-    return reader.option("tasks", spark.sparkContext.defaultParallelism).load(path, **options)
+    records = reader.option("tasks", spark.sparkContext.defaultParallelism).load(path, **options)
+    # The optimiser moves no later filter past one that it takes to be nondeterministic.
+    return records.where(where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, path: str, **options: Any) -> None:

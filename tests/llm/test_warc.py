@@ -113,10 +113,15 @@ def test_pushed_predicates_select_what_spark_selects(spark, foreign_dir):
         "target_uri LIKE '%a.test%' AND NOT http_status <=> 200",
         "target_uri IS NULL",
     ]:
-        assert_same_rows(records.where(predicate), rows_of(plain.where(predicate)))
-        assert "Filter " not in final_plan(records.where(predicate))
-    assert records.where("length(payload) = 5").count() == 3
+        pushed, expected = read_warc(spark, foreign_dir, predicate), rows_of(plain.where(predicate))
+        assert_same_rows(pushed, expected)
+        assert "Filter (SPARK_PARTITION_ID() >= 0)\n" in final_plan(pushed)
+        assert final_plan(pushed).count("Filter ") == 1
+        assert_same_rows(records.where(predicate), expected)
     assert records.count() == 12
+    responses, others = (records.where(f"record_type {is_} 'response'") for is_ in ("=", "!="))
+    assert_same_rows(responses.union(others).union(records), rows_of(plain) * 2)
+    assert read_warc(spark, foreign_dir, "length(payload) = 5").count() == 3
 
 
 def test_unwanted_payloads_are_never_inflated(spark, tmp_path):
