@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail.functions.times import MICROS_PER_SECOND, seconds_between
 from shoptrail.plans.actions import ALLOWED_DELAY
 from shoptrail.sources.filesystem import FileSystem
-from shoptrail.sources.scratch import materialize
+from shoptrail.sources.scratch import materialize_measured
 from shoptrail.streaming.job import StreamJob
 
 _END_OF_TIME = "9999-01-01 00:00:00Z"
@@ -42,6 +42,7 @@ class WindowedJob(StreamJob):
         self._files = FileSystem(self.spark, output)
         self._end_marker = self.path("checkpoints/end_of_input")
         self._finished = self.path("checkpoints/finished.json")
+        self._clock = self.path("checkpoints/newest_time.json")
         self._files.make_folder(self._end_marker)
         marker = self.spark.readStream.text(self._end_marker)
         self._end = marker.select(F.lit(_END_OF_TIME).cast("timestamp").alias("ts"))
@@ -76,13 +77,26 @@ class WindowedJob(StreamJob):
         )
 
         def store(batch: DataFrame, load: str) -> None:
-            newest, seen = F.lit(behind.latest_note()).cast("long"), Observation()
+            newest, read = F.lit(self._newest_before(load)).cast("long"), Observation()
+            is_closed = request.isNull()
             is_behind = moment < newest - ALLOWED_DELAY * MICROS_PER_SECOND
-            observed = batch.observe(seen, F.greatest(F.max(moment), newest).alias("newest"))
-            kept = materialize(observed.where(request.isNull() | F.col("wanted") | is_behind))
-            behind.append(kept.where(is_behind).select("request.*"), load, seen.get["newest"])
-            closed = kept.where(request.isNull()).select("closed.*")
-            table.append(finish(closed, kept.where("wanted").select("request.*"), load), load)
+            observed = batch.observe(read, F.greatest(F.max(moment), newest).alias("newest"))
+            kept, found = materialize_measured(
+                observed.where(is_closed | F.col("wanted") | is_behind),
+                closed=F.count_if(is_closed),
+                wanted=F.count_if("wanted"),
+                behind=F.count_if(is_behind),
+            )
+            self._note_newest(load, read.get["newest"])
+
+            is_first = not table.exists()
+            if found["behind"] or is_first:
+                behind.append(kept.where(is_behind).select("request.*"), load)
+            if found["closed"] or found["wanted"] or is_first:
+                closed = kept.where(is_closed).select("closed.*")
+                results = finish(closed, kept.where("wanted").select("request.*"), load)
+                if found["closed"] or is_first:
+                    table.append(results if found["closed"] else results.limit(0), load)
             for own in self._tables.values():
                 own.prune()
 
@@ -105,3 +119,12 @@ class WindowedJob(StreamJob):
             raise RuntimeError(f"the job in {self.output} is finished; use a new folder")
         with super().running(emit_due, **trigger) as queries:
             yield queries
+
+    def _newest_before(self, load: str) -> int | None:
+        """The latest time in the batches before this one, even if this one comes a second time."""
+        clock = self._files.read_json(self._clock)
+        return clock and clock["before" if clock["load"] == load else "after"]
+
+    def _note_newest(self, load: str, micros: int | None) -> None:
+        clock = {"load": load, "before": self._newest_before(load), "after": micros}
+        self._files.write_json(self._clock, clock)
