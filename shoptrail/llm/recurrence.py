@@ -36,7 +36,7 @@ from shoptrail.llm.batches import (
 KEYS_PER_BUCKET = 500_000
 
 # Every row counts for `ROW_BYTES` at least, so a row's number within its batch fits 16 bits.
-BATCH_BYTES = ROW_BYTES * 2**15
+BATCH_BYTES = ROW_BYTES * 2**14
 
 _ENTRY = np.dtype([("key", "<u8"), ("row", "<u2"), ("count", "<i8"), ("leader", "<i8")])
 _ANSWERS = "batch long, size long, entries binary, manifest binary"
@@ -100,7 +100,7 @@ def _post(
     batch: pa.RecordBatch, number: int, keys_of: KeysOf, buckets: int, once_per_text: bool
 ) -> Columns:
     """Each key's first occurrence goes to its bucket; later ones stay with the batch's manifest."""
-    parts = [keys_of(part["text"]) for part in slices([batch], SLICE_BYTES)]
+    parts = (keys_of(part["text"]) for part in slices([batch], SLICE_BYTES))
     keys, sizes = map(np.concatenate, zip(*parts))
     order = np.argsort(keys, kind="stable")
     keys, rows = keys[order], owners_of(offsets_of(sizes)).astype(np.uint16)[order]
@@ -109,10 +109,11 @@ def _post(
         keys, rows = keys[distinct], rows[distinct]
 
     entries, equal = np.zeros(len(keys), _ENTRY), runs(keys)
-    entries["key"], entries["row"] = keys, rows
-    firsts, later = entries.take(equal[:-1]), np.delete(entries, equal[:-1])
-    firsts["count"] = np.diff(equal)
-    targets = ((firsts["key"] >> 32) * np.uint64(buckets) >> 32).view(np.int64)
+    firsts = equal[:-1]
+    for name, column in (("key", keys), ("row", rows)):
+        entries[name] = np.concatenate([column[firsts], np.delete(column, firsts)])
+    entries["count"][: len(firsts)] = np.diff(equal)
+    targets = ((keys[firsts] >> 32) * np.uint64(buckets) >> 32).view(np.int64)
     cuts = runs(targets)
 
     n_keys = pa.array(np.bincount(rows, minlength=len(batch)))
@@ -121,7 +122,7 @@ def _post(
     return {
         "bucket": np.append(targets[cuts[:-1]], hash((number,)) % buckets),
         "batch": np.full(len(cuts), number),
-        **_wrap(np.concatenate([firsts, later]), np.append(cuts, len(entries))),
+        **_wrap(entries, np.append(cuts, len(entries))),
         "manifest": [None] * (len(cuts) - 1) + [manifest],
     }
 
