@@ -39,13 +39,17 @@ from shoptrail.operators.components import connected_components
 from shoptrail.operators.joins import balanced_join
 from shoptrail.sources.scratch import materialize, materialize_measured, materialize_outcome
 
+# About this many random sets of a large shard are searched in all its blocks.
+SCOUTS = 8
+
 _TILE = ["shard", "first_block", "second_block"]
 _PROFILE = (
     "n_shingles long, set_id string, shingles binary, shards array<struct<shard:long,reach:long>>"
 )
+_MEMBER = ["shard", "set_id", "n_shingles", "reach"]
 _GROUPED = (
-    "shard long, set_id string, n_shingles long, reach long, doc_id long, "
-    "root long, settled boolean"
+    "shard long, set_id string, n_shingles long, reach long, block long, doc_id long, "
+    "root long, group_size long"
 )
 _PAIRS = "doc_id long, other_id long, overlap long, jaccard double"
 
@@ -139,7 +143,8 @@ def _label_rows(profiles: DataFrame, names: DataFrame, label: str) -> DataFrame:
 def _shard_members(sets: DataFrame, rule: Similarity) -> DataFrame:
     """The sets of each shard that some other member's size could suit, with its number of blocks.
 
-    The `pivot` is the member with the fewest rare shingles, which is the likeliest to have links.
+    A few are scouts: some random ones, and the one with the fewest rare shingles, which is the
+    likeliest to have links.
     """
     members = sets.select("set_id", "n_shingles", F.inline("shards"))
     shards = members.groupBy("shard").agg(
@@ -147,19 +152,21 @@ def _shard_members(sets: DataFrame, rule: Similarity) -> DataFrame:
         F.min("n_shingles").alias("least_size"),
         F.max("reach").alias("greatest_reach"),
         F.ceil(F.sum("n_shingles") / rule.block_shingles).alias("blocks"),
-        F.max(F.struct(F.col("reach") / F.col("n_shingles"), "set_id"))["set_id"].alias("pivot"),
+        F.expr("max(struct(reach / n_shingles, reach, set_id)).set_id AS plainest"),
     )
     joined = balanced_join(members, shards.where("members > 1"), "shard")
     suited = joined.where("reach >= least_size AND n_shingles <= greatest_reach")
-    return suited.select(*members.columns, "blocks", "pivot")
+    is_drawn = F.pmod(F.xxhash64("shard", "set_id"), F.col("members")) < SCOUTS
+    is_scout = is_drawn | (F.col("set_id") == F.col("plainest"))
+    return suited.select(*_MEMBER, "blocks", is_scout.alias("is_scout"))
 
 
 def _spanning_links(sets: DataFrame, rule: Similarity) -> DataFrame:
     """Enough links to connect every class, without searching all pairs of a large one.
 
-    First each block is searched together with its shard's pivot, and the sets that turn out to be
-    connected to the pivot are *settled*. Links between settled sets add nothing, so only the rest
-    of a shard has to meet its other blocks.
+    First each block is searched together with its shard's scouts. Links between sets that turn out
+    to be connected to the same scout add nothing, so only the rest of a shard has to meet its other
+    blocks.
     """
 
     def search(members: DataFrame, task: list[str]) -> DataFrame:
@@ -169,19 +176,28 @@ def _spanning_links(sets: DataFrame, rule: Similarity) -> DataFrame:
     members, measured = materialize_measured(
         _shard_members(sets, rule), divided=F.count_if(F.col("blocks") > 1)
     )
-    is_pivot = F.col("set_id") == F.col("pivot")
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
-    homes = F.when(is_pivot, every_block).otherwise(F.array(_deal("blocks")))
-    dealt = members.withColumn("settled", is_pivot).withColumn("block", F.explode(homes))
+    homes = F.when(F.col("is_scout"), every_block).otherwise(F.array(_deal("blocks")))
+    dealt = members.withColumn("settled", F.lit(False)).withColumn("block", F.explode(homes))
     within = materialize(search(dealt, ["shard", "block"]))
     if not measured["divided"]:
         return within.select("doc_id", "root")
 
     divided = members.where("blocks > 1").select("shard").distinct()
-    again = materialize(balanced_join(within, divided, "shard").drop("root").distinct())
+    again = materialize(_settle(balanced_join(within, divided, "shard")))
     return within.union(search(_all_tiles(again, rule), _TILE)).select("doc_id", "root")
 
 
+def _settle(grouped: DataFrame) -> DataFrame:
+    """Each member once, `settled` if it is connected to the set of its shard that reached most."""
+    group = ["shard", "block", "root"]
+    reached = grouped.groupBy("shard", "set_id").agg(F.sum("group_size").alias("sets"))
+    best = reached.groupBy("shard").agg(F.expr("max(struct(sets, set_id)).set_id AS set_id"))
+    groups = grouped.join(best, ["shard", "set_id"]).select(*group, F.lit(True).alias("has_best"))
+    marked = balanced_join(grouped, groups, group, "left")
+    return marked.groupBy(_MEMBER).agg((F.count("has_best") > 0).alias("settled"))
+
+
 def _all_tiles(members: DataFrame, rule: Similarity) -> DataFrame:
     """Deal members into blocks, and copy them to each pair of blocks that are not both settled."""
     settled = F.col("settled")
@@ -277,27 +293,26 @@ def _tile_groups(members: pa.Table, rule: Similarity) -> Columns:
 
     A set that has been reached is no longer looked for, so a dense group takes few searches.
     """
-    tile, settled = _Tile(members, rule), members["settled"].to_numpy().copy()
-    unreached, roots = ~settled, tile.ids.copy()
+    tile, settled = _Tile(members, rule), members["settled"].to_numpy()
+    unreached, roots, sizes = ~settled, tile.ids.copy(), np.ones_like(tile.ids)
 
-    def spread(group: list[int]) -> list[int]:
+    def spread(group: list[int]) -> None:
         waiting = deque(group)
         while waiting and unreached.any():
             found = tile.links(waiting.popleft(), unreached)[0].tolist()
             unreached[found] = False
             waiting += found
             group += found
-        roots[group] = tile.ids[group].min()
-        return group
+        roots[group], sizes[group] = tile.ids[group].min(), len(group)
 
     if settled.any():
-        settled[spread(np.flatnonzero(settled).tolist())] = True
+        spread(np.flatnonzero(settled).tolist())
     for start in np.argsort(-tile.reach).tolist():
         if unreached[start]:
             unreached[start] = False
             spread([start])
-    kept = {name: members[name] for name in ("shard", "set_id", "n_shingles", "reach", "doc_id")}
-    return {**kept, "root": roots, "settled": settled}
+    kept = {name: members[name] for name in (*_MEMBER, "block", "doc_id")}
+    return {**kept, "root": roots, "group_size": sizes}
 
 
 def _tile_pairs(members: pa.Table, rule: Similarity) -> Columns:
