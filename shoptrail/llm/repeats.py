@@ -99,7 +99,8 @@ def drop_repeated_passages(docs: DataFrame, windows: Windows = Windows()) -> Dat
     is_cut = F.size("removed") > 0
     kept = _cut_rows(rows, windows).where(~is_cut | (F.col("kept_text") != ""))
     columns = {name: F.col("rest")[name] for name in docs.columns}
-    columns["text"] = F.when(~F.col("was_null"), F.col("kept_text"))
+    untouched = F.when(~F.col("was_null"), F.col("kept").cast("string"))
+    columns["text"] = F.when(is_cut, F.col("kept_text")).otherwise(untouched)
     if "n_chars" in columns:
         columns["n_chars"] = F.when(is_cut, F.length("kept_text")).otherwise(columns["n_chars"])
     return kept.select(*(column.alias(name) for name, column in columns.items()))
