@@ -43,7 +43,7 @@ def forecast_cities(city_hours: DataFrame, cut_off: date) -> DataFrame:
     hours_from_start = (seconds_between(start, "hour_start") / HOUR).cast("int")
     counts = materialize(city_hours.withColumn("hour", hours_from_start))
     real_past = counts.where((hour < 0) & is_real_time("hour_start"))
-    # One row per hour of the calendar comes to the driver.
+    # This collects one row per hour of the calendar.
     shop_hours = _whole_weeks(dict(real_past.groupBy(hour).sum("events").collect()))
     rhythm, observed = _weekly_rhythm(shop_hours)
     observed_days = np.flatnonzero(observed[::24]) - len(observed) // 24
