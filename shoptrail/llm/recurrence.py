@@ -1,17 +1,23 @@
 """Which of each document's keys, such as shingle hashes, occur more than once in the corpus.
 
 As a `groupBy` and a join back, this would shuffle a row per key twice, and most keys occur once.
-Here the keys travel in packed arrays, about eight bytes each, and only those that recur come back:
+Here the keys travel in compressed parcels, about eight bytes each, and only those that recur come
+back:
 
 1. Each batch of documents posts its *distinct* keys, with their counts, to buckets by key range.
    A key that a third of the corpus holds thus reaches its bucket once per batch.
 2. Each bucket adds the counts up and answers the batches about the keys that recur.
 3. Each batch hands the answers to its documents, with the help of a manifest that it sent itself.
+
+With very many buckets, a parcel would hold next to nothing. Both ways then lead over relays that
+sort the mail of many senders, so that each sender addresses only the square root as many.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import total
-from shoptrail.llm.arrays import offsets_of, owners_of, runs
+from shoptrail.llm.arrays import mix, offsets_of, owners_of, runs
 from shoptrail.llm.batches import (
     ROW_BYTES,
     ROW_KEY,
@@ -34,13 +40,14 @@ from shoptrail.llm.batches import (
 )
 
 KEYS_PER_BUCKET = 500_000
+MAX_DIRECT_BUCKETS = 20_000
 
 # Every row counts for `ROW_BYTES` at least, so a row's number within its batch fits 16 bits.
 BATCH_BYTES = ROW_BYTES * 2**14
 
-_ENTRY = np.dtype([("key", "<u8"), ("row", "<u2"), ("count", "<i8"), ("leader", "<i8")])
-_ANSWERS = "batch long, size long, entries binary, manifest binary"
-_POSTS = f"bucket long, {_ANSWERS}"
+# A holder is the number of a batch, followed by 16 bits for a row in it.
+_ENTRY = np.dtype([("key", "<u8"), ("holder", "<i8"), ("count", "<i8"), ("leader", "<i8")])
+_MAIL = "target long, sender long, size long, entries binary, manifest binary"
 
 KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -78,27 +85,58 @@ def describe_recurring_keys(
     size = rows.agg(total(F.octet_length("text"))).first()[0]
     needed = int(size / bytes_per_key / KEYS_PER_BUCKET) + 1
     buckets = max(needed, rows.sparkSession.sparkContext.defaultParallelism)
-    layout = arrow_schema(_POSTS)
+    routes = _Routes(buckets, isqrt(buckets) if buckets > MAX_DIRECT_BUCKETS else 1)
+    layout = arrow_schema(_MAIL)
 
     def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 20
         for number, batch in enumerate(slices(batches, BATCH_BYTES), first):
-            columns = _post(batch, number, keys_of, buckets, once_per_text)
-            yield pa.RecordBatch.from_pydict(columns, layout)
+            for columns in _post(batch, number, keys_of, routes, once_per_text):
+                yield pa.RecordBatch.from_pydict(columns, layout)
 
     def deliver(answers: pa.Table) -> Columns:
         documents, found = _deliver(answers)
         return {**other_columns(documents), **describe(documents, found)}
 
+    def relay(mail: DataFrame, address: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+        if routes.lanes == 1:
+            return mail
+        dealt = mail.withColumn("lane", F.pmod(F.xxhash64("sender"), F.lit(routes.lanes)))
+        return map_groups(dealt, ["target", "lane"], partial(_forward, address=address), _MAIL)
+
     # Sorting makes a task that is run again after a loss cut the same batches as before.
-    posts = rows.sortWithinPartitions(*ROW_KEY).mapInArrow(post, _POSTS)
-    answers = map_groups(posts, ["bucket"], _answer, _ANSWERS)
-    return map_groups(answers, ["batch"], deliver, extended(rows, added))
+    posts = relay(rows.sortWithinPartitions(*ROW_KEY).mapInArrow(post, _MAIL), routes.bucket)
+    answer = partial(_forward, address=routes.way_back, process=_recurring)
+    answers = relay(map_groups(posts, ["target"], answer, _MAIL), routes.batch)
+    return map_groups(answers, ["target"], deliver, extended(rows, added))
+
+
+@dataclass(frozen=True)
+class _Routes:
+    """Where entries go. `lanes` relays share the mail of as many buckets, so none gets more."""
+
+    buckets: int
+    lanes: int
+
+    def bucket(self, entries: np.ndarray) -> np.ndarray:
+        return ((entries["key"] >> 32) * np.uint64(self.buckets) >> 32).view(np.int64)
+
+    def batch(self, entries: np.ndarray) -> np.ndarray:
+        return entries["holder"] >> 16
+
+    def way_there(self, entries: np.ndarray) -> np.ndarray:
+        return self.bucket(entries) // self.lanes
+
+    def way_back(self, entries: np.ndarray) -> np.ndarray:
+        batches = self.batch(entries)
+        if self.lanes == 1:
+            return batches
+        return mix(batches.view(np.uint64)).view(np.int64) % self.lanes
 
 
 def _post(
-    batch: pa.RecordBatch, number: int, keys_of: KeysOf, buckets: int, once_per_text: bool
-) -> Columns:
+    batch: pa.RecordBatch, number: int, keys_of: KeysOf, routes: _Routes, once_per_text: bool
+) -> Iterator[Columns]:
     """Each key's first occurrence goes to its bucket; later ones stay with the batch's manifest."""
     parts = (keys_of(part["text"]) for part in slices([batch], SLICE_BYTES))
     keys, sizes = map(np.concatenate, zip(*parts))
@@ -108,42 +146,50 @@ def _post(
         distinct = runs(keys, rows)[:-1]
         keys, rows = keys[distinct], rows[distinct]
 
-    entries, equal = np.zeros(len(keys), _ENTRY), runs(keys)
-    firsts = equal[:-1]
-    for name, column in (("key", keys), ("row", rows)):
-        entries[name] = np.concatenate([column[firsts], np.delete(column, firsts)])
-    entries["count"][: len(firsts)] = np.diff(equal)
-    targets = ((keys[firsts] >> 32) * np.uint64(buckets) >> 32).view(np.int64)
-    cuts = runs(targets)
+    def entries_at(chosen: np.ndarray) -> np.ndarray:
+        entries = np.zeros(len(chosen), _ENTRY)
+        entries["key"], entries["holder"] = keys[chosen], np.int64(number << 16) | rows[chosen]
+        return entries
+
+    equal = runs(keys)
+    firsts = entries_at(equal[:-1])
+    firsts["count"] = np.diff(equal)
+    yield _parcels(firsts, routes.way_there(firsts), number)
 
+    later = entries_at(np.flatnonzero(keys[1:] == keys[:-1]) + 1)
     n_keys = pa.array(np.bincount(rows, minlength=len(batch)))
     documents = batch.drop_columns("text").append_column("n_keys", n_keys)
     manifest = b"".join([documents.schema.serialize(), documents.serialize()])
-    return {
-        "bucket": np.append(targets[cuts[:-1]], hash((number,)) % buckets),
-        "batch": np.full(len(cuts), number),
-        **_wrap(entries, np.append(cuts, len(entries))),
-        "manifest": [None] * (len(cuts) - 1) + [manifest],
-    }
+    to_itself = {"target": [number], "sender": [number]}
+    yield {**to_itself, **_wrap(later, [0, len(later)]), "manifest": [manifest]}
 
 
-def _answer(bucket: pa.Table) -> Columns:
-    is_post = bucket["manifest"].is_null().to_numpy()
-    posts, manifests = bucket.filter(is_post), bucket.filter(~is_post)
-    entries, batches = _unwrap(posts), np.repeat(posts["batch"].to_numpy(), posts["size"])
+def _forward(
+    mail: pa.Table,
+    address: Callable[[np.ndarray], np.ndarray],
+    process: Callable[[np.ndarray], np.ndarray] = np.asarray,
+) -> Columns:
+    """Open some parcels, process their entries and send them on. Manifests pass unopened."""
+    is_parcel = mail["manifest"].is_null().to_numpy()
+    entries = process(_unwrap(mail.filter(is_parcel)))
+    targets = address(entries)
+    order = np.argsort(targets, kind="stable")
+    sender = hash((mail["target"][0].as_py(), int(mail["sender"].to_numpy().min())))
+    parcels = pa.table(_parcels(entries.take(order), targets[order], sender))
+    manifests = mail.filter(~is_parcel).select(parcels.column_names)
+    both = pa.concat_tables([parcels, manifests], promote_options="permissive")
+    return dict(zip(both.column_names, both.columns))
+
 
+def _recurring(entries: np.ndarray) -> np.ndarray:
+    """A bucket's entries whose key recurs, with its whole count and its leader."""
     order = np.argsort(entries["key"], kind="stable")
     equal = runs(entries["key"][order])
-    totals = np.add.reduceat(entries["count"][order], equal[:-1])
-    leaders = np.minimum.reduceat((batches << 16 | entries["row"])[order], equal[:-1])
-    entries["count"][order] = np.repeat(totals, np.diff(equal))
-    entries["leader"][order] = np.repeat(leaders, np.diff(equal))
-
-    recurring = np.flatnonzero(entries["count"] > 1)
-    cuts = runs(batches[recurring])
-    answers = {"batch": batches[recurring[cuts[:-1]]], **_wrap(entries.take(recurring), cuts)}
-    both = pa.concat_tables([pa.table(answers), manifests], promote_options="permissive")
-    return dict(zip(both.column_names, both.columns))
+    totals = np.repeat(np.add.reduceat(entries["count"][order], equal[:-1]), np.diff(equal))
+    leaders = np.repeat(np.minimum.reduceat(entries["holder"][order], equal[:-1]), np.diff(equal))
+    answers = entries.take(order[totals > 1])
+    answers["count"], answers["leader"] = totals[totals > 1], leaders[totals > 1]
+    return answers
 
 
 def _deliver(mail: pa.Table) -> tuple[pa.RecordBatch, Recurring]:
@@ -153,18 +199,25 @@ def _deliver(mail: pa.Table) -> tuple[pa.RecordBatch, Recurring]:
 
     answers, later = answers.take(np.argsort(answers["key"])), _unwrap(own)
     copies = answers.take(np.searchsorted(answers["key"], later["key"]))
-    copies["row"] = later["row"]
     entries = np.concatenate([answers, copies])
-    order = np.lexsort((entries["key"], entries["count"], entries["row"]))
+    rows = np.concatenate([answers["holder"], later["holder"]]).astype(np.uint16)
+    order = np.lexsort((entries["key"], entries["count"], rows))
     found = Recurring(
         manifest["n_keys"].to_numpy(),
-        offsets_of(np.bincount(entries["row"], minlength=len(manifest))),
+        offsets_of(np.bincount(rows, minlength=len(manifest))),
         *(entries[name][order] for name in ("key", "count", "leader")),
     )
     return manifest.drop_columns("n_keys"), found
 
 
-def _wrap(entries: np.ndarray, cuts: np.ndarray) -> Columns:
+def _parcels(entries: np.ndarray, targets: np.ndarray, sender: int) -> Columns:
+    """One parcel for each run of entries with the same target."""
+    cuts = runs(targets)
+    labels = {"target": targets[cuts[:-1]], "sender": np.full(len(cuts) - 1, sender)}
+    return {**labels, **_wrap(entries, cuts), "manifest": pa.nulls(len(cuts) - 1)}
+
+
+def _wrap(entries: np.ndarray, cuts: Sequence[int]) -> Columns:
     """Compress runs of entries by byte planes, most of which hardly vary."""
     codec, planes = pa.Codec("zstd"), entries.view(np.uint8).reshape(-1, _ENTRY.itemsize).T
     wrapped = [codec.compress(planes[:, a:b].tobytes(), asbytes=True) for a, b in pairwise(cuts)]
