@@ -17,7 +17,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import total
@@ -33,6 +33,7 @@ from shoptrail.llm.batches import (
 from shoptrail.llm.filtering import without_rows
 from shoptrail.llm.tables import corpus_table, in_fold
 from shoptrail.llm.words import ALPHANUMERIC, rolling_hashes, split_words
+from shoptrail.operators.joins import balanced_join
 from shoptrail.sources.scratch import materialize, materialize_measured, short_lived_scratch
 
 MAX_EXAMPLES = 50_000
@@ -207,12 +208,9 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     texts = docs.select("doc_id", text_bytes()).join(F.broadcast(chosen), "doc_id")
     texts = materialize(texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
     signed = describe_texts(texts, _min_hashes, "signatures array<long>")
-    earliest = F.min("doc_id").over(Window.partitionBy("toxic", "signature"))
-    copies = (
-        signed.withColumn("signature", F.explode("signatures"))
-        .withColumn("earliest", earliest)
-        .where("earliest < doc_id")
-    )
+    signed = materialize(signed.selectExpr("doc_id", "toxic", "explode(signatures) AS signature"))
+    groups = signed.groupBy("toxic", "signature").agg(F.min("doc_id").alias("earliest"))
+    copies = balanced_join(signed, groups, ["signature", "toxic"]).where("earliest < doc_id")
     return texts.join(F.broadcast(materialize(copies.select("doc_id"))), "doc_id", "anti")
 
 
