@@ -147,15 +147,17 @@ def _shard_members(sets: DataFrame, rule: Similarity) -> DataFrame:
     likeliest to have links.
     """
     members = sets.select("set_id", "n_shingles", F.inline("shards"))
-    shards = members.groupBy("shard").agg(
-        F.count("*").alias("members"),
-        F.min("n_shingles").alias("least_size"),
-        F.max("reach").alias("greatest_reach"),
-        F.ceil(F.sum("n_shingles") / rule.block_shingles).alias("blocks"),
-        F.expr("max(struct(reach / n_shingles, reach, set_id)).set_id AS plainest"),
+    sizes = members.groupBy("shard", "n_shingles").agg(
+        F.count("*").alias("members"), F.max(F.struct("reach", "set_id")).alias("best")
+    )
+    shards = sizes.groupBy("shard").agg(
+        F.sum("members").alias("members"),
+        F.collect_list(F.struct(F.col("n_shingles").alias("size"), "best.reach")).alias("offers"),
+        F.ceil(F.expr("sum(members * n_shingles)") / rule.block_shingles).alias("blocks"),
+        F.expr("max(struct(best.reach / n_shingles, best)).best.set_id AS plainest"),
     )
     joined = balanced_join(members, shards.where("members > 1"), "shard")
-    suited = joined.where("reach >= least_size AND n_shingles <= greatest_reach")
+    suited = joined.where("exists(offers, o -> o.size <= reach AND o.reach >= n_shingles)")
     is_drawn = F.pmod(F.xxhash64("shard", "set_id"), F.col("members")) < SCOUTS
     is_scout = is_drawn | (F.col("set_id") == F.col("plainest"))
     return suited.select(*_MEMBER, "blocks", is_scout.alias("is_scout"))
