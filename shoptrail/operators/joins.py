@@ -1,6 +1,7 @@
 """Joins that tolerate hot keys, and the lookups, with one row per key, that most of them use."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -8,14 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import total
-from shoptrail.sources.scratch import materialize_measured
+from shoptrail.sources.scratch import materialize_counted, materialize_measured
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_LISTED_KEYS = 200
 ROWS_PER_TILE = 2_000
+LEAST_ROWS_PER_TASK = 25_000
+TILES_PER_TASK = 4
 
 _RECODED = "_recoded_key"
 _SALT = "_salt"
+_TILES = "_tiles"
 _BYTES_PER_ROW = 24
 
 
@@ -66,6 +70,40 @@ def tiled_join(
     return copies.join(dealt.hint("merge"), [*on, _SALT]).drop(_SALT)
 
 
+@contextmanager
+def repeated_join(
+    rows: DataFrame, on: Sequence[str], spread_by: str
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner join to written `rows` that a loop can use again without shuffling them again.
+
+    The rows are partitioned, sorted and cached once; a lost executor's share is rebuilt from their
+    files. A key with more rows than a tile, a fixed part of a task's share, is dealt into several
+    by `spread_by`. There are at most `TILES_PER_TASK` such keys per task, so they can be broadcast.
+    """
+    size, most = rows.count(), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(size // LEAST_ROWS_PER_TASK + 1, most)
+    needed = F.ceil(F.count("*") / max(size / (tasks * TILES_PER_TASK), ROWS_PER_TILE))
+    counted = rows.groupBy(*on).agg(needed.alias(_TILES))
+    hot, n_hot = materialize_counted(counted.where(F.col(_TILES) > 1))
+    tiles = F.coalesce(_TILES, F.lit(1)) if n_hot else F.lit(1).cast("long")
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot), list(on), "left") if n_hot else side
+        return marked.withColumn(_SALT, salt).drop(_TILES)
+
+    def join(other: DataFrame) -> DataFrame:
+        copies = salted(other, F.explode(F.sequence(F.lit(0), tiles - 1)))
+        return dealt.hint("merge").join(copies, [*on, _SALT]).drop(_SALT)
+
+    dealt = salted(rows, F.pmod(F.xxhash64(spread_by), tiles)).repartition(tasks, *on, _SALT)
+    dealt = dealt.sortWithinPartitions(*on, _SALT).persist()
+    try:
+        dealt.count()
+        yield join
+    finally:
+        dealt.unpersist()
+
+
 @dataclass(frozen=True)
 class KeySet:
     """The keys that a batch names: a written table of one text column, its rows and their bytes."""

@@ -5,13 +5,15 @@ each `node` its number of `outcomes`, of which the moves' weights are a part. Ev
 proof that its result is accurate enough, never on a count of passes.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import or_zero, total
-from shoptrail.operators.joins import balanced_join
+from shoptrail.operators.joins import balanced_join, repeated_join
 from shoptrail.sources.scratch import materialize, materialize_counted, materialize_measured
 
 # This many steps of a walk run as one query before their result is written and examined.
@@ -38,21 +40,22 @@ def page_rank(
     terms = materialize(terms.toDF("node", "input", "factor"))
     value, slack = F.col("value"), F.col("slack")
     state = base.withColumns({"value": F.lit(0.0), "slack": F.lit(1.0)})
-    while size:
-        state, seen = materialize_measured(
-            _substitute(state, base, terms),
-            values=F.sum(value),
-            slacks=F.sum(slack),
-            least=F.min(slack),
-            most=F.max(slack),
-        )
-        # Scaling x until the slacks cancel out removes the part of them that fades most slowly.
-        scale = size / (size - seen["slacks"])
-        error = max(abs(scale * seen[end] + 1 - scale) for end in ("least", "most"))
-        if (1 + error) <= (1 + tolerance) * (1 - error):
-            state = state.withColumn("value", value / seen["values"])
-            break
-        state = state.withColumns({"value": value * scale, "slack": slack * scale + 1 - scale})
+    with _substitution(base, terms) as substitute:
+        while size:
+            state, seen = materialize_measured(
+                substitute(state),
+                values=F.sum(value),
+                slacks=F.sum(slack),
+                least=F.min(slack),
+                most=F.max(slack),
+            )
+            # Scaling x until the slacks cancel out removes the part of them that fades most slowly.
+            scale = size / (size - seen["slacks"])
+            error = max(abs(scale * seen[end] + 1 - scale) for end in ("least", "most"))
+            if (1 + error) <= (1 + tolerance) * (1 - error):
+                state = state.withColumn("value", value / seen["values"])
+                break
+            state = state.withColumns({"value": value * scale, "slack": slack * scale + 1 - scale})
     return nodes.join(state.selectExpr("node AS id", "value AS score"), "id").drop("id")
 
 
@@ -68,20 +71,7 @@ def hitting_chance(nodes: DataFrame, moves: DataFrame, tolerance: float = 0.01)
         nodes.selectExpr("id AS node", "hits / outcomes AS value"),
         materialize(shares.toDF("node", "input", "factor")),
     )
-    value, slack = F.col("value"), F.col("slack")
-    state, hopeful = base.withColumns({"value": F.lit(0.0), "slack": F.lit(1.0)}), 0
-    for passes in count(1):
-        state, seen = materialize_measured(
-            _substitute(state, base, terms),
-            hopeful=F.count_if(value > 0),
-            vague=F.count_if((value > 0) & (slack > tolerance * value)),
-        )
-        # Once no further node has found a way to the goal, the others have none.
-        if not seen["vague"] and seen["hopeful"] == hopeful:
-            break
-        hopeful = seen["hopeful"]
-        if passes >= USUAL_PASSES:
-            base, terms = _without_loops(*_shorten_equations(base, terms))
+    state, value, slack = _solve_chances(base, terms, tolerance), F.col("value"), F.col("slack")
     chance = F.when(value > 0, F.least(value / (1 - slack), F.lit(1.0))).otherwise(0.0)
     return nodes.join(state.select("node", chance).toDF("id", "chance"), "id").drop("id")
 
@@ -125,18 +115,48 @@ def _number_graph(nodes: DataFrame, moves: DataFrame) -> tuple[DataFrame, int, D
     return nodes, size, shares
 
 
-def _substitute(state: DataFrame, base: DataFrame, terms: DataFrame) -> DataFrame:
-    """Repeat value <- base + A value and slack <- A slack, where `terms` holds the matrix A."""
+@contextmanager
+def _substitution(base: DataFrame, terms: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A pass that repeats value <- base + A value and slack <- A slack on a state.
+
+    `terms` holds the matrix A. It is partitioned once for all passes, which move only the state.
+    """
     constant = base.withColumn("slack", F.lit(0.0))
-    for _ in range(STEPS_PER_PASS):
-        inputs = balanced_join(terms, state.withColumnRenamed("node", "input"), "input")
-        state = (
-            inputs.selectExpr("node", "factor * value AS value", "factor * slack AS slack")
-            .unionByName(constant)
-            .groupBy("node")
-            .agg(F.sum("value").alias("value"), F.sum("slack").alias("slack"))
-        )
-    return state
+
+    def substitute(state: DataFrame) -> DataFrame:
+        for _ in range(STEPS_PER_PASS):
+            state = (
+                join_terms(state.withColumnRenamed("node", "input"))
+                .selectExpr("node", "factor * value AS value", "factor * slack AS slack")
+                .unionByName(constant)
+                .groupBy("node")
+                .agg(F.sum("value").alias("value"), F.sum("slack").alias("slack"))
+            )
+        return state
+
+    with repeated_join(terms, ["input"], spread_by="node") as join_terms:
+        yield substitute
+
+
+def _solve_chances(base: DataFrame, terms: DataFrame, tolerance: float) -> DataFrame:
+    """Substitute until the slack of each node that can reach the goal is small beside its value."""
+    value, slack = F.col("value"), F.col("slack")
+    state = base.withColumns({"value": F.lit(0.0), "slack": F.lit(1.0)})
+    hopeful, passes = 0, USUAL_PASSES
+    while True:
+        with _substitution(base, terms) as substitute:
+            for _ in range(passes):
+                state, seen = materialize_measured(
+                    substitute(state),
+                    hopeful=F.count_if(value > 0),
+                    vague=F.count_if((value > 0) & (slack > tolerance * value)),
+                )
+                # Once no further node has found a way to the goal, the others have none.
+                if not seen["vague"] and seen["hopeful"] == hopeful:
+                    return state
+                hopeful = seen["hopeful"]
+        base, terms = _without_loops(*_shorten_equations(base, terms))
+        passes = 1
 
 
 def _sole_inputs(links: DataFrame, measure: str) -> DataFrame:

@@ -6,7 +6,13 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import KeySet, balanced_join, latest_per_key, tiled_join
+from shoptrail.operators.joins import (
+    KeySet,
+    balanced_join,
+    latest_per_key,
+    repeated_join,
+    tiled_join,
+)
 from shoptrail.operators.text_joins import best_one_edit_away, contained_terms
 from shoptrail.session import session_settings
 from shoptrail.sources.scratch import materialize
@@ -103,3 +109,20 @@ def test_one_edit_is_found_among_very_long_texts(spark):
     sides = (frame(spark, "word string, n bigint", product(own, [1])) for own in (typos, texts))
     found = best_one_edit_away(*sides, "word", "n").selectExpr("word", "best.word AS fix")
     assert_same_rows(found, zip(typos, texts[7:9]))
+
+
+@pytest.mark.parametrize("hot_every", [3, 10**6])
+def test_a_repeated_join_moves_only_the_other_side_and_splits_a_hot_key(spark, hot_every):
+    size, key = 600_000, f"IF(id % {hot_every} = 0, 0, id % 5000) AS key"
+    rows = materialize(spark.range(size).selectExpr("id", key))
+    other = spark.range(1, 9_001).groupBy((F.col("id") % 4_500).alias("key")).count()
+    figures = ["count(*)", "sum(id * count)", "count(DISTINCT id)"]
+    with session_settings(spark, AS_IF_LARGE), repeated_join(rows, ["key"], "id") as join:
+        joined = join(other)
+        assert_same_rows(
+            joined.selectExpr(*figures), rows.join(other, "key").selectExpr(*figures).collect()
+        )
+        above_rows = final_plan(joined.where("id * count < 9")).partition("InMemoryTableScan")[0]
+        assert "SortMergeJoin" in above_rows and "Exchange" not in above_rows
+        per_task = joined.groupBy(F.spark_partition_id()).count()
+        assert per_task.agg(F.max("count")).first()[0] < size / 8
