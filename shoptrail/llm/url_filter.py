@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.numbers import or_zero, total
 from shoptrail.functions.text import lower_ascii
 from shoptrail.llm.tables import corpus_table
-from shoptrail.operators.joins import balanced_join
+from shoptrail.operators.joins import balanced_join, repeated_join
 from shoptrail.sources.scratch import (
     materialize,
     materialize_counted,
@@ -73,8 +73,8 @@ def filter_urls(
 
     The host follows the first `://`, with A-Z lower-cased. Of the rules that fit, the longest wins,
     and at equal length a block. A URL that is null or has no `://` has an empty host and path,
-    takes no part in the graph and is allowed. A null `html` has no links. Rows that are equal in
-    `page_id`, host and path give one row, other columns are ignored, and no rows give no rows.
+    takes no part in the graph and is allowed. A null `html` has no links. Null ids and repeated
+    rows are kept, other columns are ignored, and no rows give no rows.
     """
     ruled = materialize(apply_rules(pages, rules))
     scores = materialize_outcome(
@@ -111,9 +111,11 @@ def apply_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     domains = F.array(*(F.substring_index("host", ".", -labels) for labels in range(1, depth + 1)))
     path = F.coalesce(F.regexp_extract("url", "://[^/?#]*([^?#]*)", 1), F.lit(""))
     urls = pages.select("page_id", _host().alias("host"), path.alias("path"))
-    tried = balanced_join(urls.withColumn("domain", F.explode(domains)), rules, "domain", "left")
-    winner = F.max(F.when(F.col("path").startswith(F.col("prefix")), F.col("ranked")))
-    return tried.groupBy(urls.columns).agg(*(winner[n].alias(n) for n in ("rule", "verdict")))
+    tried = balanced_join(urls.withColumn("domain", F.explode(domains)), rules, "domain")
+    fitting = tried.where(F.col("path").startswith(F.col("prefix"))).groupBy("host", "path")
+    winners = fitting.agg(*(F.max("ranked")[part].alias(part) for part in ("rule", "verdict")))
+    judged = balanced_join(urls, winners, ["host", "path"], "left")
+    return judged.select(*urls.columns, "rule", "verdict")
 
 
 def host_links(pages: DataFrame) -> DataFrame:
@@ -144,16 +146,17 @@ def _arcs(links: DataFrame, damping: float) -> DataFrame:
 
 def _spread(arcs: DataFrame, seeds: DataFrame, tolerance: float) -> DataFrame:
     scores, earlier = seeds, dict.fromkeys([ALLOW, BLOCK], 0.0)
-    while True:
-        for _ in range(STEPS_PER_PASS):
-            sent = balanced_join(arcs, scores, ["host", "verdict"])
-            received = seeds.union(sent.select("receiver", "verdict", F.expr("score * share")))
-            scores = received.groupBy("host", "verdict").agg(F.sum("score").alias("score"))
-        # No score ever falls, so the growth of a sum is the sum of all changes.
-        scores, sums = materialize_measured(scores, **_sums())
-        if all(sums[verdict] - earlier[verdict] <= tolerance * sums[verdict] for verdict in sums):
-            return scores
-        earlier = sums
+    with repeated_join(arcs, ["host", "verdict"], spread_by="receiver") as join_arcs:
+        while True:
+            for _ in range(STEPS_PER_PASS):
+                sent = join_arcs(scores).select("receiver", "verdict", F.expr("score * share"))
+                received = seeds.union(sent).groupBy("host", "verdict")
+                scores = received.agg(F.sum("score").alias("score"))
+            # No score ever falls, so the growth of a sum is the sum of all changes.
+            scores, sums = materialize_measured(scores, **_sums())
+            if all(now - earlier[verdict] <= tolerance * now for verdict, now in sums.items()):
+                return scores
+            earlier = sums
 
 
 def _sums() -> dict[str, Column]:

@@ -39,7 +39,7 @@ def test_rules_equal_brute_force(spark):
     rows = [(n, url, None) for n, url in enumerate([*urls, None, "", "example.com/en/"])]
     rows += [(None, urls[2], ""), (0, urls[11], "")]
     found = filter_urls(with_clashes(table(spark, rows * 2, PAGES)), rule_table(spark, RULES))
-    assert_same_rows(found.select(RULED), [judged(*row[:2]) for row in rows])
+    assert_same_rows(found.select(RULED), [judged(*row[:2]) for row in rows * 2])
 
 
 def test_sample_pages_equal_brute_force(spark, sample_dir):
