@@ -17,6 +17,11 @@ _LONGEST_LINE = 2**24
 # lets a reader jump over the record. Other readers ignore it.
 _GZIP_START = b"\x1f\x8b\x08\x04\x00\x00\x00\x00\x00\xff\x0c\x00RL\x08\x00"
 _GZIP_HEADER_BYTES = len(_GZIP_START) + 8
+_GZIP_MAGIC = _GZIP_START[:3]
+
+# Deflate stores at most this many bytes in a row as they are (RFC 1951).
+_LONGEST_STORED_BLOCK = 2**16 - 1
+_SEARCHED_AT_ONCE = 2**18
 
 
 class DamagedArchive(ValueError):
@@ -70,22 +75,26 @@ class Record:
         return b"" if line in _BLANK_LINES else line
 
 
-def read_records(file: io.BufferedReader) -> Iterator[Record]:
-    """The records of a file. Each must be used before the next is asked for."""
-    if file.peek(2)[:2] != _GZIP_START[:2]:
-        yield from _framed(file, None)
-    while file.peek(1):
-        offset, start = file.tell(), file.read(_GZIP_HEADER_BYTES)
-        file.seek(offset)
-        records = _framed(io.BufferedReader(_Member(file), 512), offset)
-        if start.startswith(_GZIP_START):
-            yield from islice(records, 1)
-            length = int.from_bytes(start.removeprefix(_GZIP_START), "little")
-            file.seek(offset + max(length, _GZIP_HEADER_BYTES) - 1)
-            if not file.read(1):
-                raise DamagedArchive(f"the record at byte {offset} breaks off")
-        else:
-            yield from records
+def read_records(
+    file: io.BufferedReader, start: int = 0, end: int | None = None
+) -> Iterator[Record]:
+    """The records of a file. Each must be used before the next is asked for.
+
+    Ranges of bytes that cover a file give each of its records once: both ends move forward to the
+    next gzip member. A plain file has no safe cuts, so the range that starts at 0 gets all of it.
+    """
+    if not file.peek(len(_GZIP_MAGIC)).startswith(_GZIP_MAGIC):
+        yield from () if start else _framed(file, None)
+        return
+    first = _first_member(file, start, end) if start else 0
+    if first is None:
+        return
+    stop = None if end is None else _first_member(file, end, None)
+    file.seek(first)
+    while (offset := file.tell()) != stop and file.peek(1):
+        yield from _member_records(file, offset)
+        if stop is not None and file.tell() > stop:
+            raise DamagedArchive(f"the gzip members at bytes {offset} and {stop} overlap")
 
 
 def render_record(headers: Mapping[str, str], block: bytes, compressed: bool) -> bytes:
@@ -127,6 +136,50 @@ def entity_body(http_head: str | None, body: bytes) -> bytes:
     return body
 
 
+def _member_records(file: io.BufferedReader, offset: int) -> Iterator[Record]:
+    header = file.read(_GZIP_HEADER_BYTES)
+    file.seek(offset)
+    records = _framed(io.BufferedReader(_Member(file), 512), offset)
+    if header.startswith(_GZIP_START):
+        yield from islice(records, 1)
+        length = int.from_bytes(header.removeprefix(_GZIP_START), "little")
+        file.seek(offset + max(length, _GZIP_HEADER_BYTES) - 1)
+        if not file.read(1):
+            raise DamagedArchive(f"the record at byte {offset} breaks off")
+    else:
+        yield from records
+
+
+def _first_member(file: io.BufferedReader, start: int, end: int | None) -> int | None:
+    """The first offset in a range at which the file can be cut, if there is one."""
+    end = file.seek(0, io.SEEK_END) if end is None else end
+    for at in range(start, end, _SEARCHED_AT_ONCE):
+        file.seek(at)
+        data = file.read(min(_SEARCHED_AT_ONCE, end - at) + len(_GZIP_MAGIC) - 1)
+        for match in re.finditer(_GZIP_MAGIC, data):
+            if _begins_members(file, at + match.start()):
+                return at + match.start()
+    return None
+
+
+def _begins_members(file: io.BufferedReader, offset: int) -> bool:
+    """Whether sound members follow to the end of the file, or for longer than a stored block.
+
+    An archive inside a payload shows members too, but they break off where their block ends.
+    """
+    file.seek(offset)
+    try:
+        while file.tell() - offset <= _LONGEST_STORED_BLOCK and file.peek(1):
+            member = io.BufferedReader(_Member(file))
+            if not member.read(len(_VERSION)).startswith(b"WARC/"):
+                return False
+            while member.read(2**20):
+                pass
+    except DamagedArchive:
+        return False
+    return True
+
+
 def _framed(stream: BinaryIO, member_offset: int | None) -> Iterator[Record]:
     while line := stream.readline(len(_VERSION) + 2):
         if line not in _BLANK_LINES:

@@ -5,9 +5,10 @@ tests them as soon as it has a record's headers and jumps over the blocks of the
 `payload` in the schema, no payload is read at all. Paths are local or any that `pyarrow.fs` opens.
 
 Reading takes the options `partitionBytes`, how much one task reads, and `skipDamaged`, which ends a
-damaged file at its last good record instead of failing. Writing takes `fileBytes`, the size at
-which a new file begins, and `compressed`. It only appends, and files appear once the whole job is
-done.
+damaged file at its last good record instead of failing, and so leaves each file to one task.
+Otherwise a large `.gz` file is shared among tasks, cut between its gzip members. Writing takes
+`fileBytes`, the size at which a new file begins, and `compressed`. It only appends, and files
+appear once the whole job is done.
 """
 
 import io
@@ -18,7 +19,8 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from typing import Any
+from itertools import pairwise
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -48,6 +50,7 @@ FULL_SCHEMA = f"{HEADER_SCHEMA}, payload binary"
 DEFAULT_BYTES = 128 * 2**20
 
 _BATCH_BYTES = 4 * 2**20
+_LEAST_PART_BYTES = 16 * 2**20
 _TESTED_COLUMNS = {"file", "offset", "content_length", "http_status", *FIELDS}
 _COMPARISONS = {
     api.EqualTo: operator.eq,
@@ -111,6 +114,18 @@ class WarcSource(api.DataSource):
         return WarcWriter(self.options)
 
 
+class FilePart(NamedTuple):
+    """The bytes of a file from `start` to just before `end`."""
+
+    path: str
+    start: int
+    end: int
+
+    @property
+    def size(self) -> int:
+        return self.end - self.start
+
+
 class WarcReader(api.DataSourceReader):
     def __init__(self, schema: StructType, options: Mapping[str, str]):
         self._layout, self._path = to_arrow_schema(schema), _absolute(options["path"])
@@ -124,7 +139,7 @@ class WarcReader(api.DataSourceReader):
         return [predicate for predicate in filters if not _is_testable(predicate)]
 
     def partitions(self) -> list[api.InputPartition]:
-        """Whole files, as the format has no safe cuts: largest first, small ones together."""
+        """Large files in parts and small ones together, largest first."""
         store, root = fs.FileSystem.from_uri(self._path)
         listed = [store.get_file_info(root)]
         if not listed[0].is_file:
@@ -132,19 +147,21 @@ class WarcReader(api.DataSourceReader):
             listed = [f for f in below if f.is_file and f.path.endswith((".warc", ".warc.gz"))]
         files = [file for file in listed if self._accepts({"file": file.path})]
         limit = min(self._partition_bytes, sum(file.size for file in files) // self._tasks)
+        part_bytes = max(limit, min(self._partition_bytes, _LEAST_PART_BYTES))
+        parts = [part for file in files for part in self._parts(file, part_bytes)]
         groups, filled = [[]], 0
-        for file in sorted(files, key=lambda file: (-file.size, file.path)):
-            if groups[-1] and filled + file.size > limit:
+        for part in sorted(parts, key=lambda part: (-part.size, part)):
+            if groups[-1] and filled + part.size > limit:
                 groups.append([])
                 filled = 0
-            groups[-1].append(file.path)
-            filled += file.size
+            groups[-1].append(part)
+            filled += part.size
         return [api.InputPartition(group) for group in groups]
 
     def read(self, partition: api.InputPartition) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for path in partition.value:
-            for row in self._rows(path):
+        for part in partition.value:
+            for row in self._rows(*part):
                 rows.append(row)
                 size += 1024 + len(row.get("payload", b""))
                 if size >= _BATCH_BYTES:
@@ -153,12 +170,18 @@ class WarcReader(api.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, self._layout)
 
-    def _rows(self, path: str) -> Iterator[dict[str, Any]]:
+    def _parts(self, file: fs.FileInfo, part_bytes: int) -> list[FilePart]:
+        can_be_cut = file.path.endswith(".gz") and not self._skip_damaged
+        count = max(round(file.size / part_bytes), 1) if can_be_cut else 1
+        cuts = (file.size * number // count for number in range(count + 1))
+        return [FilePart(file.path, start, end) for start, end in pairwise(cuts)]
+
+    def _rows(self, path: str, start: int, end: int) -> Iterator[dict[str, Any]]:
         store = fs.FileSystem.from_uri(self._path)[0]
         wants_payload = "payload" in self._layout.names
         with store.open_input_file(path) as file:
             try:
-                for record in read_records(io.BufferedReader(file, 2**18)):
+                for record in read_records(io.BufferedReader(file, 2**18), start, end):
                     others = dict(record.headers)
                     row = {name: others.pop(field.lower(), None) for name, field in FIELDS.items()}
                     del others["content-length"]

@@ -160,4 +160,58 @@ def test_small_files_share_a_task_and_unfinished_ones_are_ignored(spark, tmp_pat
         (tmp_path / name).write_bytes(bytes(size))
     options = {"path": str(tmp_path), "partitionBytes": "100"}
     partitions = WarcReader(StructType.fromDDL(FULL_SCHEMA), options).partitions()
-    assert [[Path(path).stem for path in part.value] for part in partitions] == [["a"], ["b", "c"]]
+    names = [[Path(part.path).stem for part in partition.value] for partition in partitions]
+    assert names == [["a"], ["b", "c"]]
+
+
+def large_archive(compress):
+    """Made-up records. Some payloads are archives, whose members show in the outer file."""
+    chance = random.Random(18)
+
+    def members(count, size):
+        return [compress(chance.randbytes(chance.randint(0, size))) for _ in range(count)]
+
+    inner = [members(count, 9_000) for count in (3, 60, 3)]
+    nested = [COMPRESSORS["foreign"](b"".join(archive)) for archive in inner]
+    assert all(archive[1] in outer for archive, outer in zip(inner, nested))
+    return [nested[0], *members(80, 3_000), nested[1], *members(80, 3_000), nested[2]]
+
+
+COMPRESSORS = {
+    "own": lambda block: render_record({}, block, compressed=True),
+    "foreign": lambda block: gzip.compress(record(b"", block), compresslevel=0),
+}
+
+
+@pytest.mark.parametrize("writer", COMPRESSORS)
+@pytest.mark.parametrize("part_bytes", [4_001, 70_000])
+def test_a_large_file_is_shared_among_tasks(spark, tmp_path, writer, part_bytes):
+    members = large_archive(COMPRESSORS[writer])
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+    whole, cut = read_directly(tmp_path), read_directly(tmp_path, partitionBytes=part_bytes)
+    assert len(whole) == len(members)
+    assert sorted(cut, key=lambda row: row["offset"]) == whole
+
+
+def test_spark_reads_the_parts_of_a_file_in_several_tasks(spark, tmp_path):
+    members = large_archive(COMPRESSORS["foreign"])
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+    records = read_warc(spark, str(tmp_path), partitionBytes=70_000)
+    tasks = [task for (task,) in records.selectExpr("spark_partition_id()").collect()]
+    assert len(tasks) == len(members) and len(set(tasks)) > 3
+
+
+def test_cuts_at_every_byte_change_no_layout(spark, foreign_dir):
+    whole, cut = read_directly(foreign_dir), read_directly(foreign_dir, partitionBytes=1)
+    assert sorted(cut, key=repr) == sorted(whole, key=repr)
+
+
+@pytest.mark.parametrize("spoilt", [1, 40, 120, 161])
+def test_cuts_hide_no_damage(spark, tmp_path, spoilt):
+    members = large_archive(COMPRESSORS["foreign"])
+    # Deliberately corrupted, so that no search for a member finds this one.
+    members[spoilt] = b"?" + members[spoilt][1:]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+    with pytest.raises(DamagedArchive):
+        read_directly(tmp_path, partitionBytes=9_000)
+    assert len(read_directly(tmp_path, partitionBytes=9_000, skipDamaged="true")) == spoilt
