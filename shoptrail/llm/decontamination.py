@@ -7,6 +7,7 @@ is too large for that is searched in parts, with one scan of the documents for e
 """
 
 from collections import defaultdict
+from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
@@ -24,7 +25,7 @@ from shoptrail.llm.batches import (
     row_key,
     text_bytes,
 )
-from shoptrail.llm.filtering import without_rows
+from shoptrail.llm.filtering import where_text, without_rows
 from shoptrail.llm.tables import corpus_table
 from shoptrail.llm.words import ALPHANUMERIC, split_words
 from shoptrail.llm.wu_manber import PhraseSearch
@@ -50,7 +51,7 @@ def find_contamination(
     repeated rows are kept, other columns are ignored, and no items give no hits. Each task holds
     about `part_bytes` of windows.
     """
-    return _search(docs, items, window_words, part_bytes).drop(*ROW_KEY)
+    return _search(docs, _Benchmark.of(items, window_words, part_bytes)).drop(*ROW_KEY)
 
 
 def drop_contaminated(
@@ -60,7 +61,10 @@ def drop_contaminated(
     part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """The documents, with all their columns, in which no window occurs."""
-    hit = _search(docs, items, window_words, part_bytes).where(F.size("hit_words") > 0)
+    benchmark = _Benchmark.of(items, window_words, part_bytes)
+    if benchmark.n_parts == 1:
+        return where_text(docs, benchmark.index(0).hits, _HITS, F.size("hit_words") == 0)
+    hit = _search(docs, benchmark).where(F.size("hit_words") > 0)
     return without_rows(docs, materialize(hit.select(ROW_KEY)))
 
 
@@ -77,19 +81,33 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _search(docs: DataFrame, items: DataFrame, window_words: int, part_bytes: int) -> DataFrame:
-    if min(window_words, part_bytes) < 1:
-        raise ValueError("window_words and part_bytes must be positive")
-    texts = items.select(F.col("item_id").cast("string"), text_bytes())
-    cut = map_slices(texts, partial(_windows, size=window_words), "item_id string, text binary")
-    row_bytes = F.octet_length(F.concat_ws(" ", "text", "item_id"))
-    windows, measured = materialize_measured(cut.distinct(), size=total(row_bytes))
-    n_parts = measured["size"] // part_bytes + 1
-    rows = docs.select(*row_key(), "doc_id", text_bytes())
+@dataclass(frozen=True)
+class _Benchmark:
+    """The different windows of each item, dealt by hash into parts that fit a task."""
+
+    windows: DataFrame
+    n_parts: int
+
+    @classmethod
+    def of(cls, items: DataFrame, window_words: int, part_bytes: int) -> "_Benchmark":
+        if min(window_words, part_bytes) < 1:
+            raise ValueError("window_words and part_bytes must be positive")
+        texts = items.select(F.col("item_id").cast("string"), text_bytes())
+        cut = map_slices(texts, partial(_windows, size=window_words), "item_id string, text binary")
+        row_bytes = F.octet_length(F.concat_ws(" ", "text", "item_id"))
+        windows, measured = materialize_measured(cut.distinct(), size=total(row_bytes))
+        return cls(windows, measured["size"] // part_bytes + 1)
+
+    def index(self, part: int) -> "_WindowIndex":
+        is_own = F.pmod(F.xxhash64("item_id", "text"), F.lit(self.n_parts)) == part
+        return _WindowIndex(self.windows.where(is_own).toArrow())
+
+
+def _search(docs: DataFrame, benchmark: _Benchmark) -> DataFrame:
+    rows, n_parts = docs.select(*row_key(), "doc_id", text_bytes()), benchmark.n_parts
 
     def scan(part: int) -> DataFrame:
-        own = windows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part)
-        return describe_texts(rows, _WindowIndex(own.toArrow()).hits, _HITS)
+        return describe_texts(rows, benchmark.index(part).hits, _HITS)
 
     if n_parts == 1:
         return scan(0)

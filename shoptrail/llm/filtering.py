@@ -1,9 +1,40 @@
 """Applying an operator's rejections to the documents."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from shoptrail.llm.batches import (
+    ROW_KEY,
+    SLICE_BYTES,
+    Columns,
+    arrow_schema,
+    row_key,
+    slices,
+    text_bytes,
+)
+
+
+def where_text(
+    docs: DataFrame, work: Callable[[pa.Array], Columns], findings: str, condition: Column
+) -> DataFrame:
+    """The documents, with all their columns, for whose text the `findings` of `work` fit.
+
+    This is decided in the scan, so nothing is shuffled, and only the text goes to Python.
+    """
+    layout = arrow_schema(findings)
+
+    @F.arrow_udf(StructType.fromDDL(findings))
+    def examine(texts: pa.Array) -> pa.Array:
+        parts = slices([pa.record_batch({"text": texts})], SLICE_BYTES)
+        found = [pa.RecordBatch.from_pydict(work(part["text"]), layout) for part in parts]
+        return pa.Table.from_batches(found, layout).to_struct_array().combine_chunks()
 
-from shoptrail.llm.batches import ROW_KEY, row_key
+    examined = docs.select(F.struct("*").alias("document"), examine(text_bytes()).alias("found"))
+    return examined.select("document", "found.*").where(condition).select("document.*")
 
 
 def without_rows(docs: DataFrame, rejected: DataFrame, once: bool = False) -> DataFrame:

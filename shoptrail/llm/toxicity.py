@@ -22,15 +22,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import total
 from shoptrail.llm.arrays import find, lists, mix, offsets_of, owners_at, owners_of, runs
-from shoptrail.llm.batches import (
-    ROW_KEY,
-    Columns,
-    describe_texts,
-    map_slices,
-    row_key,
-    text_bytes,
-)
-from shoptrail.llm.filtering import without_rows
+from shoptrail.llm.batches import Columns, describe_texts, map_slices, text_bytes
+from shoptrail.llm.filtering import where_text
 from shoptrail.llm.tables import corpus_table, in_fold
 from shoptrail.llm.words import ALPHANUMERIC, rolling_hashes, split_words
 from shoptrail.operators.joins import balanced_join
@@ -39,6 +32,7 @@ from shoptrail.sources.scratch import materialize, materialize_measured, short_l
 MAX_EXAMPLES = 50_000
 MAX_TERMS = 100_000
 SIGNIFICANCE = 0.05
+LEAST_TOXIC_CHANCE = 0.5
 
 # The prior: most words fall into toxic and clean documents as all words do. One in a thousand is
 # offensive, and its split between the two follows a Dirichlet distribution with these counts.
@@ -92,6 +86,10 @@ class ToxicityModel:
     intercept: float
     slope: float
 
+    def chance(self) -> Column:
+        """The probability that a row with `n_words` and `segments` is toxic."""
+        return 1 / (1 + F.exp(-self.intercept - self.slope * self.tail.surprise()))
+
 
 def learn_toxicity(
     docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_terms: int = MAX_TERMS
@@ -124,16 +122,23 @@ def score_toxicity(
 
     The passages are the segments whose `e_value` is at most `significance`, with words counted from
     0. A null or empty text has none and gets the lowest score. Each row is scored by its text
-       alone, null ids and repeated rows are kept, other columns are ignored, and no rows give no
-       rows.
+    alone, null ids and repeated rows are kept, other columns are ignored, and no rows give no rows.
     """
-    return _scored(docs.select("doc_id", text_bytes()), model, significance)
+    rated = F.transform(
+        "segments", lambda found: found.withField("e_value", F.exp(model.tail.log_e_value(found)))
+    )
+    return _scan(docs.select("doc_id", text_bytes()), model.lexicon).select(
+        "doc_id",
+        model.chance().alias("score"),
+        (model.chance() >= LEAST_TOXIC_CHANCE).cast("int").alias("predicted"),
+        F.filter(rated, lambda segment: segment["e_value"] <= significance).alias("passages"),
+    )
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The documents, with all their columns, that are not predicted to be toxic."""
-    scored = _scored(docs.select(*row_key(), text_bytes()), model, SIGNIFICANCE)
-    return without_rows(docs, materialize(scored.where("predicted = 1").select(ROW_KEY)))
+    scan = partial(_segments, lexicon=model.lexicon)
+    return where_text(docs, scan, _SEGMENTS, model.chance() < LEAST_TOXIC_CHANCE)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,19 +171,6 @@ def maximal_segments(before: list[float], after: list[float]) -> Iterator[tuple[
     return zip(firsts, lasts)
 
 
-def _scored(rows: DataFrame, model: ToxicityModel, significance: float) -> DataFrame:
-    score = 1 / (1 + F.exp(-model.intercept - model.slope * model.tail.surprise()))
-    rated = F.transform(
-        "segments", lambda found: found.withField("e_value", F.exp(model.tail.log_e_value(found)))
-    )
-    return _scan(rows, model.lexicon).select(
-        *rows.drop("text").columns,
-        score.alias("score"),
-        (score >= 0.5).cast("int").alias("predicted"),
-        F.filter(rated, lambda segment: segment["e_value"] <= significance).alias("passages"),
-    )
-
-
 def _scan(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
     return describe_texts(rows, partial(_segments, lexicon=lexicon), _SEGMENTS)
 

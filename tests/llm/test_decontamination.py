@@ -57,9 +57,10 @@ def test_sample_corpus_equals_sql(spark, sample_dir):
     assert_same_table(benchmark_overlap(spark, sample_dir), expected)
 
 
-def test_only_contaminated_rows_go(spark):
+@pytest.mark.parametrize("part_bytes", [2**20, 4])
+def test_only_contaminated_rows_go(spark, part_bytes):
     docs = documents(spark, [(1, "a b"), (1, "b a"), (None, "A-B"), (None, None)])
-    kept = drop_contaminated(docs, table(spark, [(1, "a b")], ITEMS))
+    kept = drop_contaminated(docs, table(spark, [(1, "a b")], ITEMS), part_bytes=part_bytes)
     assert kept.dtypes == docs.dtypes
     assert_same_rows(kept.select("doc_id", "text"), [(1, "b a"), (None, None)])
 

@@ -8,10 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from shoptrail.llm.tables import corpus_table
 from shoptrail.llm.tokens import Tokenizer
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import table_path
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, final_plan
 from tests.llm.corpora import documents, invent_words
 
 
@@ -56,3 +57,11 @@ def test_every_stage_takes_odd_rows_and_no_rows(spark, data_dir, with_rows):
         assert docs.dtypes == columns
     assert_same_rows(docs.select("doc_id", "text"), rows * with_rows)
     assert pack(spark, docs, data_dir).where("piece = 0").count() == len(rows) * with_rows
+
+
+@pytest.mark.parametrize("name", ["toxicity", "benchmark_decontamination"])
+def test_stages_that_judge_a_text_alone_read_it_once_and_shuffle_nothing(spark, data_dir, name):
+    stage, docs = dict(corpus_pipeline.STAGES)[name], corpus_table(spark, data_dir, "documents")
+    plan = final_plan(stage(spark, docs, data_dir))
+    assert plan.count("FileScan") == plan.count("examine(") == 1
+    assert "Exchange" not in plan
