@@ -5,6 +5,11 @@ A text's signature is the hash of its sorted distinct terms that are neither com
 subsets of that lexicon (Kołcz et al., 2004). Here the subsets are disjoint and of falling size: a
 changed term spoils only one of them, and texts of any length have some with just a few terms.
 
+The band can miss most of a text: a large group of near copies makes all its shared terms common,
+and leaves in the band only those in which its members differ. Such a text also draws on a secondary
+lexicon, the terms outside the band. These have subsets of their own, so the signatures of the band's
+subsets are the same whether or not a text draws on it.
+
 A fingerprint is the main signature followed by one for each subset that the text has a term in,
 joined by dots. Each begins with two hexadecimal digits that name its subset. Terms are the
 lower-cased runs of letters, marks and digits.
@@ -30,38 +35,47 @@ LEAST_TERMS = 5
 MAX_BROADCAST_TERMS = 2_000_000
 
 _SUBSET_SHIFT = 56
+_FIRST_SECONDARY, _LAST_SECONDARY = 0x80, 0xFE
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """`size` rows of a `term`'s hash and its `code`, whose highest byte is the term's subset."""
+    """The `size` terms that are not rare: a `term`'s hash, its `code` and whether it `is_common`.
+
+    A code's highest byte is the term's subset. `subsets` and `seed` give rare terms their codes.
+    """
 
-    terms: DataFrame
+    known: DataFrame
     size: int
+    subsets: int
+    seed: int
+
+    @property
+    def terms(self) -> DataFrame:
+        """The `term` and `code` of those in the band."""
+        return self.known.where(~F.col("is_common")).drop("is_common")
 
 
 def learn_lexicon(
     docs: DataFrame, band: tuple[float, float] = IDF_BAND, subsets: int = SUBSETS, seed: int = 0
 ) -> Lexicon:
-    """Choose the terms in the band, counting every row, and deal them into random subsets."""
+    """Find the terms in and above the band, counting every row; deal them into random subsets."""
     if not 0 < subsets <= 128:
         raise ValueError("there can be 1 to 128 subsets")
     n_docs = docs.count()
     terms = docs.select(F.explode(_terms()).alias("word")).select(F.xxhash64("word").alias("term"))
-    in_band = F.col("count").between(n_docs ** (1 - band[1]), n_docs ** (1 - band[0]))
-    chance = F.shiftrightunsigned(F.xxhash64("term", F.lit(seed)), 11) / 2**53
-    place = -F.log1p(-chance * (1 - 1 / LARGEST_TO_SMALLEST)) / math.log(LARGEST_TO_SMALLEST)
-    subset = F.least(F.floor(place * subsets), F.lit(subsets - 1))
-    code = F.shiftleft(subset, _SUBSET_SHIFT) + F.shiftrightunsigned("term", 64 - _SUBSET_SHIFT)
-    chosen = terms.groupBy("term").count().where(in_band).select("term", code.alias("code"))
-    return Lexicon(*materialize_counted(chosen))
+    counted = terms.groupBy("term").count().where(F.col("count") >= n_docs ** (1 - band[1]))
+    is_common = F.col("count") > n_docs ** (1 - band[0])
+    code = _code(is_common, subsets, seed)
+    known = counted.select("term", code.alias("code"), is_common.alias("is_common"))
+    return Lexicon(*materialize_counted(known), subsets, seed)
 
 
 def fingerprint_texts(docs: DataFrame, lexicon: Lexicon, *kept: str) -> DataFrame:
     """Each document's `doc_id`, the `kept` columns and the `fingerprint` of its `text`.
 
-    Equal texts have equal fingerprints, and null is empty. With few terms in the lexicon, the main
-    signature is that of the exact text. Null ids are kept, rows that are equal in all of these
+    Texts with the same terms have equal fingerprints, and null is empty. Only a text without any
+    term is signed by its exact characters. Null ids are kept, rows that are equal in all of these
     columns give one row, other columns are ignored, and no rows give no rows.
     """
     whole = F.xxhash64(F.coalesce("text", F.lit(""))).alias("whole")
@@ -73,15 +87,27 @@ def fingerprint_texts(docs: DataFrame, lexicon: Lexicon, *kept: str) -> DataFram
         "whole",
         F.when(is_first, F.col("row")).alias("row"),
         F.xxhash64("col").alias("term"),
+        F.col("pos").isNotNull().alias("is_term"),
     )
     if lexicon.size <= MAX_BROADCAST_TERMS:
-        coded = terms.join(F.broadcast(lexicon.terms), "term", "left")
+        coded = terms.join(F.broadcast(lexicon.known), "term", "left")
     else:
-        coded = balanced_join(terms, lexicon.terms, "term", "left")
+        coded = balanced_join(terms, lexicon.known, "term", "left")
+    rare_code = F.when(F.col("is_term"), _code(F.lit(True), lexicon.subsets, lexicon.seed))
+
+    def codes_where(condition: Column) -> Column:
+        return F.collect_set(F.when(condition, F.col("code")))
+
     texts = (
-        coded.where(F.col("code").isNotNull() | F.col("row").isNotNull())
-        .groupBy("doc_id", "whole")
-        .agg(F.collect_set("row").alias("rows"), F.sort_array(F.collect_set("code")).alias("codes"))
+        coded.withColumn("code", F.coalesce("code", rare_code))
+        .groupBy("whole", "doc_id")
+        .agg(
+            F.collect_set("row").alias("rows"),
+            F.sort_array(codes_where(~F.col("is_common"))).alias("in_band"),
+            codes_where(F.col("is_common")).alias("common"),
+            codes_where(F.col("is_common").isNull()).alias("rare"),
+        )
+        .withColumn("codes", F.concat("in_band", F.sort_array(_secondary_codes())))
     )
     return texts.select(F.inline("rows"), _fingerprint(F.col("codes")).alias("fingerprint"))
 
@@ -102,11 +128,33 @@ def _terms() -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
 
 
+def _code(is_secondary: Column, subsets: int, seed: int) -> Column:
+    chance = F.shiftrightunsigned(F.xxhash64("term", F.lit(seed)), 11) / 2**53
+    place = -F.log1p(-chance * (1 - 1 / LARGEST_TO_SMALLEST)) / math.log(LARGEST_TO_SMALLEST)
+    primary = F.least(F.floor(place * subsets), F.lit(subsets - 1))
+    secondary = F.least(primary + _FIRST_SECONDARY, F.lit(_LAST_SECONDARY))
+    subset = F.shiftleft(F.when(is_secondary, secondary).otherwise(primary), _SUBSET_SHIFT)
+    return subset + F.shiftrightunsigned("term", 64 - _SUBSET_SHIFT)
+
+
+def _secondary_codes() -> Column:
+    """Add the common terms, then the rare ones, while those so far are too few or outnumbered."""
+
+    def suffice(so_far: Column, further: str) -> Column:
+        return so_far >= F.greatest(F.lit(LEAST_TERMS), F.size(further))
+
+    return (
+        F.when(suffice(F.size("in_band"), "common"), F.array())
+        .when(suffice(F.size("in_band") + F.size("common"), "rare"), F.col("common"))
+        .otherwise(F.concat("common", "rare"))
+    )
+
+
 def _fingerprint(codes: Column) -> Column:
-    """The codes are sorted, so each subset's terms are one run of them."""
+    """Each lexicon's codes are sorted, so each subset's terms are one run of them."""
 
     def subset(code: Column) -> Column:
-        return F.shiftright(code, _SUBSET_SHIFT)
+        return F.shiftrightunsigned(code, _SUBSET_SHIFT)
 
     def start_of_run(code: Column, index: Column) -> Column:
         return F.when(~subset(code).eqNullSafe(subset(F.get(codes, index - 1))), index)
@@ -118,5 +166,9 @@ def _fingerprint(codes: Column) -> Column:
 
     starts = F.array_compact(F.transform(codes, start_of_run))
     partial = F.zip_with(starts, F.slice(starts, 2, F.size(codes)), signature)
-    main = F.when(F.size(codes) >= LEAST_TERMS, F.xxhash64(codes)).otherwise(F.col("whole"))
+    main = (
+        F.when(F.size("in_band") >= LEAST_TERMS, F.xxhash64("in_band"))
+        .when(F.size(codes) > 0, F.xxhash64(codes))
+        .otherwise(F.col("whole"))
+    )
     return F.lower(F.concat_ws(".", F.concat(F.lit("ff"), F.lpad(F.hex(main), 16, "0")), partial))

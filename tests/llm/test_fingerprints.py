@@ -57,6 +57,44 @@ def test_signatures_agree_exactly_where_the_terms_do(spark, monkeypatch, texts,
     assert compared(1, 41)[3] > 0.2 > compared(1, 5)[3]
 
 
+def compared_with_first(spark, texts, lexicon):
+    """For each further text, whether it has the first one's main signature, and their likeness."""
+    printed = fingerprint_texts(documents(spark, enumerate(texts)), lexicon).collect()
+    first, *others = (row.fingerprint for row in sorted(printed))
+    both = table(spark, [(first, other) for other in others], "x string, y string")
+    return both.select(main_signature("x") == main_signature("y"), likeness("x", "y")).collect()
+
+
+@pytest.mark.parametrize("broadcast_terms", [0, 10_000])
+def test_near_copies_match_when_they_are_a_third_of_the_rows(spark, monkeypatch, broadcast_terms):
+    monkeypatch.setattr(fingerprints, "MAX_BROADCAST_TERMS", broadcast_terms)
+    # The texts and their altered copies are made up for the test.
+    chance = random.Random(4)
+    vocabulary = invent_words(chance, 2_000)
+    shared, *others = (chance.sample(vocabulary, 80) for _ in range(201))
+    text = " ".join(shared)
+    copies = [text, text.upper(), ", ".join(shared), *(f"{text} typo{n}" for n in range(47))]
+    reworded = [" ".join([*shared[:n], others[n][0], *shared[n + 1 :]]) for n in range(25)]
+    new_endings = [" ".join(shared[:60] + words[:20]) for words in others[:25]]
+    texts = [*copies, *reworded, *new_endings, *map(" ".join, others)]
+    found = compared_with_first(spark, texts, learn_lexicon(documents(spark, enumerate(texts))))
+    assert set(found[:49]) == {(True, 1.0)}
+    assert all(alike > 0.8 for _, alike in found[49:74])
+    assert all(alike > 0.25 for _, alike in found[74:99])
+    assert all(not same and alike < 0.1 for same, alike in found[99:])
+
+
+def test_texts_of_rare_terms_match_by_them_and_not_by_their_few_common_ones(spark):
+    common = "the of and to in"
+    lexicon = learn_lexicon(documents(spark, enumerate([common] * 50)))
+    ours, theirs = (" ".join([common, *(f"{stem}{n}" for n in range(60))]) for stem in "xy")
+    recased, longer, unrelated = compared_with_first(
+        spark, [ours, ours.upper(), f"{ours} more", theirs], lexicon
+    )
+    assert recased == (True, 1.0) and longer[1] > 0.8
+    assert not unrelated[0] and unrelated[1] < 0.1
+
+
 def test_null_ids_and_repeated_rows(spark):
     docs = documents(spark, [(1, "a"), (1, "a"), (1, "b"), (None, "a"), (None, None)])
     found = fingerprint_texts(docs, learn_lexicon(docs)).collect()
