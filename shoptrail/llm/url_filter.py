@@ -54,7 +54,7 @@ class Propagation:
     """How scores spread. Each seed starts with 1, and a host shares `damping` times its score.
 
     A host is blocked if its distrust reaches `threshold` and exceeds its trust. Spreading ends once
-    a pass adds less than `tolerance` of the scores so far.
+    no host's score can be more than `tolerance` below its exact value, for any number of seeds.
     """
 
     damping: float = 0.85
@@ -130,7 +130,7 @@ def propagate(links: DataFrame, seeds: DataFrame, spread: Propagation = Propagat
     """The `trust` and `distrust` of each `host` that seeds of `host` and `verdict` reach."""
     seeds = materialize(seeds.select("host", "verdict", F.lit(1.0).alias("score")))
     links, n_links = materialize_counted(links)
-    scores = _spread(_arcs(links, spread.damping), seeds, spread.tolerance) if n_links else seeds
+    scores = _spread(_arcs(links, spread.damping), seeds, spread) if n_links else seeds
     trust, distrust = _sums().values()
     return scores.groupBy("host").agg(trust.alias("trust"), distrust.alias("distrust"))
 
@@ -144,7 +144,13 @@ def _arcs(links: DataFrame, damping: float) -> DataFrame:
     return materialize(balanced_join(arcs, shares, ["host", "verdict"]))
 
 
-def _spread(arcs: DataFrame, seeds: DataFrame, tolerance: float) -> DataFrame:
+def _spread(arcs: DataFrame, seeds: DataFrame, spread: Propagation) -> DataFrame:
+    """Spread until all that is still to come would be within the tolerance even on a single host.
+
+    The largest change of a host proves nothing, as many small changes can meet further on.
+    """
+    # Each pass adds at most this share of what the one before it added.
+    fading = spread.damping**STEPS_PER_PASS
     scores, earlier = seeds, dict.fromkeys([ALLOW, BLOCK], 0.0)
     with repeated_join(arcs, ["host", "verdict"], spread_by="receiver") as join_arcs:
         while True:
@@ -154,7 +160,8 @@ def _spread(arcs: DataFrame, seeds: DataFrame, tolerance: float) -> DataFrame:
                 scores = received.agg(F.sum("score").alias("score"))
             # No score ever falls, so the growth of a sum is the sum of all changes.
             scores, sums = materialize_measured(scores, **_sums())
-            if all(now - earlier[verdict] <= tolerance * now for verdict, now in sums.items()):
+            added = max(now - earlier[verdict] for verdict, now in sums.items())
+            if added * fading / (1 - fading) <= spread.tolerance:
                 return scores
             earlier = sums
 

@@ -72,6 +72,19 @@ def test_scores_solve_the_pagerank_equations(spark):
     assert found[1] == pytest.approx(solved(adjacent.T, "block"), abs=1e-3)
 
 
+def test_distrust_reaches_far_hosts_among_many_seeds_and_through_thin_shares(spark):
+    # Distrust fans out over 2,000 chains, each with a tiny share, and meets again nine links away.
+    chains = [["seed0", *(f"{n}.{step}" for step in range(8)), "far"] for n in range(2_000)]
+    links = [link for chain in chains for link in zip(chain[1:], chain)]
+    seeds = [(f"seed{n}", "block") for n in range(10_000)]
+    scores = propagate(
+        table(spark, links, "source string, target string"),
+        table(spark, seeds, "host string, verdict string"),
+    )
+    found = {row.host: row.distrust for row in scores.collect()}
+    assert found.get("far", 0) == pytest.approx(0.85**9, abs=1e-3)
+
+
 def test_links_decide_where_no_rule_fits(spark):
     html = {
         "good.test/": '<a href="//friend.test/">',
