@@ -15,28 +15,34 @@ _IP = r"[0-9a-f.:]+"
 _TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 _URL = r"/[^\t]*"
 
-_INTACT = rf"^([0-9]*)\t({_IP})\t{_TIME}\t{_URL}\z"
+_INTACT = rf"^([0-9 -]*)\t([^\t]*)\t{_TIME}\t{_URL}\z"
 _ALIGNED = rf"^[^\t]*\t{_IP}\t{_TIME}\t{_URL}\z"
 _MISALIGNED = rf"^\t*([^\t]*(?=\t)|[0-9]*)[ \t]+({_IP})[ \t]+({_TIME})[ \t]+({_URL})\z"
-_GLUED = rf"^([0-9]*\t{_IP}\t{_TIME}\t{_URL})(\t({_IP})\t{_TIME}\t{_URL})\z"
+
+# The tab between a user id and the IP and time that follow it. A sound line has one.
+_BOUNDARY = rf"\t(?=[^\t]*\t{_TIME}\t)"
 
 
 def repair_lines(lines: DataFrame) -> DataFrame:
-    """The well-formed lines that damaged ones stand for: `line_id`, `part`, `line` and `damage`.
+    """The lines that damaged ones stand for: `line_id`, `part`, `line` and `damage`.
 
-    A `misaligned` line has spaces for tabs or stray separators. A `glued` line is two lines that
-    lost the break between them. Many damaged lines still pass as one request, and the part that
-    stands for it has `replaces_counted`. Ship only the other parts, or backfill from `mended_log`.
+    A `misaligned` line has spaces for tabs or stray separators. A `glued` line is any number of
+    lines that lost the breaks between them; if only some can be placed, a part that holds the
+    others is `still_glued`. Many damaged lines still pass as one request, and the part that stands
+    for it has `replaces_counted`. Ship only the other parts, or backfill from `mended_log`.
     """
-    fields = (_group(_MISALIGNED, number) for number in (1, 2, 3, 4))
-    realigned = lines.where(_matches(_MISALIGNED) & ~_matches(_ALIGNED)).select(
+    is_misaligned = _matches(_MISALIGNED) & ~_matches(_ALIGNED)
+    misaligned = lines.where(is_misaligned).select(
+        "line_id", F.lit(1).alias("part"), "line", is_valid_line().alias("replaces_counted")
+    )
+    realigned = F.concat_ws(SEPARATOR, *(_group(_MISALIGNED, number) for number in (1, 2, 3, 4)))
+    return stack_tables("damage", misaligned=misaligned, glued=_split_glued(lines)).select(
         "line_id",
-        F.lit(1).alias("part"),
-        F.concat_ws(SEPARATOR, *fields).alias("line"),
-        is_valid_line().alias("replaces_counted"),
+        "part",
+        F.when(is_misaligned, realigned).otherwise(F.col("line")).alias("line"),
+        F.when(_is_glued(), "still_glued").otherwise(F.col("damage")).alias("damage"),
+        "replaces_counted",
     )
-    repaired = stack_tables("damage", misaligned=realigned, glued=_split_glued(lines))
-    return repaired.select("line_id", "part", "line", "damage", "replaces_counted")
 
 
 def mended_log(lines: DataFrame) -> DataFrame:
@@ -46,11 +52,12 @@ def mended_log(lines: DataFrame) -> DataFrame:
 
 
 def _split_glued(lines: DataFrame) -> DataFrame:
-    """Cut glued lines in two.
+    """Cut glued lines before each further user id.
 
-    In `/pay/711`, nothing shows where the first URL ends and the second user id begins. Of the
-    possible ids, the one that intact lines show most often on the second IP is taken. A line for
-    which they show none is left alone.
+    In `/pay/711`, nothing shows where one URL ends and the next user id begins. Of the possible
+    ids, the one that intact lines show most often on the next IP is taken. Where they show none,
+    no cut is made, unless the text cannot end in an id and so a guest follows. A line without any
+    cut is left alone.
     """
     sightings = (
         lines.where(_matches(_INTACT))
@@ -58,18 +65,38 @@ def _split_glued(lines: DataFrame) -> DataFrame:
         .count()
     )
     digits = F.length("head") - F.length(F.rtrim("head", F.lit("0123456789")))
+    longest_id = F.length("head") - F.length(F.rtrim("head", F.lit("0123456789 -")))
+    pieces = F.col("pieces")
+    neighbours = F.arrays_zip(pieces, F.slice(pieces, 2, F.size(pieces)).alias("next"))
+    next_ip = F.when(F.col("pos") > 0, F.substring_index("col.next", SEPARATOR, 1))
     readings = (
-        lines.where(_matches(_GLUED))
-        .select("line_id", *(_group(_GLUED, number) for number in (1, 2, 3)))
-        .toDF("line_id", "head", "tail", "ip")
-        .withColumn("taken", F.explode(F.sequence(F.least(digits, F.lit(1)), digits)))
+        lines.where(_is_glued())
+        .withColumns({"counted": is_valid_line(), "pieces": F.split("line", _BOUNDARY)})
+        .select("line_id", "counted", F.posexplode(neighbours))
+        .select("line_id", "counted", "pos", F.col("col.pieces").alias("head"), next_ip.alias("ip"))
+        .withColumn("taken", F.explode(F.sequence(F.least(digits, F.lit(1)), longest_id)))
         .withColumn("user_id", F.right("head", "taken"))
     )
-    known = balanced_join(readings, sightings, ["ip", "user_id"])
-    first = F.left("head", F.length("head") - F.col("taken"))
-    parts = F.posexplode(F.array(first, F.concat("user_id", "tail"))).alias("part", "line")
-    split = top_k_per_group(known, ["line_id"], 1, ["count", "taken"]).select("line_id", parts)
-    return split.withColumns({"part": F.col("part") + 1, "replaces_counted": F.col("part") == 0})
+    seen = balanced_join(readings, sightings, ["ip", "user_id"], "left")
+    before = F.left("head", F.length("head") - F.col("taken"))
+    is_guest = F.col("ip").isNotNull() & (longest_id == 0)
+    broken = F.when(F.col("count").isNotNull() | is_guest, F.concat_ws("\n", before, "user_id"))
+    piece = F.struct("pos", F.coalesce(broken, "head").alias("text"))
+    in_order = F.sort_array(F.collect_list(piece))
+    parts = F.posexplode("parts").alias("part", "line")
+    return (
+        top_k_per_group(seen, ["line_id", "pos"], 1, ["count", "taken"])
+        .groupBy("line_id", "counted")
+        .agg(F.split(F.array_join(in_order["text"], SEPARATOR), "\n").alias("parts"))
+        .where(F.size("parts") > 1)
+        .select("line_id", "counted", parts)
+        .withColumn("replaces_counted", F.col("counted") & (F.col("part") == 0))
+        .withColumn("part", F.col("part") + 1)
+    )
+
+
+def _is_glued() -> Column:
+    return F.regexp_count("line", F.lit(_BOUNDARY)) > 1
 
 
 def _matches(pattern: str) -> Column:
@@ -82,5 +109,9 @@ def _group(pattern: str, number: int) -> Column:
 
 @query
 def repair_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the requests in misaligned and glued log lines."""
-    return repair_lines(Shop(spark, data_dir).table("access_log"))
+    """Rebuild the requests in the misaligned and glued lines of both logs, each named as `log`."""
+    shop = Shop(spark, data_dir)
+    logs = stack_tables("log", **{name: shop.table(name) for name in ("access_log", "fleet_log")})
+    # The logs share users and IPs, but each numbers its own lines.
+    repaired = repair_lines(logs.select(F.struct("log", "line_id").alias("line_id"), "line"))
+    return repaired.select("line_id.line_id", *repaired.columns[1:], "line_id.log")

@@ -1,9 +1,9 @@
 """Damaged log lines, made up here from intact ones, are restored exactly."""
 
 from shoptrail.plans.logs.parsing import parse_lines
-from shoptrail.plans.logs.repair import mended_log, repair_lines
+from shoptrail.plans.logs.repair import mended_log, repair_lines, repair_log_lines
 from tests.compare import assert_same_rows
-from tests.made_up import frame
+from tests.made_up import frame, write_tables
 
 PAYMENT = "11\t192.0.2.1\t2024-03-10 10:00:00\t/pay/7"
 SEARCH = "11\t192.0.2.2\t2024-03-10 10:00:01\t/search?keyword=big 雨伞"
@@ -47,3 +47,44 @@ def test_each_request_counts_once_after_repair(spark):
     to_ship = repair_lines(lines).where("NOT replaces_counted").select("line")
     assert_same_rows(to_ship, [(SEARCH,), (RARE_USER,)])
     assert parse_lines(lines.select("line").union(to_ship)).count() == len(sent)
+
+
+def test_any_number_of_glued_lines_is_split(spark):
+    runs = [
+        [PAYMENT, SEARCH, GUEST],
+        [GUEST, PAYMENT, PAYMENT, f"{SEARCH}\tShopApp/7.2"],
+        [PAYMENT, SEARCH] * 50,
+    ]
+    logged = [*map("".join, runs), PAYMENT, SEARCH, SEARCH, RARE_USER, GUEST]
+    expected = [
+        (line_id, part, line, "glued", part == 1)
+        for line_id, run in enumerate(runs)
+        for part, line in enumerate(run, 1)
+    ]
+    lines = frame(spark, "line_id bigint, line string", enumerate(logged))
+    assert_same_rows(repair_lines(lines), expected)
+
+
+def test_unseen_guests_odd_users_and_odd_addresses_are_split_off(spark):
+    odd = [PADDED_USER, PAYMENT.replace("11", "-"), PAYMENT.replace("192.0.2.1", "unknown")]
+    run = [SEARCH, GUEST, *odd]
+    lines = frame(spark, "line_id bigint, line string", enumerate(["".join(run), *odd]))
+    assert_same_rows(repair_lines(lines).select("part", "line"), enumerate(run, 1))
+
+
+def test_a_break_that_cannot_be_placed_does_not_hold_up_the_others(spark):
+    logged = [PAYMENT + STRANGER + SEARCH, SEARCH]
+    repaired = repair_lines(frame(spark, "line_id bigint, line string", enumerate(logged)))
+    expected = [(0, 1, PAYMENT + STRANGER, "still_glued", True), (0, 2, SEARCH, "glued", False)]
+    assert_same_rows(repaired, expected)
+
+
+def test_both_logs_are_repaired_though_their_line_ids_clash(spark, tmp_path):
+    runs = {"access_log": [PAYMENT, SEARCH], "fleet_log": [SEARCH, PAYMENT, SEARCH]}
+    logs = {
+        log: [(1, "host", "a.log", "".join(run)), (2, "host", "a.log", run[0])]
+        for log, run in runs.items()
+    }
+    found = repair_log_lines(spark, write_tables(tmp_path, **logs))
+    expected = [(log, 1, *part) for log, run in runs.items() for part in enumerate(run, 1)]
+    assert_same_rows(found.select("log", "line_id", "part", "line"), expected)
