@@ -19,8 +19,9 @@ from shoptrail.operators.ordered import slice_by_time, with_running_max
 from shoptrail.operators.ranking import top_k_per_group
 from shoptrail.operators.reshape import having
 from shoptrail.plans.actions import searches, steps_with_next
-from shoptrail.plans.lookups.current import with_price
+from shoptrail.plans.lookups.current import with_price_if_paid
 from shoptrail.plans.shop import Shop
+from shoptrail.session import sized_tasks
 from shoptrail.sources.scratch import materialize
 
 REFINEMENT_GAP = 5 * MINUTE
@@ -74,8 +75,8 @@ def credit_last_search(
 ) -> DataFrame:
     """Per keyword, the payments whose buyer searched for it last, at most `span` seconds before."""
     actions = having(events, "user_id", "ts").where(is_search() | is_payment())
-    moments = materialize(
-        with_price(actions.withColumn("goods_id", paid_goods_id()), goods)
+    moments = (
+        with_price_if_paid(actions.withColumn("goods_id", paid_goods_id()), goods)
         .groupBy("user_id", "ts")
         .agg(
             F.max(searched_keyword()).alias("keyword"),
@@ -84,16 +85,18 @@ def credit_last_search(
         )
     )
     search = F.when(F.col("keyword").isNotNull(), F.struct("ts", "keyword"))
-    return (
-        with_running_max(slice_by_time(moments, "ts"), ["user_id"], ["ts"], search=search)
-        .where((F.col("payments") > 0) & (seconds_between("search.ts", "ts") <= span))
-        .groupBy("search.keyword")
-        .agg(
-            F.sum("payments").alias("payments"),
-            F.count_distinct("user_id").alias("buyers"),
-            F.sum("amount").alias("amount"),
+    with sized_tasks(events):
+        sliced = slice_by_time(materialize(moments), "ts")
+        return materialize(
+            with_running_max(sliced, ["user_id"], ["ts"], search=search)
+            .where((F.col("payments") > 0) & (seconds_between("search.ts", "ts") <= span))
+            .groupBy("search.keyword")
+            .agg(
+                F.sum("payments").alias("payments"),
+                F.count_distinct("user_id").alias("buyers"),
+                F.sum("amount").alias("amount"),
+            )
         )
-    )
 
 
 @query

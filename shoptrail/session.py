@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # No setting here changes a result, so the jobs also run on any other session. Streams and iterative
 # jobs plan and compile many small queries, and most of these first ones make that cheaper.
@@ -23,6 +23,18 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Spark measures a task's input in compressed bytes. Requests shrink tenfold or more, and every sort
+# or aggregate of a stage holds its own copy of them, so its usual limits allow tasks of gigabytes.
+ROWS_PER_TASK = 250_000
+MOST_BYTES_PER_TASK = {
+    "spark.sql.files.maxPartitionBytes": 16 * 2**20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 8 * 2**20,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 16 * 2**20,
+}
+
+# A stage of more tasks than this strains the scheduler, so from here on they grow in size again.
+MOST_TASKS = 20_000
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. A recommended setting applies unless `settings` or spark-submit give it."""
@@ -61,3 +73,25 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def sized_tasks(rows: DataFrame) -> Iterator[None]:
+    """Within a block, meet more `rows` with more tasks instead of larger ones.
+
+    The rows are counted, so give a table that is cheap to count. This affects only what is computed
+    inside the block, and keeps a session's own settings where they make smaller tasks.
+    """
+    spark, key = rows.sparkSession, "spark.sql.shuffle.partitions"
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    needed = rows.count() // ROWS_PER_TASK + 1
+    scale, tasks = needed // MOST_TASKS + 1, min(needed, MOST_TASKS)
+    settings = {
+        name: str(most * scale)
+        for name, most in MOST_BYTES_PER_TASK.items()
+        if as_bytes(spark.conf.get(name)) > most * scale
+    }
+    if tasks > int(local_settings(spark).get(key) or spark.conf.get(key)):
+        settings[key] = str(tasks)
+    with session_settings(spark, settings):
+        yield

@@ -1,6 +1,7 @@
 """Running plain SQL in DuckDB and comparing a Spark result with it, in any row order."""
 
 import io
+import re
 from collections.abc import Iterable
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -38,6 +39,11 @@ def final_plan(frame: DataFrame) -> str:
     return printed.getvalue().partition("== Initial Plan ==")[0]
 
 
+def shuffle_widths(*plans: str) -> set[int]:
+    """The different numbers of partitions that the plans shuffle into by hash."""
+    return set(map(int, re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", "".join(plans))))
+
+
 def assert_matches_sql(actual: DataFrame, query: Query, data_dir: str | Path) -> None:
     """Check a result against the plain SQL of a query."""
     assert_same_table(actual, run_sql(plain_sql(query), data_dir))

@@ -1,9 +1,12 @@
 """One Spark session and the data folders that the tests share."""
 
+import io
 import os
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shoptrail.session import build_session
 from tests import made_up
@@ -45,3 +48,36 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def busy_dir(tmp_path, monkeypatch) -> str:
+    """120 made-up requests, with tasks scaled down so far that they need 13."""
+    monkeypatch.setattr("shoptrail.session.ROWS_PER_TASK", 10, raising=False)
+    urls = ["/search?keyword=hat", "/item/7.html", "/item/8.html", "/pay/7"]
+    return made_up.write_tables(
+        tmp_path,
+        access_events=[made_up.event(str(n // 4), n, urls[n % 4]) for n in range(120)],
+        goods_prices=[(1, "7", "100", made_up.at(0))],
+        user_profiles=[(1, "1", "男", made_up.at(0))],
+        location_docs=[(1, made_up.IPS[0], made_up.answer("深圳市"), made_up.at(0))],
+    )
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of every table that the test writes, under the settings then in force."""
+    plans = []
+
+    def noting(write):
+        def noted(writer, *arguments, **options):
+            with redirect_stdout(io.StringIO()) as printed:
+                writer._df.explain()
+            plans.append(printed.getvalue())
+            return write(writer, *arguments, **options)
+
+        return noted
+
+    for name in ("parquet", "save"):
+        monkeypatch.setattr(DataFrameWriter, name, noting(getattr(DataFrameWriter, name)))
+    return plans

@@ -5,10 +5,11 @@ import re
 from shoptrail.plans.dashboard.totals import count_batch_totals, count_totals
 from shoptrail.plans.lookups.enrich import enrich
 from shoptrail.plans.sales.revenue import top_goods_per_day
+from shoptrail.plans.search.outcomes import search_revenue_attribution
 from shoptrail.plans.search.wording import normalized_keyword_counts
 from shoptrail.plans.shop import Shop
 from shoptrail.session import session_settings
-from tests.compare import final_plan
+from tests.compare import assert_same_rows, final_plan, shuffle_widths
 
 
 def test_all_totals_come_from_one_scan_and_stay_in_the_jvm(spark, sample_dir):
@@ -45,3 +46,10 @@ def test_only_payments_enter_the_price_join(spark, sample_dir):
     to_join = re.search(r"cast\(goods_id#\d+ as binary\) AS _recoded_key.*?FileScan", plan, re.S)
     only_payments = r"Filter CASE WHEN StartsWith\(\S+ /pay\) THEN isnotnull.* ELSE false"
     assert re.search(only_payments, to_join[0])
+
+
+def test_attribution_prices_no_search_and_adds_tasks_with_its_input(spark, busy_dir, written_plans):
+    assert_same_rows(search_revenue_attribution(spark, busy_dir), [("hat", 30, 30, 3000)])
+    assert re.search(r"StartsWith\(\S+ /pay\) THEN isnotnull.* ELSE false", written_plans[0])
+    assert shuffle_widths(*written_plans) == {13}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
