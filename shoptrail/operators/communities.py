@@ -5,12 +5,18 @@ neighbouring community that suits them best; then each community becomes one nod
 graph, and the same is done there.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import total
-from shoptrail.operators.joins import balanced_join
-from shoptrail.sources.scratch import materialize_measured
+from shoptrail.operators.joins import balanced_join, repeated_join
+from shoptrail.operators.sums import sum_in_blocks
+from shoptrail.sources.scratch import materialize, materialize_measured
 
 
 def detect_communities(links: DataFrame, tolerance: float = 0.001) -> DataFrame:
@@ -21,82 +27,105 @@ def detect_communities(links: DataFrame, tolerance: float = 0.001) -> DataFrame:
     has converged, that is, until a step raises it by less than `tolerance`.
     """
     links = links.toDF("node", "other", "weight")
-    both_ways = links.union(links.select("other", "node", "weight"))
-    arcs, nodes, whole, modularity = _summarize(both_ways)
+    # Nodes are numbered in the order of their names, which decides ties.
+    ends = links.select(F.explode(F.array("node", "other")).alias("name")).distinct()
+    ids = materialize(ends.orderBy("name").withColumn("id", F.monotonically_increasing_id()))
+    links, nodes, whole, modularity = _summarize(links, ids)
     grouping = nodes
     while whole:
-        labels = _settle(arcs, nodes, whole, tolerance).select("node", "community")
-        merged = _relabel(_relabel(arcs, "node", labels), "other", labels)
-        arcs, nodes, _, reached = _summarize(merged)
+        labels = _settle(links, nodes, whole, tolerance).select("node", "community")
+        links, nodes, _, reached = _summarize(links, labels)
         if reached > modularity:
             grouping = _relabel(grouping, "community", labels)
         if reached < modularity + tolerance:
             break
         modularity = reached
-    return grouping.select("node", "degree", "community")
-
-
-def _summarize(arcs: DataFrame) -> tuple[DataFrame, DataFrame, int, float]:
-    """The merged arcs, their nodes in a community each, the whole weight and the modularity."""
-    arcs, weights = materialize_measured(
-        arcs.groupBy("node", "other").agg(F.sum("weight").alias("weight")),
-        whole=total("weight"),
-        inside=total("weight", F.col("node") == F.col("other")),
+    names = ids.select("id", "name")
+    named = _relabel(_relabel(grouping, "node", names), "community", names)
+    return named.select("node", "degree", "community")
+
+
+def _summarize(links: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame, int, float]:
+    """The links between labels, these as nodes in a community each, their volume and modularity."""
+    ends = "node", "other"
+    links, weights = materialize_measured(
+        _relabel(_relabel(links, "node", labels), "other", labels)
+        .groupBy(F.least(*ends).alias("node"), F.greatest(*ends).alias("other"))
+        .agg(F.sum("weight").alias("weight")),
+        whole=2 * total("weight"),
+        inside=2 * total("weight", F.col("node") == F.col("other")),
     )
     whole = weights["whole"]
     nodes, shares = materialize_measured(
-        arcs.groupBy("node").agg(F.sum("weight").alias("degree"), F.col("node").alias("community")),
+        links.select(F.explode(F.array(*ends)).alias("node"), "weight")
+        .groupBy("node")
+        .agg(F.sum("weight").alias("degree"), F.col("node").alias("community")),
         by_chance=total(F.pow(F.col("degree") / max(whole, 1), 2)),
     )
-    return arcs, nodes, whole, weights["inside"] / max(whole, 1) - shares["by_chance"]
+    return links, nodes, whole, weights["inside"] / max(whole, 1) - shares["by_chance"]
 
 
-def _settle(arcs: DataFrame, nodes: DataFrame, whole: int, tolerance: float) -> DataFrame:
+def _settle(links: DataFrame, nodes: DataFrame, whole: int, tolerance: float) -> DataFrame:
     """Move nodes until that stops helping. Each sweep measures the grouping that it starts from."""
     best, best_modularity = nodes, -1.0
-    while True:
-        moved, seen = materialize_measured(
-            _move_nodes(arcs, nodes, whole), modularity=total("share"), hoped_for=total("gain")
-        )
-        if seen["modularity"] < best_modularity + tolerance:
-            return nodes if seen["modularity"] > best_modularity else best
-        if seen["hoped_for"] < tolerance:
-            return moved
-        best, best_modularity, nodes = nodes, seen["modularity"], moved.drop("share", "gain")
-
-
-def _move_nodes(arcs: DataFrame, nodes: DataFrame, whole: int) -> DataFrame:
-    """Move every node to the community where it adds most modularity.
+    with _sweeps(links, nodes, whole) as move_nodes:
+        while True:
+            moved, seen = materialize_measured(
+                move_nodes(nodes), modularity=total("share"), hoped_for=total("gain")
+            )
+            if seen["modularity"] < best_modularity + tolerance:
+                return nodes if seen["modularity"] > best_modularity else best
+            if seen["hoped_for"] < tolerance:
+                return moved
+            best, best_modularity, nodes = nodes, seen["modularity"], moved.drop("share", "gain")
+
+
+@contextmanager
+def _sweeps(
+    links: DataFrame, nodes: DataFrame, whole: int
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A sweep that moves every node to the community where it adds most modularity.
 
     Its `share` is what it added where it was, and its `gain` what the move would bring if it alone
-    moved.
+    moved. The links are partitioned once for all sweeps, which shuffle only the nodes and their
+    ties to each community. A weightless arc to itself ties a node to the one that it `stays` in.
 
     Two neighbours that chose each other would swap places for ever, so a node only moves into a
     community with a greater volume, its members' summed degree, than its own.
     """
-    theirs = nodes.selectExpr("node AS other", "community AS option")
-    ties = (
-        balanced_join(arcs.where("node != other"), theirs, "other")
-        .select("node", "option", "weight")
-        .union(nodes.selectExpr("node", "community", "0"))
-        .groupBy("node", "option")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    volumes = nodes.groupBy("community").sum("degree").toDF("option", "volume")
-    stays, degree = F.col("option") == F.col("community"), F.col("degree")
-    gain = F.col("weight") - degree / whole * (F.col("volume") - F.when(stays, degree).otherwise(0))
-    size = F.struct("volume", "option", gain.alias("gain"))
-    own = F.max(F.when(stays, size))
-    chosen = F.greatest(F.max_by(size, F.struct(gain, stays, size)), own)
-    return (
-        balanced_join(balanced_join(ties, volumes, "option"), nodes, "node")
-        .groupBy("node", "degree")
-        .agg(
-            chosen["option"].alias("community"),
-            (own["gain"] / whole - F.pow(degree / whole, 2)).alias("share"),
-            (2 * (chosen["gain"] - own["gain"]) / whole).alias("gain"),
-        )
+    between = links.where("node != other")
+    arcs = (
+        between.union(between.select("other", "node", "weight"))
+        .selectExpr("*", "0L AS degree", "0L AS stays")
+        .union(nodes.selectExpr("node", "node AS other", "0L AS weight", "degree", "1L AS stays"))
     )
+    size = arcs.count()
+    schema = nodes.schema.toNullable().add("share", "double").add("gain", "double")
+
+    def choose(ties: pa.Table) -> pa.Table:
+        node, option, volume, weight, degree, stays = (c.to_numpy() for c in ties.columns)
+        own = np.flatnonzero(stays)
+        last = np.searchsorted(node, node[own], "right") - 1
+        degree = np.repeat(degree[own], np.diff(last, prepend=-1))
+        gain = weight - degree / whole * (volume - stays * degree)
+        best = np.lexsort((option, volume, stays, gain, node))[last]
+        level = volume[best] == volume[own]
+        rises = np.where(level, option[best] > option[own], volume[best] > volume[own])
+        chosen = np.where(rises, best, own)
+        share = gain[own] / whole - (degree[own] / whole) ** 2
+        gained = 2 * (gain[chosen] - gain[own]) / whole
+        return pa.table([node[own], degree[own], option[chosen], share, gained], schema.names)
+
+    def move_nodes(nodes: DataFrame) -> DataFrame:
+        volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
+        theirs = balanced_join(nodes, volumes, "community")
+        keys = ["node", "option", "volume"]
+        ties = join_arcs(theirs.selectExpr("node AS other", "community AS option", "volume"))
+        ties = ties.select(*keys, "weight", "degree", "stays")
+        return sum_in_blocks(ties, keys, size, choose, schema)
+
+    with repeated_join(arcs, ["other"], spread_by="node") as join_arcs:
+        yield move_nodes
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

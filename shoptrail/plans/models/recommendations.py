@@ -2,10 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.catalog import query
+from shoptrail.functions.numbers import or_zero
 from shoptrail.functions.times import utc_midnight
 from shoptrail.operators.communities import detect_communities
 from shoptrail.operators.joins import balanced_join
@@ -15,7 +16,8 @@ from shoptrail.operators.reshape import having
 from shoptrail.plans.actions import goods_contacts
 from shoptrail.plans.models import CUT_OFF
 from shoptrail.plans.shop import Shop
-from shoptrail.sources.scratch import materialize
+from shoptrail.session import sized_tasks
+from shoptrail.sources.scratch import materialize, materialize_counted
 
 _RANKS_PER_BLOCK = 1_000
 
@@ -29,8 +31,12 @@ def recommend(events: DataFrame, goods: DataFrame, cut_off: date, k: int = 10) -
     Where their sections leave a list short, the most popular goods fill it, with negative scores.
     """
     earlier = goods_contacts(having(events, "user_id").where(F.col("ts") < utc_midnight(cut_off)))
-    first_contacts = earlier.groupBy("user_id", "goods_id").agg(F.min("ts").alias("ts"))
-    contacts = materialize(balanced_join(first_contacts, goods, "goods_id", "left_semi"))
+    contacts = balanced_join(earlier.select("user_id", "goods_id"), goods, "goods_id", "left_semi")
+    with sized_tasks(events):
+        return _recommend_from(materialize(contacts.distinct()), k)
+
+
+def _recommend_from(contacts: DataFrame, k: int) -> DataFrame:
     links = contacts.selectExpr("'u' || user_id", "'g' || goods_id", "1")
     catalogue = materialize(
         detect_communities(links)
@@ -45,7 +51,10 @@ def recommend(events: DataFrame, goods: DataFrame, cut_off: date, k: int = 10) -
 
     personal = materialize(best_new(_offers(contacts, catalogue, k)))
     served = personal.where(F.col("rank") == k).select("user_id")
-    short, as_one = contacts.join(served, "user_id", "left_anti"), {"section": F.lit("")}
+    short, n_short = materialize_counted(contacts.join(served, "user_id", "left_anti"))
+    if not n_short:
+        return personal
+    as_one = {"section": F.lit("")}
     popular = _offers(short, catalogue.withColumns(as_one), k).withColumn("score", F.log("score"))
     filled = (
         personal.join(served, "user_id", "left_anti")
@@ -60,22 +69,49 @@ def recommend(events: DataFrame, goods: DataFrame, cut_off: date, k: int = 10) -
 def _offers(contacts: DataFrame, catalogue: DataFrame, k: int) -> DataFrame:
     """From each section in which a user knows n goods, its first n + `k`, with their chance.
 
-    The places are dealt out in blocks, so that a crawler's share is spread over many tasks.
+    At least `k` of those are new to the user, so no offer with less chance than the last of them
+    can be among the best. That `floor` cuts short what the user's other sections offer. The places
+    are dealt out in blocks, so that a crawler's share is spread over many tasks.
     """
     order = [F.desc("users"), F.desc("goods_id")]
     sliced = slice_by_range(catalogue, ["section", *order])
     sizes = sliced.groupBy("section").agg(F.sum("users").alias("contacts"))
-    shelves = balanced_join(with_row_numbers(sliced, ["section"], order, "place"), sizes, "section")
+    numbered = with_row_numbers(sliced, ["section"], order, "place")
+    shelves = materialize(balanced_join(numbered, sizes, "section"))
+    heads = (
+        shelves.where(F.col("place") <= 2 * k)
+        .groupBy("section", "contacts")
+        .agg(F.collect_list("users").alias("head"))
+    )
+
+    def chance(users: Column) -> Column:
+        return F.col("count") / F.col("activity") * users / F.col("contacts")
 
     known = balanced_join(contacts, sliced, "goods_id").groupBy("user_id", "section").count()
-    activity = contacts.groupBy("user_id").agg(F.count("*").alias("activity"))
-    last = F.col("count") + k
-    blocks = F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_BLOCK)))
-    places = F.explode(F.sequence("first", F.least(F.col("first") + _RANKS_PER_BLOCK - 1, last)))
-    wanted = balanced_join(known, activity, "user_id").withColumn("first", blocks).hint("rebalance")
-    chance = F.col("count") / F.col("activity") * F.col("users") / F.col("contacts")
+    known, reach = materialize(known), F.col("count") + k
+    habits = (
+        balanced_join(known.withColumn("place", reach), shelves, ["section", "place"], "left")
+        .groupBy("user_id")
+        .agg(
+            F.sum("count").alias("activity"),
+            F.expr("max_by(struct(count, users, contacts), count * users / contacts) AS sure"),
+        )
+        .select("user_id", "activity", "sure.*")
+        .select("user_id", "activity", or_zero(chance(F.col("users"))).alias("floor"))
+    )
+    above = F.size(F.filter("head", lambda users: chance(users) >= F.col("floor")))
+    first, last = F.col("first"), F.col("last")
+    wanted = (
+        balanced_join(balanced_join(known, habits, "user_id"), heads, "section")
+        .withColumn("last", F.least(reach, F.when(above < F.size("head"), above)))
+        .where(last > 0)
+        .select("user_id", "section", "count", "activity", "last")
+        .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_BLOCK))))
+        .hint("rebalance")
+    )
+    places = F.explode(F.sequence(first, F.least(first + _RANKS_PER_BLOCK - 1, last)))
     offers = balanced_join(wanted.withColumn("place", places), shelves, ["section", "place"])
-    return offers.select("user_id", "goods_id", chance.alias("score"))
+    return offers.select("user_id", "goods_id", chance(F.col("users")).alias("score"))
 
 
 @query
