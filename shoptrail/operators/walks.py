@@ -7,6 +7,7 @@ proof that its result is accurate enough, never on a count of passes.
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import or_zero, total
 from shoptrail.operators.joins import balanced_join, repeated_join
+from shoptrail.operators.sums import sum_in_blocks
 from shoptrail.sources.scratch import materialize, materialize_counted, materialize_measured
 
 # This many steps of a walk run as one query before their result is written and examined.
@@ -24,6 +26,11 @@ STEPS_PER_PASS = 6
 USUAL_PASSES = 5
 USUAL_HOPS = 8
 
+# With this many moves it pays to pack what flows along them. Packed sums keep 28 of a double's 52
+# bits, which is off by two parts in a billion at most and still cannot underflow.
+LEAST_PACKED_TERMS = 250_000
+_SPARE_BITS = 24
+
 
 def page_rank(
     nodes: DataFrame, moves: DataFrame, damping: float = 0.85, tolerance: float = 0.01
@@ -121,16 +128,20 @@ def _substitution(base: DataFrame, terms: DataFrame) -> Iterator[Callable[[DataF
 
     `terms` holds the matrix A. It is partitioned once for all passes, which move only the state.
     """
-    constant = base.withColumn("slack", F.lit(0.0))
+    constant, size = base.withColumn("slack", F.lit(0.0)), terms.count() + base.count()
+
+    def add_up(flows: DataFrame) -> DataFrame:
+        if size >= LEAST_PACKED_TERMS:
+            return sum_in_blocks(flows, ["node"], size, spare_bits=_SPARE_BITS)
+        sums = F.sum("value").alias("value"), F.sum("slack").alias("slack")
+        return flows.groupBy("node").agg(*sums)
 
     def substitute(state: DataFrame) -> DataFrame:
         for _ in range(STEPS_PER_PASS):
-            state = (
+            state = add_up(
                 join_terms(state.withColumnRenamed("node", "input"))
                 .selectExpr("node", "factor * value AS value", "factor * slack AS slack")
                 .unionByName(constant)
-                .groupBy("node")
-                .agg(F.sum("value").alias("value"), F.sum("slack").alias("slack"))
             )
         return state
 
@@ -142,7 +153,7 @@ def _solve_chances(base: DataFrame, terms: DataFrame, tolerance: float) -> DataF
     """Substitute until the slack of each node that can reach the goal is small beside its value."""
     value, slack = F.col("value"), F.col("slack")
     state = base.withColumns({"value": F.lit(0.0), "slack": F.lit(1.0)})
-    hopeful, passes = 0, USUAL_PASSES
+    hopeful, passes, set_aside = 0, USUAL_PASSES, []
     while True:
         with _substitution(base, terms) as substitute:
             for _ in range(passes):
@@ -153,12 +164,34 @@ def _solve_chances(base: DataFrame, terms: DataFrame, tolerance: float) -> DataF
                 )
                 # Once no further node has found a way to the goal, the others have none.
                 if not seen["vague"] and seen["hopeful"] == hopeful:
-                    return state
+                    return reduce(lambda a, b: a.unionByName(b), set_aside, state)
                 hopeful = seen["hopeful"]
+        if terms.count() >= LEAST_PACKED_TERMS:
+            # A few slow nodes must not cost further passes over a large graph. The error left in
+            # the others is taken off the tolerance for the rest.
+            error = tolerance / 10
+            is_settled = slack <= error * value
+            set_aside.append(state.where(is_settled))
+            base, terms = _without_settled(base, terms, set_aside[-1])
+            state, tolerance = state.where(~is_settled), (1 + tolerance) / (1 + error) - 1
+            hopeful = state.where(value > 0).count()
         base, terms = _without_loops(*_shorten_equations(base, terms))
         passes = 1
 
 
+def _without_settled(
+    base: DataFrame, terms: DataFrame, settled: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The equations of the other nodes, in which the `settled` nodes' values are constants."""
+    base = materialize(base.join(settled, "node", "left_anti"))
+    wanted = balanced_join(terms, base, "node", "left_semi")
+    known = settled.selectExpr("node AS input", "value")
+    terms = materialize(balanced_join(wanted, known, "input", "left"))
+    gains = base.unionByName(terms.selectExpr("node", "factor * value AS value"))
+    base = materialize(gains.groupBy("node").agg(F.sum("value").alias("value")))
+    return base, terms.where(F.col("value").isNull()).drop("value")
+
+
 def _sole_inputs(links: DataFrame, measure: str) -> DataFrame:
     """The nodes fed by a single link, as `input`, with its `origin` and its measure, `relayed`."""
     fed = links.groupBy("node").agg(F.count("*"), F.min("input"), F.min(measure))
