@@ -17,6 +17,7 @@ from shoptrail.operators.joins import balanced_join
 from shoptrail.operators.reshape import having
 from shoptrail.plans.lookups.current import current_profiles, with_city, with_sex
 from shoptrail.plans.shop import Shop
+from shoptrail.session import sized_tasks
 from shoptrail.sources.scratch import materialize, output_folder
 from shoptrail.sources.store import StoredTable
 
@@ -40,9 +41,13 @@ def store_erased(
     is_nameless = F.col("user_id").isNull()
 
     def erase(rows: DataFrame) -> DataFrame:
-        described = with_city(with_sex(rows, current_profiles(profile_writes)), locations)
+        # All that is known of a user comes in one join. Hashing the lookups spares the events a
+        # sort, so they are shuffled twice at any size and never spilled.
+        profiles = current_profiles(profile_writes)
+        users = with_sex(active.join(profiles.select("user_id"), "user_id", "full"), profiles)
+        placed = with_city(rows, locations.hint("shuffle_hash"))
         erased = F.when(is_nameless, F.col("received_at") < start).otherwise(F.isnull("is_active"))
-        return balanced_join(described, active, "user_id", "left").select(
+        return balanced_join(placed, users.hint("shuffle_hash"), "user_id", "left").select(
             *(F.when(~erased, F.col(name)).alias(name) for name in ("user_id", "ip")),
             *("ts", "action_url", "received_at", "sex", "city"),
             erased.alias("erased"),
@@ -61,8 +66,9 @@ def store_erased(
             table.append(clean(unseen), note={"cut_off": cut_off.isoformat(), "files": files})
         return table.read()
 
-    extend("retained_profiles", profile_writes, keep_active)
-    return extend("retained_events", events, erase)
+    with sized_tasks(events):
+        extend("retained_profiles", profile_writes, keep_active)
+        return extend("retained_events", events, erase)
 
 
 @query

@@ -1,5 +1,6 @@
 """Erasure across runs, guests at the edge of their span, and hosts that fall silent."""
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -47,3 +48,11 @@ def test_an_outage_and_a_dead_host_are_reported_but_a_closed_shop_is_not(spark):
     outages = find_outages(frame(spark, "web_host string, ts timestamp", rows))
     expected = [("pausing", at(1200), at(3600)), ("dead", at(15_000), None)]
     assert_same_rows(outages.select("web_host", "silent_from", "silent_until"), expected)
+
+
+def test_erasure_joins_the_events_twice_and_never_sorts_them(spark, busy_dir, written_plans):
+    stored = erase_inactive_users(spark, busy_dir).groupBy("user_id", "sex", "city").count()
+    assert_same_rows(stored, [(None, "男", "深圳", 4), (None, None, "深圳", 116)])
+    above_events = written_plans[-1].partition("FileScan")[0]
+    assert re.findall(r"(\w+)Join ", above_events) == ["ShuffledHash"] * 2
+    assert "Sort" not in above_events
