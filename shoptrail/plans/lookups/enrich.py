@@ -7,6 +7,7 @@ from shoptrail.functions.urls import paid_goods_id, searched_keyword
 from shoptrail.plans.logs.parsing import FIELDS
 from shoptrail.plans.lookups.current import Lookups, with_city, with_price_if_paid, with_sex
 from shoptrail.plans.shop import Shop
+from shoptrail.session import sized_tasks
 from shoptrail.sources.scratch import output_folder
 from shoptrail.sources.store import publish
 
@@ -25,4 +26,5 @@ def enrich_events(spark: SparkSession, data_dir: str, output: str | None = None)
     """Write each request with its keyword, goods, price, sex and city."""
     shop = Shop(spark, data_dir)
     enriched = enrich(shop.events(), shop.lookups())
-    return publish(enriched, f"{output_folder(spark, output)}/enriched_events")
+    with sized_tasks(shop.events()):
+        return publish(enriched, f"{output_folder(spark, output)}/enriched_events")
