@@ -27,7 +27,7 @@ RECOMMENDED_SETTINGS = {
 # or aggregate of a stage holds its own copy of them, so its usual limits allow tasks of gigabytes.
 ROWS_PER_TASK = 250_000
 MOST_BYTES_PER_TASK = {
-    "spark.sql.files.maxPartitionBytes": 16 * 2**20,
+    "spark.sql.files.maxPartitionBytes": 8 * 2**20,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": 8 * 2**20,
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 16 * 2**20,
 }

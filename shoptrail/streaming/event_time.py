@@ -21,6 +21,7 @@ from shoptrail.plans.dashboard.feeds import TOP_KEYWORDS
 from shoptrail.plans.logs.parsing import FIELDS
 from shoptrail.plans.lookups.current import with_city, with_price
 from shoptrail.plans.shop import Shop
+from shoptrail.session import sized_tasks
 from shoptrail.sources.scratch import materialize, output_folder
 from shoptrail.streaming.job import StreamJob
 from shoptrail.streaming.windowed import WindowedJob, is_timely
@@ -172,13 +173,19 @@ def abandoned_views_job(events: DataFrame, output: str) -> StreamJob:
     return job
 
 
+def _run_to_end(shop: Shop, build: Callable[..., StreamJob], *arguments: object) -> StreamJob:
+    """Finish a job on all stored events. A new job's state gets as many partitions as they need."""
+    with sized_tasks(shop.events()):
+        return build(shop.stream("access_events"), *arguments).finish()
+
+
 @query
 def stream_dedupe_events(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Remove the copies that log shipping sends again, giving a clean event stream."""
-    events = Shop(spark, data_dir).stream("access_events")
-    return dedupe_job(events, output_folder(spark, output)).finish().read("requests")
+    shop, output = Shop(spark, data_dir), output_folder(spark, output)
+    return _run_to_end(shop, dedupe_job, output).read("requests")
 
 
 @query
@@ -187,8 +194,7 @@ def stream_hourly_city_activity(
 ) -> DataFrame:
     """Append final hourly activity figures per city, setting late rows aside."""
     shop, output = Shop(spark, data_dir), output_folder(spark, output)
-    job = hourly_city_job(shop.stream("access_events"), shop.locations, output)
-    return job.finish().read("city_hours")
+    return _run_to_end(shop, hourly_city_job, shop.locations, output).read("city_hours")
 
 
 @query
@@ -196,8 +202,8 @@ def stream_hot_searches_sliding(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Publish the seven hot searches of the past hour, every fifteen minutes."""
-    events = Shop(spark, data_dir).stream("access_events")
-    return sliding_searches_job(events, output_folder(spark, output)).finish().read("hot_searches")
+    shop, output = Shop(spark, data_dir), output_folder(spark, output)
+    return _run_to_end(shop, sliding_searches_job, output).read("hot_searches")
 
 
 @query
@@ -206,8 +212,7 @@ def stream_session_spend(
 ) -> DataFrame:
     """Emit each visit, with what it spent, once the user has been idle for half an hour."""
     shop, output = Shop(spark, data_dir), output_folder(spark, output)
-    job = session_spend_job(shop.stream("access_events"), shop.goods, output)
-    return job.finish().read("sessions")
+    return _run_to_end(shop, session_spend_job, shop.goods, output).read("sessions")
 
 
 @query
@@ -215,6 +220,5 @@ def stream_abandoned_views(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Emit the goods views that no payment followed within half an hour, for reminders."""
-    events = Shop(spark, data_dir).stream("access_events")
-    job = abandoned_views_job(events, output_folder(spark, output))
-    return job.finish().read("abandoned_views")
+    shop, output = Shop(spark, data_dir), output_folder(spark, output)
+    return _run_to_end(shop, abandoned_views_job, output).read("abandoned_views")
