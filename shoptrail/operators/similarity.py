@@ -15,6 +15,9 @@ from shoptrail.operators.joins import balanced_join, tiled_join
 from shoptrail.operators.ordered import slice_by_range, with_running_sums
 from shoptrail.sources.scratch import materialize
 
+# A pair is compared in full only if it has met over one in so many of the members it must share.
+_SHARED_PER_MEETING = 5
+
 
 def similar_sets(members: DataFrame, threshold: float, min_size: int) -> DataFrame:
     """The pairs `a` < `b` with their `shared` members and `similarity`.
@@ -66,11 +69,18 @@ def most_shared(x: Column, y: Column) -> Column:
 
 
 def _candidates(listed: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of a `smaller` and a `larger` set that no cheap bound rules out."""
-    size, remaining = F.col("size"), F.col("remaining")
-    entry = F.struct("size", "set", "bits", "remaining")
-    as_smaller = listed.where(_jaccard(remaining, 2 * size) >= threshold)
-    as_larger = listed.where(remaining / size >= threshold)
+    """The pairs of a `smaller` and a `larger` set that no cheap bound rules out.
+
+    Large sets share a few rare members by chance, so one meeting says little. Of n shared members,
+    the first n // 5 + 1 each have four fifths of n or more remaining in both lists. A member's
+    `reach` is the greatest n for which it could be one of those, and a pair needs them all.
+    """
+    size, reach = F.col("size"), F.col("reach")
+    stretched = F.floor(F.col("remaining") * _SHARED_PER_MEETING / (_SHARED_PER_MEETING - 1))
+    listed = listed.withColumn("reach", F.least(stretched, size))
+    entry = F.struct("size", "set", "bits", "reach")
+    as_smaller = listed.where(_jaccard(reach, 2 * size) >= threshold)
+    as_larger = listed.where(reach / size >= threshold)
     met = tiled_join(
         as_larger.select("member", "frequency", entry.alias("y")),
         as_smaller.select("member", "frequency", entry.alias("x")),
@@ -80,11 +90,14 @@ def _candidates(listed: DataFrame, threshold: float) -> DataFrame:
     )
     x, y = F.col("x"), F.col("y")
     sizes = x["size"] + y["size"]
-    at_most = F.least(x["remaining"], y["remaining"], most_shared(x, y))
+    at_most = F.least(x["reach"], y["reach"], most_shared(x, y))
+    vouched_for = F.least(F.col("count") * _SHARED_PER_MEETING - 1, F.col("sizes") / 2)
     return (
         met.where((x < y) & (_jaccard(at_most, sizes) >= threshold))
-        .select(x["set"].alias("smaller"), y["set"].alias("larger"), sizes.alias("sizes"))
-        .distinct()
+        .groupBy(x["set"].alias("smaller"), y["set"].alias("larger"), sizes.alias("sizes"))
+        .count()
+        .where(_jaccard(vouched_for, F.col("sizes")) >= threshold)
+        .drop("count")
     )
 
 

@@ -7,7 +7,7 @@ from itertools import combinations, permutations
 import pytest
 
 from shoptrail.operators.baskets import best_partners, frequent_sets
-from shoptrail.operators.similarity import similar_sets
+from shoptrail.operators.similarity import _candidates, similar_sets
 from tests.compare import assert_same_rows
 from tests.made_up import frame
 
@@ -64,3 +64,19 @@ def test_similar_sets_are_found_exactly_despite_a_member_of_all(spark):
     expected = [(a, b, both, both / any_) for a, b, both, any_ in sizes if both / any_ >= 0.3]
     assert any(similarity == 0.3 for *_, similarity in expected)
     assert_same_rows(similar_sets(contents(spark, sets.values()), 0.3, 5), expected)
+
+
+def test_large_sets_that_meet_by_chance_are_not_compared_in_full(spark, monkeypatch):
+    compared = []
+
+    def counted(*arguments):
+        candidates = _candidates(*arguments)
+        compared.append(candidates.count())
+        return candidates
+
+    monkeypatch.setattr("shoptrail.operators.similarity._candidates", counted)
+    sets = random_baskets(5, 4_000, [390] * 30)
+    just_similar = [*sets[0][:180], *(f"own{n}" for n in range(210))]
+    found = similar_sets(contents(spark, [*sets, just_similar]), 0.3, 5)
+    assert_same_rows(found, [("b0", "b30", 180, 0.3)])
+    assert compared[0] < 5
