@@ -47,7 +47,7 @@ def page_rank(
     terms = materialize(terms.toDF("node", "input", "factor"))
     value, slack = F.col("value"), F.col("slack")
     state = base.withColumns({"value": F.lit(0.0), "slack": F.lit(1.0)})
-    with _substitution(base, terms) as substitute:
+    with _substitution(base, terms, slack_is_gain=True) as substitute:
         while size:
             state, seen = materialize_measured(
                 substitute(state),
@@ -123,12 +123,20 @@ def _number_graph(nodes: DataFrame, moves: DataFrame) -> tuple[DataFrame, int, D
 
 
 @contextmanager
-def _substitution(base: DataFrame, terms: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def _substitution(
+    base: DataFrame, terms: DataFrame, slack_is_gain: bool = False
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A pass that repeats value <- base + A value and slack <- A slack on a state.
 
     `terms` holds the matrix A. It is partitioned once for all passes, which move only the state.
+    If the slack is just what the next step adds to the value, then it alone flows along the terms,
+    and each node keeps its value through a term of its `own`.
     """
     constant, size = base.withColumn("slack", F.lit(0.0)), terms.count() + base.count()
+    value = "IF(own, value + slack, 0)" if slack_is_gain else "factor * value"
+    if slack_is_gain:
+        own = base.selectExpr("node", "node AS input", "0D AS factor", "true AS own")
+        terms = terms.unionByName(own, allowMissingColumns=True)
 
     def add_up(flows: DataFrame) -> DataFrame:
         if size >= LEAST_PACKED_TERMS:
@@ -138,11 +146,9 @@ def _substitution(base: DataFrame, terms: DataFrame) -> Iterator[Callable[[DataF
 
     def substitute(state: DataFrame) -> DataFrame:
         for _ in range(STEPS_PER_PASS):
-            state = add_up(
-                join_terms(state.withColumnRenamed("node", "input"))
-                .selectExpr("node", "factor * value AS value", "factor * slack AS slack")
-                .unionByName(constant)
-            )
+            joined = join_terms(state.withColumnRenamed("node", "input"))
+            flows = joined.selectExpr("node", f"{value} AS value", "factor * slack AS slack")
+            state = add_up(flows if slack_is_gain else flows.unionByName(constant))
         return state
 
     with repeated_join(terms, ["input"], spread_by="node") as join_terms:

@@ -14,6 +14,7 @@ from shoptrail.operators.reshape import having, stack_columns
 from shoptrail.operators.walks import hitting_chance, hops_from, page_rank
 from shoptrail.plans.actions import steps_with_next
 from shoptrail.plans.shop import Shop
+from shoptrail.session import sized_tasks
 from shoptrail.sources.scratch import materialize
 
 
@@ -34,12 +35,13 @@ def count_moves(events: DataFrame, also: str | None = None) -> DataFrame:
     source = place("action_url")
     steps = steps_with_next(events.where(is_page() | (source == F.lit(prefix))), "action_url")
     moves = F.array(move(place("next"), F.lit(1)), move(source, F.col("copies") - 1))
-    return materialize(
-        steps.select(source.alias("source"), F.inline(moves))
-        .where(F.col("weight") > 0)
-        .groupBy("source", "target")
-        .agg(F.sum("weight").alias("weight"))
-    )
+    with sized_tasks(events):
+        return materialize(
+            steps.select(source.alias("source"), F.inline(moves))
+            .where(F.col("weight") > 0)
+            .groupBy("source", "target")
+            .agg(F.sum("weight").alias("weight"))
+        )
 
 
 def rank_pages(events: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from shoptrail.operators.components import connected_components
 from shoptrail.operators.walks import hitting_chance, hops_from
 from shoptrail.plans.pages.graph import page_conversion_chance, page_importance
 from shoptrail.plans.pages.related import goods_communities
-from tests.compare import assert_same_rows, rows_of, select
+from tests.compare import assert_same_rows, rows_of, select, shuffle_widths
 from tests.made_up import frame
 
 MOVES = "source string, target string, weight bigint"
@@ -117,3 +117,14 @@ def test_goods_communities_have_high_modularity(spark, sample_dir):
     inside = sum(label[a] == label[b] for a, b in links) / len(links)
     volumes = Counter(label[goods] for link in links for goods in link)
     assert inside - sum((volume / degree.total()) ** 2 for volume in volumes.values()) > 0.8
+
+
+def test_page_importance_adds_tasks_and_packs_its_flows(
+    spark, monkeypatch, busy_dir, written_plans
+):
+    monkeypatch.setattr("shoptrail.operators.walks.LEAST_PACKED_TERMS", 1, raising=False)
+    scores = dict(rows_of(page_importance(spark, busy_dir).select("page", "score")))
+    exact = {"/item/7.html": 1 / 2.85, "/item/8.html": 1.85 / 2.85}
+    assert scores == pytest.approx(exact, rel=0.01)
+    assert shuffle_widths(written_plans[0]) == {13}
+    assert "Exchange hashpartitioning(block" in written_plans[-1]
