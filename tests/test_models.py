@@ -27,7 +27,7 @@ from shoptrail.plans.models.segments import cluster_users, segment_shoppers
 from shoptrail.plans.models.topics import find_topics
 from shoptrail.plans.models.user_sex import guess_sex
 from shoptrail.plans.shop import Shop
-from tests.compare import assert_same_rows, rows_of, select
+from tests.compare import assert_same_rows, rows_of, select, shuffle_widths
 from tests.made_up import IPS, answer, at, event, frame, write_tables
 
 
@@ -276,3 +276,10 @@ def test_the_completed_sex_split_covers_every_user(spark, awkward_dir):
     counts = dict(select(sql, awkward_dir))
     assert sum(expected for *_, expected in rows) == pytest.approx(counts.pop(None))
     assert {sex: counted for sex, counted, _ in rows} == counts
+
+
+def test_measuring_actors_adds_tasks_with_the_input(spark, busy_dir, written_plans):
+    shop = Shop(spark, busy_dir)
+    verdicts = score_actors(shop.events(), shop.locations()).groupBy("kind", "verdict").count()
+    assert_same_rows(verdicts, [("account", "ordinary", 30), ("address", "ordinary", 1)])
+    assert shuffle_widths(*written_plans) == {13}
