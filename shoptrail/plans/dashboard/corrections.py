@@ -13,6 +13,7 @@ from shoptrail.plans.lookups.current import Lookups, with_sex
 from shoptrail.plans.models.automation import score_actors
 from shoptrail.plans.models.user_sex import guess_sex
 from shoptrail.plans.shop import Shop
+from shoptrail.session import sized_tasks
 from shoptrail.sources.scratch import materialize
 
 
@@ -30,7 +31,9 @@ def totals_without(events: DataFrame, lookups: Lookups, actors: DataFrame) -> Da
     kept = members.unionByName(without(events.where(F.col("user_id").isNull()), "address", "ip"))
     remaining = count_totals(kept, lookups).selectExpr("metric", "entry", "total AS remaining")
     both = count_totals(events, lookups).join(remaining, ["metric", "entry"], "left")
-    return both.select("metric", "entry", "total", or_zero("remaining").alias("remaining"))
+    totals = both.select("metric", "entry", "total", or_zero("remaining").alias("remaining"))
+    with sized_tasks(events):
+        return materialize(totals)
 
 
 def complete_sex_split(events: DataFrame, users: DataFrame, guesses: DataFrame) -> DataFrame:
