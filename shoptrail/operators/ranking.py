@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.operators.ordered import SLICE, slice_by_range, with_running_sums
-from shoptrail.operators.reshape import stack_columns
+from shoptrail.operators.reshape import having, stack_columns
 from shoptrail.sources.scratch import materialize_counted
 
 
@@ -62,5 +62,24 @@ def with_quantile_scores(rows: DataFrame, levels: int, **values: Column) -> Data
     return rows.withColumns({name: score(name) for name in values})
 
 
+def quantiles_per_group(
+    rows: DataFrame, group: Sequence[str], value: str, shares: Sequence[float]
+) -> DataFrame:
+    """The exact `quantiles` of a few large groups: the least value that covers each share of rows.
+
+    Only the different values are ordered, range by range, so no task holds a whole group. Null
+    values are left out, and the columns of the group must not be null.
+    """
+    frequencies = having(rows, value).groupBy(*group, value).agg(F.count("*").alias("_rows"))
+    sliced = slice_by_range(frequencies, [*group, value])
+    sizes = sliced.groupBy(*group).agg(F.sum("_rows").alias("_size"))
+    covered = with_running_sums(sliced, group, [value], _covered=F.col("_rows"))
+    least = (
+        F.min(F.when(F.col("_covered") >= F.col("_size") * share, F.col(value))) for share in shares
+    )
+    groups = covered.join(F.broadcast(sizes), list(group)).groupBy(*group)
+    return groups.agg(F.array(*least).alias("quantiles"))
+
+
 def _descending(names: Sequence[str]) -> list[Column]:
     return [F.desc(name) for name in names]

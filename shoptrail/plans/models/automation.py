@@ -7,6 +7,7 @@ from shoptrail.catalog import query
 from shoptrail.functions.numbers import or_zero
 from shoptrail.functions.times import MINUTE, period_number
 from shoptrail.functions.urls import is_payment
+from shoptrail.operators.ranking import quantiles_per_group
 from shoptrail.operators.reshape import having, stack_columns
 from shoptrail.plans.lookups.current import with_city
 from shoptrail.plans.shop import Shop
@@ -45,9 +46,7 @@ def score_actors(events: DataFrame, locations: DataFrame) -> DataFrame:
     """
     with sized_tasks(events):
         actors = materialize(_measure_actors(events, locations))
-    norms = actors.groupBy("kind").agg(
-        *(F.percentile_approx(F.log1p(name), [0.5, 0.9]).alias(f"usual_{name}") for name in SIGNALS)
-    )
+        norms = materialize(_find_norms(actors))
 
     def excess(name: str) -> Column:
         median, high = (F.col(f"usual_{name}")[index] for index in (0, 1))
@@ -98,6 +97,22 @@ def _measure_actors(events: DataFrame, locations: DataFrame) -> DataFrame:
     return units.groupBy("kind", "actor").agg(F.sum("events").alias("events"), *means)
 
 
+def _find_norms(actors: DataFrame) -> DataFrame:
+    """Per kind, the median and the ninth decile of each signal, on a log scale.
+
+    They are exact, because an estimate changes with the way the actors are dealt to tasks, and
+    with it the verdict of everyone near the outlier limit.
+    """
+    logs = stack_columns("signal", "value", **{name: F.log1p(name) for name in SIGNALS})
+    values = actors.select("kind", logs)
+    usual = quantiles_per_group(values, ["kind", "signal"], "value", [0.5, 0.9])
+    of_signal = (
+        F.max(F.when(F.col("signal") == name, F.col("quantiles"))).alias(f"usual_{name}")
+        for name in SIGNALS
+    )
+    return usual.groupBy("kind").agg(*of_signal)
+
+
 @query
 def score_automated_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score accounts and addresses on behaving like robots or resellers, to discount them."""

@@ -1,10 +1,28 @@
 """The dashboard without robots is counted in tasks of a bounded size."""
 
+import pytest
+
 from shoptrail.plans.dashboard.corrections import dashboard_without_robots
 from tests.compare import assert_same_rows, shuffle_widths
+from tests.made_up import event, write_tables
 
 
 def test_totals_without_robots_add_tasks_with_their_input(spark, busy_dir, written_plans):
     totals = dashboard_without_robots(spark, busy_dir).select("metric", "remaining")
     assert_same_rows(totals, [("amount", 3000), ("city", 120), ("keyword", 30), ("sex", 4)])
     assert shuffle_widths(*(plan for plan in written_plans if "remaining" in plan)) == {13}
+
+
+@pytest.mark.parametrize(("regulars", "remaining"), [(3_999, 0), (4_000, 8)])
+def test_the_robot_limit_rests_on_the_exact_ninth_decile(spark, tmp_path, regulars, remaining):
+    # Made-up accounts, 40,000 in all. One more regular lifts the ninth decile from one active
+    # minute to three, and the suspect's eight then no longer stand out.
+    events = [event("suspect", 60 * minute, "/search?keyword=hat") for minute in range(8)]
+    for user in range(39_999):
+        minutes = range(3 if user < regulars else 1)
+        events += [event(str(user), 60 * minute, "/item/7.html") for minute in minutes]
+    data_dir = write_tables(
+        tmp_path, access_events=events, goods_prices=[], user_profiles=[], location_docs=[]
+    )
+    expected = [("amount", "", 0, 0), ("keyword", "hat", 8, remaining)]
+    assert_same_rows(dashboard_without_robots(spark, data_dir), expected)

@@ -1,5 +1,6 @@
 """The sliced operators agree with plain windows and loops, and really split a hot key."""
 
+import math
 import random
 
 import pytest
@@ -101,3 +102,15 @@ def test_quantile_scores_across_ranges(spark, rows):
     scored = ranking.with_quantile_scores(frame(spark, SCHEMA, rows), 5, score=F.col("value"))
     expected = [(*row, 1 + 5 * sum(r[2] < row[2] for r in rows) // len(rows)) for row in rows]
     assert_same_rows(scored, expected)
+
+
+def test_quantiles_per_group_across_ranges(spark, rows):
+    shares = [0.01, 0.5, 0.9, 1.0]
+    valued = rows + [("untied", at(0), value) for value in range(200)]
+    data = frame(spark, SCHEMA, valued + [("sparse", at(0), None), ("blank", at(0), None)] * 20)
+    ascending = {key: sorted(v for k, _, v in valued if k == key) for key, *_ in valued}
+    expected = [
+        (key, [values[math.ceil(share * len(values)) - 1] for share in shares])
+        for key, values in ascending.items()
+    ]
+    assert_same_rows(ranking.quantiles_per_group(data, ["key"], "value", shares), expected)
