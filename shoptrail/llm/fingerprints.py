op4 (I-Match): fingerprint texts without spilling

Symptom: Fingerprinting 0.51 GB of documents spilled 2,184 MB to disk, all of it in the stage that gathers each text's terms.
Evidence: collect_set falls back to sorting its input, which was one wide row for every term of every text. Most of those terms are in the band.
Fix: Gather only the common and rare terms, and take them from the text's own list of terms to get those in the band. A lexicon too large to broadcast still gathers every term, as the list would have to be shuffled.
Effect: at 0.6 GB of input CPU 1581 -> 1497 s, shuffle 1.60 -> 1.60 GB, spill 2.51 -> 0.00 GB, read 2.28 -> 2.28 GB, longest task 72 -> 71 s, peak JVM execution memory of a task 190 -> 188 MB; at 6 GB of input CPU 11286 -> 10963 s, shuffle 15.85 -> 15.85 GB, spill 20.16 -> 0.00 GB, read 22.80 -> 22.80 GB, longest task 57 -> 54 s, peak JVM execution memory of a task 201 -> 194 MB; with hot keys, at 0.6 GB of input CPU 836 -> 998 s, shuffle 0.79 -> 0.79 GB, spill 1.02 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 31 -> 42 s, peak JVM execution memory of a task 119 -> 118 MB.

@@ -42,7 +42,7 @@ _FIRST_SECONDARY, _LAST_SECONDARY = 0x80, 0xFE
 class Lexicon:
     """The `size` terms that are not rare: a `term`'s hash, its `code` and whether it `is_common`.
 
-    A code's highest byte is the term's subset. `subsets` and `seed` give rare terms their codes.
+    A code's highest byte is the term's subset. `subsets` and `seed` give any term its code.
     """
 
     known: DataFrame
@@ -66,7 +66,7 @@ def learn_lexicon(
     terms = docs.select(F.explode(_terms()).alias("word")).select(F.xxhash64("word").alias("term"))
     counted = terms.groupBy("term").count().where(F.col("count") >= n_docs ** (1 - band[1]))
     is_common = F.col("count") > n_docs ** (1 - band[0])
-    code = _code(is_common, subsets, seed)
+    code = _code(F.col("term"), is_common, subsets, seed)
     known = counted.select("term", code.alias("code"), is_common.alias("is_common"))
     return Lexicon(*materialize_counted(known), subsets, seed)
 
@@ -78,36 +78,20 @@ def fingerprint_texts(docs: DataFrame, lexicon: Lexicon, *kept: str) -> DataFram
     term is signed by its exact characters. Null ids are kept, rows that are equal in all of these
     columns give one row, other columns are ignored, and no rows give no rows.
     """
-    whole = F.xxhash64(F.coalesce("text", F.lit(""))).alias("whole")
-    rows = docs.select("doc_id", whole, F.struct("doc_id", *kept).alias("row"), "text")
-    words = rows.select("doc_id", "whole", "row", F.posexplode_outer(_terms()))
-    is_first = F.coalesce("pos", F.lit(0)) == 0
-    terms = words.select(
-        "doc_id",
-        "whole",
-        F.when(is_first, F.col("row")).alias("row"),
-        F.xxhash64("col").alias("term"),
-        F.col("pos").isNotNull().alias("is_term"),
-    )
-    if lexicon.size <= MAX_BROADCAST_TERMS:
-        coded = terms.join(F.broadcast(lexicon.known), "term", "left")
-    else:
-        coded = balanced_join(terms, lexicon.known, "term", "left")
-    rare_code = F.when(F.col("is_term"), _code(F.lit(True), lexicon.subsets, lexicon.seed))
+    text = F.coalesce("text", F.lit("")).alias("text")
+    rows = docs.select("doc_id", F.struct("doc_id", *kept).alias("row"), text)
 
-    def codes_where(condition: Column) -> Column:
-        return F.collect_set(F.when(condition, F.col("code")))
+    def sorted_codes(terms: Column, is_secondary: bool) -> Column:
+        def code(term: Column) -> Column:
+            return _code(term, F.lit(is_secondary), lexicon.subsets, lexicon.seed)
 
+        return F.sort_array(F.transform(terms, code))
+
+    secondary = sorted_codes(_secondary_terms(), is_secondary=True)
     texts = (
-        coded.withColumn("code", F.coalesce("code", rare_code))
-        .groupBy("whole", "doc_id")
-        .agg(
-            F.collect_set("row").alias("rows"),
-            F.sort_array(codes_where(~F.col("is_common"))).alias("in_band"),
-            codes_where(F.col("is_common")).alias("common"),
-            codes_where(F.col("is_common").isNull()).alias("rare"),
-        )
-        .withColumn("codes", F.concat("in_band", F.sort_array(_secondary_codes())))
+        _terms_by_frequency(rows, lexicon)
+        .withColumn("in_band", sorted_codes(F.col("in_band"), is_secondary=False))
+        .withColumn("codes", F.concat("in_band", secondary))
     )
     return texts.select(F.inline("rows"), _fingerprint(F.col("codes")).alias("fingerprint"))
 
@@ -128,16 +112,54 @@ def _terms() -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
 
 
-def _code(is_secondary: Column, subsets: int, seed: int) -> Column:
-    chance = F.shiftrightunsigned(F.xxhash64("term", F.lit(seed)), 11) / 2**53
+def _terms_by_frequency(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Per id and text: its `rows`, its `whole` hash, and its `in_band`, `common` and `rare` terms.
+
+    Gathering terms after their lookup makes Spark sort a wide row for each. So only those outside
+    the band are gathered, and taken from the list of all terms, which travels with the first one.
+    """
+    hashed = rows.select(
+        "doc_id",
+        F.xxhash64("text").alias("whole"),
+        "row",
+        F.transform(_terms(), lambda word: F.xxhash64(word)).alias("terms"),
+    )
+    # Shorter arrays are filled up with nulls, so a text without terms keeps its row as well.
+    entries = F.inline(F.arrays_zip("terms", F.array("row"), F.array("terms")))
+    terms = hashed.select("doc_id", "whole", entries.alias("term", "row", "terms"))
+    known = lexicon.known.select("term", "is_common")
+    is_common, is_rare = F.col("is_common"), F.col("is_common").isNull()
+
+    def terms_where(condition: Column) -> Column:
+        return F.collect_set(F.when(condition, F.col("term")))
+
+    common, rare = terms_where(is_common), terms_where(is_rare)
+    if lexicon.size <= MAX_BROADCAST_TERMS:
+        looked_up = terms.join(F.broadcast(known), "term", "left")
+        gathered = looked_up.where(is_common | is_rare | F.col("row").isNotNull())
+        in_band = F.array_except(F.flatten(F.collect_set("terms")), F.concat(common, rare))
+    else:
+        # Here the list would be shuffled twice, which costs more than gathering every term.
+        gathered = balanced_join(terms.drop("terms"), known, "term", "left")
+        in_band = terms_where(~is_common)
+    return gathered.groupBy("whole", "doc_id").agg(
+        F.collect_set("row").alias("rows"),
+        in_band.alias("in_band"),
+        common.alias("common"),
+        rare.alias("rare"),
+    )
+
+
+def _code(term: Column, is_secondary: Column, subsets: int, seed: int) -> Column:
+    chance = F.shiftrightunsigned(F.xxhash64(term, F.lit(seed)), 11) / 2**53
     place = -F.log1p(-chance * (1 - 1 / LARGEST_TO_SMALLEST)) / math.log(LARGEST_TO_SMALLEST)
     primary = F.least(F.floor(place * subsets), F.lit(subsets - 1))
     secondary = F.least(primary + _FIRST_SECONDARY, F.lit(_LAST_SECONDARY))
     subset = F.shiftleft(F.when(is_secondary, secondary).otherwise(primary), _SUBSET_SHIFT)
-    return subset + F.shiftrightunsigned("term", 64 - _SUBSET_SHIFT)
+    return subset + F.shiftrightunsigned(term, 64 - _SUBSET_SHIFT)
 
 
-def _secondary_codes() -> Column:
+def _secondary_terms() -> Column:
     """Add the common terms, then the rare ones, while those so far are too few or outnumbered."""
 
     def suffice(so_far: Column, further: str) -> Column:

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from shoptrail.catalog import Query, plain_sql, with_shared_views
+from shoptrail.session import session_settings
 from shoptrail.sources.tables import SCHEMAS, table_path
 
 
@@ -39,6 +40,22 @@ def final_plan(frame: DataFrame) -> str:
     return printed.getvalue().partition("== Initial Plan ==")[0]
 
 
+def row_counts(frame: DataFrame) -> list[tuple[str, int]]:
+    """Run a DataFrame and return the name and rows of each step that counts them, from the top."""
+
+    def below(step) -> Iterable[tuple[str, int]]:
+        for metric in ("numOutputRows", "shuffleRecordsWritten"):
+            if step.metrics().contains(metric):
+                yield step.nodeName(), step.metrics().apply(metric).value()
+        for index in range(step.children().size()):
+            yield from below(step.children().apply(index))
+
+    with session_settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        unplanned = frame.select("*")
+        unplanned.collect()
+    return list(below(unplanned._jdf.queryExecution().executedPlan()))
+
+
 def shuffle_widths(*plans: str) -> set[int]:
     """The different numbers of partitions that the plans shuffle into by hash."""
     return set(map(int, re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", "".join(plans))))

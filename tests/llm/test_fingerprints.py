@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm import fingerprints
 from shoptrail.llm.fingerprints import fingerprint_texts, learn_lexicon, likeness, main_signature
-from tests.compare import assert_same_rows, final_plan
+from tests.compare import assert_same_rows, final_plan, row_counts
 from tests.llm.corpora import documents, invent_words, table
 
 
@@ -102,6 +102,38 @@ def test_null_ids_and_repeated_rows(spark):
     assert len({row.fingerprint for row in found}) == 3
 
 
+@pytest.fixture(scope="module")
+def regular_docs(spark):
+    """Fifty made-up texts, each with two common terms, five in the band and a rare one."""
+    banded = [" ".join(f"{stem}{n % 10}" for stem in "abcde") for n in range(50)]
+    return documents(spark, [(n, f"the of {own} only{n}") for n, own in enumerate(banded)])
+
+
+def test_terms_in_the_band_are_not_gathered_one_by_one(regular_docs):
+    steps = row_counts(fingerprint_texts(regular_docs, learn_lexicon(regular_docs)))
+    lowest = max(n for n, (name, _) in enumerate(steps) if name.endswith("Aggregate"))
+    _, gathered = steps[lowest + 1]
+    assert gathered == 50 * 3
+
+
+@pytest.mark.parametrize("broadcast_terms", [0, 10_000])
+def test_stored_fingerprints_stay_valid(spark, monkeypatch, regular_docs, broadcast_terms):
+    monkeypatch.setattr(fingerprints, "MAX_BROADCAST_TERMS", broadcast_terms)
+    in_band = "ffd2484d35c2261113.0252411a29.098ee3be34.0ea88c0d2d.1493d256f0.17e37f8f34"
+    cases = [
+        (1, "the of a0 b0 c0 d0 e0 only0", in_band),
+        (1, "a0 b0 c0 d0 e0", in_band),
+        (None, "the of", "ffad7b11e6c8c1c2aa.83f0ac0ef5.882a08cd1d"),
+        (None, None, "ff98b1582b0977e704"),
+        (2, "unseen a1", "ff80fe44680b200b09.0ad830ffe6.857f2335ce"),
+        (3, "?!", "fffdf138ce3e51a420"),
+        (4, "", "ff98b1582b0977e704"),
+    ]
+    docs = documents(spark, [(doc_id, text) for doc_id, text, _ in cases] * 2)
+    found = fingerprint_texts(docs, learn_lexicon(regular_docs))
+    assert_same_rows(found, [(doc_id, fingerprint) for doc_id, _, fingerprint in cases])
+
+
 def test_no_rows(spark):
     docs = documents(spark, [])
     assert fingerprint_texts(docs, learn_lexicon(docs)).count() == 0
