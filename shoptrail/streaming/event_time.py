@@ -38,8 +38,13 @@ def dedupe_job(events: DataFrame, output: str) -> StreamJob:
     once, but would also send every copy to the same task.
     """
     job = WindowedJob(events, output)
-    job.emit("requests", job.with_watermark(job.timely).groupBy(*FIELDS).count().drop("count"))
-    job.append_to("late_events", events.where(~is_timely()))
+    requests = job.with_watermark(job.timely).groupBy(*FIELDS).count().drop("count")
+    if job.has_started("late_events"):
+        # A folder whose late rows have a query of their own must resume from that checkpoint.
+        job.emit("requests", requests)
+        job.append_to("late_events", events.where(~is_timely()))
+    else:
+        job.emit("requests", requests, late="late_events")
     return job
 
 

@@ -16,6 +16,7 @@ from shoptrail.functions.times import MICROS_PER_SECOND, seconds_between
 from shoptrail.plans.actions import ALLOWED_DELAY
 from shoptrail.sources.filesystem import FileSystem
 from shoptrail.sources.scratch import materialize_measured
+from shoptrail.sources.store import StoredTable
 from shoptrail.streaming.job import StreamJob
 
 _END_OF_TIME = "9999-01-01 00:00:00Z"
@@ -39,6 +40,8 @@ class WindowedJob(StreamJob):
     def __init__(self, events: DataFrame, output: str):
         super().__init__(events.sparkSession, output)
         self.timely = events.where(is_timely())
+        self._events = events
+        self._has_ended = False
         self._files = FileSystem(self.spark, output)
         self._end_marker = self.path("checkpoints/end_of_input")
         self._finished = self.path("checkpoints/finished.json")
@@ -57,44 +60,71 @@ class WindowedJob(StreamJob):
         delay = f"{delay_seconds + 1} seconds"
         return rows.unionByName(self._end, allowMissingColumns=True).withWatermark("ts", delay)
 
+    def has_started(self, name: str) -> bool:
+        """Whether a query of that name has ever run in this job's folder."""
+        return self._files.is_file(self.path(f"checkpoints/{name}/metadata"))
+
     def emit(
         self,
         name: str,
         windows: DataFrame,
-        finish: Finisher = lambda closed, *_: closed,
+        finish: Finisher | None = None,
         wanted: Column | None = None,
+        late: str | None = None,
     ) -> None:
-        """Append to a table what `finish` makes of the windows that each batch closes.
+        """Append to a table the windows that each batch closes, or what `finish` makes of them.
 
         That step is a batch job, so it can use current lookups. It also gets those of the batch's
-        timely requests that are `wanted`.
+        timely requests that are `wanted`. If `late` names a table, the rows that are not timely go
+        there, without a further scan of the input.
         """
         table, behind = self.side_table(name), self.side_table("behind_watermark")
-        request, moment = F.col("request"), F.unix_micros("request.ts")
-        requests = self.timely.unionByName(self._end, allowMissingColumns=True).select(
-            F.struct("*").alias("request"),
-            F.lit(False if wanted is None else wanted).alias("wanted"),
+        late_table = self.side_table(late) if late else None
+        is_closed, is_late = F.col("request").isNull(), F.col("_late").eqNullSafe(True)
+        moment = F.when(~is_late, F.unix_micros("request.ts"))
+        arrived = (self._events if late else self.timely).withColumn("_late", ~is_timely())
+        requests = arrived.unionByName(self._end, allowMissingColumns=True).select(
+            F.struct(*self._events.columns).alias("request"),
+            (F.lit(False if wanted is None else wanted) & ~is_late).alias("wanted"),
+            "_late",
         )
 
         def store(batch: DataFrame, load: str) -> None:
             newest, read = F.lit(self._newest_before(load)).cast("long"), Observation()
-            is_closed = request.isNull()
             is_behind = moment < newest - ALLOWED_DELAY * MICROS_PER_SECOND
-            observed = batch.observe(read, F.greatest(F.max(moment), newest).alias("newest"))
+            observed = batch.observe(
+                read,
+                F.greatest(F.max(moment), newest).alias("newest"),
+                F.count_if(is_behind | is_late).alias("set_aside"),
+            )
+            # The end closes a whole backlog at once, which needs no scratch copy to be sorted out.
+            # Only if rows to set aside have slipped in with it is the batch computed again below.
+            if self._has_ended and not finish and not table.has_load(load):
+                # A merge would run in another session than the batch's, unseen by the observation.
+                unmerged = StoredTable(self.spark, table.path)
+                unmerged.append(observed.where(is_closed).select("closed.*"), load)
+                if not read.get["set_aside"]:
+                    self._note_newest(load, read.get["newest"])
+                    return
+
             kept, found = materialize_measured(
-                observed.where(is_closed | F.col("wanted") | is_behind),
+                observed.where(is_closed | F.col("wanted") | is_behind | is_late),
                 closed=F.count_if(is_closed),
                 wanted=F.count_if("wanted"),
                 behind=F.count_if(is_behind),
+                late=F.count_if(is_late),
             )
             self._note_newest(load, read.get["newest"])
 
             is_first = not table.exists()
             if found["behind"] or is_first:
                 behind.append(kept.where(is_behind).select("request.*"), load)
+            if late_table and (found["late"] or is_first):
+                late_table.append(kept.where(is_late).select("request.*"), load)
             if found["closed"] or found["wanted"] or is_first:
-                closed = kept.where(is_closed).select("closed.*")
-                results = finish(closed, kept.where("wanted").select("request.*"), load)
+                results = kept.where(is_closed).select("closed.*")
+                if finish:
+                    results = finish(results, kept.where("wanted").select("request.*"), load)
                 if found["closed"] or is_first:
                     table.append(results if found["closed"] else results.limit(0), load)
             for own in self._tables.values():
@@ -107,6 +137,7 @@ class WindowedJob(StreamJob):
         """Process an input that has ended, and close its open windows. They cannot be reopened."""
         self.catch_up(emit_due=False)
         self.spark.sql("SELECT 'end'").write.mode("append").text(self._end_marker)
+        self._has_ended = True
         self.catch_up()
         self._files.write_json(self._finished, True)
         return self
